@@ -17,6 +17,9 @@ PRICE_SPREAD_SEK = (-15_000, 20_000)
 YEARLY_MILEAGE_KM = (10_000, 22_000)
 MILEAGE_SPREAD_KM = (0, 15_000)
 
+# A listing is late if it is loaded more than this long after it was offered.
+LATE_AFTER_HOURS = 3
+
 
 def vehicle_age(pricing_year: int = PRICING_YEAR) -> Column:
     """Years from `vehicle_year` to the pricing year, never negative."""

@@ -6,17 +6,16 @@ and in what weather.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import mean_of
 from forecourt.functions.timestamps import utc_hour_sql
 from forecourt.operators.checks import Check, run_checks
 from forecourt.schemas import AMOUNT, HOUR_KEY, READING
-from forecourt.session import checkpointed
 from forecourt.sources.datasets import read_table
 from forecourt.sources.tables import KeyedTable
-from forecourt.sources.warehouse import RAW_LISTINGS, RAW_WEATHER, Warehouse
+from forecourt.sources.warehouse import RAW_LISTINGS, RAW_WEATHER, RawVersions, Warehouse
 
 STAGED_LISTINGS = "stg_vehicle_listings"
 STAGED_WEATHER = "stg_weather_hourly"
@@ -71,13 +70,12 @@ def build_fact(staged_listings: DataFrame, staged_weather: DataFrame) -> DataFra
     return hourly_totals(staged_listings).join(staged_weather, HOUR_KEY, "left")
 
 
-def publish_staging_views(warehouse: Warehouse) -> None:
-    """Register the raw tables and both staging views in the session.
+def publish_staging_views(warehouse: Warehouse) -> RawVersions:
+    """Register the raw tables and both staging views; returns the versions that they show.
 
     The views name the raw tables, so they show later loads without being published again.
     """
-    warehouse.listings.register_view()
-    warehouse.weather.register_view()
+    shown = RawVersions(warehouse.listings.register_view(), warehouse.weather.register_view())
     for view, columns, raw_table in (
         (STAGED_LISTINGS, _STAGED_LISTING_COLUMNS, RAW_LISTINGS),
         (STAGED_WEATHER, _STAGED_WEATHER_COLUMNS, RAW_WEATHER),
@@ -85,42 +83,60 @@ def publish_staging_views(warehouse: Warehouse) -> None:
         warehouse.spark.sql(
             f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT {', '.join(columns)} FROM {raw_table}"
         )
+    return shown
 
 
 @dataclass(frozen=True)
 class ModelBuild:
-    """The outcome of every check, and the checks that kept the fact from being rebuilt."""
+    """The outcome of every staging check. The fact is published only if none failed."""
 
     checks: DataFrame
-    failed_checks: list[Row]
+    failed_checks: list[dict]
 
     @property
-    def rebuilt(self) -> bool:
-        """Whether a new fact was published."""
+    def passed(self) -> bool:
+        """Whether all checks passed."""
         return not self.failed_checks
 
 
+def check_staged(staged_listings: DataFrame, staged_weather: DataFrame) -> ModelBuild:
+    """Run the staging checks."""
+    models = {STAGED_LISTINGS: staged_listings, STAGED_WEATHER: staged_weather}
+    outcomes = run_checks(models, STAGING_CHECKS).toArrow()
+    failed = [check for check in outcomes.to_pylist() if not check["passed"]]
+    return ModelBuild(staged_listings.sparkSession.createDataFrame(outcomes), failed)
+
+
 def rebuild_fact_if_clean(
-    fact: KeyedTable, staged_listings: DataFrame, staged_weather: DataFrame
+    fact: KeyedTable,
+    staged_listings: DataFrame,
+    staged_weather: DataFrame,
+    basis: RawVersions = RawVersions(),
 ) -> ModelBuild:
     """Replace the stored fact if all staging checks pass; otherwise leave it as it is."""
-    models = {STAGED_LISTINGS: staged_listings, STAGED_WEATHER: staged_weather}
-    checks = checkpointed(run_checks(models, STAGING_CHECKS))
-    build = ModelBuild(checks, [check for check in checks.collect() if not check.passed])
-    if build.rebuilt:
-        fact.replace(build_fact(staged_listings, staged_weather))
+    build = check_staged(staged_listings, staged_weather)
+    if build.passed:
+        fact.replace(build_fact(staged_listings, staged_weather), basis._asdict())
     return build
 
 
 def rebuild_models(warehouse: Warehouse) -> ModelBuild:
     """Publish the views, check them and rebuild the whole fact, without loading anything."""
-    publish_staging_views(warehouse)
+    basis = publish_staging_views(warehouse)
     spark = warehouse.spark
     return rebuild_fact_if_clean(
-        warehouse.fact, spark.table(STAGED_LISTINGS), spark.table(STAGED_WEATHER)
+        warehouse.fact, spark.table(STAGED_LISTINGS), spark.table(STAGED_WEATHER), basis
     )
 
 
+def store_fact(warehouse: Warehouse) -> None:
+    """Rebuild the whole fact straight from the raw tables, without views or checks."""
+    basis = warehouse.raw_versions()
+    listings = stage_listings(warehouse.listings.read(basis.listings_version))
+    weather = stage_weather(warehouse.weather.read(basis.weather_version))
+    warehouse.fact.replace(build_fact(listings, weather), basis._asdict())
+
+
 def staged_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """A dataset's stored listings and weather, staged."""
     return (
@@ -160,6 +176,6 @@ def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the models over a dataset's raw tables and return the published fact."""
     warehouse = Warehouse.starting_from(spark, data_dir)
     build = rebuild_models(warehouse)
-    if not build.rebuilt:
+    if not build.passed:
         raise ValueError(f"The fact was not built. Failed checks: {build.failed_checks}")
     return warehouse.fact.read()

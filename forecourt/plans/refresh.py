@@ -34,7 +34,7 @@ class RefreshReport:
     @property
     def succeeded(self) -> bool:
         """Whether both feeds loaded and a new fact was published."""
-        return self.models is not None and self.models.rebuilt
+        return self.models is not None and self.models.passed
 
 
 def load_feeds(

@@ -60,6 +60,7 @@ WEATHER_LOAD_ORDER = ["run_ts", "entry_no"]
 VEHICLE_LISTINGS = struct_of(LISTING, source_file=TEXT, ingested_at=INSTANT)
 WEATHER_HOURLY = struct_of(LOCATION_HOUR, READING, ingested_at=INSTANT)
 FACT = struct_of(LOCATION_HOUR, struct_of(listings_cnt=BIGINT, avg_price_sek=DOUBLE), READING)
+DASHBOARD_COLUMNS = ["ts_hour", "location", "listings_cnt", "avg_price_sek", *MEASURES]
 
 LISTING_DROPS = struct_of(file_name=TEXT, run_ts=INSTANT, content=TEXT)
 WEATHER_PAYLOADS = struct_of(location=TEXT, run_ts=INSTANT, http_status=INT, payload=TEXT)

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # No result depends on these; they suit the jobs' plans and make printed times read as UTC.
 SESSION_SETTINGS = {
@@ -66,6 +67,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, so that joins are planned on the rows' true size."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def written_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`written`, plus the named SQL aggregates over the rows, gathered in the same pass."""
+    observation = Observation()
+    metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in totals.items()]
+    return written(rows.observe(observation, *metrics)), observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the cache for the actions inside the block."""
@@ -76,6 +92,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """`cached` and filled at once, so that Spark broadcasts `rows` only if they really are few."""
+    with cached(rows):
+        rows.select().write.format("noop").mode("append").save()
+        yield rows
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

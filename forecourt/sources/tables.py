@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,23 +26,30 @@ MAX_CHANGE_SETS = 16
 # Change sets are folded into the snapshot once they reach this share of its size.
 SNAPSHOT_REWRITE_SHARE = 0.1
 
-Notes = Mapping[str, str]
+Notes = Mapping[str, str | int | None]
+Write = Literal["replace", "upsert", "compact"]
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table, and what its writers noted about them."""
+    """The folders that make up a table, the write that led to them, and its writers' notes."""
 
     number: int = 0
+    write: Write = "replace"
     snapshot: str | None = None
     change_sets: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
 
     def followed_by(
-        self, snapshot: str | None, change_sets: Sequence[str], notes: Notes | None = None
+        self,
+        write: Write,
+        snapshot: str,
+        change_sets: Sequence[str] = (),
+        notes: Notes | None = None,
     ) -> "Version":
         """The next version. Notes carry over until a writer replaces them."""
-        return Version(self.number + 1, snapshot, change_sets, {**self.notes, **(notes or {})})
+        notes = {**self.notes, **(notes or {})}
+        return Version(self.number + 1, write, snapshot, change_sets, notes)
 
 
 class KeyedTable:
@@ -79,22 +87,36 @@ class KeyedTable:
             else:
                 step //= 2
         if number != self._known.number:
-            self._known = Version(**json.loads(self.folder.read_text(_version_file(number))))
+            self._known = self._version_numbered(number)
         return self._known
 
     def exists(self) -> bool:
         """Whether any version has been published."""
         return self.version().number > 0
 
-    def read(self, internal: bool = False) -> DataFrame:
-        """The rows of the newest version. Later writes don't change the returned frame."""
-        rows = self._rows(self.version())
+    def read(self, number: int | None = None, internal: bool = False) -> DataFrame:
+        """The rows of a version, by default the newest. Later writes don't change the frame."""
+        rows = self._rows(self.version() if number is None else self._version_numbered(number))
         return rows if internal or not self.internal else rows.drop(*self.internal)
 
-    def register_view(self) -> None:
-        """Point the table's session view at the newest version."""
+    def upserts_between(self, older: int, newer: int) -> list[str] | None:
+        """The change sets that lead from one version to another; `None` across a replacement."""
+        versions = [self._version_numbered(number) for number in range(older + 1, newer + 1)]
+        if any(version.write == "replace" for version in versions):
+            return None
+        return [version.change_sets[-1] for version in versions if version.write == "upsert"]
+
+    def net_changes(self, change_sets: Sequence[str]) -> DataFrame:
+        """The last row that the change sets hold for each key, with its `DELETED` flag."""
+        changes = self._changes(change_sets)
+        return latest_per_key(changes, self.keys, ["_version"]) if change_sets[1:] else changes
+
+    def register_view(self) -> int:
+        """Point the table's session view at the newest version, whose number is returned."""
+        number = self.version().number
         if self.view:
-            self.read().createOrReplaceTempView(self.view)
+            self.read(number).createOrReplaceTempView(self.view)
+        return number
 
     def create_if_absent(self) -> None:
         """Publish an empty table unless there is one already."""
@@ -103,12 +125,13 @@ class KeyedTable:
 
     def adopt(self, parquet_path: str) -> None:
         """Publish existing Parquet data, unique by key, as the content. It is read in place."""
-        self.publish(self.version().followed_by(Folder(self.spark, parquet_path).uri, []))
+        self.publish(self.version().followed_by("replace", Folder(self.spark, parquet_path).uri))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the whole content by `rows`, which must be unique by key."""
         current = self.version()
-        self.publish(current.followed_by(self._write(self._conformed(rows)), [], notes))
+        snapshot = self._write(self._conformed(rows))
+        self.publish(current.followed_by("replace", snapshot, notes=notes))
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Insert new keys and overwrite known ones. `rows` must be unique by key.
@@ -121,15 +144,15 @@ class KeyedTable:
         """Write an upsert without showing it to readers; `publish` completes it."""
         current = self.version()
         deletes = DELETED in rows.columns
-        if not (current.snapshot or current.change_sets):
+        if current.snapshot is None:
             kept = rows.where(f"{DELETED} IS NOT TRUE") if deletes else rows
-            return current.followed_by(self._write(self._conformed(kept)), [], notes)
+            return current.followed_by("replace", self._write(self._conformed(kept)), notes=notes)
         deleted = f"{DELETED} IS TRUE" if deletes else "false"
         changes = self._conformed(
             rows, f"{deleted} AS {DELETED}", f"CAST({current.number + 1} AS BIGINT) AS _version"
         )
         change_sets = [*current.change_sets, self._write(changes)]
-        return current.followed_by(current.snapshot, change_sets, notes)
+        return current.followed_by("upsert", current.snapshot, change_sets, notes)
 
     def publish(self, version: Version) -> None:
         """Show `version` to readers. Raises `FileExistsError` if another writer came first."""
@@ -141,35 +164,40 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, after which reading it needs no join."""
-        if self.version().change_sets:
-            self.replace(self.read(internal=True))
+        current = self.version()
+        if current.change_sets:
+            self.publish(current.followed_by("compact", self._write(self._rows(current))))
 
     def _fold_change_sets(self, version: Version) -> None:
         changed = sum(Folder(self.spark, path).size_in_bytes() for path in version.change_sets)
         if changed >= SNAPSHOT_REWRITE_SHARE * Folder(self.spark, version.snapshot).size_in_bytes():
             self.compact()
         else:
-            folded = self._write(latest_per_key(self._changes(version), self.keys, ["_version"]))
-            self.publish(version.followed_by(version.snapshot, [folded]))
+            folded = self._write(self.net_changes(version.change_sets))
+            self.publish(version.followed_by("compact", version.snapshot, [folded]))
+
+    def _version_numbered(self, number: int) -> Version:
+        if number == self._known.number:
+            return self._known
+        if number == 0:
+            return Version()
+        return Version(**json.loads(self.folder.read_text(_version_file(number))))
 
-    def _changes(self, version: Version) -> DataFrame:
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty(self.spark, schema)
+
+    def _changes(self, change_sets: Sequence[str]) -> DataFrame:
         schema = struct_of(self.schema, **{DELETED: FLAG, "_version": BIGINT})
-        return self.spark.read.schema(schema).parquet(*version.change_sets)
+        return self._scan(schema, change_sets)
 
     def _rows(self, version: Version) -> DataFrame:
-        if version.snapshot is None:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        snapshot = self.spark.read.schema(self.schema).parquet(version.snapshot)
+        snapshot = self._scan(self.schema, [version.snapshot] if version.snapshot else [])
         if not version.change_sets:
             return snapshot
-        changes = self._changes(version)
-        untouched = snapshot.join(changes, self.keys, "left_anti")
-        if len(version.change_sets) > 1:
-            changes = latest_per_key(changes, self.keys, ["_version"])
         names = self.schema.fieldNames()
-        written = changes.where(f"NOT {DELETED}")
-        return untouched.selectExpr(*names).union(written.selectExpr(*names))
+        untouched = snapshot.join(self._changes(version.change_sets), self.keys, "left_anti")
+        changed = self.net_changes(version.change_sets).where(f"NOT {DELETED}")
+        return untouched.selectExpr(*names).union(changed.selectExpr(*names))
 
     def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns, picked by name and cast. Other columns are dropped."""
@@ -187,5 +215,11 @@ class KeyedTable:
         return path
 
 
+def empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows that the optimizer knows to be empty, and so removes from joins."""
+    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"

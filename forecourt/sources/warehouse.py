@@ -1,6 +1,10 @@
 """The warehouse: two raw tables and the hourly fact under one folder."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.schemas import HOUR_KEY, LISTING_KEY, struct_of
@@ -37,6 +41,13 @@ def fact_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, schema, HOUR_KEY, ["price_sum_sek"], FACT)
 
 
+class RawVersions(NamedTuple):
+    """Version numbers of the two raw tables. The fact notes the pair that it reflects."""
+
+    listings_version: int | None = None
+    weather_version: int | None = None
+
+
 class Warehouse:
     """The stored tables below `root`. Opening a warehouse writes nothing."""
 
@@ -47,6 +58,11 @@ class Warehouse:
         self.weather = weather_table(spark, f"{self.root}/raw/weather_hourly")
         self.fact = fact_table(spark, f"{self.root}/marts/{FACT}")
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse in a new scratch folder."""
+        return cls(spark, scratch_folder(spark, "warehouse"))
+
     @classmethod
     def starting_from(
         cls, spark: SparkSession, data_dir: str, root: str | None = None
@@ -55,7 +71,7 @@ class Warehouse:
 
         Without `root` it lies in a new scratch folder. Tables that exist keep their rows.
         """
-        warehouse = cls(spark, root or scratch_folder(spark, "warehouse"))
+        warehouse = cls(spark, root) if root else cls.in_scratch(spark)
         if not warehouse.listings.exists():
             warehouse.listings.adopt(table_path(data_dir, "vehicle_listings"))
         if not warehouse.weather.exists():
@@ -66,3 +82,11 @@ class Warehouse:
         """Create both raw tables if absent; existing rows stay."""
         self.listings.create_if_absent()
         self.weather.create_if_absent()
+
+    def raw_versions(self) -> RawVersions:
+        """The newest version of each raw table."""
+        return RawVersions(self.listings.version().number, self.weather.version().number)
+
+    def table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+        """A further table below the root, such as a job's output or the rows it set aside."""
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
