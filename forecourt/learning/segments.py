@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.session import measured, run_together, scratch_folder
+from forecourt.session import cached, run_together, scratch_folder
 from forecourt.sources.datasets import read_table
 from forecourt.sources.storage import Folder
 
@@ -26,6 +27,19 @@ _CELLS_PER_DEVIATION = 16
 _STARTS = 3
 
 
+def _centres(cells: DataFrame, count: int, seed: int) -> list[np.ndarray]:
+    """K-means centres of weighted cells. Up to `count` cells are their own centres."""
+    some = cells.take(count + 1)
+    if len(some) <= count:
+        return [cell.features.toArray() for cell in some]
+    solvers = [
+        KMeans(k=count, weightCol="weight", seed=seed * _STARTS + start, tol=0.01)
+        for start in range(_STARTS)
+    ]
+    fits = run_together(cells.sparkSession, *(partial(solver.fit, cells) for solver in solvers))
+    return min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+
+
 @dataclass(frozen=True)
 class Segmentation:
     """Each feature's mean and scale, and the segments' centres in the scaled space."""
@@ -56,14 +70,9 @@ class Segmentation:
             array_to_vector(F.array(*(F.expr(f"avg({x})") for x in point))).alias("features"),
             F.expr("count(*) AS weight"),
         )
-        with measured(cells.select("features", "weight").hint("rebalance")) as weighted:
-            solvers = [
-                KMeans(k=segments, weightCol="weight", seed=seed * _STARTS + start, tol=0.01)
-                for start in range(_STARTS)
-            ]
-            fits = run_together(listings.sparkSession, *(partial(s.fit, weighted) for s in solvers))
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        return replace(scaling, centres=sorted(centre.tolist() for centre in best.clusterCenters()))
+        with cached(cells.select("features", "weight").hint("rebalance")) as weighted:
+            centres = _centres(weighted, segments, seed)
+        return replace(scaling, centres=sorted(centre.tolist() for centre in centres))
 
     def _point(self) -> list[str]:
         return [

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from forecourt.functions.timestamps import as_utc
 from forecourt.plans.loads import LoadReport, load_listings, load_weather
 from forecourt.plans.models import ModelBuild, rebuild_models
+from forecourt.plans.upkeep import update_models
 from forecourt.session import run_together
 from forecourt.sources.warehouse import Warehouse
 
@@ -62,8 +63,12 @@ def refresh_warehouse(
     drops: DropFolders,
     responses: ResponseSource,
     run_ts: datetime | None = None,
+    incremental: bool = False,
 ) -> RefreshReport:
-    """Load both feeds and, only if both loads succeed, check and rebuild the fact."""
+    """Load both feeds and, only if both loads succeed, check the models and publish the fact.
+
+    The fact is rebuilt in full. With `incremental`, the same fact is reached from the changes.
+    """
     loads = load_feeds(warehouse, drops, responses, run_ts)
-    loaded = all(load.succeeded for load in loads)
-    return RefreshReport(loads, rebuild_models(warehouse) if loaded else None)
+    build = update_models if incremental else rebuild_models
+    return RefreshReport(loads, build(warehouse) if all(load.succeeded for load in loads) else None)
