@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.vehicles import is_complete_listing, vehicle_age
 from forecourt.learning.holdout import DEFAULT_CUT, split_at
 from forecourt.schemas import VEHICLE_TYPE
-from forecourt.session import written_with_totals
+from forecourt.session import written, written_with_totals
 from forecourt.sources.datasets import read_table
 
 # The log price ratios between which the effect of overpricing may take another slope.
@@ -50,10 +50,10 @@ def _with_features(rows: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
     def log_ratio(own: str, peers: str, limit: float) -> Column:
-        ratio = f"ln(greatest({own}, 1) / greatest({peers}, 1))"
+        ratio = f"ln(greatest(double({own}), 1) / greatest({peers}, 1))"
         return F.expr(f"greatest(-{limit}D, least({limit}D, {ratio}))")
 
-    return rows.join(usual, VEHICLE_TYPE).withColumns(
+    return rows.join(written(usual), VEHICLE_TYPE).withColumns(
         {
             "markup": log_ratio("price_sek", "usual_price", _MARKUP_KNOTS[-1]),
             "wear": log_ratio("mileage_km", "usual_km", 0.5),
@@ -72,7 +72,7 @@ def _fit_score(training: DataFrame) -> Column:
     if totals["rate"] in (0, 1):
         return F.lit(totals["rate"])
     terms = [F.expr(term) for term in _TERMS]
-    solver = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4)
+    solver = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, tol=0.01)
     model = solver.fit(cells.withColumn("features", array_to_vector(F.array(*terms))))
     weighted = sum(float(weight) * term for weight, term in zip(model.coefficients, terms))
     return 1 / (1 + F.exp(-(weighted + model.intercept)))

@@ -19,6 +19,7 @@ from forecourt.functions.timestamps import (
     is_on_the_hour,
 )
 from forecourt.learning.holdout import DEFAULT_CUT
+from forecourt.operators.sizing import never_broadcast
 from forecourt.session import checkpointed
 from forecourt.sources.datasets import read_table
 
@@ -49,7 +50,7 @@ def _hours(
     return (
         places.selectExpr("location", f"explode(sequence({first}L, {last}L)) AS hour")
         .join(counts.where(within), keys, "left")
-        .join(readings.where(within), keys, "left")
+        .join(never_broadcast(readings.where(within)), keys, "left")
         .select(
             *keys,
             F.expr("coalesce(count, 0) AS actual_cnt"),

@@ -14,7 +14,7 @@ from forecourt.session import written, written_with_totals
 _EDGES_AT_ONCE = 2_000_000
 
 
-def _least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to `count` - 1, the least node that the edges connect each one to."""
     least = np.arange(count)
     while len(left):
@@ -31,7 +31,7 @@ def _roots(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
     left, right = pa.Table.from_batches(edges).columns
     nodes = pc.unique(pa.chunked_array(left.chunks + right.chunks)).sort()
     ends = (pc.index_in(end, value_set=nodes).to_numpy() for end in (left, right))
-    return pa.record_batch({"node": nodes, "root": nodes.take(_least_connected(len(nodes), *ends))})
+    return pa.record_batch({"node": nodes, "root": nodes.take(least_connected(len(nodes), *ends))})
 
 
 def _roots_within_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,10 +52,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every task contracts the edges it holds to their least nodes, the *roots*. A node that got
     different roots in different tasks links them, and those links form the next, smaller graph.
     From the second pass on a task holds whole neighbourhoods, so distances shrink geometrically.
-    Partitioning `edges` so that related ones lie together often makes one pass enough.
     """
     kind = edges.schema[0].dataType.simpleString()
-    roots = written(edges.mapInArrow(_roots_within_task, f"node {kind}, root {kind}"))
+    return join_up_roots(edges.mapInArrow(_roots_within_task, f"node {kind}, root {kind}"))
+
+
+def join_up_roots(roots: DataFrame) -> DataFrame:
+    """`connected_components` from the (`node`, `root`) rows that overlapping parts found."""
+    roots = written(roots)
     labels, totals = written_with_totals(
         roots.groupBy("node").agg(
             F.expr("min(root) AS component"), F.expr("min(root) != max(root) AS split")

@@ -4,7 +4,7 @@ An id may have any number of records, but they are cut down to one per load befo
 spans the id, so a window never holds more rows than there were loads.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import utc_hour
@@ -19,15 +19,20 @@ from forecourt.sources.tables import KeyedTable
 _FILE = ["run_ts", "source_file"]
 
 
-def _in_load_order() -> Window:
+def _in_load_order() -> WindowSpec:
     return Window.partitionBy(*LISTING_KEY).orderBy("is_update", "valid_from")
 
 
+def _updated_ids(updates: DataFrame) -> DataFrame:
+    return updates.select(*LISTING_KEY).distinct()
+
+
 def _states(listings: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each listing's stored row and then its last record of each load, with their `effect`."""
+    """An updated listing's stored row and its last record of each load, with their `effect`."""
     complete = updates.where(is_complete_listing())
     loaded = latest_per_key(complete, [*LISTING_KEY, "run_ts"], LISTING_LOAD_ORDER[1:])
-    states = listings.selectExpr(
+    stored = listings.join(_updated_ids(updates), LISTING_KEY, "left_semi")
+    states = stored.selectExpr(
         *LISTING_COLUMNS, "false AS is_update", "ingested_at AS valid_from"
     ).union(loaded.selectExpr(*LISTING_COLUMNS, "true", "run_ts"))
     attributes = f"struct({', '.join(LISTING_ATTRIBUTES)})"
@@ -48,16 +53,21 @@ def _records(updates: DataFrame) -> DataFrame:
 def version_history(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each listing, with the period in which it was current.
 
-    A load that repeats the current values starts no new version.
+    A load that repeats the current values starts no new version. Listings that were never
+    updated, usually most, bypass the sorting.
     """
     versions = _states(listings, updates).where("effect != 'unchanged'")
-    return versions.select(
+    updated = versions.select(
         *LISTING_KEY,
         F.row_number().over(_in_load_order()).alias("version_no"),
         *LISTING_ATTRIBUTES,
         "valid_from",
         F.lead("valid_from").over(_in_load_order()).alias("valid_to"),
     )
+    untouched = listings.join(_updated_ids(updates), LISTING_KEY, "left_anti")
+    return updated.union(
+        untouched.selectExpr(*LISTING_KEY, "1", *LISTING_ATTRIBUTES, "ingested_at", "NULL")
+    )
 
 
 def net_listing_changes(listings: DataFrame, updates: DataFrame) -> DataFrame:
@@ -91,7 +101,7 @@ def counts_per_load(listings: DataFrame, updates: DataFrame) -> DataFrame:
     )
     effects = ["inserted", "updated", "unchanged"]
     written = (
-        _states(listings.join(updates, LISTING_KEY, "left_semi"), updates)
+        _states(listings, updates)
         .where("is_update")
         .groupBy(F.col("valid_from").alias("run_ts"))
         .agg(*(F.expr(f"count_if(effect = '{effect}') AS {effect}") for effect in effects))

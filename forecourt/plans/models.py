@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import mean_of
 from forecourt.functions.timestamps import utc_hour_sql
 from forecourt.operators.checks import Check, run_checks
+from forecourt.operators.sizing import never_broadcast
 from forecourt.schemas import AMOUNT, HOUR_KEY, READING
 from forecourt.sources.datasets import read_table
 from forecourt.sources.tables import KeyedTable
@@ -67,7 +68,7 @@ def build_fact(staged_listings: DataFrame, staged_weather: DataFrame) -> DataFra
     Totalling comes first: a busy location shrinks to one row per hour before any shuffle,
     both sides of the join are unique on its key, and the join reuses the totals' partitioning.
     """
-    return hourly_totals(staged_listings).join(staged_weather, HOUR_KEY, "left")
+    return hourly_totals(staged_listings).join(never_broadcast(staged_weather), HOUR_KEY, "left")
 
 
 def publish_staging_views(warehouse: Warehouse) -> RawVersions:

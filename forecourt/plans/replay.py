@@ -146,13 +146,14 @@ def refresh_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(listings + weather, _LOAD_LOG)
 
 
-def refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_full(spark: SparkSession, data_dir: str, incremental: bool = False) -> DataFrame:
     """Run the whole refresh for each recorded run; returns the fact that was published last."""
     replay = Replay(spark, data_dir)
     warehouse = replay.warehouse
     run_together(spark, replay.deliver_drops, lambda: rebuild_models(warehouse))
     for run_ts in run_times(replay.drops, replay.responses):
-        refresh_warehouse(warehouse, replay.folders_of(run_ts), replay.responses_of, run_ts)
+        folders = replay.folders_of(run_ts)
+        refresh_warehouse(warehouse, folders, replay.responses_of, run_ts, incremental)
     return warehouse.fact.read()
 
 

@@ -84,7 +84,7 @@ def _nearest_offers(listings: DataFrame, count: int) -> DataFrame:
     """
     point = [*VEHICLE_TYPE, "mileage_km"]
     leading = top_per_key(listings, point, [F.expr("price_sek <= 0"), "listing_id"], count + 1)
-    offer = "if(price_sek > 0, struct(listing_id, price_sek, mileage_km), NULL)"
+    offer = "if(price_sek > 0, struct(listing_id, double(price_sek) AS price, mileage_km), NULL)"
     points = leading.groupBy(*point).agg(
         F.expr(f"if(max(price_sek) > 0, sort_array(collect_list({offer})), NULL) AS offers")
     )
@@ -97,8 +97,8 @@ def _nearest_offers(listings: DataFrame, count: int) -> DataFrame:
     by_distance = f"""sort_array(transform({around}, offer -> struct(
         abs(offer.mileage_km - mileage_km) AS distance,
         offer.listing_id AS id,
-        offer.price_sek AS price)))"""
-    return with_neighbours(points, VEHICLE_TYPE, "mileage_km", "offers", count).selectExpr(
+        offer.price AS price)))"""
+    return with_neighbours(written(points), VEHICLE_TYPE, "mileage_km", "offers", count).selectExpr(
         *point, f"slice({by_distance}, 1, {count + 1}) AS nearest"
     )
 

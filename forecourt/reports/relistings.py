@@ -1,118 +1,44 @@
-"""Find vehicles that are offered again under new ids, which inflate the hourly counts.
-
-Two listings of one location and vehicle type are linked if their mileages and their times are
-both close. No pairs are formed. The mileage-time plane is cut into cells as large as those
-limits, so that a cell's listings are all linked and other links reach only the cells around it.
-Whether two such cells are linked follows from their extremes, and chains of linked cells are
-the groups.
-"""
+"""Find vehicles that are offered again under new ids, which inflate the hourly counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import HOUR_MICROS
-from forecourt.operators.components import connected_components
-from forecourt.schemas import VEHICLE_TYPE
+from forecourt.operators.proximity import Axis, with_clusters
+from forecourt.schemas import AMOUNT, VEHICLE_TYPE
+from forecourt.session import written
 from forecourt.sources.datasets import read_table
 
 MILEAGE_LIMIT_KM = 100
 TIME_LIMIT_HOURS = 72
 
-_OFFER = ["location", *VEHICLE_TYPE]
-_CELL = ["km_band", "time_band", *_OFFER]
-# Links within this many adjacent mileage bands start out in one task, which then resolves them.
-_BANDS_TOGETHER = 4096
-
-
-def _in_cells(listings: DataFrame, km_limit: int, hour_limit: int) -> DataFrame:
-    """Add each listing's bands, and its offsets `km` and `time` from their starts."""
-    micros = hour_limit * HOUR_MICROS
-    return listings.selectExpr(
-        "listing_id",
-        "listing_ts",
-        *_OFFER,
-        f"pmod(mileage_km, {km_limit:d}) AS km",
-        f"pmod(unix_micros(listing_ts), {micros:d}) AS time",
-        f"(mileage_km - km) div {km_limit:d} AS km_band",
-        f"(unix_micros(listing_ts) - time) div {micros:d} AS time_band",
-    )
-
-
-def _cell_links(marks: DataFrame) -> DataFrame:
-    """The pairs of linked cells, each cell named by its least listing id.
-
-    Every cell goes to its four corners, where it meets its neighbours. A listing in the next
-    band is within the limit exactly if its offset is no greater. For diagonal neighbours that
-    must hold on both axes at once, which a running extreme along the mileage offsets decides.
-    """
-    corners = marks.selectExpr(
-        "*",
-        """stack(4, 'low_early', 1, 1, 'high_early', 0, 1, 'low_late', 1, 0, 'high_late', 0, 0)
-            AS (quadrant, is_low, is_early)""",
-    ).withColumns(
-        {"km_band": F.expr("km_band + is_low"), "time_band": F.expr("time_band + is_early")}
-    )
-
-    def of(quadrant: str, value: str) -> str:
-        return f"if(quadrant = '{quadrant}', {value}, NULL)"
-
-    so_far = f"OVER (PARTITION BY {', '.join(_CELL)} ORDER BY km, is_low ROWS UNBOUNDED PRECEDING)"
-    swept = corners.selectExpr(
-        "*",
-        f"min({of('high_late', 'earliest')}) {so_far} <= {of('low_early', 'latest')} AS rising",
-        f"max({of('high_early', 'latest')}) {so_far} >= {of('low_late', 'earliest')} AS falling",
-    )
-    tests = [
-        ("low_early", "high_early", f"min({of('high_early', 'km')}) <= max({of('low_early', 'km')})"),
-        (
-            "low_early",
-            "low_late",
-            f"min({of('low_late', 'earliest')}) <= max({of('low_early', 'latest')})",
-        ),
-        ("low_early", "high_late", "bool_or(rising)"),
-        ("low_late", "high_early", "bool_or(falling)"),
-    ]
-    candidates = ", ".join(
-        f"struct(min({of(one, 'least_id')}) AS one, min({of(other, 'least_id')}) AS other,"
-        f" {test} AS linked)"
-        for one, other, test in tests
-    )
-    return (
-        swept.groupBy(*_CELL)
-        .agg(F.expr(f"array({candidates}) AS candidates"))
-        .selectExpr(*_CELL, "inline_outer(candidates)")
-        .where("linked")
-        .repartition(*_OFFER, F.expr(f"km_band div {_BANDS_TOGETHER}"))
-        .select("one", "other")
-    )
-
 
 def relisting_groups(
     listings: DataFrame, km_limit: int = MILEAGE_LIMIT_KM, hour_limit: int = TIME_LIMIT_HOURS
 ) -> DataFrame:
-    """Each listing with its group's least id, size and first listing time. Limits are inclusive."""
-    placed = _in_cells(listings, km_limit, hour_limit)
-    marks = placed.groupBy(*_CELL, "km").agg(
-        F.expr("min(time) AS earliest"),
-        F.expr("max(time) AS latest"),
-        F.expr("min(listing_id) AS least_id"),
-    )
-    cells = placed.groupBy(*_CELL).agg(
-        F.expr("min(listing_id) AS node"),
-        F.expr("count(*) AS size"),
-        F.expr("min(listing_ts) AS first_listed_ts"),
-    )
-    # Most listings stand alone. They skip the remaining steps and describe themselves at the end.
-    shared = (
-        cells.join(connected_components(_cell_links(marks)), "node", "left")
-        .where("size > 1 OR component IS NOT NULL")
-        .withColumn("group_id", F.coalesce("component", "node"))
-    )
-    groups = shared.groupBy("group_id").agg(
-        F.expr("sum(size) AS group_size"), F.expr("min(first_listed_ts) AS first_listed_ts")
-    )
-    members = shared.select(*_CELL, "group_id").join(groups, "group_id")
-    return placed.join(members, _CELL, "left").selectExpr(
+    """Each listing with its group's least id, size and first listing time.
+
+    Two listings of one location and vehicle type are linked if neither their mileages nor their
+    times differ by more than the limits. A group is all that chains of links connect.
+    """
+    steps_per_km = 10**AMOUNT.scale
+    clustered = with_clusters(
+        listings,
+        ["location", *VEHICLE_TYPE],
+        Axis(f"mileage_km * {steps_per_km}", km_limit * steps_per_km),
+        Axis("unix_micros(listing_ts)", hour_limit * HOUR_MICROS),
+    )
+    # Most listings stand alone. They skip the aggregate and describe themselves.
+    groups = written(
+        clustered.where("NOT is_alone")
+        .groupBy("cluster")
+        .agg(
+            F.expr("min(listing_id) AS group_id"),
+            F.expr("count(*) AS group_size"),
+            F.expr("min(listing_ts) AS first_listed_ts"),
+        )
+    )
+    return clustered.join(groups, "cluster", "left").selectExpr(
         "listing_id",
         "coalesce(group_id, listing_id) AS group_id",
         "coalesce(group_size, 1) AS group_size",

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.timestamps import DAY_MICROS, HOUR_MICROS, micros_between
 from forecourt.operators.joins import as_of_join
 from forecourt.operators.nearest import nearest_other
+from forecourt.operators.sizing import never_broadcast
 from forecourt.plans.models import read_hourly_totals
 from forecourt.schemas import HOUR_KEY, MEASURES
+from forecourt.session import written
 from forecourt.sources.datasets import read_table
 
 MAX_AGE_HOURS = 6
@@ -46,15 +48,14 @@ def with_neighbour_weather(totals: DataFrame, weather: DataFrame, places: DataFr
     `weather_from` says whose reading it is. No second neighbour is tried.
     """
     reading = f"struct(location AS weather_from, {', '.join(MEASURES)})"
-    own = weather.selectExpr(*HOUR_KEY, f"{reading} AS own")
-    borrowed = own.toDF("neighbour", "ts_hour", "borrowed")
+    readings = weather.selectExpr("location AS source", "ts_hour", f"{reading} AS taken")
+    covered = weather.selectExpr(*HOUR_KEY, "location AS own")
     return (
-        totals.join(own, HOUR_KEY, "left")
-        .join(nearest_other(places), "location", "left")
+        totals.join(never_broadcast(covered), HOUR_KEY, "left")
+        .join(written(nearest_other(places)), "location", "left")
         # A place without a neighbour looks itself up again; null keys would pile up in one task.
-        .withColumn("neighbour", F.expr("coalesce(if(own IS NULL, neighbour, NULL), location)"))
-        .join(borrowed, ["neighbour", "ts_hour"], "left")
-        .withColumn("taken", F.coalesce("own", "borrowed"))
+        .withColumn("source", F.coalesce("own", "neighbour", "location"))
+        .join(never_broadcast(readings), ["source", "ts_hour"], "left")
         .select(*_TOTALS, "taken.*")
     )
 

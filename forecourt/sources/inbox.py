@@ -1,8 +1,9 @@
-"""A Spark data source for folders of CSV drops, in batch and as a stream.
+"""Folders of CSV drops, read in batch and as a stream.
 
 Spark's own file sources pass over empty files and names that start with `_` or `.`, and a file
 stream ignores a name it has seen before. In an inbox each of those is a delivery that must be
-loaded or refused, so this source reports every file.
+loaded or refused, so these readers report every file. As in Spark's sources, the folder is
+listed once and executors read the files.
 
 Drops lie directly in the folder, or in *delivery folders* named `yyyyMMdd_HHmmss` after the UTC
 time of their run. A file's `run_ts` is that time, or else the time it was last modified.
@@ -11,19 +12,14 @@ time of their run. A file's `run_ts` is that time, or else the time it was last
 import io
 import re
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceReader,
-    DataSourceStreamReader,
-    InputPartition,
-)
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,77 +77,92 @@ def _pieces(text: io.TextIOBase, piece_size: int) -> Iterator[tuple[int, str]]:
     yield records_before, BYTE_ORDER_MARK + "\r\n".join([*header, unfinished])
 
 
-class _DropFolder:
-    """Listing and reading, shared by the batch reader and the stream reader."""
+def _listing(uri: str, deliveries: bool, suffix: str = DROP_SUFFIX) -> list[_File]:
+    files, root = open_file_system(uri)
+    found = []
+    for entry in files.get_file_info(fs.FileSelector(root, allow_not_found=True)):
+        if entry.is_file:
+            found.append(_File("", entry.base_name, entry.mtime, entry.size, entry.mtime_ns))
+        elif deliveries and (run_ts := _delivery_time(entry.base_name)):
+            found += [
+                _File(entry.base_name, file.base_name, run_ts, file.size, file.mtime_ns)
+                for file in files.get_file_info(fs.FileSelector(entry.path))
+                if file.is_file
+            ]
+    return [file for file in found if file.file_name.endswith(suffix)]
+
+
+def _shares(found: Sequence[_File], cores: int) -> list[list[_File]]:
+    """Deal the files to as many tasks as they are worth, largest first."""
+    cost = sum(file.size + _OPENING_COST_BYTES for file in found)
+    useful = max(min(cores, cost // PIECE_BYTES), cost // _TASK_BYTES)
+    tasks = max(min(useful, len(found)), 1)
+    by_size = sorted(found, key=lambda file: -file.size)
+    return [by_size[task::tasks] for task in range(tasks)]
+
+
+def _contents(
+    files: fs.FileSystem, path: str, size: int, piece_bytes: int
+) -> Iterator[tuple[int, str | None]]:
+    """A file's text in one or more pieces; a null piece if it isn't readable UTF-8."""
+    try:
+        with files.open_input_stream(path, compression=None) as stream:
+            if size <= piece_bytes:
+                yield 0, stream.readall().decode()
+            else:
+                yield from _pieces(io.TextIOWrapper(stream, "utf-8", newline=""), piece_bytes)
+    except (UnicodeDecodeError, PermissionError):
+        yield 0, None
 
-    def __init__(self, options: Mapping[str, str]):
-        self.uri = options["path"]
-        self.with_deliveries = options["deliveries"] == "true"
-        self.names_only = options.get("names_only") == "true"
-        self.piece_bytes = int(options.get("piece_bytes", PIECE_BYTES))
-        self.tasks = int(options["tasks"])
-
-    def list_files(self) -> list[_File]:
-        files, root = open_file_system(self.uri)
-        found = []
-        for entry in files.get_file_info(fs.FileSelector(root, allow_not_found=True)):
-            if entry.is_file:
-                found.append(_File("", entry.base_name, entry.mtime, entry.size, entry.mtime_ns))
-            elif self.with_deliveries and (run_ts := _delivery_time(entry.base_name)):
-                found += [
-                    _File(entry.base_name, file.base_name, run_ts, file.size, file.mtime_ns)
-                    for file in files.get_file_info(fs.FileSelector(entry.path))
-                    if file.is_file
-                ]
-        return [file for file in found if self.names_only or file.file_name.endswith(DROP_SUFFIX)]
-
-    def share_out(self, files: Sequence[_File]) -> list[InputPartition]:
-        """Deal the files to tasks, largest first."""
-        cost = sum(file.size + _OPENING_COST_BYTES for file in files)
-        useful = max(min(self.tasks, cost // PIECE_BYTES), cost // _TASK_BYTES)
-        tasks = max(min(useful, len(files)), 1)
-        by_size = [tuple(file) for file in sorted(files, key=lambda file: -file.size)]
-        return [InputPartition(by_size[task::tasks]) for task in range(tasks)]
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        files, root = open_file_system(self.uri)
-        schema = to_arrow_schema(_PIECES)
-        rows, buffered = [], 0
-        for file in map(_File._make, partition.value):
-            for records_before, content in self._contents(files, root, file):
-                rows.append((*file, records_before, content))
-                buffered += len(content or "")
-                if buffered >= self.piece_bytes:
-                    yield pa.record_batch(list(zip(*rows)), schema=schema)
-                    rows, buffered = [], 0
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), schema=schema)
-
-    def _contents(
-        self, files: fs.FileSystem, root: str, file: _File
-    ) -> Iterator[tuple[int, str | None]]:
-        """The file's text in one or more pieces; a null piece if it isn't readable UTF-8."""
-        if self.names_only:
-            yield 0, None
-            return
+def _as_batch(rows: Sequence[tuple], schema: StructType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema))))
+
+
+def _read_share(uri: str, share: Iterable[_File], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    files, root = open_file_system(uri)
+    rows, buffered = [], 0
+    for file in share:
         path = "/".join(filter(None, (root, file.subfolder, file.file_name)))
-        try:
-            with files.open_input_stream(path, compression=None) as stream:
-                if file.size <= self.piece_bytes:
-                    yield 0, stream.readall().decode()
-                else:
-                    text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
-                    yield from _pieces(text, self.piece_bytes)
-        except (UnicodeDecodeError, PermissionError):
-            yield 0, None
+        for records_before, content in _contents(files, path, file.size, piece_bytes):
+            rows.append((*file, records_before, content))
+            buffered += len(content or "")
+            if buffered >= piece_bytes:
+                yield _as_batch(rows, _PIECES)
+                rows, buffered = [], 0
+    if rows:
+        yield _as_batch(rows, _PIECES)
+
+
+def read_drops(
+    spark: SparkSession, folder: str, deliveries: bool = False, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The drops that are now in `folder`; with `deliveries`, also those in its delivery folders.
+
+    There is a row for each piece of each file, with `FILE_COLUMNS`, `records_before` and `content`.
+    """
+    uri, cores = Folder(spark, folder).uri, spark.sparkContext.defaultParallelism
+    shares = _shares(_listing(uri, deliveries), cores)
+    share_type = pa.list_(pa.struct(to_arrow_schema(FILE_DETAILS)))
+    tasks = spark.createDataFrame(pa.table({"share": pa.array(shares, share_type)}))
+    if len(shares) > cores:
+        tasks = tasks.repartition(len(shares))
+
+    def read_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            share = (_File(**file) for file in batch["share"].flatten().to_pylist())
+            yield from _read_share(uri, share, piece_bytes)
+
+    return tasks.mapInArrow(read_task, _PIECES)
 
 
-class _BatchReader(_DropFolder, DataSourceReader):
-    def partitions(self) -> list[InputPartition]:
-        return self.share_out(self.list_files())
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `FILE_COLUMNS` of all files, drops or not, in `folder` and its delivery folders."""
+    found = _listing(Folder(spark, folder).uri, deliveries=True, suffix="")
+    return spark.createDataFrame(pa.table(_as_batch(found, FILE_DETAILS)))
 
 
-class _StreamReader(_DropFolder, DataSourceStreamReader):
+class _InboxReader(DataSourceStreamReader):
     """Treats the inbox as a queue: a batch is what lies there, oldest deliveries first.
 
     The consumer acknowledges a file by moving it out, and gets it again until it has done so.
@@ -159,7 +170,8 @@ class _StreamReader(_DropFolder, DataSourceStreamReader):
     """
 
     def __init__(self, options: Mapping[str, str]):
-        super().__init__(options)
+        self.uri = options["path"]
+        self.cores = int(options["cores"])
         self.files_per_batch = int(options["files_per_batch"])
         self.last_seen = 0
 
@@ -167,50 +179,36 @@ class _StreamReader(_DropFolder, DataSourceStreamReader):
         return {"seen_ns": -1}
 
     def latestOffset(self) -> dict:
-        if self.list_files():
+        if _listing(self.uri, deliveries=True):
             self.last_seen = time.time_ns()
         return {"seen_ns": self.last_seen}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        waiting = sorted(self.list_files(), key=lambda file: (file.run_ts, file.file_name))
-        return self.share_out(waiting[: self.files_per_batch])
+        waiting = _listing(self.uri, deliveries=True)
+        waiting.sort(key=lambda file: (file.run_ts, file.file_name))
+        return list(map(InputPartition, _shares(waiting[: self.files_per_batch], self.cores)))
 
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return _read_share(self.uri, partition.value, PIECE_BYTES)
 
-class DropFolderSource(DataSource):
-    """Rows of `FILE_COLUMNS`, `records_before` and `content`: one per piece of each file."""
 
+class _InboxSource(DataSource):
     @classmethod
     def name(cls) -> str:
-        return "drop_folder"
+        return "drop_inbox"
 
     def schema(self) -> StructType:
         return _PIECES
 
-    def reader(self, schema: StructType) -> DataSourceReader:
-        return _BatchReader(self.options)
-
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _StreamReader(self.options)
-
-
-def _load(spark: SparkSession, reader, folder: str, **options) -> DataFrame:
-    spark.dataSource.register(DropFolderSource)
-    tasks = spark.sparkContext.defaultParallelism
-    return reader.load(Folder(spark, folder).uri, DropFolderSource.name(), tasks=tasks, **options)
-
-
-def read_drops(
-    spark: SparkSession, folder: str, deliveries: bool = False, piece_bytes: int = PIECE_BYTES
-) -> DataFrame:
-    """The text of the drops in `folder`; with `deliveries`, also in its delivery folders."""
-    return _load(spark, spark.read, folder, deliveries=deliveries, piece_bytes=piece_bytes)
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `FILE_COLUMNS` of all files, drops or not, in `folder` and its delivery folders."""
-    return _load(spark, spark.read, folder, deliveries=True, names_only=True).select(*FILE_COLUMNS)
+        return _InboxReader(self.options)
 
 
 def stream_drops(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The drops waiting in `folder` and its delivery folders, until they are moved out."""
-    return _load(spark, spark.readStream, folder, deliveries=True, files_per_batch=files_per_batch)
+    """`read_drops` with deliveries, as a stream that gives each drop until it is moved out."""
+    spark.dataSource.register(_InboxSource)
+    return spark.readStream.format(_InboxSource.name()).load(
+        Folder(spark, folder).uri,
+        cores=spark.sparkContext.defaultParallelism,
+        files_per_batch=files_per_batch,
+    )

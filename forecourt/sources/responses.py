@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import parse_utc_minutes
+from forecourt.operators.sizing import on_all_cores
 from forecourt.schemas import AMOUNT, CONTINUOUS_MEASURES, MEASURES
 
 RESPONSE_KEY = ["location", "run_ts"]
@@ -86,14 +87,14 @@ def _verdict() -> Column:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """One row per saved response, with its `verdict`. Needs no shuffle.
+    """One row per saved response, with its `verdict`.
 
     A sound response also has `n_hours` and the typed arrays `ts_hour` and one per measure,
     null for an absent measure. For a faulty response those columns mean nothing.
     """
     items = {f"{name}_items": _items(name) for name in _SERIES}
     return (
-        _with_series_json(responses)
+        _with_series_json(on_all_cores(responses, *RESPONSE_KEY))
         .withColumns({"n_hours": F.expr("CAST(json_array_length(time_json) AS BIGINT)"), **items})
         .withColumns(_typed_series())
         .withColumn("verdict", _verdict())

@@ -25,7 +25,7 @@ from forecourt.schemas import (
     WEATHER_UPDATES,
     struct_of,
 )
-from forecourt.session import cached, measured
+from forecourt.session import measured
 from forecourt.sources.datasets import stream_table
 from forecourt.sources.tables import KeyedTable
 from forecourt.sources.warehouse import Warehouse
@@ -48,10 +48,11 @@ def with_known_weather(records: DataFrame, readings: DataFrame) -> DataFrame:
     The reading is found once per location, hour and load, however many records share those.
     """
     load = [*HOUR_KEY, "run_ts"]
-    relevant = readings.join(records, HOUR_KEY, "left_semi")
+    loads = records.select(*load).distinct()
+    relevant = readings.join(loads, HOUR_KEY, "left_semi")
     fetched = latest_per_key(relevant, load, ["entry_no"]).drop("entry_no")
     known = as_of_join(
-        records.select(*load).distinct(),
+        loads,
         fetched.withColumnRenamed("run_ts", "weather_run_ts"),
         HOUR_KEY,
         "run_ts",
@@ -72,15 +73,14 @@ def tag_with_known_weather(
     columns = _RECORD.fieldNames()
 
     def tag(batch: DataFrame) -> None:
-        with cached(batch):
-            readings = batch.where("NOT is_listing").select(*WEATHER_UPDATES.fieldNames())
-            fetches.upsert(readings.distinct())
-            news = readings.groupBy(*HOUR_KEY).agg(F.expr("min(run_ts) AS first_fetch"))
-            with measured(news):
-                affected = tagged.read().join(news, HOUR_KEY).where("first_fetch <= run_ts")
-                records = batch.where("is_listing").select(*columns).union(affected.select(*columns))
-                with measured(records.distinct()) as due:
-                    tagged.upsert(with_known_weather(due, fetches.read()))
+        readings = batch.where("NOT is_listing").select(*WEATHER_UPDATES.fieldNames())
+        records = batch.where("is_listing").select(*columns)
+        with measured(readings.distinct()) as fetched:
+            fetches.upsert(fetched)
+            news = fetched.groupBy(*HOUR_KEY).agg(F.expr("min(run_ts) AS first_fetch"))
+            affected = tagged.read().join(news, HOUR_KEY).where("first_fetch <= run_ts")
+            with measured(records.union(affected.select(*columns)).distinct()) as due:
+                tagged.upsert(with_known_weather(due, fetches.read()))
 
     complete = listing_updates.where(is_complete_listing())
     feeds = both_feeds(
