@@ -1,4 +1,4 @@
-"""The command line. Each command is one job that a scheduler can run and judge by exit status."""
+"""The command line. Each command is one job, and its exit status says whether it succeeded."""
 
 import argparse
 import json
@@ -203,7 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (load, refresh):
         command.add_argument("--run-ts", type=datetime.fromisoformat, help="default: now")
     for command in (refresh, models):
-        command.add_argument("--incremental", action="store_true", help="apply only what changed")
+        command.add_argument(
+            "--incremental", action=argparse.BooleanOptionalAction, help="apply only what changed"
+        )
 
     watch = add("watch", _watch)
     _add_feeds(watch, required=True)

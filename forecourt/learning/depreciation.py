@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.vehicles import vehicle_age
-from forecourt.session import written, written_with_totals
 from forecourt.sources.datasets import read_table
 
 FEWEST_LISTINGS = 10

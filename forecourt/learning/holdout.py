@@ -1,4 +1,4 @@
-"""The split by time that keeps a model from seeing the listings it is judged on."""
+"""The split by time that keeps a model from seeing the listings it is tested on."""
 
 from datetime import UTC, datetime
 

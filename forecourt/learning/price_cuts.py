@@ -64,7 +64,9 @@ def _with_features(rows: DataFrame, listings: DataFrame) -> DataFrame:
 
 def _fit_score(training: DataFrame) -> Column:
     """The fitted chance of a cut. If all labels agree there is nothing to learn but their rate."""
-    grid = [F.expr(f"rint({name} / {step}) * {step} AS {name}") for name, step in _GRID_STEPS.items()]
+    grid = [
+        F.expr(f"rint({name} / {step}) * {step} AS {name}") for name, step in _GRID_STEPS.items()
+    ]
     cells, totals = written_with_totals(
         training.groupBy(F.expr("CAST(was_cut AS DOUBLE) AS label"), *grid).count(),
         rate="coalesce(sum(label * count) / sum(count), 0)",
@@ -72,7 +74,9 @@ def _fit_score(training: DataFrame) -> Column:
     if totals["rate"] in (0, 1):
         return F.lit(totals["rate"])
     terms = [F.expr(term) for term in _TERMS]
-    solver = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, tol=0.01)
+    solver = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=1e-3, tol=0.01
+    )
     model = solver.fit(cells.withColumn("features", array_to_vector(F.array(*terms))))
     weighted = sum(float(weight) * term for weight, term in zip(model.coefficients, terms))
     return 1 / (1 + F.exp(-(weighted + model.intercept)))

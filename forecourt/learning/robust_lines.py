@@ -18,13 +18,13 @@ from forecourt.sources.datasets import read_table
 
 # Residuals up to this size count quadratically, and larger ones linearly.
 HUBER_SEK = 20_000
-POINTS_PER_TASK = 500_000
+POINTS_PER_TASK = 50_000
 
 _MODEL = ["make", "model"]
 _LINES = "make STRING, model STRING, level DOUBLE, tilt DOUBLE, mean_loss DOUBLE"
 _MOST_STEPS = 1000
-# A line is settled once the residuals' mean pull on it is below this.
-_SETTLED_SEK = 0.01
+# A line is settled once the squared pull of the residuals on it is this small beside its loss.
+_SETTLED = 1e-10
 # How much curvature far points get in a step. 1 is reweighted least squares, which is slow but
 # never overshoots, and 0 would be Newton's step, which is exact once near the minimum.
 _CAUTION = 0.25 ** np.arange(16)
@@ -43,7 +43,8 @@ def _huber_line(design: np.ndarray, price: np.ndarray, weight: np.ndarray) -> tu
         residual = price - line @ design
         pull = design @ (weight * residual.clip(-HUBER_SEK, HUBER_SEK))
         trust = HUBER_SEK / np.maximum(np.abs(residual), HUBER_SEK)
-        near, far = ((design * weight * trust * side) @ design.T for side in (trust == 1, trust < 1))
+        trusted = design * weight * trust
+        near, far = ((trusted * side) @ design.T for side in (trust == 1, trust < 1))
         steps = (np.linalg.lstsq(near + caution * far, pull)[0] for caution in _CAUTION)
         better = min((line + step for step in steps), key=loss)
         if loss(better) >= loss(line):
@@ -59,8 +60,11 @@ def _fit_in_task(points: pa.Table) -> pa.Table:
     return pa.table({**{name: points[name][:1] for name in _MODEL}, **line})
 
 
-def _fit_across_cluster(points: DataFrame, models: DataFrame) -> DataFrame:
-    """Reweighted least squares for all `models` at once, with one aggregate per step."""
+def _fit_across_cluster(points: DataFrame) -> DataFrame:
+    """Reweighted least squares for all models at once, with one aggregate per step.
+
+    It starts from the lines through a coarse histogram of the points, and so needs few steps.
+    """
     sums = [
         "sum(trust) AS s0",
         "sum(trust * z) AS s1",
@@ -69,7 +73,14 @@ def _fit_across_cluster(points: DataFrame, models: DataFrame) -> DataFrame:
         "sum(trust * residual * z) AS turn",
         "sum(weight * capped * (abs(residual) - capped / 2)) AS mean_loss",
     ]
-    lines = models.selectExpr(*_MODEL, "0D AS level", "0D AS tilt")
+    bins = [F.expr("rint(20 * asinh(z))"), F.expr("rint(200 * asinh(price / 1e5))")]
+    histogram = points.groupBy(*_MODEL, *bins).agg(
+        F.expr("sum(weight * z) / sum(weight) AS z"),
+        F.expr("sum(weight * price) / sum(weight) AS price"),
+        F.expr("sum(weight) AS weight"),
+    )
+    rough = histogram.select(*points.columns).groupBy(*_MODEL).applyInArrow(_fit_in_task, _LINES)
+    lines = written(rough.drop("mean_loss"))
     for _ in range(_MOST_STEPS):
         weighed = points.join(lines, _MODEL).selectExpr(
             "*",
@@ -79,9 +90,9 @@ def _fit_across_cluster(points: DataFrame, models: DataFrame) -> DataFrame:
         )
         fits, totals = written_with_totals(
             weighed.groupBy(*lines.columns).agg(*map(F.expr, sums)),
-            pull="max(greatest(abs(lift), abs(turn)))",
+            pull="max((lift * lift + turn * turn) / (mean_loss + 1))",
         )
-        if totals["pull"] < _SETTLED_SEK:
+        if totals["pull"] < _SETTLED:
             return fits.select(*lines.columns, "mean_loss")
         lines = fits.selectExpr(
             *_MODEL,
@@ -125,7 +136,7 @@ def robust_fits(
     small, large = models.where("NOT is_large"), models.where("is_large")
     lines = points_of(small).groupBy(*_MODEL).applyInArrow(_fit_in_task, _LINES)
     if totals["large"]:
-        lines = lines.union(_fit_across_cluster(written(points_of(large)), large))
+        lines = lines.union(_fit_across_cluster(written(points_of(large))))
     return lines.join(models, _MODEL).selectExpr(
         *_MODEL,
         "listings_cnt",

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction."""
+"""Connected components, found by shrinking the graph pass by pass."""
 
 from collections.abc import Iterable, Iterator
 
@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.sizing import portions
 from forecourt.session import written, written_with_totals
 
-# A task works through its edges in portions of this many, which bounds its memory.
 _EDGES_AT_ONCE = 2_000_000
 
 
@@ -35,21 +35,13 @@ def _roots(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _roots_within_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    portion, size = [], 0
-    for batch in batches:
-        portion.append(batch)
-        size += batch.num_rows
-        if size >= _EDGES_AT_ONCE:
-            yield _roots(portion)
-            portion, size = [], 0
-    if size:
-        yield _roots(portion)
+    return map(_roots, portions(batches, len, _EDGES_AT_ONCE))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of a two-column edge list, with its `component`: the least node it reaches.
 
-    Every task contracts the edges it holds to their least nodes, the *roots*. A node that got
+    Every task reduces the edges it holds to their least nodes, the *roots*. A node that got
     different roots in different tasks links them, and those links form the next, smaller graph.
     From the second pass on a task holds whole neighbourhoods, so distances shrink geometrically.
     """

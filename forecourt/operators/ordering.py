@@ -24,6 +24,12 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
 
 
+def _slice_per_task(rows: DataFrame) -> DataFrame:
+    """Prepare for a window within slices. Its own hashing would put several in one task."""
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(slices, _SLICE)
+
+
 def _by_slice(values: dict[int, int]) -> Column:
     """The value that belongs to the row's slice."""
     listed = ", ".join(f"{values.get(index, 0)}L" for index in range(max(values, default=0) + 1))
@@ -69,7 +75,8 @@ def with_running_total(
     within = f"sum({weight}) OVER (PARTITION BY {', '.join([*group, _SLICE])}"
     within += f" ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return (
-        rows.selectExpr(
+        _slice_per_task(rows)
+        .selectExpr(
             "*",
             f"{within} CURRENT ROW) - {weight} AS _running",
             f"{within} UNBOUNDED FOLLOWING) AS _local",
@@ -112,7 +119,8 @@ def with_neighbours(
         ends = top_per_key(
             rows.where(F.isnotnull(value)), [_SLICE], list(map(direction, position)), count
         )
-        borrowers = F.sequence(F.col(_SLICE) + step, _by_slice(_reach(filled, count, step)))
+        farthest = _by_slice(_reach(filled, count, step)).cast("int")
+        borrowers = F.sequence(F.col(_SLICE) + step, farthest)
         return ends.select(*columns, F.explode(borrowers), F.lit(False))
 
     padded = rows.select(*columns, _SLICE, F.lit(True).alias("_own"))
@@ -124,4 +132,4 @@ def with_neighbours(
         for function, side in (("lag", "preceding"), ("lead", "following"))
         for distance in range(1, count + 1)
     ]
-    return padded.selectExpr("*", *neighbours).where("_own").drop("_own", _SLICE)
+    return _slice_per_task(padded).selectExpr("*", *neighbours).where("_own").drop("_own", _SLICE)

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.components import join_up_roots, least_connected
+from forecourt.schemas import AMOUNT
+from forecourt.session import written
 
 # A tile is 2^6 cells wide and high.
 _TILE_BITS = 6
@@ -29,18 +31,24 @@ _MARKS_AT_ONCE = 200_000
 
 
 class Axis(NamedTuple):
-    """SQL for a whole-numbered coordinate, and the greatest difference that is still close."""
+    """SQL for a point's `band`, which is as wide as the limit, and its whole `offset` in there."""
 
-    coordinate: str
-    limit: int
+    band: str
+    offset: str
 
-    def offset(self) -> str:
-        """SQL for the coordinate's distance from the start of its band."""
-        return f"CAST(pmod({self.coordinate}, {self.limit:d}) AS BIGINT)"
+    @classmethod
+    def of_integer(cls, value: str, limit: int) -> "Axis":
+        """An axis on which integers are close if they differ by at most `limit`."""
+        offset = f"pmod({value}, {limit:d})"
+        return cls(f"({value} - {offset}) div {limit:d}", offset)
 
-    def band(self) -> str:
-        """SQL for the number of the coordinate's band."""
-        return f"({self.coordinate} - {self.offset()}) div {self.limit:d}"
+    @classmethod
+    def of_amount(cls, value: str, limit: int) -> "Axis":
+        """The same for amounts. Only their whole part is divided, as dividing decimals is slow."""
+        whole = cls.of_integer(f"CAST(floor({value}) AS BIGINT)", limit)
+        steps = 10**AMOUNT.scale
+        fraction = f"CAST(({value} - floor({value})) * {steps} AS BIGINT)"
+        return cls(whole.band, f"{whole.offset} * {steps} + {fraction}")
 
 
 def _least_so_far(values: np.ndarray, cell: np.ndarray) -> np.ndarray:
@@ -57,7 +65,7 @@ def _link_tiles(marks: pa.Table) -> pa.RecordBatch:
     place = (tile * row + marks["column"].to_numpy()) * row + marks["row"].to_numpy()
     order = np.lexsort((marks["x"].to_numpy(), place))
     place = place[order]
-    x, low, high, points = (marks[name].to_numpy()[order] for name in ("x", "low", "high", "points"))
+    x, low, high, size = (marks[name].to_numpy()[order] for name in ("x", "low", "high", "points"))
     _, first, cell = np.unique(place, return_index=True, return_inverse=True)
     width = x.max() + 1
     by_offset = cell * width + x
@@ -68,13 +76,14 @@ def _link_tiles(marks: pa.Table) -> pa.RecordBatch:
         wanted = place + across * row + up
         beside = cell[np.searchsorted(place, wanted).clip(max=len(place) - 1)]
         # The neighbour's last mark that is close on the first axis sums up all such marks.
-        reach = np.searchsorted(by_offset, beside * width + (x if across else width - 1), "right") - 1
+        farthest = beside * width + (x if across else width - 1)
+        reach = np.searchsorted(by_offset, farthest, "right") - 1
         close = {1: lowest[reach] <= high, 0: True, -1: highest[reach] >= low}[up]
         linked = (place[reach] == wanted) & (reach >= 0) & close
         links.append((cell[linked], beside[linked]))
 
     root = least_connected(len(first), *map(np.concatenate, zip(*links)))
-    in_company = np.bincount(root[cell], points)[root] > 1
+    in_company = np.bincount(root[cell], size)[root] > 1
     names = marks["cell"].take(order[first]).combine_chunks()
     return pa.record_batch({"node": names, "root": names.take(root)}).filter(in_company)
 
@@ -126,16 +135,16 @@ def with_clusters(points: DataFrame, group: Sequence[str], x: Axis, y: Axis) ->
     placed = points.selectExpr(
         "*",
         f"concat_ws('/', {group_text}) AS _group",
-        f"{x.band()} AS _band_x",
-        f"{y.band()} AS _band_y",
+        f"{x.band} AS _band_x",
+        f"{y.band} AS _band_y",
     )
-    marks = placed.groupBy("_group", "_band_x", "_band_y", F.expr(f"{x.offset()} AS x")).agg(
-        F.expr(f"min({y.offset()}) AS low"),
-        F.expr(f"max({y.offset()}) AS high"),
+    marks = placed.groupBy("_group", "_band_x", "_band_y", F.expr(f"{x.offset} AS x")).agg(
+        F.expr(f"min({y.offset}) AS low"),
+        F.expr(f"max({y.offset}) AS high"),
         F.expr("count(*) AS points"),
     )
     tiles = _tiled(marks).repartition("tile_hash").sortWithinPartitions("tile_hash")
-    clusters = join_up_roots(tiles.mapInArrow(_link_task, "node STRING, root STRING"))
+    clusters = written(join_up_roots(tiles.mapInArrow(_link_task, "node STRING, root STRING")))
     return (
         placed.withColumn("node", F.expr(_name("_band_x", "_band_y")))
         .join(clusters, "node", "left")

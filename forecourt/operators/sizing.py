@@ -1,5 +1,8 @@
-"""Plan choices that follow the size of the input files."""
+"""Choices that follow the size of the data: how to join, how far to spread, how much to hold."""
 
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # On disk. Hourly readings grow some thirtyfold in a hash table, and this leaves room for that.
@@ -30,3 +33,18 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     if rows.isStreaming or _estimated_bytes(rows) >= cores * _SCANNED_BYTES_PER_TASK:
         return rows
     return rows.repartition(cores, *keys)
+
+
+def portions(
+    batches: Iterable[pa.RecordBatch], size_of: Callable[[pa.RecordBatch], int], limit: int
+) -> Iterator[list[pa.RecordBatch]]:
+    """Gather a task's batches into portions of about `limit`, which bounds the task's memory."""
+    portion, size = [], 0
+    for batch in batches:
+        portion.append(batch)
+        size += size_of(batch)
+        if size >= limit:
+            yield portion
+            portion, size = [], 0
+    if size:
+        yield portion

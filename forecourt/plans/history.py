@@ -47,7 +47,8 @@ def _states(listings: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _records(updates: DataFrame) -> DataFrame:
     """One row per delivered record, redelivered copies once, and whether it is `rejected`."""
-    return updates.select(*LISTING_LOAD_ORDER, (~is_complete_listing()).alias("rejected")).distinct()
+    rejected = ~is_complete_listing()
+    return updates.select(*LISTING_LOAD_ORDER, rejected.alias("rejected")).distinct()
 
 
 def version_history(listings: DataFrame, updates: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from forecourt.plans.upkeep import update_models
 from forecourt.session import run_together
 from forecourt.sources.warehouse import Warehouse
 
+# Below this size, the few steps of a rebuild take less time than the many of an update.
+FULL_REBUILD_BYTES = 256 << 20
+
 # Gives the saved responses for the run at this time, fetching them first if need be.
 ResponseSource = Callable[[datetime], DataFrame]
 
@@ -63,12 +66,15 @@ def refresh_warehouse(
     drops: DropFolders,
     responses: ResponseSource,
     run_ts: datetime | None = None,
-    incremental: bool = False,
+    incremental: bool | None = None,
 ) -> RefreshReport:
     """Load both feeds and, only if both loads succeed, check the models and publish the fact.
 
-    The fact is rebuilt in full. With `incremental`, the same fact is reached from the changes.
+    The fact is either rebuilt in full or, with `incremental`, reached from what has changed. The
+    result is the same. By default it is rebuilt until the listings outgrow `FULL_REBUILD_BYTES`.
     """
     loads = load_feeds(warehouse, drops, responses, run_ts)
+    if incremental is None:
+        incremental = warehouse.listings.size_in_bytes() > FULL_REBUILD_BYTES
     build = update_models if incremental else rebuild_models
     return RefreshReport(loads, build(warehouse) if all(load.succeeded for load in loads) else None)

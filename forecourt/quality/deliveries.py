@@ -21,13 +21,13 @@ def _with_load_ok(verdicts: DataFrame) -> DataFrame:
     return verdicts.join(loads, "run_ts").select(*verdicts.columns, "load_ok")
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame) -> DataFrame:
     """Each file's verdict and record count, and whether its run's load would succeed."""
     ignored = files.where(~is_drop()).selectExpr(*DROP_KEY, "'ignored'", "CAST(NULL AS BIGINT)")
     return _with_load_ok(drop_verdicts(typed_records(files)).union(ignored))
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def inspect_responses(responses: DataFrame) -> DataFrame:
     """Each response's verdict, hours and missing values, and whether its load would succeed."""
     missing = " + ".join(
         f"n_hours - size(array_compact(coalesce({name}, array())))" for name in MEASURES
@@ -79,13 +79,13 @@ def resent_copies(files: DataFrame) -> DataFrame:
 
 
 def validate_listing_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the recorded files of a dataset that would fail their load; see `judge_files`."""
-    return judge_files(read_table(spark, data_dir, "listing_drops"))
+    """Name a dataset's recorded files that would fail their load; see `inspect_files`."""
+    return inspect_files(read_table(spark, data_dir, "listing_drops"))
 
 
 def validate_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the saved responses of a dataset that would fail their load; see `judge_responses`."""
-    return judge_responses(read_table(spark, data_dir, "weather_payloads"))
+    """Name a dataset's saved responses that would fail their load; see `inspect_responses`."""
+    return inspect_responses(read_table(spark, data_dir, "weather_payloads"))
 
 
 def flatten_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

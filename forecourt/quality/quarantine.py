@@ -63,14 +63,14 @@ class Quarantine:
             )
             with measured(uses.where("is_broken OR is_repeated")) as suspects:
                 broken = suspects.where("is_broken").select(*DROP_KEY).distinct()
-                judged = (
+                marked = (
                     records.where("line_no IS NOT NULL")
                     .join(broken, DROP_KEY, "left_anti")
                     .join(suspects, use, "left")
                     .withColumn("fault", _first_fault())
                 )
-                good = as_listing_updates(judged.where("fault IS NULL"))
-                bad = judged.where("fault IS NOT NULL").select("*", "fault.*")
+                good = as_listing_updates(marked.where("fault IS NULL"))
+                bad = marked.where("fault IS NOT NULL").select("*", "fault.*")
                 run_together(
                     files.sparkSession,
                     lambda: self.accepted.upsert(good),

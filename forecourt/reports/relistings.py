@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import HOUR_MICROS
 from forecourt.operators.proximity import Axis, with_clusters
-from forecourt.schemas import AMOUNT, VEHICLE_TYPE
+from forecourt.schemas import VEHICLE_TYPE
 from forecourt.session import written
 from forecourt.sources.datasets import read_table
 
@@ -21,12 +21,11 @@ def relisting_groups(
     Two listings of one location and vehicle type are linked if neither their mileages nor their
     times differ by more than the limits. A group is all that chains of links connect.
     """
-    steps_per_km = 10**AMOUNT.scale
     clustered = with_clusters(
         listings,
         ["location", *VEHICLE_TYPE],
-        Axis(f"mileage_km * {steps_per_km}", km_limit * steps_per_km),
-        Axis("unix_micros(listing_ts)", hour_limit * HOUR_MICROS),
+        Axis.of_amount("mileage_km", km_limit),
+        Axis.of_integer("unix_micros(listing_ts)", hour_limit * HOUR_MICROS),
     )
     # Most listings stand alone. They skip the aggregate and describe themselves.
     groups = written(

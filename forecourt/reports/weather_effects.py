@@ -71,7 +71,7 @@ def weather_correlations(totals: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def wet_spells(totals: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each unbroken run of wet hours, with its listings and those of the same hours a day before."""
+    """Each unbroken run of wet hours, with its listings and those made 24 hours earlier."""
     hour = hour_number("ts_hour").alias("hour")
     wet = weather.where(is_on_the_hour("ts_hour") & F.expr("precipitation > 0"))
     counts = totals.select("location", hour, "listings_cnt")

@@ -39,7 +39,8 @@ WITH wet AS (
 spells AS (
     SELECT location, min(ts_hour) AS start_ts, max(ts_hour) + INTERVAL 1 HOUR AS end_ts,
         count(*) AS n_hours, sum(precipitation)::DOUBLE AS total_precipitation
-    FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY location ORDER BY ts_hour) AS spell FROM wet)
+    FROM (
+        SELECT *, sum(starts::INT) OVER (PARTITION BY location ORDER BY ts_hour) AS spell FROM wet)
     GROUP BY location, spell
 )
 SELECT *, {_LISTED_DURING.format("INTERVAL 0 HOUR")} AS listings_cnt,

@@ -6,7 +6,7 @@ use Arrow's file systems: local or mounted folders, HDFS, S3, GCS and Azure.
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -15,12 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from forecourt.operators.sizing import portions
 from forecourt.sources.storage import Folder
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.S)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_PACKED_BYTES = 8 << 20
 
 
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -40,24 +41,33 @@ def _path_below(root: str, subfolder: str, file_name: str) -> tuple[str, str]:
     return folder, f"{folder}/{file_name}"
 
 
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def _total_of(task_counts: DataFrame) -> int:
-    return task_counts.agg(F.expr("coalesce(sum(files), 0)")).first()[0]
+    """Run the tasks, each of which reports one count."""
+    return sum(task.files for task in task_counts.collect())
+
 
+def packed_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the `line`s of equal keys into few large `chunk`s, within each task.
+
+    All work per line is then done before the shuffle, and whichever task writes a large file has
+    only blocks of bytes left to copy.
+    """
 
-def _joined_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], bytes]]:
-    """Join the neighbouring chunks of each file, never holding more than one batch."""
-    for batch in batches:
-        subfolders, names, chunks = batch.columns
-        ends = {end for key in (subfolders, names) for end in _run_ends(key)}
-        start = 0
-        for end in sorted(ends):
-            file = subfolders[start].as_py(), names[start].as_py()
-            yield file, b"".join(chunks[start:end].to_pylist())
-            start = end
+    def pack(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        lists = pa.Table.from_batches(batches).group_by(keys, False).aggregate([("chunk", "list")])
+        chunks = pc.binary_join(lists["chunk_list"], "")
+        return lists.select(keys).append_column("chunk", chunks).to_batches()
 
+    def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches, lambda batch: batch.nbytes, _PACKED_BYTES):
+            yield from pack(portion)
 
-def _run_ends(values: pa.Array) -> list[int]:
-    return pc.run_end_encode(values).run_ends.to_pylist()
+    rows = lines.selectExpr(*keys, "line AS chunk")
+    return rows.mapInArrow(pack_task, rows.schema.toNullable())
 
 
 def write_files(chunks: DataFrame, folder: str, preamble: bytes = b"") -> int:
@@ -73,13 +83,13 @@ def write_files(chunks: DataFrame, folder: str, preamble: bytes = b"") -> int:
         files, root = open_file_system(uri)
         files.create_dir(f"{root}/_drafts")
         written = 0
-        for file, parts in groupby(_joined_chunks(batches), key=itemgetter(0)):
+        for file, parts in groupby(_rows_of(batches), key=itemgetter("subfolder", "file_name")):
             parent, target = _path_below(root, *file)
             draft = f"{root}/_drafts/{uuid.uuid4().hex}"
             with files.open_output_stream(draft, compression=None) as stream:
                 stream.write(preamble)
-                for _, part in parts:
-                    stream.write(part)
+                for part in parts:
+                    stream.write(part["chunk"])
             files.create_dir(parent)
             files.move(draft, target)
             written += 1
@@ -107,7 +117,7 @@ def move_files(moves: DataFrame, source_folder: str, target_folder: str) -> int:
         files, source_root = open_file_system(source_uri)
         _, target_root = open_file_system(target_uri)
         moved = 0
-        for move in (row for batch in batches for row in batch.to_pylist()):
+        for move in _rows_of(batches):
             _, source = _path_below(source_root, move["subfolder"], move["file_name"])
             found = files.get_file_info(source)
             if (found.size, found.mtime_ns) == (move["size"], move["modified_ns"]):

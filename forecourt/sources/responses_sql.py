@@ -8,7 +8,8 @@ def _each(template: str, separator: str = ", ", names: list[str] = MEASURES) ->
 
 
 _UNEVEN = """(json_type({0}_all) != 'NULL'
-    AND (json_type({0}_all) != 'ARRAY' OR json_array_length({0}_all) != json_array_length(times)))"""
+    AND (json_type({0}_all) != 'ARRAY'
+        OR json_array_length({0}_all) != json_array_length(times)))"""
 _NUMBER = "if(json_type({0}_json) IN ('UBIGINT', 'BIGINT', 'DOUBLE'), {0}_json::VARCHAR, NULL)"
 _MINUTE = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d"
 
@@ -40,7 +41,8 @@ response_verdicts AS MATERIALIZED (
         if(verdict = 'sound', 4 * n_hours - n_values, NULL) AS n_nulls,
         bool_and(verdict = 'sound') OVER (PARTITION BY run_ts) AS load_ok
     FROM (
-        SELECT location, run_ts, count(is_hour) AS n_hours, {_each("count({0})", " + ")} AS n_values,
+        SELECT location, run_ts, count(is_hour) AS n_hours,
+            {_each("count({0})", " + ")} AS n_values,
             CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http'
                 WHEN misshapen THEN 'layout'
                 WHEN bool_or(unfit) THEN 'value'

@@ -9,7 +9,7 @@ or removed. A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Literal
 
@@ -168,9 +168,17 @@ class KeyedTable:
         if current.change_sets:
             self.publish(current.followed_by("compact", self._write(self._rows(current))))
 
+    def size_in_bytes(self) -> int:
+        """The size of the files that the newest version consists of."""
+        current = self.version()
+        return self._size_of(filter(None, [current.snapshot, *current.change_sets]))
+
+    def _size_of(self, paths: Iterable[str]) -> int:
+        return sum(Folder(self.spark, path).size_in_bytes() for path in paths)
+
     def _fold_change_sets(self, version: Version) -> None:
-        changed = sum(Folder(self.spark, path).size_in_bytes() for path in version.change_sets)
-        if changed >= SNAPSHOT_REWRITE_SHARE * Folder(self.spark, version.snapshot).size_in_bytes():
+        rewrite_from = SNAPSHOT_REWRITE_SHARE * self._size_of([version.snapshot])
+        if self._size_of(version.change_sets) >= rewrite_from:
             self.compact()
         else:
             folded = self._write(self.net_changes(version.change_sets))
@@ -184,7 +192,9 @@ class KeyedTable:
         return Version(**json.loads(self.folder.read_text(_version_file(number))))
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty(self.spark, schema)
+        if not paths:
+            return _no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _changes(self, change_sets: Sequence[str]) -> DataFrame:
         schema = struct_of(self.schema, **{DELETED: FLAG, "_version": BIGINT})
@@ -215,7 +225,7 @@ class KeyedTable:
         return path
 
 
-def empty(spark: SparkSession, schema: StructType) -> DataFrame:
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty, and so removes from joins."""
     nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

@@ -6,6 +6,7 @@ response is set aside on its own, and the rest go on.
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -50,7 +51,7 @@ def faulty_drops_folder(warehouse: Warehouse) -> str:
 
 
 def _refresh_with(
-    files: DataFrame, warehouse: Warehouse, folders: DropFolders, responses: ResponsesOfRuns
+    warehouse: Warehouse, folders: DropFolders, responses: ResponsesOfRuns, files: DataFrame
 ) -> None:
     """Load a batch of drops. They leave the inbox last, so a stop only makes them come again."""
     spark = warehouse.spark
@@ -93,7 +94,7 @@ def watch_inbox(
     """
     warehouse.create_raw_tables()
     files = stream_drops(warehouse.spark, folders.inbox, files_per_batch)
-    writer = for_each_batch(files, lambda batch: _refresh_with(batch, warehouse, folders, responses))
+    writer = for_each_batch(files, partial(_refresh_with, warehouse, folders, responses))
     return start(writer, warehouse, "inbox", poll_seconds)
 
 

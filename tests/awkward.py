@@ -28,8 +28,8 @@ PLACES = {
 LOCATIONS = [
     *["Alvermo"] * 10,
     *list(PLACES)[:-1],
-    *["alvermo", "Alvermo ", "ALVERMO", "Alvrmo", "ÅSKBY", "Åskby", "skby", "Datum𝔬", "ts_hour"],
-    *["Lavermo", "a.`b`", "￮", "𝔸", " "],
+    *["alvermo", "Alvermo ", "ALVERMO", "Alvrmo", "ÅSKBY", "A\u030askby", "skby"],
+    *["Datum𝔬", "ts_hour", "Lavermo", "a.`b`", "￮", "𝔸", " "],
 ]
 VEHICLES = [
     *[("Norvane", "N60")] * 6,
@@ -40,7 +40,10 @@ VEHICLES = [
     ("Drovika", "x" * 2500),
     ("Okänd", "007"),
 ]
-PRICES = [*range(90_000, 101_000, 1_000), "99999.999999", "100000.000001", 25_000, 1, 0, -1, 990_000]
+PRICES = [
+    *range(90_000, 101_000, 1_000),
+    *["99999.999999", "100000.000001", 25_000, 1, 0, -1, 990_000],
+]
 MILEAGES = [*range(-100, 1_500, 50), "100.000001", "199.999999", 60_000, 147_000, 999_999]
 HOURS = [*range(30), 72, 144, 167, 168, 169, 170, 191, 192, 216, 503, 504, 505, 649, 650, 708]
 OFFSETS = [timedelta(0)] * 3 + [timedelta(minutes=30), timedelta(microseconds=-1)]
@@ -51,7 +54,7 @@ FILE_NAMES = ["a.csv", "Z.csv", "å 1+2%20.csv", "_b.csv", ".csv", "c:[1]*.csv",
 FAULTY_DROPS = [
     None,
     "",
-    "﻿\r\n",
+    "\ufeff\r\n",
     drop(record("F-1", model='"never closed'), record("F-2")),
     drop(record("F-1", model='18" rims'), record("F-2", model='19" rims')),
     drop(record("F-1") + ",extra"),
@@ -100,7 +103,7 @@ def _listing(draw: Random, listing_id: str) -> dict:
 
 
 def _measures(draw: Random) -> dict:
-    choices = ([-1.5, 0, 2.25, None], [0, 0.1, 0.1, 3, -1, None], [7, 7, 7, None], [0, 61, 71, None])
+    choices = [-1.5, 0, 2.25, None], [0, 0.1, 0.1, 3, -1, None], [7, 7, 7, None], [0, 61, 71, None]
     return {name: draw.choice(options) for name, options in zip(MEASURES, choices)}
 
 
@@ -150,7 +153,7 @@ def _sound_drop(draw: Random) -> str:
     for listing_id in draw.sample(IDS[-30:], draw.randint(0, 12)):
         row = {**_listing(draw, listing_id), "note": draw.choice(["", 'a "b",\n\nc'])}
         writer.writerow(text(row[name]) for name in columns)
-    return draw.choice(["", "﻿"]) + out.getvalue().removesuffix(draw.choice(["", line_end]))
+    return draw.choice(["", "\ufeff"]) + out.getvalue().removesuffix(draw.choice(["", line_end]))
 
 
 def _listing_drops(draw: Random) -> list[dict]:

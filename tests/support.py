@@ -166,7 +166,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     order = [(name, "ascending") for name in exact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     if not all(actual[name].equals(expected[name]) for name in exact):
-        for found, wanted in zip(*(table.select(exact).to_pylist() for table in (actual, expected))):
+        rows = (table.select(exact).to_pylist() for table in (actual, expected))
+        for found, wanted in zip(*rows):
             assert found == wanted, f"{found} is not {wanted}"
     for name in set(actual.column_names) - set(exact):
         assert actual[name].is_null().equals(expected[name].is_null()), name

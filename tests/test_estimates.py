@@ -32,7 +32,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 def test_price_bands_are_real_prices_of_about_the_right_rank(spark, data_dir):
     in_place = " AND ".join(
-        f"""bool_or(price_sek = {name}) AND sum((price_sek < {name})::INT) <= {p + 0.01} * count(*) + 1
+        f"""bool_or(price_sek = {name})
+        AND sum((price_sek < {name})::INT) <= {p + 0.01} * count(*) + 1
         AND sum((price_sek <= {name})::INT) >= {p - 0.01} * count(*) - 1"""
         for name, p in estimates.PRICE_BANDS.items()
     )
@@ -46,7 +47,9 @@ def test_price_bands_are_real_prices_of_about_the_right_rank(spark, data_dir):
     assert offenders(sql, data_dir, estimates.approx_price_quantiles(spark, data_dir)) == []
 
 
-@pytest.mark.parametrize("price", ["999999999.999999", "-123456789012.345678", "9" * 18 + ".999999"])
+@pytest.mark.parametrize(
+    "price", ["999999999.999999", "-123456789012.345678", "9" * 18 + ".999999"]
+)
 def test_a_price_band_keeps_all_digits(spark, price):
     bands = estimates.price_bands(frame(spark, "vehicle_listings", [{"price_sek": price}]))
     assert values(bands, *estimates.PRICE_BANDS) == [(Decimal(price),) * 3]
@@ -58,15 +61,15 @@ def test_frequent_offers_are_found_and_rare_ones_left_out(spark, data_dir):
         SELECT location, make, model, count(*) AS exact, sum(count(*)) OVER () / 1000 AS unit
         FROM vehicle_listings GROUP BY location, make, model
     ) USING (location, make, model)
-    WHERE if(approx_cnt IS NULL, exact < 2 * unit, exact >= unit AND abs(approx_cnt - exact) <= unit)
-        IS NOT TRUE
+    WHERE if(approx_cnt IS NULL, exact < 2 * unit,
+        exact >= unit AND abs(approx_cnt - exact) <= unit) IS NOT TRUE
     """
     assert offenders(sql, data_dir, estimates.approx_frequent_offers(spark, data_dir)) == []
 
 
 def test_frequent_offers_among_far_more_than_the_sketch_can_track(spark):
     model = "CASE WHEN id % 500 = 0 THEN 'common' WHEN id % 1010 = 1 THEN 'rare' ELSE hex(id) END"
-    listings = spark.range(300_000).selectExpr("'a' AS location", "'b' AS make", f"{model} AS model")
+    listings = spark.range(300_000).selectExpr("'a' location", "'b' make", f"{model} model")
     ((found, count),) = values(estimates.frequent_offers(listings), "model", "approx_cnt")
     assert found == "common" and abs(count - 600) < 150
 

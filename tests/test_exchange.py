@@ -29,7 +29,8 @@ def test_a_crowded_drop_is_split_and_loads_back_unchanged(spark, awkward_dir, wa
     assert write_drops(listings, tmp_path / "inbox", F.lit(at(1)), records_per_drop=300) == 3
     assert file_names(tmp_path / "inbox")[0] == "listings_drop_20260302_010000_1.csv"
     load_listings(warehouse.listings, tmp_path / "inbox", tmp_path / "archive")
-    assert_same_table(warehouse.listings.read().select(*LISTING_COLUMNS).toArrow(), listings.toArrow())
+    loaded = warehouse.listings.read().select(*LISTING_COLUMNS)
+    assert_same_table(loaded.toArrow(), listings.toArrow())
 
 
 def test_an_export_never_replaces_a_waiting_drop(spark, tmp_path):

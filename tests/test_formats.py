@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from forecourt.quality.deliveries import judge_files, judge_responses
+from forecourt.quality.deliveries import inspect_files, inspect_responses
 from forecourt.quality.quarantine import Quarantine
 from forecourt.schemas import LISTING_COLUMNS, MEASURES
 from forecourt.sources.drops import drop_verdicts, typed_records
@@ -26,7 +26,8 @@ from tests.support import (
 
 def test_each_faulty_drop_gets_its_first_fault(spark):
     files = [{"file_name": f"{n:02}.csv", "content": text} for n, text in enumerate(FAULTY_DROPS)]
-    verdicts = sorted(values(judge_files(frame(spark, "listing_drops", files)), "file_name", "verdict"))
+    inspected = inspect_files(frame(spark, "listing_drops", files))
+    verdicts = sorted(values(inspected, "file_name", "verdict"))
     assert [verdict for _, verdict in verdicts] == ["layout"] * 8 + ["value"] * 4 + ["repeat"]
 
 
@@ -44,25 +45,28 @@ def test_columns_bind_by_name_and_text_stays_verbatim(spark):
 def test_each_faulty_response_gets_its_first_fault(spark):
     rows = [{"location": f"{n:02}", "payload": text} for n, text in enumerate(FAULTY_BODIES)]
     rows += [{"location": f"x{status}", "http_status": status} for status in (400, None)]
-    judged = judge_responses(frame(spark, "weather_payloads", rows))
-    assert [verdict for _, verdict in sorted(values(judged, "location", "verdict"))] == (
+    inspected = inspect_responses(frame(spark, "weather_payloads", rows))
+    assert [verdict for _, verdict in sorted(values(inspected, "location", "verdict"))] == (
         ["layout"] * 10 + ["value"] * 7 + ["repeat", "http", "http"]
     )
 
 
 def test_absent_measures_and_null_elements_are_missing_values(strained_spark):
-    payload = body([0, 1.5], temperature_2m=[-1.5, None], precipitation=None, weather_code=[3.0, 2.5])
+    payload = body(
+        [0, 1.5], temperature_2m=[-1.5, None], precipitation=None, weather_code=[3.0, 2.5]
+    )
     responses = frame(strained_spark, "weather_payloads", [{"payload": payload}])
     assert values(sound_readings(parse_responses(responses)), "ts_hour", *MEASURES) == [
         (at(0), Decimal("-1.5"), None, None, 3),
         (at(1.5), None, None, None, 3),
     ]
-    assert values(judge_responses(responses), "n_hours", "n_nulls", "load_ok") == [(2, 5, True)]
+    assert values(inspect_responses(responses), "n_hours", "n_nulls", "load_ok") == [(2, 5, True)]
 
 
 def test_the_folder_source_sees_empty_hidden_and_unreadable_files(spark, tmp_path):
     sound = drop(record("A"))
-    put_files(tmp_path, {"_a.csv": sound, ".b.csv": sound, "c.csv": "", "d.csv": b"\xe5", "e.CSV": ""})
+    put_files(tmp_path, {"_a.csv": sound, ".b.csv": sound})
+    put_files(tmp_path, {"c.csv": "", "d.csv": b"\xe5", "e.CSV": ""})
     put_files(tmp_path / "nested", {"f.csv": sound})
     verdicts = drop_verdicts(typed_records(read_drops(spark, tmp_path)))
     assert lookup_of(verdicts, "file_name", "verdict") == {
@@ -87,7 +91,7 @@ def test_delivery_folders_give_their_files_a_run_time(spark, tmp_path):
 @pytest.mark.parametrize("piece_bytes", [1, 7, 300])
 def test_reading_large_files_in_pieces_changes_nothing(spark, tmp_path, piece_bytes):
     contents = {row["content"] for row in awkward_tables()["listing_drops"]} - {None}
-    contents |= {drop(record("﻿A"), record("B") + "\r\r", record("C")) + "\r"}
+    contents |= {drop(record("\ufeffA"), record("B") + "\r\r", record("C")) + "\r"}
     put_files(tmp_path, {f"{number}.csv": text for number, text in enumerate(contents)})
     whole = typed_records(read_drops(spark, tmp_path))
     pieces = typed_records(read_drops(spark, tmp_path, piece_bytes=piece_bytes))

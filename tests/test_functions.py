@@ -11,7 +11,8 @@ from tests.support import settings, values
 
 
 def evaluate(spark, expression, inputs):
-    return [row[0] for row in values(spark.createDataFrame(pa.table({"x": inputs})).select(expression))]
+    rows = spark.createDataFrame(pa.table({"x": inputs}))
+    return [value for (value,) in values(rows.select(expression))]
 
 
 def utc(text):
@@ -85,7 +86,7 @@ def test_rounded_mean_is_not_rounded_twice(spark):
 
 
 def test_records_end_at_line_ends_outside_quotes(spark):
-    text = '﻿a,b\r\n\r\n"x\n\ny",1\n\nlone\rreturn,2'
+    text = '\ufeffa,b\r\n\r\n"x\n\ny",1\n\nlone\rreturn,2'
     assert evaluate(spark, csv_text.split_records("x"), [text]) == [
         ["a,b", '"x\n\ny",1', "lone\rreturn,2"]
     ]

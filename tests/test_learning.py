@@ -145,7 +145,7 @@ def test_price_levels_equal_the_dense_least_squares_solution(spark, request, dat
 def test_each_connected_set_of_locations_is_centred_on_its_own(strained_spark):
     offers = [("alone", "own", 5), ("alone", "own", 9), ("x", "pair", 100), ("y", "pair", 400)]
     offers += [(f"{n + side}", f"link {n}", 10 * (1 + side)) for n in range(8) for side in (0, 1)]
-    rows = [{"location": place, "model": model, "price_sek": price} for place, model, price in offers]
+    rows = [dict(zip(("location", "model", "price_sek"), offer)) for offer in offers]
     levels = price_levels(frame(strained_spark, "vehicle_listings", rows + [{"price_sek": 0}]))
     expected = {"alone": 1, "x": 0.5, "y": 2} | {f"{n}": 2.0 ** (n - 4) for n in range(9)}
     assert lookup_of(levels, "location", "price_level") == pytest.approx(expected, rel=1e-8)
@@ -164,7 +164,8 @@ def test_a_reloaded_model_prices_strangers_and_ignores_own_prices(spark, awkward
     PriceModel.fit(listings_in(spark, awkward_dir)).save(str(tmp_path))
     stranger = {"location": "?", "make": "?", "model": "?", "vehicle_year": -(2**31)}
     rows = frame(spark, "vehicle_listings", [{"price_sek": 1}, {"price_sek": 10**9}, stranger])
-    found = lookup_of(PriceModel.load(spark, tmp_path).estimate(rows), "price_sek", "estimated_price_sek")
+    estimated = PriceModel.load(spark, tmp_path).estimate(rows)
+    found = lookup_of(estimated, "price_sek", "estimated_price_sek")
     assert found[1] == found[10**9] == pytest.approx(95_000, rel=0.1)
     assert 0 < found[200_000] < np.inf
 
@@ -192,8 +193,9 @@ def test_cut_labels_are_exact_and_newer_ones_do_not_reach_the_scores(spark, awkw
     """
     found = price_cut_scores(spark, awkward_dir)
     assert_same_table(found.drop("cut_score").toArrow(), run_sql(labels, awkward_dir))
-    updates = read_table(spark, awkward_dir, "listing_updates").join(found, "listing_id", "left_anti")
-    blind = cut_scores(listings_in(spark, awkward_dir), updates, DEFAULT_CUT)
+    updates = read_table(spark, awkward_dir, "listing_updates")
+    of_earlier_listings = updates.join(found, "listing_id", "left_anti")
+    blind = cut_scores(listings_in(spark, awkward_dir), of_earlier_listings, DEFAULT_CUT)
     assert_same_table(blind.drop("was_cut").toArrow(), found.drop("was_cut").toArrow())
 
 
@@ -201,14 +203,16 @@ def test_the_forecast_beats_each_locations_mean(spark, sample_dir):
     sql = """
     SELECT count(*) / (SELECT count(*) FROM weather_locations) AS hours_each,
         bool_and(forecast_cnt >= 0 AND actual_cnt = coalesce(counted, 0)) AS well_formed,
-        sum(pow(forecast_cnt - actual_cnt, 2)) / sum(pow(coalesce(mean, 0) - actual_cnt, 2)) AS ratio
+        sum(pow(forecast_cnt - actual_cnt, 2)) / sum(pow(coalesce(mean, 0) - actual_cnt, 2))
+            AS ratio
     FROM result
     LEFT JOIN (
         SELECT location, date_trunc('hour', listing_ts) AS ts_hour, count(*) AS counted
         FROM vehicle_listings GROUP BY ALL) USING (location, ts_hour)
     LEFT JOIN (
         SELECT location, count(*) / 504 AS mean FROM vehicle_listings
-        WHERE listing_ts >= '2026-03-02' AND listing_ts < '2026-03-23' GROUP BY ALL) USING (location)
+        WHERE listing_ts >= '2026-03-02' AND listing_ts < '2026-03-23'
+        GROUP BY ALL) USING (location)
     """
     result = listing_volume_forecast(spark, sample_dir).toArrow()
     (outcome,) = run_sql(sql, sample_dir, result=result).to_pylist()

@@ -47,7 +47,8 @@ def test_a_missing_inbox_creates_the_table_and_loads_nothing(site):
 
 def test_the_greatest_name_wins_a_load_and_a_later_load_wins_over_it(site):
     older = record("A", 2, listing_ts="2020-01-01T00:00:00Z")
-    report = site.load(1, {"y.csv": drop(record("A", 1), record("B", 1)), "z 1+2%.csv": drop(older)})
+    files = {"y.csv": drop(record("A", 1), record("B", 1)), "z 1+2%.csv": drop(older)}
+    report = site.load(1, files)
     assert (report.inputs, report.rows_submitted) == (2, 3)
     assert site.stored("source_file") == {"A": "z 1+2%.csv", "B": "y.csv"}
     site.load(2, {"a.csv": drop(record("A", 3)), "header only.csv": drop()})
@@ -105,7 +106,8 @@ def test_a_fetch_replaces_the_hours_it_covers_nulls_included(spark, warehouse):
     for _ in range(2):
         second = responses(spark, A=body([1, 2], precipitation=[None, 0.5]))
         assert load_weather(warehouse.weather, second, at(9)).rows_submitted == 2
-        assert sorted(values(warehouse.weather.read(), "ts_hour", "precipitation", "ingested_at")) == [
+        stored = warehouse.weather.read()
+        assert sorted(values(stored, "ts_hour", "precipitation", "ingested_at")) == [
             (at(0), 1, at(0)),
             (at(1), None, at(9)),
             (at(2), Decimal("0.5"), at(9)),

@@ -75,8 +75,8 @@ def test_a_failed_check_keeps_the_previous_fact(spark, warehouse, build):
     assert build(warehouse).passed
     ids = ["a", "a", "a", None, None, ""]
     warehouse.listings.upsert(listings(spark, *({"listing_id": name} for name in ids)))
-    failed = build(warehouse).failed_checks
-    assert {check["check_name"]: check["failures"] for check in failed} == {"not_null": 2, "unique": 1}
+    failed = {check["check_name"]: check["failures"] for check in build(warehouse).failed_checks}
+    assert failed == {"not_null": 2, "unique": 1}
     assert values(warehouse.fact.read(), "listings_cnt") == [(1,)]
 
 
@@ -126,7 +126,8 @@ def test_catching_up_step_by_step_equals_a_full_rebuild(spark, awkward_dir):
         catch_up_fact(warehouse)
         assert_fact_is_current(warehouse)
     for table, location in ((warehouse.listings, "Brintuna"), (warehouse.weather, "Alvermo")):
-        table.upsert(table.read().where(f"location = '{location}'").selectExpr("*", f"true {DELETED}"))
+        doomed = table.read().where(f"location = '{location}'")
+        table.upsert(doomed.selectExpr("*", f"true AS {DELETED}"))
     for _ in range(2):
         catch_up_fact(warehouse)
         assert_fact_is_current(warehouse)
@@ -158,9 +159,8 @@ def test_a_failed_fetch_keeps_the_new_listings_and_the_old_fact(
         put_files(tmp_path / "inbox", {"a.csv": drop(record(listing_id))})
         answer = [{"payload": body([0], weather_code=[status]), "http_status": status}]
         folders = DropFolders(tmp_path / "inbox", tmp_path / "archive")
-        report = refresh_warehouse(
-            warehouse, folders, lambda _: frame(spark, "weather_payloads", answer), None, incremental
-        )
+        responses = frame(spark, "weather_payloads", answer)
+        report = refresh_warehouse(warehouse, folders, lambda _: responses, None, incremental)
         return report.succeeded, values(warehouse.fact.read(), "listings_cnt", "weather_code")
 
     assert refresh("A", 200) == (True, [(1, 200)])

@@ -75,7 +75,8 @@ def test_quantiles_are_exact(skewed):
         return below + position % 1 * (above - below)
 
     pairs = values(skewed, "team", "value")
-    found = values(exact_quantiles(value_counts(skewed, ["team"], "value"), ["team"], "value", shares))
+    counts = value_counts(skewed, ["team"], "value")
+    found = values(exact_quantiles(counts, ["team"], "value", shares))
     assert len(found) == 4
     for team, *quantiles in found:
         assert quantiles == [quantile(team, share) for share in shares.values()]
@@ -163,7 +164,8 @@ def test_closest_names_agree_with_the_edit_distance(spark):
 
     names = ["".join(word) for size in range(5) for word in product("åÅb𝔸 ", repeat=size)]
     known = Random(3).sample(names, 12)
-    best = {n: min((distance(n.strip().lower(), k.strip().lower()), k) for k in known) for n in names}
+    folded = {name: name.strip().lower() for name in names}
+    best = {name: min((distance(folded[name], folded[k]), k) for k in known) for name in names}
     found = closest_names(table_of(spark, name=names), table_of(spark, name=known), "name")
     assert sorted(values(found, "name", "distance", "suggestion")) == sorted(
         (name, *match) for name, match in best.items() if match[0] <= 1

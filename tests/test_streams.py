@@ -72,12 +72,12 @@ class ShuffledFeeds:
                 table = pq.read_table(table_path(self.data_dir, name))
                 order = np.random.default_rng(0).permutation(table.num_rows)
                 add_file(self.root, name, table.take(order[third::3]))
-            inputs = [*(stream_table(self.spark, self.root, name) for name in names), self.warehouse]
+            inputs = [stream_table(self.spark, self.root, name) for name in names]
             if stop:
                 with stopped_after(stop):
-                    drain(job(*inputs))
-            started = job(*inputs)
-            drain(*started) if isinstance(started, list) else drain(started)
+                    drain(job(*inputs, self.warehouse))
+            started = job(*inputs, self.warehouse)
+            drain(*(started if isinstance(started, list) else [started]))
 
     def assert_gives(self, rows, sql):
         assert_same_table(rows.toArrow(), run_sql(sql, self.data_dir))
@@ -90,7 +90,8 @@ def shuffled(spark, awkward_dir, tmp_path):
 
 def test_records_are_routed_once(shuffled):
     shuffled.run(monitors.route_records, ["listing_updates"], stops=(None, None))
-    shuffled.assert_gives(monitors.record_statuses(shuffled.warehouse), monitors_sql.RECORD_STATUSES_SQL)
+    statuses = monitors.record_statuses(shuffled.warehouse)
+    shuffled.assert_gives(statuses, monitors_sql.RECORD_STATUSES_SQL)
 
 
 def test_a_routed_batch_whose_commit_was_lost_is_not_written_again(spark, warehouse, tmp_path):
@@ -131,7 +132,8 @@ def test_an_alert_is_raised_changed_and_withdrawn(spark, warehouse, tmp_path):
         add_file(tmp_path, "listing_updates", arrow_table("listing_updates", [update]))
         feed = stream_table(spark, tmp_path, "listing_updates")
         drain(monitors.watch_price_cuts(feed, stored, warehouse))
-        assert lookup_of(monitors.alerts_table(warehouse).read(), "listing_id", "cut_share") == alerts
+        standing = monitors.alerts_table(warehouse).read()
+        assert lookup_of(standing, "listing_id", "cut_share") == alerts
 
 
 def test_an_old_fetch_never_overwrites_a_newer_one(shuffled):
@@ -175,7 +177,8 @@ def test_the_watcher_takes_drops_in_any_order_and_accounts_for_each(spark, shuff
         (folders.archive, ["sound"]),
         (watcher.faulty_drops_folder(warehouse), ["layout", "value", "repeat"]),
     ):
-        assert file_names(folder) == sorted(v["file_name"] for v in verdicts if v["verdict"] in kinds)
+        expected = [file["file_name"] for file in verdicts if file["verdict"] in kinds]
+        assert file_names(folder) == sorted(expected)
     shuffled.assert_gives(
         watcher.faulty_drops(warehouse).read(),
         f"SELECT file_name, run_ts, verdict FROM ({FILE_VERDICTS_SQL})"

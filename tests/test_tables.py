@@ -57,7 +57,8 @@ def test_a_staged_write_is_invisible_until_published(spark, reopen):
 @pytest.mark.parametrize("write", [KeyedTable.upsert, KeyedTable.replace])
 def test_a_failed_write_leaves_the_previous_table(spark, reopen, write):
     reopen().replace(pairs(spark, {1: 1}))
-    failing = spark.range(50).selectExpr("id AS key", "if(id = 49, raise_error('lost'), 0) AS value")
+    value = "if(id = 49, raise_error('lost'), 0) AS value"
+    failing = spark.range(50).selectExpr("id AS key", value)
     with pytest.raises(PySparkException, match="lost"):
         write(reopen(), failing)
     assert content_of(reopen().read()) == {1: 1}
