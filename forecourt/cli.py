@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import as_utc
+from forecourt.jobs import JOBS, TOPICS, summary_of
+from forecourt.plans import setup
 from forecourt.plans.exports import export_fact, write_drops
 from forecourt.plans.loads import LoadReport
 from forecourt.plans.merges import merge_listing_updates, merge_weather_updates
@@ -20,7 +22,9 @@ from forecourt.reports import dashboard
 from forecourt.schemas import DATASET_TABLES
 from forecourt.session import build_session
 from forecourt.sources.database import Database
-from forecourt.sources.synthetic import synthetic_listings
+from forecourt.sources.defaults import default_table
+from forecourt.sources.storage import table_path
+from forecourt.sources.synthetic import ID_PREFIXES, synthetic_listings
 from forecourt.sources.warehouse import FACT, Warehouse
 from forecourt.sources.weather_service import FORECAST_URL, WeatherService
 from forecourt.streaming import watcher
@@ -35,8 +39,10 @@ _DASHBOARD_VIEWS = {
 }
 
 
-def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Parquet, or JSON lines if the path ends in `.json`, in the named table's types."""
+def _read(spark: SparkSession, table: str, path: str | None) -> DataFrame:
+    """Parquet, or JSON lines if the path ends in `.json`; without a path, the default rows."""
+    if path is None:
+        return default_table(spark, table)
     reader = spark.read.schema(DATASET_TABLES[table])
     return reader.json(path, mode="FAILFAST") if path.endswith(".json") else reader.parquet(path)
 
@@ -49,9 +55,10 @@ def _drop_folders(warehouse: Warehouse, args: Arguments) -> DropFolders | None:
 def _response_source(warehouse: Warehouse, args: Arguments) -> ResponseSource | None:
     if args.responses:
         return lambda _: _read(warehouse.spark, "weather_payloads", args.responses)
-    if args.locations:
+    if args.fetch or args.locations:
         service = WeatherService(args.weather_url)
-        places = _read(warehouse.spark, "weather_locations", args.locations)
+        path = args.locations or table_path(warehouse.root, "weather_locations")
+        places = _read(warehouse.spark, "weather_locations", path)
         return lambda run_ts: service.fetch(places, f"{warehouse.root}/responses", run_ts)
     return None
 
@@ -81,6 +88,30 @@ def _stored_fact(spark: SparkSession, args: Arguments) -> DataFrame:
     return fact.read()
 
 
+def _database() -> Database:
+    database = Database.from_environment()
+    if database is None:
+        raise SystemExit("Set FORECOURT_JDBC_URL or PGHOST to name the database.")
+    return database
+
+
+def _init(spark: SparkSession, args: Arguments) -> bool:
+    """Create a warehouse with its places and vehicles. What exists already stays."""
+    setup.initialise(
+        Warehouse(spark, args.warehouse),
+        _read(spark, "weather_locations", args.locations),
+        _read(spark, "vehicle_catalogue", args.catalogue),
+    )
+    return True
+
+
+def _import(spark: SparkSession, args: Arguments) -> bool:
+    """Take over the raw tables of the database that FORECOURT_JDBC_URL or PGHOST names."""
+    warehouse = Warehouse(spark, args.warehouse)
+    setup.import_raw_tables(warehouse, _database(), args.listings_table, args.weather_table)
+    return True
+
+
 def _load(spark: SparkSession, args: Arguments) -> bool:
     """Load the inbox, the weather or both into the raw tables."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -129,13 +160,32 @@ def _watch(spark: SparkSession, args: Arguments) -> bool:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> bool:
-    """Fold each table's change sets into one snapshot."""
-    warehouse = Warehouse(spark, args.warehouse)
-    for table in (warehouse.listings, warehouse.weather, warehouse.fact):
+    """Fold each table's change sets into one snapshot that is bucketed by key."""
+    for table in Warehouse(spark, args.warehouse).main_tables:
         table.compact()
     return True
 
 
+def _unused(spark: SparkSession, args: Arguments) -> bool:
+    """List the data folders that may be removed while no job runs. Nothing is removed here."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep):
+        print(folder)
+    return True
+
+
+def _run(spark: SparkSession, args: Arguments) -> bool:
+    """Run a report, audit, model or replay on a dataset or warehouse, which it leaves unchanged."""
+    return _deliver(JOBS[args.job](spark, args.data), args)
+
+
+def _job_list() -> str:
+    topics = (
+        "\n".join([f"{topic}:", *(f"  {job.__name__}\n      {summary_of(job)}" for job in jobs)])
+        for topic, jobs in TOPICS.items()
+    )
+    return "\n\n".join(topics)
+
+
 def _dashboard(spark: SparkSession, args: Arguments) -> bool:
     """Show or write one of the dashboard's views of the stored fact."""
     return _deliver(_DASHBOARD_VIEWS[args.view](_stored_fact(spark, args), args.pick), args)
@@ -151,10 +201,7 @@ def _sql(spark: SparkSession, args: Arguments) -> bool:
 
 def _export(spark: SparkSession, args: Arguments) -> bool:
     """Export the stored fact to the database that FORECOURT_JDBC_URL or PGHOST names."""
-    database = Database.from_environment()
-    if database is None:
-        raise SystemExit("Set FORECOURT_JDBC_URL or PGHOST to name the database.")
-    export_fact(_stored_fact(spark, args), database, args.table)
+    export_fact(_stored_fact(spark, args), _database(), args.table)
     return True
 
 
@@ -167,6 +214,7 @@ def _generate(spark: SparkSession, args: Arguments) -> bool:
         args.rows,
         int(clock.timestamp()) if args.seed is None else args.seed,
         clock,
+        args.id_prefixes,
     )
     print(json.dumps({"rows": args.rows, "files": write_drops(listings, args.inbox, F.lit(clock))}))
     return True
@@ -176,11 +224,17 @@ def _add_feeds(command: argparse.ArgumentParser, required: bool) -> None:
     command.add_argument("--inbox", required=required, help="folder in which CSV drops arrive")
     command.add_argument("--archive", help="folder for loaded drops (default: in the warehouse)")
     weather = command.add_mutually_exclusive_group(required=required)
-    weather.add_argument("--locations", help="table of places whose weather is fetched")
+    weather.add_argument("--fetch", action="store_true", help="for the places that `init` stored")
+    weather.add_argument("--locations", help="table of other places whose weather is fetched")
     weather.add_argument("--responses", help="table of saved responses, in place of fetching")
     command.add_argument("--weather-url", default=FORECAST_URL, help="the forecast endpoint")
 
 
+def _add_market(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--locations", help="table of places (default: three Swedish cities)")
+    command.add_argument("--catalogue", help="table of makes, models and prices (default: five)")
+
+
 def _add_output(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", help="new folder that gets the whole result as Parquet")
     command.add_argument("--show", type=int, default=30, help="rows to print without --output")
@@ -197,6 +251,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--warehouse", required=True, help="folder of the stored tables")
         return command
 
+    _add_market(add("init", _init))
+
     load, refresh, models = add("load", _load), add("refresh", _refresh), add("models", _models)
     _add_feeds(load, required=False)
     _add_feeds(refresh, required=True)
@@ -217,6 +273,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--weather", help="table of weather readings")
 
     add("compact", _compact)
+    add("unused", _unused).add_argument("--keep", type=int, default=2, help="versions per table")
 
     view = add("dashboard", _dashboard)
     view.add_argument("view", choices=_DASHBOARD_VIEWS)
@@ -227,12 +284,22 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     _add_output(sql)
 
+    run = add("run", _run, warehouse=False)
+    run.formatter_class, run.epilog = argparse.RawDescriptionHelpFormatter, _job_list()
+    run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
+    run.add_argument("--data", required=True, help="folder of a dataset or a warehouse")
+    _add_output(run)
+
     add("export", _export).add_argument("--table", default=FACT)
 
+    take_over = add("import", _import)
+    take_over.add_argument("--listings-table", default=setup.DATABASE_LISTINGS)
+    take_over.add_argument("--weather-table", default=setup.DATABASE_WEATHER)
+
     generate = add("generate", _generate, warehouse=False)
     generate.add_argument("--inbox", required=True)
-    generate.add_argument("--catalogue", required=True, help="table of makes, models and prices")
-    generate.add_argument("--locations", required=True, help="table of places")
+    _add_market(generate)
+    generate.add_argument("--id-prefixes", nargs="+", default=ID_PREFIXES, metavar="PREFIX")
     generate.add_argument("--rows", type=int, required=True)
     generate.add_argument("--seed", type=int, help="default: taken from the clock")
     generate.add_argument("--clock", type=datetime.fromisoformat, help="default: now")

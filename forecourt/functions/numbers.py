@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.schemas import AMOUNT
 
+MILLIONTHS = 10**AMOUNT.scale
+
 
 def parse_integer(text: str) -> Column:
     """Read digits with an optional minus; null for other text and for what doesn't fit."""
@@ -23,6 +25,12 @@ def amount_text(amount: str) -> Column:
     return F.expr(f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {text}))")
 
 
+def whole_and_millionths(amount: str) -> tuple[str, str]:
+    """SQL for an amount as two integers, which are exact and far cheaper to sort and divide."""
+    whole = f"floor({amount})"
+    return f"CAST({whole} AS BIGINT)", f"CAST(({amount} - {whole}) * {MILLIONTHS} AS BIGINT)"
+
+
 def mean_of(total: str, count: str) -> Column:
     """An exact decimal `total` divided by `count`, as a double; null if the count is 0."""
     return F.expr(f"try_divide(CAST({total} AS DOUBLE), {count})")

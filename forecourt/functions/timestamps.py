@@ -12,7 +12,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
 
-_UP_TO_MINUTE = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
+MINUTE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
 _SECONDS_AND_ZONE = r":\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)"
 
 
@@ -63,15 +63,13 @@ def micros_between(start: str, end: str) -> Column:
 
 def parse_instant(text: str) -> Column:
     """Read `yyyy-MM-ddTHH:mm:ss[.ffffff]` followed by `Z` or an offset; null for all else."""
-    shape = rf"\A{_UP_TO_MINUTE}{_SECONDS_AND_ZONE}\z"
+    shape = rf"\A{MINUTE_PATTERN}{_SECONDS_AND_ZONE}\z"
     return F.expr(f"if({text} RLIKE r'{shape}', try_cast({text} AS TIMESTAMP), NULL)")
 
 
-def parse_utc_minutes(texts: str) -> Column:
-    """Read an array of `yyyy-MM-ddTHH:mm` texts as UTC; other elements become null."""
-    shape = rf"\A{_UP_TO_MINUTE}\z"
-    parsed = f"if(minute RLIKE r'{shape}', try_cast(minute || ':00Z' AS TIMESTAMP), NULL)"
-    return F.expr(f"transform({texts}, minute -> {parsed})")
+def from_utc_clock_sql(clock: str) -> str:
+    """SQL for the instant at which the UTC clock shows a `TIMESTAMP_NTZ` value."""
+    return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {clock}))"
 
 
 def _utc_text(instant: str) -> str:

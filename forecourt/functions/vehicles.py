@@ -31,6 +31,12 @@ def is_complete_listing() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LISTING_COLUMNS))
 
 
+def key_text(columns: Sequence[str]) -> str:
+    """SQL for one text that stands for several non-null columns. No two keys get the same."""
+    parts = ", ".join(f"octet_length(CAST({name} AS STRING)), {name}" for name in columns)
+    return f"concat_ws('/', {parts})"
+
+
 def names_where(columns: Sequence[str], condition: str) -> Column:
     """The comma-joined names of the columns for which `condition` holds.
 

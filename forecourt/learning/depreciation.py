@@ -84,5 +84,5 @@ def least_squares_fits(listings: DataFrame, fewest_listings: int = FEWEST_LISTIN
 
 
 def depreciation_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `least_squares_fits`."""
+    """Fit per make and model what a year of age and 1,000 km each take off the price."""
     return least_squares_fits(read_table(spark, data_dir, "vehicle_listings"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.vehicles import DEFAULT_BASE_PRICE_SEK, vehicle_age
 from forecourt.learning.holdout import DEFAULT_CUT, split_at
+from forecourt.operators.joins import join_per_group
 from forecourt.schemas import DOUBLE, INT, TEXT, VEHICLE_TYPE, struct_of
 from forecourt.session import scratch_folder, written_with_totals
 from forecourt.sources.datasets import read_table
@@ -116,7 +117,7 @@ class PriceModel:
         types, trend = _typical_vehicles(listings)
         typical = types.selectExpr(*VEHICLE_TYPE, "price_sek AS typical")
         places, sums = written_with_totals(
-            trend.applied_to(listings.join(typical, VEHICLE_TYPE))
+            trend.applied_to(join_per_group(listings, typical, VEHICLE_TYPE, "listing_id"))
             .selectExpr("*", "price_sek - typical AS surplus")
             .where("abs(surplus) < typical / 2")
             .groupBy("location")
@@ -160,7 +161,7 @@ class PriceModel:
 
 
 def price_estimates(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """Train a `PriceModel` before `cut`, save it, and price the newer listings with it reloaded."""
+    """Learn prices from the earlier listings, save the model, and value the newer ones with it."""
     earlier, newer = split_at(read_table(spark, data_dir, "vehicle_listings"), cut)
     location = scratch_folder(spark, "price_model")
     PriceModel.fit(earlier).save(location)

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.vehicles import is_complete_listing, vehicle_age
 from forecourt.learning.holdout import DEFAULT_CUT, split_at
+from forecourt.operators.joins import join_per_group
+from forecourt.operators.sizing import join_side
 from forecourt.schemas import VEHICLE_TYPE
-from forecourt.session import written, written_with_totals
+from forecourt.session import written_and_counted, written_with_totals
 from forecourt.sources.datasets import read_table
 
 # The log price ratios between which the effect of overpricing may take another slope.
@@ -32,17 +34,17 @@ _TERMS = [
 
 def with_cut_labels(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """Add `was_cut`: whether a complete record of the listing has a lower price."""
-    lowest = (
+    lowest, n_updated = written_and_counted(
         updates.where(is_complete_listing())
         .groupBy("listing_id")
         .agg(F.expr("min(price_sek) AS lowest"))
     )
-    return listings.join(lowest, "listing_id", "left").selectExpr(
+    return listings.join(join_side(lowest, n_updated), "listing_id", "left").selectExpr(
         *listings.columns, "(lowest < price_sek) IS TRUE AS was_cut"
     )
 
 
-def _with_features(rows: DataFrame, listings: DataFrame) -> DataFrame:
+def _with_features(listings: DataFrame) -> DataFrame:
     """Add `markup` and `wear` against the vehicle type's medians, and `age`; all are bounded."""
     usual = listings.groupBy(*VEHICLE_TYPE).agg(
         F.expr("percentile_approx(CAST(price_sek AS DOUBLE), 0.5, 500) AS usual_price"),
@@ -53,7 +55,7 @@ def _with_features(rows: DataFrame, listings: DataFrame) -> DataFrame:
         ratio = f"ln(greatest(double({own}), 1) / greatest({peers}, 1))"
         return F.expr(f"greatest(-{limit}D, least({limit}D, {ratio}))")
 
-    return rows.join(written(usual), VEHICLE_TYPE).withColumns(
+    return join_per_group(listings, usual, VEHICLE_TYPE, "listing_id").withColumns(
         {
             "markup": log_ratio("price_sek", "usual_price", _MARKUP_KNOTS[-1]),
             "wear": log_ratio("mileage_km", "usual_km", 0.5),
@@ -84,11 +86,11 @@ def _fit_score(training: DataFrame) -> Column:
 
 def cut_scores(listings: DataFrame, updates: DataFrame, cut: datetime) -> DataFrame:
     """Learn from the listings offered before `cut`, and give each newer one a `cut_score`."""
-    earlier, newer = split_at(_with_features(with_cut_labels(listings, updates), listings), cut)
+    earlier, newer = split_at(with_cut_labels(_with_features(listings), updates), cut)
     return newer.select("listing_id", "was_cut", _fit_score(earlier).alias("cut_score"))
 
 
 def price_cut_scores(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """The `cut_scores` of a dataset's newest listings."""
+    """Learn which earlier listings had their price cut, and score the newer ones."""
     listings = read_table(spark, data_dir, "vehicle_listings")
     return cut_scores(listings, read_table(spark, data_dir, "listing_updates"), cut)

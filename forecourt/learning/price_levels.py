@@ -117,5 +117,5 @@ def price_levels(listings: DataFrame) -> DataFrame:
 
 
 def location_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `price_levels`."""
+    """Estimate how dear each location is for like vehicles, whatever its mix of vehicles."""
     return price_levels(read_table(spark, data_dir, "vehicle_listings"))

@@ -147,5 +147,5 @@ def robust_fits(
 
 
 def robust_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `robust_fits`."""
+    """Fit each model's price against age, so that slips and placeholder prices barely move it."""
     return robust_fits(read_table(spark, data_dir, "vehicle_listings"))

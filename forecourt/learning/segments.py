@@ -107,7 +107,7 @@ class Segmentation:
 def market_segments(
     spark: SparkSession, data_dir: str, model_location: str | None = None
 ) -> DataFrame:
-    """Fit and save a `Segmentation` of a dataset's listings, and give each its segment."""
+    """Divide the listings into eight segments of like age, price and mileage, and save those."""
     listings = read_table(spark, data_dir, "vehicle_listings")
     location = model_location or scratch_folder(spark, "segmentation")
     Segmentation.fit(listings).save(spark, location)

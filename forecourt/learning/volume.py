@@ -20,7 +20,7 @@ from forecourt.functions.timestamps import (
 )
 from forecourt.learning.holdout import DEFAULT_CUT
 from forecourt.operators.sizing import never_broadcast
-from forecourt.session import checkpointed
+from forecourt.session import written
 from forecourt.sources.datasets import read_table
 
 WEEK_HOURS = 168
@@ -37,8 +37,6 @@ END"""
 _PRIOR_LISTINGS = 20
 _SWEEPS = 5
 
-_OF_LOCATION = "OVER (PARTITION BY location)"
-
 
 def _hours(
     listings: DataFrame, weather: DataFrame, places: DataFrame, first: int, last: int
@@ -62,8 +60,9 @@ def _hours(
 
 def _shared_factor(history: DataFrame) -> Column:
     """Fit the factors by proportional scaling, on a table with a cell per slot and condition."""
+    means = history.groupBy("location").agg(F.avg("actual_cnt").alias("flat"))
     cells = (
-        history.selectExpr("*", f"avg(actual_cnt) {_OF_LOCATION} AS flat")
+        history.join(means, "location")
         .groupBy("slot", "condition")
         .agg(F.sum("actual_cnt"), F.sum("flat"))
     )
@@ -96,12 +95,14 @@ def forecast_volume(
     """
     start = hours_since_epoch(cut)
     first, last = start - history_weeks * WEEK_HOURS, start + WEEK_HOURS - 1
-    hours = checkpointed(_hours(listings, weather, places, first, last))
-    past_total = f"sum(if(hour < {start}, {{}}, 0)) {_OF_LOCATION}".format
+    hours = written(_hours(listings, weather, places, first, last))
+    is_past = F.col("hour") < start
+    hours = hours.withColumn("factor", _shared_factor(hours.where(is_past)))
+    level = F.sum("actual_cnt") / F.sum("factor")
+    levels = hours.where(is_past).groupBy("location").agg(level.alias("level"))
     return (
-        hours.withColumn("factor", _shared_factor(hours.where(f"hour < {start}")))
-        .selectExpr("*", f"{past_total('actual_cnt')} / {past_total('factor')} AS level")
-        .where(f"hour >= {start}")
+        hours.where(~is_past)
+        .join(levels, "location")
         .select(
             "location",
             hour_start("hour").alias("ts_hour"),
@@ -114,6 +115,6 @@ def forecast_volume(
 def listing_volume_forecast(
     spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
-    """Apply `forecast_volume` to a dataset's configured locations."""
+    """Forecast each configured place's hourly listing count for a week."""
     tables = ["vehicle_listings", "weather_hourly", "weather_locations"]
     return forecast_volume(*(read_table(spark, data_dir, name) for name in tables), cut)

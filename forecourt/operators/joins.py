@@ -1,10 +1,16 @@
-"""Joins that Spark has no single method for: upsert, lookup and as-of."""
+"""Joins that Spark has no single method for: upsert, lookup, salted and as-of."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.sizing import join_side, row_bytes, shuffle_tasks
+from forecourt.session import written_with_totals
+
+BROADCAST_BYTES = 64 << 20
+
 
 def upserted(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`stored` with `rows`, unique by key, inserted or put in place of their keys' rows."""
@@ -12,13 +18,52 @@ def upserted(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFra
     return untouched.select(*stored.columns).union(rows.select(*stored.columns))
 
 
-def lookup(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join of a batch to a far larger table.
+def lookup(batch: DataFrame, n_rows: int, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of a batch of at most `n_rows`, unique by key, to a far larger table.
+
+    A left join can't broadcast its left side, and would sort the whole table. So the table is
+    first narrowed to the batch's keys, which a small batch does right in the scan.
+    """
+    matching = table.join(join_side(batch.selectExpr(*keys), n_rows), list(keys), "left_semi")
+    return batch.join(join_side(matching, n_rows), list(keys), "left")
+
+
+def _salted_join(
+    rows: DataFrame, per_group: DataFrame, keys: list[str], spread_by: str, how: str
+) -> DataFrame:
+    sizes, totals = written_with_totals(rows.groupBy(*keys).count(), n_rows="sum(count)")
+    share = (totals["n_rows"] or 0) // shuffle_tasks(rows.sparkSession) + 1
+    # Fewer groups than there are tasks can each exceed one task's share.
+    hot = F.broadcast(
+        sizes.where(f"count > {share}").selectExpr(*keys, f"4 * count div {share} AS _salts")
+    )
+    salted = rows.join(hot, keys, "left").selectExpr(
+        *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1)) AS _salt"
+    )
+    copied = per_group.join(hot, keys, "left").selectExpr(
+        *per_group.columns, "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
+    )
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_per_group(
+    rows: DataFrame,
+    per_group: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: Literal["inner", "left"] = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Join rows to figures that were worked out for each of their groups, some of which are hot.
 
-    A left join can't broadcast its left side, and would shuffle the whole table. Narrowing the
-    table to the batch's keys first lets a batch that is known to be small reduce it in the scan.
+    The figures are stored and measured first. Up to `broadcast_bytes` they are broadcast, and the
+    rows aren't shuffled at all. Beyond that, each hot group's rows are salted by the column
+    `spread_by`, and its figures are copied to every salt.
     """
-    return batch.join(table.join(batch, list(keys), "left_semi"), list(keys), "left")
+    per_group, totals = written_with_totals(per_group, n_bytes=f"sum({row_bytes(per_group)})")
+    if (totals["n_bytes"] or 0) <= broadcast_bytes:
+        return rows.join(F.broadcast(per_group), list(keys), how)
+    return _salted_join(rows, per_group, list(keys), spread_by, how)
 
 
 def as_of_join(

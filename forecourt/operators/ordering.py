@@ -7,29 +7,24 @@ that depends on the number of shuffle partitions and not on the data.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.ranking import top_per_key
-from forecourt.session import checkpointed
+from forecourt.operators.sizing import shuffle_tasks
+from forecourt.session import checkpointed, written, written_and_counted
+
+# The largest group that is left to a plain window.
+ROWS_PER_WINDOW = 500_000
 
 _SLICE = "_slice"
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cuts come from a sample, so callers checkpoint the result before reading it twice."""
+    """Cuts come from a sample, so callers store the result before reading it twice."""
     return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
 
 
-def _slice_per_task(rows: DataFrame) -> DataFrame:
-    """Prepare for a window within slices. Its own hashing would put several in one task."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(slices, _SLICE)
-
-
 def _by_slice(values: dict[int, int]) -> Column:
     """The value that belongs to the row's slice."""
     listed = ", ".join(f"{values.get(index, 0)}L" for index in range(max(values, default=0) + 1))
@@ -51,85 +46,84 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str = "row_no
     return placed.select((F.col("_place") + _by_slice(shifts)).alias(name), *rows.columns)
 
 
-def with_running_total(
+def _running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str
 ) -> DataFrame:
-    """Add `weight_before`, summed over the group's earlier rows, and the whole `group_weight`.
+    """`with_running_total` by a plain window."""
+    # The hash comes first so that sorting seldom has to compare the groups' texts.
+    window = Window.partitionBy("_group_hash", *group).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumn("_group_hash", F.xxhash64(*group)).select(
+        *rows.columns,
+        (F.sum(F.expr(weight)).over(so_far) - F.expr(weight)).alias("weight_before"),
+        F.sum(F.expr(weight)).over(whole).alias("group_weight"),
+    )
 
-    `weight` is a column name or SQL. Nulls in `group` form groups like other values.
-    """
-    rows = checkpointed(_sliced(rows, [*group, *order]))
-    across = Window.partitionBy(*group).orderBy(_SLICE)
+
+def _same(columns: Sequence[str]) -> Column:
+    """Whether the columns equal their namesakes that `_as_other` made, nulls included."""
+    return F.expr(" AND ".join(f"{name} <=> _other{name}" for name in columns))
+
+
+def _as_other(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"_other{name}" for name in columns})
+
+
+def _running_totals_in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str
+) -> DataFrame:
+    """`with_running_total` within each slice, plus what the group has in other slices."""
+    part = [*group, _SLICE]
+    sliced = written(_sliced(rows, [*group, *order]))
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # Each cut splits at most one group, so this has at most two rows per slice.
     elsewhere = (
-        rows.groupBy(_SLICE, *group)
+        sliced.groupBy(*part)
         .agg(F.expr(f"sum({weight}) AS _part"))
         .select(
-            *(F.col(name).alias(f"_cut{name}") for name in (_SLICE, *group)),
-            F.sum("_part").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-            (F.sum("_part").over(Window.partitionBy(*group)) - F.col("_part")).alias("_rest"),
+            *part,
+            F.sum("_part").over(earlier).alias("_before"),
+            (F.sum("_part").over(whole) - F.col("_part")).alias("_rest"),
         )
         .where("_before IS NOT NULL OR _rest != 0")
     )
-    same_part = reduce(and_, (F.expr(f"{name} <=> _cut{name}") for name in (_SLICE, *group)))
-    within = f"sum({weight}) OVER (PARTITION BY {', '.join([*group, _SLICE])}"
-    within += f" ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    # The window's own hashing would put several slices in one task.
+    spread = sliced.repartitionById(shuffle_tasks(rows.sparkSession), _SLICE)
     return (
-        _slice_per_task(rows)
-        .selectExpr(
-            "*",
-            f"{within} CURRENT ROW) - {weight} AS _running",
-            f"{within} UNBOUNDED FOLLOWING) AS _local",
-        )
-        .join(F.broadcast(elsewhere), same_part, "left")
+        _running_totals(spread, part, order, weight)
+        .join(F.broadcast(_as_other(elsewhere, part)), _same(part), "left")
         .selectExpr(
-            *(name for name in rows.columns if name != _SLICE),
-            "_running + coalesce(_before, 0) AS weight_before",
-            "_local + coalesce(_rest, 0) AS group_weight",
+            *rows.columns,
+            "weight_before + coalesce(_before, 0) AS weight_before",
+            "group_weight + coalesce(_rest, 0) AS group_weight",
         )
     )
 
 
-def _reach(filled: dict[int, int], count: int, step: int) -> dict[int, int]:
-    """For each slice, the farthest one in direction `step` with under `count` values between."""
-    reach = {}
-    for index in (index for index, values in filled.items() if values):
-        farthest, between = index + step, 0
-        while 0 < farthest < max(filled) and between + filled.get(farthest, 0) < count:
-            between += filled.get(farthest, 0)
-            farthest += step
-        reach[index] = farthest
-    return reach
-
-
-def with_neighbours(
-    rows: DataFrame, group: Sequence[str], order: str, value: str, count: int
+def with_running_total(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    weight: str,
+    rows_per_window: int = ROWS_PER_WINDOW,
 ) -> DataFrame:
-    """Add the group's nearest `count` non-null values on either side of each row.
+    """Add `weight_before`, summed over the group's earlier rows, and the whole `group_weight`.
 
-    They become the columns `preceding_1`, `following_1` and so on, nearest first and null where
-    the group has no more. `order` must be unique within a group.
+    `weight` is a column name or SQL. Nulls in `group` form groups like other values. The groups
+    are counted first, and those of more than `rows_per_window` rows are worked on in slices.
     """
-    columns, position = rows.columns, [*group, order]
-    rows = checkpointed(_sliced(rows, position))
-    filled = dict(rows.groupBy(_SLICE).agg(F.count(value)).collect())
-
-    def lent(direction, step: int) -> DataFrame:
-        """The values at one end of each slice, copied to the slices that need them."""
-        ends = top_per_key(
-            rows.where(F.isnotnull(value)), [_SLICE], list(map(direction, position)), count
-        )
-        farthest = _by_slice(_reach(filled, count, step)).cast("int")
-        borrowers = F.sequence(F.col(_SLICE) + step, farthest)
-        return ends.select(*columns, F.explode(borrowers), F.lit(False))
-
-    padded = rows.select(*columns, _SLICE, F.lit(True).alias("_own"))
-    if len(filled) > 1:
-        padded = padded.union(lent(F.desc, 1)).union(lent(F.asc, -1))
-    within = f"IGNORE NULLS OVER (PARTITION BY {', '.join([*group, _SLICE])} ORDER BY {order})"
-    neighbours = [
-        f"{function}({value}, {distance}) {within} AS {side}_{distance}"
-        for function, side in (("lag", "preceding"), ("lead", "following"))
-        for distance in range(1, count + 1)
-    ]
-    return _slice_per_task(padded).selectExpr("*", *neighbours).where("_own").drop("_own", _SLICE)
+    rows, n_rows = written_and_counted(rows)
+    if n_rows > rows_per_window:
+        sizes = rows.groupBy(*group).agg(F.expr("count(*) AS _size"))
+        crowded, n_crowded = written_and_counted(sizes.where(F.col("_size") > rows_per_window))
+        if n_crowded:
+            ordinary, large = (
+                rows.join(_as_other(crowded, group), _same(group), how)
+                for how in ("left_anti", "left_semi")
+            )
+            return _running_totals(ordinary, group, order, weight).union(
+                _running_totals_in_slices(large, group, order, weight)
+            )
+    return _running_totals(rows, group, order, weight)

@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.numbers import MILLIONTHS, whole_and_millionths
+from forecourt.functions.vehicles import key_text
 from forecourt.operators.components import join_up_roots, least_connected
-from forecourt.schemas import AMOUNT
 from forecourt.session import written
 
 # A tile is 2^6 cells wide and high.
@@ -45,10 +46,9 @@ class Axis(NamedTuple):
     @classmethod
     def of_amount(cls, value: str, limit: int) -> "Axis":
         """The same for amounts. Only their whole part is divided, as dividing decimals is slow."""
-        whole = cls.of_integer(f"CAST(floor({value}) AS BIGINT)", limit)
-        steps = 10**AMOUNT.scale
-        fraction = f"CAST(({value} - floor({value})) * {steps} AS BIGINT)"
-        return cls(whole.band, f"{whole.offset} * {steps} + {fraction}")
+        whole, millionths = whole_and_millionths(value)
+        band, offset = cls.of_integer(whole, limit)
+        return cls(band, f"{offset} * {MILLIONTHS} + {millionths}")
 
 
 def _least_so_far(values: np.ndarray, cell: np.ndarray) -> np.ndarray:
@@ -130,11 +130,9 @@ def with_clusters(points: DataFrame, group: Sequence[str], x: Axis, y: Axis) ->
 
     `x` should be the axis with fewer distinct values within one limit. No input may be null.
     """
-    # With its length before each value, no two groups get the same text.
-    group_text = ", ".join(f"octet_length(CAST({name} AS STRING)), {name}" for name in group)
     placed = points.selectExpr(
         "*",
-        f"concat_ws('/', {group_text}) AS _group",
+        f"{key_text(group)} AS _group",
         f"{x.band} AS _band_x",
         f"{y.band} AS _band_y",
     )

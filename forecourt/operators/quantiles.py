@@ -5,10 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.ordering import with_running_total
+from forecourt.operators.ordering import ROWS_PER_WINDOW, with_running_total
 
 OCCURRENCES = "occurrences"
 
+# Positions are reckoned in whole ten-thousandths of a rank.
+_STEPS = 10_000
+
 
 def value_counts(
     rows: DataFrame, group: Sequence[str], value: str, *aggregates: Column
@@ -24,23 +27,29 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     *aggregates: Column,
+    rows_per_window: int = ROWS_PER_WINDOW,
 ) -> DataFrame:
     """One row per group, with the named `quantiles` and any further `aggregates` of `counts`.
 
     Among n sorted values counted from 0, quantile p (up to four decimals) lies at position
     p * (n - 1), interpolated linearly. Integers and decimals give exact decimals. Spark's own
-    `percentile` holds all of a group's distinct values in one task's memory; this ranks them in
-    slices and keeps just the two around each position.
+    `percentile` holds all of a group's distinct values in one task's memory; this ranks them,
+    a large group's in slices, and keeps just the two around each position.
     """
 
     def quantile(share: float) -> str:
+        def position(size: str) -> str:
+            return f"{round(share * _STEPS)} * ({size} - 1)"
+
         below, above = (
-            f"max(if(weight_before <= {bound}({share:.4f} * (group_weight - 1)), {value}, NULL))"
-            for bound in ("floor", "ceil")
+            f"max(if(weight_before * {_STEPS} <= {position('group_weight')} + {up}, {value}, NULL))"
+            for up in (0, _STEPS - 1)
         )
-        fraction = f"CAST({share:.4f} * (max(group_weight) - 1) % 1 AS DECIMAL(4, 4))"
-        return f"{below} + {fraction} * ({above} - {below})"
+        steps = f"CAST({position('max(group_weight)')} % {_STEPS} AS DECIMAL(4))"
+        return f"{below} + CAST({steps} / {_STEPS} AS DECIMAL(4, 4)) * ({above} - {below})"
 
-    ranked = with_running_total(counts, group, [value], OCCURRENCES)
+    # Doubles sort faster than decimals, and the exact value settles what they can't tell apart.
+    rough = counts.withColumn("_rough", F.col(value).cast("double"))
+    ranked = with_running_total(rough, group, ["_rough", value], OCCURRENCES, rows_per_window)
     named = [F.expr(f"{quantile(share)} AS {name}") for name, share in quantiles.items()]
     return ranked.groupBy(*group).agg(*named, *aggregates)

@@ -3,18 +3,31 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # On disk. Hourly readings grow some thirtyfold in a hash table, and this leaves room for that.
 _HASHED_BYTES_PER_TASK = 4 << 20
+_HASHED_ROWS_PER_TASK = 1_000_000
+_BROADCAST_ROWS = 1_000_000
 _SCANNED_BYTES_PER_TASK = 128 << 20
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate. It is huge for a source whose size is unknown."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for a bound on the memory that one row of plain columns takes in a hash table."""
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
+    return " + ".join([f"{32 * (len(rows.columns) + 1)}L", *texts])
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a stored table that is unique on the join key to be joined by a shuffle.
 
@@ -22,11 +35,22 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     pass for small. The table is hashed per task while each task's share is safely small, and
     beyond that it is sorted and merged, which can spill.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fits = _estimated_bytes(rows) <= tasks * _HASHED_BYTES_PER_TASK
+    fits = _estimated_bytes(rows) <= shuffle_tasks(rows.sparkSession) * _HASHED_BYTES_PER_TASK
     return rows.hint("shuffle_hash" if fits else "merge")
 
 
+def join_side(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Prepare the smaller side of a join, which has no hot key and at most `n_rows` rows.
+
+    It is broadcast only if it passes both this count and Spark's own check of its bytes.
+    """
+    if n_rows <= _BROADCAST_ROWS:
+        return rows
+    # Against a bucketed table there may be as few tasks as cores.
+    tasks = min(shuffle_tasks(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.hint("shuffle_hash" if n_rows <= tasks * _HASHED_ROWS_PER_TASK else "merge")
+
+
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are costly to process, unless their files already fill every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

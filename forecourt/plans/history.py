@@ -143,7 +143,7 @@ def _listings_and_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]
 
 
 def listing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the `version_history` of a dataset's listings and return the stored table."""
+    """Store every version of each listing with its period of validity, which upserts forget."""
     history = version_history(*_listings_and_updates(spark, data_dir))
     location = scratch_folder(spark, "listing_versions")
     table = KeyedTable(spark, location, history.schema, [*LISTING_KEY, "version_no"])
@@ -152,15 +152,15 @@ def listing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `net_listing_changes` of a dataset's backlog, for downstream users."""
+    """The inserts and real updates that the backlog comes down to, for downstream copies."""
     return net_listing_changes(*_listings_and_updates(spark, data_dir))
 
 
 def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `counts_per_load` of a dataset's backlog."""
+    """Count per load the records that were rejected, superseded, inserted, updated or unchanged."""
     return counts_per_load(*_listings_and_updates(spark, data_dir))
 
 
 def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `file_lineage` of a dataset's backlog."""
+    """Show per delivered file how many records still stand, and in how many fact rows."""
     return file_lineage(read_table(spark, data_dir, "listing_updates"))

@@ -4,13 +4,13 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import as_utc, utc_stamp
 from forecourt.operators.ranking import latest_per_key
 from forecourt.schemas import LISTING_KEY
-from forecourt.session import cached
+from forecourt.session import cached, observed
 from forecourt.sources.drops import as_listing_updates, drop_verdicts, typed_records
 from forecourt.sources.files import move_files
 from forecourt.sources.inbox import FILE_COLUMNS, FILE_DETAILS, read_drops
@@ -47,15 +47,16 @@ def _validate(
 ) -> LoadReport:
     """Store the inputs' verdicts as the load's receipt, totalling them in the same pass."""
     receipt = f"{table.folder.uri}/receipts/{run_ts:%Y%m%d_%H%M%S}-{uuid.uuid4().hex}"
-    totals = Observation()
-    verdicts.observe(
-        totals,
-        F.expr("count(*) AS inputs"),
-        F.expr("count_if(verdict != 'sound') AS faulty"),
-        F.expr(f"coalesce(sum({row_count}), 0) AS submitted"),
-    ).write.parquet(receipt)
-    inputs, faulty, submitted = (totals.get[name] for name in ("inputs", "faulty", "submitted"))
-    return LoadReport(feed, run_ts, inputs, faulty, 0 if faulty else submitted, receipt)
+    verdicts, observation = observed(
+        verdicts,
+        inputs="count(*)",
+        faulty="count_if(verdict != 'sound')",
+        submitted=f"coalesce(sum({row_count}), 0)",
+    )
+    verdicts.write.parquet(receipt)
+    totals = observation.get
+    submitted = 0 if totals["faulty"] else totals["submitted"]
+    return LoadReport(feed, run_ts, totals["inputs"], totals["faulty"], submitted, receipt)
 
 
 def stage_listings_load(
@@ -80,7 +81,7 @@ def stage_listings_load(
             "inbox": Folder(spark, inbox).uri,
             "archive": Folder(spark, archive).uri,
         }
-        return report, table.stage(winners.withColumnRenamed("run_ts", "ingested_at"), notes)
+        return report, table.stage(winners.withColumnRenamed("run_ts", "ingested_at")).noting(notes)
 
 
 def archive_published_drops(table: KeyedTable) -> None:

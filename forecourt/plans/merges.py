@@ -92,14 +92,14 @@ def fact_as_of(
 
 
 def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a dataset's listing backlog into its listings; returns the stored table."""
+    """Merge the backlog of listing records, the last of each id winning; returns the table."""
     warehouse = Warehouse.starting_from(spark, data_dir)
     merge_listing_updates(warehouse, read_table(spark, data_dir, "listing_updates"))
     return warehouse.listings.read()
 
 
 def upsert_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a dataset's overlapping fetches into its weather; returns the stored table."""
+    """Merge overlapping fetches, the newest replacing earlier forecasts; returns the table."""
     warehouse = Warehouse.starting_from(spark, data_dir)
     merge_weather_updates(warehouse, read_table(spark, data_dir, "weather_updates"))
     return warehouse.weather.read()
@@ -108,6 +108,6 @@ def upsert_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_as_of_run(
     spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT
 ) -> DataFrame:
-    """A dataset's fact at an earlier moment, to audit a past report or to undo bad loads."""
+    """The fact as it stood at an earlier moment, to audit a past report or to undo bad loads."""
     tables = ["vehicle_listings", "weather_hourly", "listing_updates", "weather_updates"]
     return fact_as_of(*(read_table(spark, data_dir, name) for name in tables), moment)

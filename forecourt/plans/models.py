@@ -152,29 +152,29 @@ def read_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_vehicle_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staging views over a dataset and return the listings view."""
+    """Publish the analysts' view of the listings: each with its hour, and no audit columns."""
     publish_staging_views(Warehouse.starting_from(spark, data_dir))
     return spark.table(STAGED_LISTINGS)
 
 
 def stg_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staging views over a dataset and return the weather view."""
+    """Publish the analysts' view of the weather: the four measures per location and hour."""
     publish_staging_views(Warehouse.starting_from(spark, data_dir))
     return spark.table(STAGED_WEATHER)
 
 
 def listings_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and mean price of a dataset's listings per location and hour."""
+    """Count the listings and average their prices per location and hour."""
     return read_hourly_totals(spark, data_dir).drop("price_sum_sek")
 
 
 def fact_listings_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly fact of a dataset, computed on demand and not stored."""
+    """Hourly counts and mean prices beside that hour's weather, computed without storing them."""
     return build_fact(*staged_tables(spark, data_dir)).drop("price_sum_sek")
 
 
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the models over a dataset's raw tables and return the published fact."""
+    """Check the raw tables and rebuild the stored fact from them; returns the fact as published."""
     warehouse = Warehouse.starting_from(spark, data_dir)
     build = rebuild_models(warehouse)
     if not build.passed:

@@ -14,7 +14,7 @@ from forecourt.session import run_together
 from forecourt.sources.warehouse import Warehouse
 
 # Below this size, the few steps of a rebuild take less time than the many of an update.
-FULL_REBUILD_BYTES = 256 << 20
+FULL_REBUILD_BYTES = 16 << 20
 
 # Gives the saved responses for the run at this time, fetching them first if need be.
 ResponseSource = Callable[[datetime], DataFrame]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import from_micros, utc_stamp
 from forecourt.plans.loads import load_listings, load_weather, stage_listings_load
-from forecourt.plans.models import rebuild_models
+from forecourt.plans.models import store_fact
 from forecourt.plans.refresh import DropFolders, load_feeds, refresh_warehouse
 from forecourt.schemas import BIGINT, INSTANT, TEXT, struct_of
 from forecourt.session import run_together
@@ -150,7 +150,7 @@ def refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh for each recorded run; returns the fact that was published last."""
     replay = Replay(spark, data_dir)
     warehouse = replay.warehouse
-    run_together(spark, replay.deliver_drops, lambda: rebuild_models(warehouse))
+    run_together(spark, replay.deliver_drops, lambda: store_fact(warehouse))
     for run_ts in run_times(replay.drops, replay.responses):
         refresh_warehouse(warehouse, replay.folders_of(run_ts), replay.responses_of, run_ts)
     return warehouse.fact.read()

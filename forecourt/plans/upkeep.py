@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import mean_of
 from forecourt.operators.joins import lookup
+from forecourt.operators.sizing import join_side
 from forecourt.plans.merges import merge_listing_updates, merge_weather_updates
 from forecourt.plans.models import (
     ModelBuild,
@@ -25,9 +26,9 @@ from forecourt.plans.models import (
     store_fact,
 )
 from forecourt.schemas import HOUR_KEY, LISTING_KEY, MEASURES
-from forecourt.session import measured
+from forecourt.session import written_and_counted
 from forecourt.sources.datasets import read_table
-from forecourt.sources.tables import DELETED
+from forecourt.sources.tables import DELETED, ChangeSet, rows_in
 from forecourt.sources.warehouse import RawVersions, Warehouse
 
 
@@ -38,14 +39,13 @@ class Backlog:
     warehouse: Warehouse
     reflected: RawVersions
     current: RawVersions
-    listing_sets: Sequence[str]
-    weather_sets: Sequence[str]
+    listing_sets: Sequence[ChangeSet]
+    weather_sets: Sequence[ChangeSet]
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> "Backlog | None":
         """The backlog, or `None` if there is no fact or a raw table was replaced since."""
-        notes = warehouse.fact.version().notes
-        reflected = RawVersions(*map(notes.get, RawVersions._fields))
+        reflected = warehouse.reflected_versions()
         if None in reflected:
             return None
         current = warehouse.raw_versions()
@@ -68,16 +68,19 @@ class Backlog:
         """Publish all of the fact's inserts, updates and deletes in one step."""
         if not (self.listing_sets or self.weather_sets):
             return
-        with measured(self._total_shifts()) as shifts:
-            revised = self._revised_rows().join(shifts, HOUR_KEY, "left_anti")
-            rows = self._recounted_rows(shifts).unionByName(revised, allowMissingColumns=True)
-            self.warehouse.fact.upsert(rows, self.current._asdict())
+        rows = self._revised_rows()
+        if rows_in(self.listing_sets):
+            shifts, n_shifts = written_and_counted(self._total_shifts())
+            only_revised = rows.join(join_side(shifts, n_shifts), HOUR_KEY, "left_anti")
+            recounted = self._recounted_rows(shifts, n_shifts)
+            rows = recounted.unionByName(only_revised, allowMissingColumns=True)
+        self.warehouse.fact.upsert(rows, self.current._asdict())
 
     def _total_shifts(self) -> DataFrame:
         """By how much count and price sum move, for each location and hour where they do."""
         listings = self.warehouse.listings
-        replaced = listings.read(self.reflected.listings_version).join(
-            listings.net_changes(self.listing_sets), LISTING_KEY, "left_semi"
+        replaced = listings.rows_with(
+            listings.changed_keys(self.listing_sets), self.reflected.listings_version
         )
         counted_in = self.new_listings().selectExpr(*HOUR_KEY, "1 AS sign", "price_sek")
         taken_back = stage_listings(replaced).selectExpr(*HOUR_KEY, "-1", "-price_sek")
@@ -88,12 +91,14 @@ class Backlog:
             .where("count_shift != 0 OR sum_shift != 0")
         )
 
-    def _recounted_rows(self, shifts: DataFrame) -> DataFrame:
-        totals = self.warehouse.fact.read(internal=True).drop(*MEASURES)
-        weather = stage_weather(self.warehouse.weather.read(self.current.weather_version))
+    def _recounted_rows(self, shifts: DataFrame, n_shifts: int) -> DataFrame:
+        """The fact rows whose listings changed, with their hour's current weather."""
+        hours = join_side(shifts.selectExpr(*HOUR_KEY), n_shifts)
+        totals = self.warehouse.fact.rows_with(hours).drop(*MEASURES)
+        weather = self.warehouse.weather.rows_with(hours, self.current.weather_version)
         return (
-            lookup(shifts, totals, HOUR_KEY)
-            .join(weather.join(shifts, HOUR_KEY, "left_semi"), HOUR_KEY, "left")
+            shifts.join(join_side(totals, n_shifts), HOUR_KEY, "left")
+            .join(join_side(stage_weather(weather), n_shifts), HOUR_KEY, "left")
             .selectExpr(
                 *HOUR_KEY,
                 *MEASURES,
@@ -105,11 +110,12 @@ class Backlog:
         )
 
     def _revised_rows(self) -> DataFrame:
-        fact = self.warehouse.fact.read(internal=True)
+        """The fact rows whose weather changed, with their totals as they were."""
+        fact = self.warehouse.fact.rows_with(self.warehouse.weather.changed_keys(self.weather_sets))
         stored = fact.withColumnsRenamed({name: f"old_{name}" for name in MEASURES})
         unchanged = " AND ".join(f"{name} <=> old_{name}" for name in MEASURES)
-        revised = stored.join(self.new_weather(), HOUR_KEY).where(f"NOT ({unchanged})")
-        return revised.selectExpr(*fact.columns)
+        readings = join_side(self.new_weather(), rows_in(self.weather_sets))
+        return stored.join(readings, HOUR_KEY).where(f"NOT ({unchanged})").selectExpr(*fact.columns)
 
 
 def catch_up_fact(warehouse: Warehouse) -> None:
@@ -133,11 +139,13 @@ def update_models(warehouse: Warehouse) -> ModelBuild:
     return build
 
 
-def _touched_fact_rows(warehouse: Warehouse, since: int) -> DataFrame:
-    """The fact rows written after version `since`; after a rebuild, all of them."""
+def _touched_fact_rows(warehouse: Warehouse, since: int, earlier: DataFrame) -> DataFrame:
+    """The fact rows written after version `since`, each beside its hour's row in `earlier`."""
     fact = warehouse.fact
     change_sets = fact.upserts_between(since, fact.version().number)
-    return fact.read() if change_sets is None else fact.net_changes(change_sets)
+    if change_sets is None:
+        return fact.read().join(earlier, HOUR_KEY, "left")
+    return lookup(fact.net_changes(change_sets), rows_in(change_sets), earlier, HOUR_KEY)
 
 
 def apply_listing_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
@@ -152,7 +160,7 @@ def apply_listing_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame
     old = warehouse.fact.read(before).selectExpr(
         *HOUR_KEY, "listings_cnt AS old_cnt", "avg_price_sek AS old_avg_price_sek"
     )
-    return lookup(_touched_fact_rows(warehouse, before), old, HOUR_KEY).selectExpr(
+    return _touched_fact_rows(warehouse, before, old).selectExpr(
         *HOUR_KEY,
         """CASE WHEN old_cnt IS NULL THEN 'insert' WHEN listings_cnt = 0 THEN 'delete'
             ELSE 'update' END AS change_type""",
@@ -173,7 +181,7 @@ def apply_weather_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame
     known = warehouse.weather.read().selectExpr(*HOUR_KEY, "true AS known")
     merge_weather_updates(warehouse, updates)
     catch_up_fact(warehouse)
-    return lookup(_touched_fact_rows(warehouse, before), known, HOUR_KEY).selectExpr(
+    return _touched_fact_rows(warehouse, before, known).selectExpr(
         *HOUR_KEY,
         "listings_cnt",
         "avg_price_sek",
@@ -183,12 +191,12 @@ def apply_weather_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame
 
 
 def fact_incremental_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that a dataset's listing backlog makes to its stored fact."""
+    """Apply the listing backlog to the stored fact without a rebuild; returns what changed."""
     updates = read_table(spark, data_dir, "listing_updates")
     return apply_listing_updates(Warehouse.starting_from(spark, data_dir), updates)
 
 
 def late_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of a dataset's stored fact that its later fetches fill or correct."""
+    """Let later fetches fill and correct the stored fact's weather; returns the rows touched."""
     updates = read_table(spark, data_dir, "weather_updates")
     return apply_weather_updates(Warehouse.starting_from(spark, data_dir), updates)

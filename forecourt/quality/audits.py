@@ -126,24 +126,24 @@ def freshness(listings: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def listing_plausibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `implausible_listings`."""
+    """Flag listings whose vehicle, year, price or mileage the catalogue and its rules rule out."""
     listings = read_table(spark, data_dir, "vehicle_listings")
     return implausible_listings(listings, read_table(spark, data_dir, "vehicle_catalogue"))
 
 
 def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `locations_without_weather`."""
+    """Find listing locations that get no weather, with the place that a misspelling may mean."""
     listings = read_table(spark, data_dir, "vehicle_listings")
     return locations_without_weather(listings, read_table(spark, data_dir, "weather_locations"))
 
 
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `coverage_gaps`, to plan fetching them again."""
+    """List each place's stretches without weather and the listings in them, to plan refetching."""
     tables = ["weather_hourly", "weather_locations", "vehicle_listings"]
     return coverage_gaps(*(read_table(spark, data_dir, name) for name in tables))
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `freshness` of a dataset's stored tables."""
+    """Show per location when each feed was last loaded, and how late its listings arrive."""
     listings = read_table(spark, data_dir, "vehicle_listings")
     return freshness(listings, read_table(spark, data_dir, "weather_hourly"))

@@ -5,16 +5,21 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.ordering import with_running_total
 from forecourt.operators.ranking import latest_per_key
-from forecourt.schemas import LISTING_COLUMNS, LISTING_KEY, MEASURES
-from forecourt.session import checkpointed
+from forecourt.schemas import LISTING_COLUMNS, LISTING_KEY
+from forecourt.session import written
 from forecourt.sources.datasets import read_table
 from forecourt.sources.drops import DROP_KEY, drop_verdicts, is_drop, sound_updates, typed_records
-from forecourt.sources.responses import RESPONSE_KEY, parse_responses, sound_readings
+from forecourt.sources.responses import (
+    RESPONSE_KEY,
+    missing_values,
+    parse_responses,
+    sound_readings,
+)
 
 
 def _with_load_ok(verdicts: DataFrame) -> DataFrame:
     """Add whether all inputs of the row's run would load."""
-    verdicts = checkpointed(verdicts)
+    verdicts = written(verdicts)
     loads = verdicts.groupBy("run_ts").agg(
         F.expr("bool_and(verdict IN ('sound', 'ignored')) AS load_ok")
     )
@@ -29,15 +34,13 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
 def inspect_responses(responses: DataFrame) -> DataFrame:
     """Each response's verdict, hours and missing values, and whether its load would succeed."""
-    missing = " + ".join(
-        f"n_hours - size(array_compact(coalesce({name}, array())))" for name in MEASURES
-    )
+    is_sound = F.expr("verdict = 'sound'")
     return _with_load_ok(
-        parse_responses(responses).selectExpr(
+        parse_responses(responses).select(
             *RESPONSE_KEY,
             "verdict",
-            "if(verdict = 'sound', n_hours, NULL) AS n_hours",
-            f"if(verdict = 'sound', {missing}, NULL) AS n_nulls",
+            F.when(is_sound, F.col("n_hours")).alias("n_hours"),
+            F.when(is_sound, missing_values()).alias("n_nulls"),
         )
     )
 
@@ -55,7 +58,7 @@ def resent_copies(files: DataFrame) -> DataFrame:
 
     Texts are compared by their SHA-256 digests, so the texts themselves are never shuffled.
     """
-    digests = checkpointed(
+    digests = written(
         files.where(is_drop() & F.expr("content != ''")).selectExpr(
             *DROP_KEY, "sha2(content, 256) AS digest"
         )
@@ -79,25 +82,25 @@ def resent_copies(files: DataFrame) -> DataFrame:
 
 
 def validate_listing_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name a dataset's recorded files that would fail their load; see `inspect_files`."""
+    """Give each recorded file its verdict, to find those that would fail their load."""
     return inspect_files(read_table(spark, data_dir, "listing_drops"))
 
 
 def validate_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name a dataset's saved responses that would fail their load; see `inspect_responses`."""
+    """Give each saved response its verdict, to find those that would fail their load."""
     return inspect_responses(read_table(spark, data_dir, "weather_payloads"))
 
 
 def flatten_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly readings of a dataset's sound responses, with every fetch's version kept."""
+    """Turn the sound responses into hourly readings, keeping every fetch's version of an hour."""
     return sound_readings(parse_responses(read_table(spark, data_dir, "weather_payloads")))
 
 
 def last_file_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `winning_records` of a dataset's recorded drops."""
+    """Preview what each run's sound drops would write: per id, the greatest file name's record."""
     return winning_records(read_table(spark, data_dir, "listing_drops"))
 
 
 def resent_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `resent_copies`, which would put old values back if they were loaded."""
+    """Find drops whose text was delivered before, which would put old values back if loaded."""
     return resent_copies(read_table(spark, data_dir, "listing_drops"))

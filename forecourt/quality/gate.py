@@ -26,7 +26,7 @@ def repeated_ids(updates: DataFrame) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str, fact_location: str | None = None) -> DataFrame:
-    """Stage a dataset's unmerged backlogs and return the outcome of the four checks.
+    """Put the four staging checks to the unmerged backlogs, and report each check's failures.
 
     The fact at `fact_location` is rebuilt from them only if all four pass.
     """
@@ -38,15 +38,15 @@ def quality_gate(spark: SparkSession, data_dir: str, fact_location: str | None =
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of a dataset's backlog that have no `listing_id`, with their file and line."""
+    """The backlog's records that lack a listing id, with the file and line they came from."""
     return null_rows(read_table(spark, data_dir, "listing_updates"), "listing_id")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that fail the uniqueness check in a dataset's backlog."""
+    """The listing ids that stand in more than one record of the backlog, with their counts."""
     return repeated_values(read_table(spark, data_dir, "listing_updates"), "listing_id")
 
 
 def repeated_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `repeated_ids` of a dataset's backlog."""
+    """Tell the backlog's harmlessly repeated ids from those whose records conflict."""
     return repeated_ids(read_table(spark, data_dir, "listing_updates"))

@@ -13,7 +13,7 @@ from forecourt.schemas import (
     TEXT,
     struct_of,
 )
-from forecourt.session import cached, measured, run_together, scratch_folder
+from forecourt.session import cached, run_together, scratch_folder, written
 from forecourt.sources.datasets import read_table
 from forecourt.sources.drops import DROP_KEY, as_listing_updates, field_text, parse_drops
 from forecourt.sources.tables import KeyedTable
@@ -61,26 +61,26 @@ class Quarantine:
             uses = records.groupBy(*use).agg(
                 F.expr("bool_or(bad_layout) AS is_broken"), F.expr("count(*) > 1 AS is_repeated")
             )
-            with measured(uses.where("is_broken OR is_repeated")) as suspects:
-                broken = suspects.where("is_broken").select(*DROP_KEY).distinct()
-                marked = (
-                    records.where("line_no IS NOT NULL")
-                    .join(broken, DROP_KEY, "left_anti")
-                    .join(suspects, use, "left")
-                    .withColumn("fault", _first_fault())
-                )
-                good = as_listing_updates(marked.where("fault IS NULL"))
-                bad = marked.where("fault IS NOT NULL").select("*", "fault.*")
-                run_together(
-                    files.sparkSession,
-                    lambda: self.accepted.upsert(good),
-                    lambda: self.quarantined.upsert(bad),
-                    lambda: self.set_aside.upsert(files.join(broken, DROP_KEY, "left_semi")),
-                )
+            suspects = written(uses.where("is_broken OR is_repeated"))
+            broken = suspects.where("is_broken").select(*DROP_KEY).distinct()
+            marked = (
+                records.where("line_no IS NOT NULL")
+                .join(broken, DROP_KEY, "left_anti")
+                .join(suspects, use, "left")
+                .withColumn("fault", _first_fault())
+            )
+            good = as_listing_updates(marked.where("fault IS NULL"))
+            bad = marked.where("fault IS NOT NULL").select("*", "fault.*")
+            run_together(
+                files.sparkSession,
+                lambda: self.accepted.upsert(good),
+                lambda: self.quarantined.upsert(bad),
+                lambda: self.set_aside.upsert(files.join(broken, DROP_KEY, "left_semi")),
+            )
 
 
 def quarantine_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort out a dataset's recorded drops and return each quarantined record's fault."""
+    """Split drops into accepted and quarantined records; returns each bad record's fault."""
     quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
     quarantine.sort_out(read_table(spark, data_dir, "listing_drops"))
     return quarantine.quarantined.read().select(*_FAULTS.fieldNames())

@@ -64,12 +64,16 @@ def _column_names(locations: Sequence[str]) -> list[str]:
     return names
 
 
+def _pivoted(points: DataFrame, locations: list[str]) -> DataFrame:
+    # The hours are put in order while rows are still narrow, so wide ones are never shuffled.
+    hours = points.repartitionByRange("ts_hour").groupBy("ts_hour")
+    wide = hours.pivot("location", locations).agg(F.avg("avg_price_sek"))
+    return wide.toDF("ts_hour", *_column_names(locations)).sortWithinPartitions("ts_hour")
+
+
 def price_pivot(fact: DataFrame, locations: Sequence[str]) -> DataFrame:
     """A row per hour, ascending, with the mean price of each of `locations` in a column."""
-    locations = list(dict.fromkeys(locations))
-    hours = _chart_points(fact, locations).groupBy("ts_hour")
-    wide = hours.pivot("location", locations).agg(F.avg("avg_price_sek"))
-    return wide.toDF("ts_hour", *_column_names(locations)).orderBy("ts_hour")
+    return _pivoted(_chart_points(fact, locations), list(dict.fromkeys(locations)))
 
 
 def price_chart(fact: DataFrame, picked: Pick = None) -> DataFrame:
@@ -83,41 +87,41 @@ def price_chart(fact: DataFrame, picked: Pick = None) -> DataFrame:
     found = points.select("location").distinct().orderBy("location").take(most_columns + 1)
     if len(found) > most_columns:
         return points.orderBy("ts_hour", "location")
-    return price_pivot(points, [row.location for row in found])
+    return _pivoted(points, [row.location for row in found])
 
 
 def dashboard_fact_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a dataset's fact and serve the `fact_feed` from the stored table."""
+    """Serve the whole stored fact, numbered from the newest hour back."""
     warehouse = Warehouse.starting_from(spark, data_dir)
     store_fact(warehouse)
     return fact_feed(warehouse.fact.read())
 
 
 def dashboard_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The picker's choices. The fact has the listings' locations, so it needn't be built."""
+    """The locations that the picker offers, in order: all those with listings."""
     return location_choices(read_table(spark, data_dir, "vehicle_listings"))
 
 
 def filter_locations(spark: SparkSession, data_dir: str, picked: Pick = CHART_PICK) -> DataFrame:
-    """A dataset's fact rows for the picked locations."""
+    """The fact rows of the picked locations."""
     return in_locations(fact_listings_weather_hourly(spark, data_dir), picked)
 
 
 def dashboard_latest_rows(
     spark: SparkSession, data_dir: str, picked: Pick = LATEST_ROWS_PICK
 ) -> DataFrame:
-    """The `latest_rows` of a dataset's fact."""
+    """The thirty newest fact rows among the picked locations."""
     return latest_rows(fact_listings_weather_hourly(spark, data_dir), picked)
 
 
 def dashboard_price_pivot(
     spark: SparkSession, data_dir: str, picked: Sequence[str] = CHART_PICK
 ) -> DataFrame:
-    """The `price_pivot` of a dataset, with its columns named in lower case."""
+    """Mean prices with a row per hour and a column, named in lower case, per picked location."""
     wide = price_pivot(read_hourly_totals(spark, data_dir), picked)
     return wide.toDF(*map(str.lower, wide.columns))
 
 
 def dashboard_price_pivot_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's default chart: the `price_chart` of every location in a dataset."""
+    """The default chart: mean prices with a row per hour and a column for every location."""
     return price_chart(read_hourly_totals(spark, data_dir))

@@ -102,23 +102,23 @@ def sample_per_location(listings: DataFrame, size: int = SAMPLE_SIZE, seed: int
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the `daily_id_sketches` of a dataset's backlog and answer from them alone."""
+    """Estimate each location's distinct ids per day and overall, from stored daily sketches."""
     sketches = written(daily_id_sketches(read_table(spark, data_dir, "listing_updates")))
     return distinct_ids_from(sketches)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `price_bands`, which outliers move less than the fact's mean."""
+    """Estimate price bands per location and day, which outliers move less than the mean."""
     return price_bands(read_table(spark, data_dir, "vehicle_listings"))
 
 
 def approx_frequent_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `frequent_offers` that dominate a dataset's supply."""
+    """Find the locations, makes and models that dominate supply, in one pass."""
     return frequent_offers(read_table(spark, data_dir, "vehicle_listings"))
 
 
 def approx_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort a dataset's incoming ids into surely new and `maybe_stored`.
+    """Sort the incoming ids into those that are surely new and those that may be stored.
 
     The answer comes from a stored Bloom filter of about three bytes per stored id, so plain
     inserts can be told apart without reading the listings.
@@ -132,5 +132,5 @@ def approx_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_sample_by_location(
     spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:
-    """A dataset's `sample_per_location`, in which small places stay visible."""
+    """Draw a weighted sample from every location, so that small places stay visible."""
     return sample_per_location(read_table(spark, data_dir, "vehicle_listings"), size, seed)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import mean_of
 from forecourt.functions.timestamps import utc_date
-from forecourt.operators.ordering import with_neighbours
+from forecourt.operators.joins import join_per_group
 from forecourt.operators.quantiles import OCCURRENCES, exact_quantiles, value_counts
 from forecourt.operators.ranking import top_per_key
 from forecourt.schemas import VEHICLE_TYPE
-from forecourt.session import written
 from forecourt.sources.datasets import read_table
 
 OFFER_GROUP = ["location", "make", "model"]
@@ -57,7 +56,7 @@ def outlying_prices(listings: DataFrame, fewest_peers: int = FEWEST_PEERS) -> Da
         "*", "q1 - 1.5 * (q3 - q1) AS low_fence", "q3 + 1.5 * (q3 - q1) AS high_fence"
     )
     return (
-        listings.join(fences, VEHICLE_TYPE)
+        join_per_group(listings, fences, VEHICLE_TYPE, "listing_id")
         .where("price_sek NOT BETWEEN low_fence AND high_fence")
         .selectExpr(
             "listing_id",
@@ -78,94 +77,35 @@ def cheapest_offers(listings: DataFrame, count: int = 3) -> DataFrame:
     return cheapest.select(*OFFER_GROUP, "price_rank", *details)
 
 
-def _nearest_offers(listings: DataFrame, count: int) -> DataFrame:
-    """For each vehicle type and mileage, the `count` + 1 nearest priced listings, in order.
-
-    That is one more than any listing there needs, since it may be among them itself.
-    """
-    point = [*VEHICLE_TYPE, "mileage_km"]
-    leading = top_per_key(listings, point, [F.expr("price_sek <= 0"), "listing_id"], count + 1)
-    offer = "if(price_sek > 0, struct(listing_id, double(price_sek) AS price, mileage_km), NULL)"
-    points = leading.groupBy(*point).agg(
-        F.expr(f"if(max(price_sek) > 0, sort_array(collect_list({offer})), NULL) AS offers")
-    )
-
-    def closest(side: str) -> str:
-        lists = ", ".join(f"coalesce({side}_{step}, array())" for step in range(1, count + 1))
-        return f"slice(concat({lists}), 1, {count})"
-
-    around = f"concat(coalesce(offers, array()), {closest('preceding')}, {closest('following')})"
-    by_distance = f"""sort_array(transform({around}, offer -> struct(
-        abs(offer.mileage_km - mileage_km) AS distance,
-        offer.listing_id AS id,
-        offer.price AS price)))"""
-    return with_neighbours(written(points), VEHICLE_TYPE, "mileage_km", "offers", count).selectExpr(
-        *point, f"slice({by_distance}, 1, {count + 1}) AS nearest"
-    )
-
-
-def with_comparables(listings: DataFrame, count: int = 5) -> DataFrame:
-    """Each listing beside the priced listings of its vehicle type that are closest in mileage.
-
-    Equal distances go to the least id. Listings of one type and mileage have the same
-    surroundings, so those are worked out once, from the adjacent mileages alone.
-    """
-    others = f"slice(filter(nearest, offer -> offer.id != listing_id), 1, {count})"
-    total = " + ".join(f"coalesce(get(others, {index}).price, 0)" for index in range(count))
-    return (
-        listings.join(_nearest_offers(listings, count).hint("merge"), [*VEHICLE_TYPE, "mileage_km"])
-        .withColumn("others", F.expr(others))
-        .select(
-            "listing_id",
-            "price_sek",
-            F.expr("size(others) AS n_comparables"),
-            F.expr("get(others, 0).id AS nearest_id"),
-            mean_of(total, "size(others)").alias("comparable_price_sek"),
-        )
-    )
-
-
 def mix_adjusted_index(listings: DataFrame) -> DataFrame:
     """Per location and UTC day, the asked prices as a percentage of those vehicles' usual ones."""
     priced = listings.where("price_sek > 0")
     usual = priced.groupBy(*VEHICLE_TYPE).agg(mean_of("sum(price_sek)", "count(*)").alias("usual"))
-    day = ["location", "utc_day"]
-    # Totalling first keeps a common vehicle type from crowding the join.
-    cells = (
-        priced.withColumn("utc_day", utc_date("listing_ts"))
-        .groupBy(*day, *VEHICLE_TYPE)
-        .agg(F.expr("count(*) AS listed"), F.expr("sum(price_sek) AS asked"))
-    )
     return (
-        cells.join(usual, VEHICLE_TYPE)
-        .groupBy(*day)
+        join_per_group(priced, usual, VEHICLE_TYPE, "listing_id")
+        .groupBy("location", utc_date("listing_ts").alias("utc_day"))
         .agg(
-            F.expr("sum(listed) AS listings_cnt"),
-            F.expr("100 * CAST(sum(asked) AS DOUBLE) / sum(listed * usual) AS price_index"),
+            F.expr("count(*) AS listings_cnt"),
+            F.expr("100 * CAST(sum(price_sek) AS DOUBLE) / sum(usual) AS price_index"),
         )
     )
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `price_rollup`, for drilling down."""
+    """Counts and price statistics for drilling down from the market to location, make and model."""
     return price_rollup(read_table(spark, data_dir, "vehicle_listings"))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `outlying_prices`: the slips and placeholders that distort hourly means."""
+    """Find prices far from those of like vehicles: the slips that distort hourly means."""
     return outlying_prices(read_table(spark, data_dir, "vehicle_listings"))
 
 
 def cheapest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's three `cheapest_offers` of each make and model in each location."""
+    """The three cheapest offers of each make and model in each location."""
     return cheapest_offers(read_table(spark, data_dir, "vehicle_listings"))
 
 
-def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's listings `with_comparables`, five each."""
-    return with_comparables(read_table(spark, data_dir, "vehicle_listings"))
-
-
 def daily_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `mix_adjusted_index`, which a changing mix of vehicles doesn't move."""
+    """A price index per location and day that a changing mix of vehicles doesn't move."""
     return mix_adjusted_index(read_table(spark, data_dir, "vehicle_listings"))

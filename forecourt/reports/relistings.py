@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.timestamps import HOUR_MICROS
+from forecourt.operators.joins import join_per_group
 from forecourt.operators.proximity import Axis, with_clusters
 from forecourt.schemas import VEHICLE_TYPE
-from forecourt.session import written
 from forecourt.sources.datasets import read_table
 
 MILEAGE_LIMIT_KM = 100
@@ -28,7 +28,7 @@ def relisting_groups(
         Axis.of_integer("unix_micros(listing_ts)", hour_limit * HOUR_MICROS),
     )
     # Most listings stand alone. They skip the aggregate and describe themselves.
-    groups = written(
+    groups = (
         clustered.where("NOT is_alone")
         .groupBy("cluster")
         .agg(
@@ -37,7 +37,7 @@ def relisting_groups(
             F.expr("min(listing_ts) AS first_listed_ts"),
         )
     )
-    return clustered.join(groups, "cluster", "left").selectExpr(
+    return join_per_group(clustered, groups, ["cluster"], "listing_id", "left").selectExpr(
         "listing_id",
         "coalesce(group_id, listing_id) AS group_id",
         "coalesce(group_size, 1) AS group_size",
@@ -46,5 +46,5 @@ def relisting_groups(
 
 
 def relisted_vehicle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `relisting_groups`."""
+    """Group listings that are probably one vehicle, offered again under new ids."""
     return relisting_groups(read_table(spark, data_dir, "vehicle_listings"))

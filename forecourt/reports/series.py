@@ -126,26 +126,26 @@ def weekly_profile(listings: DataFrame) -> DataFrame:
 
 
 def fact_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `daily_rollup` of a dataset, for charts over long periods."""
+    """Sum up listings and weather per location and day, for charts over long periods."""
     weather = read_table(spark, data_dir, "weather_hourly")
     return daily_rollup(read_hourly_totals(spark, data_dir), weather)
 
 
 def dense_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's hourly series `without_gaps`."""
+    """Fill each location's hours without listings with a zero count and the last known price."""
     return without_gaps(read_hourly_totals(spark, data_dir))
 
 
 def rolling_price_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's prices smoothed over the `trailing_day`."""
+    """Smooth hourly prices over the last 24 hours, beside the same hours a week before."""
     return trailing_day(read_hourly_totals(spark, data_dir))
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's price chart thinned to its `daily_extremes`."""
+    """Thin the price chart to each location's first, last, lowest and highest point of a day."""
     return daily_extremes(read_hourly_totals(spark, data_dir))
 
 
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `weekly_profile`, against which weather effects are read."""
+    """Show when in the week each location lists, against which weather effects are read."""
     return weekly_profile(read_table(spark, data_dir, "vehicle_listings"))

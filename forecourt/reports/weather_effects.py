@@ -132,20 +132,20 @@ def _totals_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def listings_by_weather_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's listings `by_weather_code`."""
+    """Compare listing volume and price between weather codes, hours without listings included."""
     return by_weather_code(*_totals_and_weather(spark, data_dir))
 
 
 def listing_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `weather_correlations`."""
+    """Correlate each location's hourly counts and prices with temperature, rain and wind."""
     return weather_correlations(*_totals_and_weather(spark, data_dir))
 
 
 def precipitation_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's `wet_spells`."""
+    """Find unbroken wet spells, and compare their listings with those of a day earlier."""
     return wet_spells(*_totals_and_weather(spark, data_dir))
 
 
 def forecast_revision_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `revision_errors` of a dataset's overlapping fetches."""
+    """Measure by lead time how far forecasts lay from what was later reported for their hour."""
     return revision_errors(read_table(spark, data_dir, "weather_updates"))

@@ -61,13 +61,13 @@ def with_neighbour_weather(totals: DataFrame, weather: DataFrame, places: DataFr
 
 
 def fact_recent_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's fact `with_recent_weather`, which bridges short outages."""
+    """The fact with short outages bridged by the location's latest reading of the last six hours."""
     weather = read_table(spark, data_dir, "weather_hourly")
     return with_recent_weather(read_hourly_totals(spark, data_dir), weather)
 
 
 def fact_neighbour_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's fact `with_neighbour_weather`."""
+    """The fact with missing weather taken from the nearest other configured place."""
     weather = read_table(spark, data_dir, "weather_hourly")
     places = read_table(spark, data_dir, "weather_locations")
     return with_neighbour_weather(read_hourly_totals(spark, data_dir), weather, places)

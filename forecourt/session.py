@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One refresh generates more classes than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Weather takes some three bytes a row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": str(512 << 10),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -77,11 +79,23 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def written_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
-    """`written`, plus the named SQL aggregates over the rows, gathered in the same pass."""
+def observed(rows: DataFrame, **totals: str) -> tuple[DataFrame, Observation]:
+    """`rows`, and the named SQL aggregates over them, which their first action gathers."""
     observation = Observation()
     metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in totals.items()]
-    return written(rows.observe(observation, *metrics)), observation.get
+    return rows.observe(observation, *metrics), observation
+
+
+def written_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`written`, plus the named SQL aggregates over the rows, gathered in the same pass."""
+    rows, observation = observed(rows, **totals)
+    return written(rows), observation.get
+
+
+def written_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`written`, plus the number of rows."""
+    rows, totals = written_with_totals(rows, n_rows="count(*)")
+    return rows, totals["n_rows"]
 
 
 @contextmanager
@@ -94,14 +108,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """`cached` and filled at once, so that Spark broadcasts `rows` only if they really are few."""
-    with cached(rows):
-        rows.select().write.format("noop").mode("append").save()
-        yield rows
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

@@ -1,17 +1,19 @@
-"""A dataset is a folder with one Parquet file or directory per table: `<name>.parquet`."""
+"""A dataset is a folder with one Parquet file or directory per table: `<name>.parquet`.
+
+A warehouse's folder is a dataset too, whose listings and weather are its live raw tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schemas import DATASET_TABLES
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a dataset keeps the named table."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+from forecourt.sources.storage import table_path
+from forecourt.sources.warehouse import RAW_TABLES, raw_table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table of a dataset, in its declared types."""
+    if name in RAW_TABLES and (live := raw_table(spark, data_dir, name)).exists():
+        return live.read()
     return spark.read.schema(DATASET_TABLES[name]).parquet(table_path(data_dir, name))
 
 

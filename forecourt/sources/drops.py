@@ -19,13 +19,13 @@ from forecourt.functions import csv_text
 from forecourt.functions.numbers import amount_text, parse_amount, parse_integer
 from forecourt.functions.timestamps import iso_utc, parse_instant
 from forecourt.functions.vehicles import is_complete_listing
+from forecourt.operators.sizing import on_all_cores
 from forecourt.schemas import AMOUNT, INSTANT, INT, LISTING, LISTING_COLUMNS, TEXT
 
 DROP_SUFFIX = ".csv"
 DROP_KEY = ["file_name", "run_ts"]
 DROP_HEADER = ",".join(LISTING_COLUMNS)
 
-# Records are parsed in blocks of this many, so that a huge drop occupies many tasks.
 _BLOCK_RECORDS = 2048
 
 _PARSERS = {
@@ -52,27 +52,33 @@ def field_text(column: str) -> str:
     return f"{column}_text"
 
 
-def _record_texts(files: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _record_texts(pieces: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per record, with the header's `width` and the listing columns' `places` in it."""
     wanted = f"split('{DROP_HEADER}', ',')"
     each_once = f"forall({wanted}, name -> size(filter(header, given -> given = name)) = 1)"
     places = f"transform({wanted}, name -> CAST(array_position(header, name) - 1 AS INT))"
-    records_before = "records_before" if "records_before" in files.columns else "0"
     return (
-        files.withColumn("lines", csv_text.split_records("content"))
+        pieces.withColumn("lines", csv_text.split_records("content"))
         .withColumn("header", csv_text.split_fields("get(lines, 0)"))
         .withColumn("header", csv_text.unquote_all("header"))
         .selectExpr("*", "size(header) AS width", f"if({each_once}, {places}, NULL) AS places")
         .selectExpr("*", "posexplode_outer(slice(lines, 2, size(lines))) AS (position, record)")
-        .selectExpr(
-            *carried, "width", "places", "record", f"{records_before} + position + 1 AS line_no"
-        )
+        .selectExpr(*carried, "width", "places", "record", "records_before + position + 1 line_no")
     )
 
 
+def _spread_record_texts(files: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """`_record_texts` of whole files, shuffled so that a huge one occupies many tasks."""
+    pieces = on_all_cores(files, *DROP_KEY).selectExpr("*", "0 AS records_before")
+    block = F.expr(f"line_no div {_BLOCK_RECORDS}")
+    return _record_texts(pieces, carried).repartition(*DROP_KEY, block)
+
+
 def parse_drops(files: DataFrame, carried: Sequence[str] = DROP_KEY) -> DataFrame:
     """Split the `content` of every drop among `files` into typed records.
 
+    A file may be one row, or come in pieces with their `records_before`, as from an inbox.
+
     A row has its file's `carried` columns, its `line_no` from 1, the flag `bad_layout`, the
     listing columns (null where empty or unparsable) and each one's `field_text`. A drop without
     records gives one row with a null `line_no`, so that every drop gets a verdict.
@@ -82,9 +88,9 @@ def parse_drops(files: DataFrame, carried: Sequence[str] = DROP_KEY) -> DataFram
         for index, name in enumerate(LISTING_COLUMNS)
     }
     misshapen = "line_no IS NOT NULL AND (fields IS NULL OR size(fields) != width)"
+    split = _record_texts if "records_before" in files.columns else _spread_record_texts
     return (
-        _record_texts(files.where(is_drop()), carried)
-        .repartition(*DROP_KEY, F.expr(f"line_no div {_BLOCK_RECORDS}"))
+        split(files.where(is_drop()), carried)
         .withColumn("fields", csv_text.split_fields("record"))
         .withColumns({"bad_layout": F.expr(f"places IS NULL OR ({misshapen})"), **texts})
         .withColumns({f.name: _PARSERS[f.dataType](field_text(f.name)) for f in LISTING})

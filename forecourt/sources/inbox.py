@@ -9,13 +9,15 @@ Drops lie directly in the folder, or in *delivery folders* named `yyyyMMdd_HHmms
 time of their run. A file's `run_ts` is that time, or else the time it was last modified.
 """
 
-import io
 import re
 import time
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +25,10 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.functions.csv_text import BYTE_ORDER_MARK, RECORD_PATTERN
+from forecourt.operators.sizing import shuffle_tasks
 from forecourt.schemas import BIGINT, INSTANT, INT, TEXT, struct_of
-from forecourt.sources.drops import DROP_SUFFIX
+from forecourt.session import written_with_totals
+from forecourt.sources.drops import DROP_KEY, DROP_SUFFIX, is_drop
 from forecourt.sources.files import open_file_system
 from forecourt.sources.storage import Folder
 
@@ -36,9 +39,9 @@ FILE_COLUMNS = FILE_DETAILS.fieldNames()
 _PIECES = struct_of(FILE_DETAILS, records_before=INT, content=TEXT)
 
 # A larger file is delivered as several rows, so that no row or task holds all of it.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 _TASK_BYTES = 128 << 20
-_OPENING_COST_BYTES = 64 << 10
+_OPENING_COST_BYTES = 32 << 10
 
 _DELIVERY_FOLDER = re.compile(r"\d{8}_\d{6}(\.\d{1,6})?")
 
@@ -60,43 +63,59 @@ def _delivery_time(folder_name: str) -> datetime | None:
         return None
 
 
-def _pieces(text: io.TextIOBase, piece_size: int) -> Iterator[tuple[int, str]]:
+def _record_ends(text: bytes) -> np.ndarray:
+    """The offsets just after the line ends that close a record: outside quotes and not empty."""
+    codes = np.frombuffer(text, np.uint8)
+    quotes, line_ends = (np.flatnonzero(codes == ord(mark)) for mark in '"\n')
+    ends = line_ends[np.searchsorted(quotes, line_ends) % 2 == 0] + 1
+    end_size = 1 + (codes[ends - 2] == ord("\r"))
+    return ends[np.diff(ends, prepend=0) > end_size]
+
+
+def _pieces(stream: pa.NativeFile, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
     """Cut a drop between records into (records before, a drop of its own with the header)."""
-    record_pattern = re.compile(RECORD_PATTERN)
-    header, records_before = [], 0
-    unfinished = text.read(1).removeprefix(BYTE_ORDER_MARK)
-    while block := text.read(max(piece_size, len(unfinished))):
-        # The added character makes the text after the last line end a match even if it is empty.
-        *records, last = record_pattern.findall(f"{unfinished}{block},")
-        unfinished = last[:-1]
-        if not header:
-            header, records = records[:1], records[1:]
-        if records:
-            yield records_before, BYTE_ORDER_MARK + "\r\n".join(header + records)
-            records_before += len(records)
-    yield records_before, BYTE_ORDER_MARK + "\r\n".join([*header, unfinished])
-
-
-def _listing(uri: str, deliveries: bool, suffix: str = DROP_SUFFIX) -> list[_File]:
+    header, records_before = b"", 0
+    rest = stream.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
+    while block := stream.read(max(piece_bytes, len(rest))):
+        rest += block
+        ends = _record_ends(rest)
+        if len(ends) and not header:
+            header, rest, ends = rest[: ends[0]], rest[ends[0] :], ends[1:] - ends[0]
+        if len(ends):
+            yield records_before, BOM_UTF8 + header + rest[: ends[-1]]
+            records_before, rest = records_before + len(ends), rest[ends[-1] :]
+    yield records_before, BOM_UTF8 + header + rest
+
+
+def _entries(uri: str) -> tuple[list[_File], list[str]]:
+    """The files that lie directly in a folder, and the names of its delivery folders."""
     files, root = open_file_system(uri)
-    found = []
-    for entry in files.get_file_info(fs.FileSelector(root, allow_not_found=True)):
-        if entry.is_file:
-            found.append(_File("", entry.base_name, entry.mtime, entry.size, entry.mtime_ns))
-        elif deliveries and (run_ts := _delivery_time(entry.base_name)):
-            found += [
-                _File(entry.base_name, file.base_name, run_ts, file.size, file.mtime_ns)
-                for file in files.get_file_info(fs.FileSelector(entry.path))
-                if file.is_file
-            ]
-    return [file for file in found if file.file_name.endswith(suffix)]
+    entries = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    loose = [_File("", e.base_name, e.mtime, e.size, e.mtime_ns) for e in entries if e.is_file]
+    return loose, [e.base_name for e in entries if not e.is_file and _delivery_time(e.base_name)]
 
 
-def _shares(found: Sequence[_File], cores: int) -> list[list[_File]]:
-    """Deal the files to as many tasks as they are worth, largest first."""
-    cost = sum(file.size + _OPENING_COST_BYTES for file in found)
+def _delivered(uri: str, delivery: str) -> list[_File]:
+    """The files in one delivery folder."""
+    (files, root), run_ts = open_file_system(uri), _delivery_time(delivery)
+    entries = files.get_file_info(fs.FileSelector(f"{root}/{delivery}"))
+    return [_File(delivery, e.base_name, run_ts, e.size, e.mtime_ns) for e in entries if e.is_file]
+
+
+def _drops_among(found: Iterable[_File]) -> list[_File]:
+    return [file for file in found if file.file_name.endswith(DROP_SUFFIX)]
+
+
+def _tasks_for(n_files: int, n_bytes: int, cores: int) -> int:
+    """How many tasks the files are worth."""
+    cost = n_bytes + n_files * _OPENING_COST_BYTES
     useful = max(min(cores, cost // PIECE_BYTES), cost // _TASK_BYTES)
-    tasks = max(min(useful, len(found)), 1)
+    return max(min(useful, n_files), 1)
+
+
+def _shares(found: Sequence[_File], cores: int) -> list[list[_File]]:
+    """Deal the files to tasks, largest first."""
+    tasks = _tasks_for(len(found), sum(file.size for file in found), cores)
     by_size = sorted(found, key=lambda file: -file.size)
     return [by_size[task::tasks] for task in range(tasks)]
 
@@ -107,10 +126,9 @@ def _contents(
     """A file's text in one or more pieces; a null piece if it isn't readable UTF-8."""
     try:
         with files.open_input_stream(path, compression=None) as stream:
-            if size <= piece_bytes:
-                yield 0, stream.readall().decode()
-            else:
-                yield from _pieces(io.TextIOWrapper(stream, "utf-8", newline=""), piece_bytes)
+            pieces = [(0, stream.readall())] if size <= piece_bytes else _pieces(stream, piece_bytes)
+            for records_before, piece in pieces:
+                yield records_before, piece.decode()
     except (UnicodeDecodeError, PermissionError):
         yield 0, None
 
@@ -134,32 +152,66 @@ def _read_share(uri: str, share: Iterable[_File], piece_bytes: int) -> Iterator[
         yield _as_batch(rows, _PIECES)
 
 
-def read_drops(
-    spark: SparkSession, folder: str, deliveries: bool = False, piece_bytes: int = PIECE_BYTES
-) -> DataFrame:
-    """The drops that are now in `folder`; with `deliveries`, also those in its delivery folders.
+def _spread(pieces: DataFrame) -> DataFrame:
+    """Deal pieces out anew. One task has to cut a large file up, but all can then parse it."""
+    return pieces.repartition(shuffle_tasks(pieces.sparkSession), *DROP_KEY, "records_before")
+
+
+def _read_listed(listed: DataFrame, uri: str, largest: int, piece_bytes: int) -> DataFrame:
+    """The pieces of the listed files, each read by the task that holds its row."""
+
+    def read_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = (_File(**file) for batch in batches for file in batch.to_pylist())
+        return _read_share(uri, share, piece_bytes)
+
+    pieces = listed.mapInArrow(read_task, _PIECES)
+    return _spread(pieces) if largest > piece_bytes else pieces
+
+
+def read_drops(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The drops that now lie directly in `folder`.
 
     There is a row for each piece of each file, with `FILE_COLUMNS`, `records_before` and `content`.
     """
     uri, cores = Folder(spark, folder).uri, spark.sparkContext.defaultParallelism
-    shares = _shares(_listing(uri, deliveries), cores)
-    share_type = pa.list_(pa.struct(to_arrow_schema(FILE_DETAILS)))
-    tasks = spark.createDataFrame(pa.table({"share": pa.array(shares, share_type)}))
+    found = _drops_among(_entries(uri)[0])
+    shares = pa.array(_shares(found, cores), pa.list_(pa.struct(to_arrow_schema(FILE_DETAILS))))
+    tasks = spark.createDataFrame(pa.table({"share": shares}))
     if len(shares) > cores:
         tasks = tasks.repartition(len(shares))
+    largest = max((file.size for file in found), default=0)
+    return _read_listed(tasks.selectExpr("inline(share)"), uri, largest, piece_bytes)
 
-    def read_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `FILE_COLUMNS` of all files, drops or not, in `folder` and its delivery folders.
+
+    An archive only grows, so the executors list its delivery folders.
+    """
+    uri = Folder(spark, folder).uri
+    loose, deliveries = _entries(uri)
+
+    def list_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            share = (_File(**file) for file in batch["share"].flatten().to_pylist())
-            yield from _read_share(uri, share, piece_bytes)
+            for delivery in batch["delivery"].to_pylist():
+                yield _as_batch(_delivered(uri, delivery), FILE_DETAILS)
 
-    return tasks.mapInArrow(read_task, _PIECES)
+    folders = spark.createDataFrame(pa.table({"delivery": pa.array(deliveries, pa.string())}))
+    delivered = folders.mapInArrow(list_task, FILE_DETAILS)
+    return delivered.union(spark.createDataFrame(pa.table(_as_batch(loose, FILE_DETAILS))))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `FILE_COLUMNS` of all files, drops or not, in `folder` and its delivery folders."""
-    found = _listing(Folder(spark, folder).uri, deliveries=True, suffix="")
-    return spark.createDataFrame(pa.table(_as_batch(found, FILE_DETAILS)))
+def read_all_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_drops` for a whole archive: the drops in `folder` and in all its delivery folders."""
+    listed, totals = written_with_totals(
+        list_files(spark, folder).where(is_drop()),
+        n_files="count(*)",
+        n_bytes="coalesce(sum(size), 0)",
+        largest="coalesce(max(size), 0)",
+    )
+    tasks = _tasks_for(totals["n_files"], totals["n_bytes"], spark.sparkContext.defaultParallelism)
+    shares = listed.repartition(tasks, *DROP_KEY)
+    return _read_listed(shares, Folder(spark, folder).uri, totals["largest"], PIECE_BYTES)
 
 
 class _InboxReader(DataSourceStreamReader):
@@ -175,17 +227,20 @@ class _InboxReader(DataSourceStreamReader):
         self.files_per_batch = int(options["files_per_batch"])
         self.last_seen = 0
 
+    def _waiting(self) -> list[_File]:
+        loose, deliveries = _entries(self.uri)
+        return _drops_among(chain(loose, *(_delivered(self.uri, name) for name in deliveries)))
+
     def initialOffset(self) -> dict:
         return {"seen_ns": -1}
 
     def latestOffset(self) -> dict:
-        if _listing(self.uri, deliveries=True):
+        if self._waiting():
             self.last_seen = time.time_ns()
         return {"seen_ns": self.last_seen}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        waiting = _listing(self.uri, deliveries=True)
-        waiting.sort(key=lambda file: (file.run_ts, file.file_name))
+        waiting = sorted(self._waiting(), key=lambda file: (file.run_ts, file.file_name))
         return list(map(InputPartition, _shares(waiting[: self.files_per_batch], self.cores)))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
@@ -205,10 +260,11 @@ class _InboxSource(DataSource):
 
 
 def stream_drops(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """`read_drops` with deliveries, as a stream that gives each drop until it is moved out."""
+    """`read_all_drops` as a stream that gives each drop until it is moved out."""
     spark.dataSource.register(_InboxSource)
-    return spark.readStream.format(_InboxSource.name()).load(
+    pieces = spark.readStream.format(_InboxSource.name()).load(
         Folder(spark, folder).uri,
         cores=spark.sparkContext.defaultParallelism,
         files_per_batch=files_per_batch,
     )
+    return _spread(pieces)

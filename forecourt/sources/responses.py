@@ -11,102 +11,115 @@ faults, of which the first that applies is its verdict:
 - `repeat`: a time comes twice.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.timestamps import parse_utc_minutes
+from forecourt.functions.timestamps import MINUTE_PATTERN, from_utc_clock_sql
 from forecourt.operators.sizing import on_all_cores
 from forecourt.schemas import AMOUNT, CONTINUOUS_MEASURES, MEASURES
 
 RESPONSE_KEY = ["location", "run_ts"]
 
-_SERIES = ["time", *MEASURES]
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+# Codes are read as decimals without a fraction, which rounds 3.0 and 2.5 to 3.
+_ELEMENT_TYPES = {
+    **dict.fromkeys(CONTINUOUS_MEASURES, AMOUNT.simpleString()),
+    "weather_code": "DECIMAL(10, 0)",
+}
+_TIMES = rf"\A(?:{MINUTE_PATTERN}(?:,|\z))*+\z"
+# An array element that is a string but no date, wherever in the body it stands.
+_STRAY_STRING = r'[\[,]\s*+"(?!\d{4}-)[^"]*+"\s*+[,\]]'
 
 
-def _with_series_json(responses: DataFrame) -> DataFrame:
-    """Add `is_json`, and each series as compact JSON text in `<series>_json`.
+def _read_body(element_types: Mapping[str, str]) -> Column:
+    """The `payload` with its measures as arrays of these types; `unreadable` if they aren't.
 
-    Going through variants keeps `"3"` apart from `3` and decimal fractions exact. The parser
-    stops after one value, so the body is put in an envelope that text after it would break.
+    The parser stops after one value, so the body is put in an envelope that text after it breaks.
     """
-    hourly = ", ".join(f"{name}: VARIANT" for name in _SERIES)
-    schema = f"bodies ARRAY<STRUCT<hourly: STRUCT<{hourly}>>>, closed BOOLEAN, unreadable STRING"
+    series = ", ".join(f"{name}: ARRAY<{kind}>" for name, kind in element_types.items())
+    body = f"STRUCT<hourly: STRUCT<time: ARRAY<STRING>, {series}>>"
     envelope = F.expr("""concat('{"bodies":[', payload, '],"closed":true}')""")
-    return responses.withColumn("parsed", F.from_json(envelope, schema, _STRICT_JSON)).selectExpr(
-        *RESPONSE_KEY,
-        "http_status",
-        "parsed.unreadable IS NULL AND parsed.closed AND size(parsed.bodies) = 1 AS is_json",
-        *(
-            f"coalesce(to_json(get(parsed.bodies, 0).hourly.{name}), 'null') AS {name}_json"
-            for name in _SERIES
-        ),
-    )
+    schema = f"bodies ARRAY<{body}>, closed BOOLEAN, unreadable STRING"
+    return F.from_json(envelope, schema, _STRICT_JSON)
 
 
-def _items(series: str) -> Column:
-    """The comma-separated items of a series; null unless it is an array."""
-    text = f"{series}_json"
-    items = f"array_remove(split(substring({text}, 2, length({text}) - 2), ','), '')"
-    return F.expr(f"if(startswith({text}, '['), {items}, NULL)")
+def _series(read: str, name: str) -> str:
+    return f"get({read}.bodies, 0).hourly.{name}"
 
 
-def _typed_series() -> dict[str, Column]:
-    """Each series in its declared type, with null for every item that isn't of that type."""
-    amounts = f"ARRAY<{AMOUNT.simpleString()}>"
-    whole_codes = "try_cast(weather_code_items AS ARRAY<DECIMAL(10, 0)>)"
-    return {
-        "ts_hour": parse_utc_minutes("""transform(time_items, item -> btrim(item, '"'))"""),
-        **{name: F.expr(f"try_cast({name}_items AS {amounts})") for name in CONTINUOUS_MEASURES},
-        "weather_code": F.expr(f"try_cast({whole_codes} AS ARRAY<INT>)"),
-    }
+def _is_well_laid_out(read: str) -> str:
+    hours = f"array_size({_series(read, 'time')})"
+    lengths = (f"coalesce(array_size({_series(read, name)}), {hours})" for name in MEASURES)
+    whole = f"{read}.unreadable IS NULL AND {read}.closed AND array_size({read}.bodies) = 1"
+    return " AND ".join([whole, *(f"{length} = {hours}" for length in lengths)])
 
 
-def _verdict() -> Column:
-    uneven = " OR ".join(
-        f"({name}_json != 'null' AND NOT json_array_length({name}_json) <=> n_hours)"
-        for name in MEASURES
-    )
-    unfit = " OR ".join(
-        f"size(array_compact({name})) != size(array_remove({name}_items, 'null'))"
-        for name in MEASURES
-    )
-    return F.expr(
-        f"""CASE
-            WHEN http_status IS NULL OR http_status >= 400 THEN 'http'
-            WHEN is_json IS NOT TRUE OR n_hours IS NULL OR {uneven} THEN 'layout'
-            WHEN exists(ts_hour, instant -> instant IS NULL) OR {unfit} THEN 'value'
-            WHEN size(array_distinct(ts_hour)) != n_hours THEN 'repeat'
-            ELSE 'sound'
-        END"""
-    )
+def _verdict() -> str:
+    untyped_measures = ", ".join(_series("untyped", name) for name in MEASURES)
+    codes = _series("typed", "weather_code")
+    return f"""CASE
+        WHEN http_status IS NULL OR http_status >= 400 THEN 'http'
+        WHEN ({_is_well_laid_out("typed")} OR {_is_well_laid_out("untyped")}) IS NOT TRUE
+            THEN 'layout'
+        WHEN typed.unreadable IS NOT NULL
+            OR contains(to_json(array({untyped_measures})), '"')
+            OR array_min({codes}) < {-(2**31)} OR array_max({codes}) >= {2**31}
+            OR NOT array_join({_series("typed", "time")}, ',') RLIKE r'{_TIMES}'
+            OR array_size(array_compact(clock_times)) != n_hours
+            THEN 'value'
+        WHEN array_size(array_distinct(clock_times)) != n_hours THEN 'repeat'
+        ELSE 'sound'
+    END"""
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per saved response, with its `verdict`.
 
-    A sound response also has `n_hours` and the typed arrays `ts_hour` and one per measure,
-    null for an absent measure. For a faulty response those columns mean nothing.
+    A sound response also has `n_hours`, the array `clock_times` of its hours on the UTC clock,
+    and a typed array per measure, null if absent. For a faulty one those columns mean nothing.
+
+    Reading straight into the declared types can't tell a broken layout from a bad value, and
+    takes `"3"` for 3. The few bodies where that matters are read again, untyped.
     """
-    items = {f"{name}_items": _items(name) for name in _SERIES}
+    in_doubt = F.expr(f"typed.unreadable IS NOT NULL OR payload RLIKE r'{_STRAY_STRING}'")
+    times = _series("typed", "time")
     return (
-        _with_series_json(on_all_cores(responses, *RESPONSE_KEY))
-        .withColumns({"n_hours": F.expr("CAST(json_array_length(time_json) AS BIGINT)"), **items})
-        .withColumns(_typed_series())
-        .withColumn("verdict", _verdict())
-        .selectExpr(*RESPONSE_KEY, "verdict", "n_hours", "ts_hour", *MEASURES)
+        on_all_cores(responses, *RESPONSE_KEY)
+        .withColumn("typed", _read_body(_ELEMENT_TYPES))
+        .withColumn("untyped", F.when(in_doubt, _read_body(dict.fromkeys(MEASURES, "VARIANT"))))
+        .selectExpr(
+            "*",
+            f"CAST(array_size({times}) AS BIGINT) AS n_hours",
+            f"try_cast({times} AS ARRAY<TIMESTAMP_NTZ>) AS clock_times",
+        )
+        .selectExpr(
+            *RESPONSE_KEY,
+            f"{_verdict()} AS verdict",
+            "n_hours",
+            "clock_times",
+            *(f"{_series('typed', name)} AS {name}" for name in CONTINUOUS_MEASURES),
+            f"try_cast({_series('typed', 'weather_code')} AS ARRAY<INT>) AS weather_code",
+        )
     )
 
 
+def missing_values() -> Column:
+    """How many of a sound, parsed response's values are null, absent measures included."""
+    given = (f"coalesce(array_size(array_compact({name})), 0)" for name in MEASURES)
+    return F.expr(" + ".join(f"n_hours - {count}" for count in given))
+
+
 def sound_readings(parsed: DataFrame) -> DataFrame:
     """One row per hour of each sound response, tagged with its `location` and `run_ts`."""
     # Zipping pads an empty array with nulls, whereas a null array would void all hours.
-    series = ", ".join(["ts_hour", *(f"coalesce({name}, array())" for name in MEASURES)])
-    names = ", ".join(["ts_hour", *MEASURES])
-    return parsed.selectExpr(
-        *RESPONSE_KEY, f"inline(if(verdict = 'sound', arrays_zip({series}), NULL)) AS ({names})"
-    )
+    series = ", ".join(["clock_times", *(f"coalesce({name}, array())" for name in MEASURES)])
+    hours = f"inline(if(verdict = 'sound', arrays_zip({series}), NULL))"
+    readings = parsed.selectExpr(*RESPONSE_KEY, f"{hours} AS (clock_time, {', '.join(MEASURES)})")
+    ts_hour = f"{from_utc_clock_sql('clock_time')} AS ts_hour"
+    return readings.selectExpr(*RESPONSE_KEY, ts_hour, *MEASURES)

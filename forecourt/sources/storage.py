@@ -1,10 +1,15 @@
-"""Small bookkeeping files, on whichever file system Spark itself is set up to use."""
+"""Paths and small bookkeeping files, on whichever file system Spark itself is set up to use."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a dataset keeps the named table."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -22,6 +27,11 @@ class Folder:
         """Whether the entry exists; without a name, whether the folder itself does."""
         return self._files.exists(self._child(name))
 
+    def entries_of(self, name: str) -> list[str]:
+        """The paths of a subfolder's entries, in order; none if it doesn't exist."""
+        found = self._files.listStatus(self._child(name)) if self.holds(name) else []
+        return sorted(f"{self.uri}/{name}/{entry.getPath().getName()}" for entry in found)
+
     def size_in_bytes(self) -> int:
         """The total size of all files below the folder."""
         return self._files.getContentSummary(self._child("")).getLength()

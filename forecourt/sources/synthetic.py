@@ -125,7 +125,7 @@ def generate_listings(
     seed: int = 0,
     clock: datetime = DEFAULT_CLOCK,
 ) -> DataFrame:
-    """Listings from a dataset's catalogue and locations; by default as many as it stores."""
+    """Make up listings from the catalogue and the locations; by default as many as are stored."""
     if n_rows is None:
         n_rows = read_table(spark, data_dir, "vehicle_listings").count()
     catalogue = read_table(spark, data_dir, "vehicle_catalogue")

@@ -1,26 +1,33 @@
 """Keyed tables on plain Parquet, which has no upsert of its own.
 
 A table is a full snapshot plus the change sets written since. An upsert writes only its own
-rows, so it costs what the batch costs, whatever the size of the table. Every write goes to a
-new folder and stays invisible until a small, numbered version file names it. Readers therefore
-see the old table or the new one, and a failed write harms nothing. Nothing is ever overwritten
-or removed. A table takes one writer at a time.
+rows, so it costs what the batch costs, whatever the size of the table. Compaction folds the
+changes into a snapshot that is bucketed by key: joins and uniqueness checks on the key then
+leave the stored rows where they are, and shuffle only the other side.
+
+Every write goes to a new folder and stays invisible until a small, numbered version file names
+it. Readers therefore see the old table or the new one, and a failed write harms nothing. Nothing
+is ever overwritten or removed. A table takes one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.operators.ranking import latest_per_key
+from forecourt.operators.sizing import join_side
 from forecourt.schemas import BIGINT, FLAG, struct_of
+from forecourt.session import observed
+from forecourt.sources import bucketed
 from forecourt.sources.storage import Folder
 
 DELETED = "_deleted"
+_SEQUENCE = "_sequence"
 
 MAX_CHANGE_SETS = 16
 # Change sets are folded into the snapshot once they reach this share of its size.
@@ -30,26 +37,63 @@ Notes = Mapping[str, str | int | None]
 Write = Literal["replace", "upsert", "compact"]
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A folder with one row per key, and its number of buckets if it is bucketed."""
+
+    path: str
+    buckets: int | None = None
+
+
+@dataclass(frozen=True)
+class ChangeSet:
+    """A folder with the rows that one upsert wrote or deleted."""
+
+    path: str
+    n_rows: int
+
+
+def rows_in(change_sets: Iterable[ChangeSet]) -> int:
+    """How many rows the change sets hold together."""
+    return sum(change_set.n_rows for change_set in change_sets)
+
+
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table, the write that led to them, and its writers' notes."""
+    """The folders that make up a table, the write that led to them, and its writers' notes.
+
+    `sequence` orders the rows' changes. Unlike `number`, it goes on counting in a branch.
+    """
 
     number: int = 0
     write: Write = "replace"
-    snapshot: str | None = None
-    change_sets: Sequence[str] = ()
+    snapshot: Snapshot | None = None
+    change_sets: Sequence[ChangeSet] = ()
     notes: Notes = field(default_factory=dict)
+    sequence: int = 0
+
+    @classmethod
+    def from_json(cls, text: str) -> "Version":
+        """Read a version file."""
+        stored = json.loads(text)
+        snapshot = stored["snapshot"] and Snapshot(**stored["snapshot"])
+        change_sets = [ChangeSet(**change_set) for change_set in stored["change_sets"]]
+        return cls(**{**stored, "snapshot": snapshot, "change_sets": change_sets})
+
+    @property
+    def paths(self) -> list[str]:
+        """The version's folders, oldest first."""
+        return [part.path for part in (self.snapshot, *self.change_sets) if part]
 
     def followed_by(
-        self,
-        write: Write,
-        snapshot: str,
-        change_sets: Sequence[str] = (),
-        notes: Notes | None = None,
+        self, write: Write, snapshot: Snapshot, change_sets: Sequence[ChangeSet] = ()
     ) -> "Version":
         """The next version. Notes carry over until a writer replaces them."""
-        notes = {**self.notes, **(notes or {})}
-        return Version(self.number + 1, write, snapshot, change_sets, notes)
+        return Version(self.number + 1, write, snapshot, change_sets, self.notes, self.sequence + 1)
+
+    def noting(self, notes: Notes | None) -> "Version":
+        """The same version with more notes."""
+        return replace(self, notes={**self.notes, **(notes or {})})
 
 
 class KeyedTable:
@@ -96,20 +140,38 @@ class KeyedTable:
 
     def read(self, number: int | None = None, internal: bool = False) -> DataFrame:
         """The rows of a version, by default the newest. Later writes don't change the frame."""
-        rows = self._rows(self.version() if number is None else self._version_numbered(number))
+        rows = self._rows(self._version_numbered(number))
         return rows if internal or not self.internal else rows.drop(*self.internal)
 
-    def upserts_between(self, older: int, newer: int) -> list[str] | None:
+    def rows_with(self, keys: DataFrame, number: int | None = None) -> DataFrame:
+        """The rows of a version whose key is among `keys`, internal columns included.
+
+        `keys` has all or some of the key columns. Unlike a join to `read`, this drops all other
+        rows in the scans, before changes are applied.
+        """
+        version = self._version_numbered(number)
+        found = self._snapshot(version).join(keys, keys.columns, "left_semi")
+        if not version.change_sets:
+            return found
+        changes = self._changes(version.change_sets).join(keys, keys.columns, "left_semi")
+        history = changes.unionByName(found, allowMissingColumns=True)
+        return self._last_states(history).where(f"{DELETED} IS NOT TRUE").drop(DELETED, _SEQUENCE)
+
+    def upserts_between(self, older: int, newer: int) -> list[ChangeSet] | None:
         """The change sets that lead from one version to another; `None` across a replacement."""
         versions = [self._version_numbered(number) for number in range(older + 1, newer + 1)]
         if any(version.write == "replace" for version in versions):
             return None
         return [version.change_sets[-1] for version in versions if version.write == "upsert"]
 
-    def net_changes(self, change_sets: Sequence[str]) -> DataFrame:
+    def net_changes(self, change_sets: Sequence[ChangeSet]) -> DataFrame:
         """The last row that the change sets hold for each key, with its `DELETED` flag."""
         changes = self._changes(change_sets)
-        return latest_per_key(changes, self.keys, ["_version"]) if change_sets[1:] else changes
+        return self._last_states(changes) if len(change_sets) > 1 else changes
+
+    def changed_keys(self, change_sets: Sequence[ChangeSet]) -> DataFrame:
+        """The keys in the change sets, for a semi or anti join. A key may come more than once."""
+        return join_side(self._changes(change_sets).selectExpr(*self.keys), rows_in(change_sets))
 
     def register_view(self) -> int:
         """Point the table's session view at the newest version, whose number is returned."""
@@ -125,34 +187,44 @@ class KeyedTable:
 
     def adopt(self, parquet_path: str) -> None:
         """Publish existing Parquet data, unique by key, as the content. It is read in place."""
-        self.publish(self.version().followed_by("replace", Folder(self.spark, parquet_path).uri))
+        snapshot = Snapshot(Folder(self.spark, parquet_path).uri)
+        self.publish(self.version().followed_by("replace", snapshot))
+
+    def branch_from(self, other: "KeyedTable") -> None:
+        """Create this table with the rows that `other` has now, which are read in place."""
+        self.publish(replace(other.version(), number=1, write="replace", notes={}))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the whole content by `rows`, which must be unique by key."""
-        current = self.version()
-        snapshot = self._write(self._conformed(rows))
-        self.publish(current.followed_by("replace", snapshot, notes=notes))
+        self.publish(self.stage_replacement(rows).noting(notes))
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Insert new keys and overwrite known ones. `rows` must be unique by key.
 
         A row whose optional `DELETED` column is true removes its key instead.
         """
-        self.publish(self.stage(rows, notes))
+        self.publish(self.stage(rows).noting(notes))
+
+    def stage_replacement(self, rows: DataFrame) -> Version:
+        """Write a replacement without showing it to readers; `publish` completes it."""
+        current = self.version()
+        return current.followed_by("replace", Snapshot(self._write(self._conformed(rows))))
 
-    def stage(self, rows: DataFrame, notes: Notes | None = None) -> Version:
+    def stage(self, rows: DataFrame) -> Version:
         """Write an upsert without showing it to readers; `publish` completes it."""
         current = self.version()
-        deletes = DELETED in rows.columns
+        deleted = f"{DELETED} IS TRUE" if DELETED in rows.columns else "false"
         if current.snapshot is None:
-            kept = rows.where(f"{DELETED} IS NOT TRUE") if deletes else rows
-            return current.followed_by("replace", self._write(self._conformed(kept)), notes=notes)
-        deleted = f"{DELETED} IS TRUE" if deletes else "false"
+            return self.stage_replacement(rows.where(f"NOT ({deleted})"))
         changes = self._conformed(
-            rows, f"{deleted} AS {DELETED}", f"CAST({current.number + 1} AS BIGINT) AS _version"
+            rows, f"{deleted} AS {DELETED}", f"{current.sequence + 1}L AS {_SEQUENCE}"
         )
-        change_sets = [*current.change_sets, self._write(changes)]
-        return current.followed_by("upsert", current.snapshot, change_sets, notes)
+        change_sets = [*current.change_sets, self._write_changes(changes)]
+        return current.followed_by("upsert", current.snapshot, change_sets)
+
+    def staged_rows(self, version: Version) -> DataFrame:
+        """The rows that staging `version` wrote, internal columns included."""
+        return self._scan(self.schema, version.paths[-1:])
 
     def publish(self, version: Version) -> None:
         """Show `version` to readers. Raises `FileExistsError` if another writer came first."""
@@ -163,50 +235,74 @@ class KeyedTable:
             self._fold_change_sets(version)
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot, after which reading it needs no join."""
+        """Rewrite the table as one bucketed snapshot, unless it is that already."""
         current = self.version()
-        if current.change_sets:
-            self.publish(current.followed_by("compact", self._write(self._rows(current))))
+        if current.snapshot and (current.change_sets or not current.snapshot.buckets):
+            path = self._new_path()
+            buckets = bucketed.write(self._rows(current), path, self.keys, self.size_in_bytes())
+            self.publish(current.followed_by("compact", Snapshot(path, buckets)))
 
     def size_in_bytes(self) -> int:
         """The size of the files that the newest version consists of."""
-        current = self.version()
-        return self._size_of(filter(None, [current.snapshot, *current.change_sets]))
+        return self._size_of(self.version().paths)
+
+    def unused_folders(self, oldest_kept: int) -> list[str]:
+        """The table's own data folders that no version from `oldest_kept` on consists of.
+
+        Those of a write that is under way are among them, so ask while no job is running.
+        """
+        newest = self.version().number
+        kept = map(self._version_numbered, range(max(min(oldest_kept, newest), 0), newest + 1))
+        used = {path for version in kept for path in version.paths}
+        return [path for path in self.folder.entries_of("data") if path not in used]
 
     def _size_of(self, paths: Iterable[str]) -> int:
         return sum(Folder(self.spark, path).size_in_bytes() for path in paths)
 
     def _fold_change_sets(self, version: Version) -> None:
-        rewrite_from = SNAPSHOT_REWRITE_SHARE * self._size_of([version.snapshot])
-        if self._size_of(version.change_sets) >= rewrite_from:
+        snapshot, *change_sets = version.paths
+        if self._size_of(change_sets) >= SNAPSHOT_REWRITE_SHARE * self._size_of([snapshot]):
             self.compact()
         else:
-            folded = self._write(self.net_changes(version.change_sets))
+            folded = self._write_changes(self.net_changes(version.change_sets))
             self.publish(version.followed_by("compact", version.snapshot, [folded]))
 
-    def _version_numbered(self, number: int) -> Version:
+    def _version_numbered(self, number: int | None) -> Version:
+        if number is None:
+            return self.version()
         if number == self._known.number:
             return self._known
         if number == 0:
             return Version()
-        return Version(**json.loads(self.folder.read_text(_version_file(number))))
+        return Version.from_json(self.folder.read_text(_version_file(number)))
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return _no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _changes(self, change_sets: Sequence[str]) -> DataFrame:
-        schema = struct_of(self.schema, **{DELETED: FLAG, "_version": BIGINT})
-        return self._scan(schema, change_sets)
+    def _changes(self, change_sets: Sequence[ChangeSet]) -> DataFrame:
+        schema = struct_of(self.schema, **{DELETED: FLAG, _SEQUENCE: BIGINT})
+        return self._scan(schema, [change_set.path for change_set in change_sets])
+
+    def _last_states(self, history: DataFrame) -> DataFrame:
+        # A key has at most one row per version, which bounds the window.
+        successor = F.lead(_SEQUENCE).over(Window.partitionBy(*self.keys).orderBy(_SEQUENCE))
+        return history.withColumn("_next", successor).where("_next IS NULL").drop("_next")
+
+    def _snapshot(self, version: Version) -> DataFrame:
+        base = version.snapshot
+        if base and base.buckets:
+            return bucketed.read(self.spark, base.path, self.schema, self.keys, base.buckets)
+        return self._scan(self.schema, version.paths[:1])
 
     def _rows(self, version: Version) -> DataFrame:
-        snapshot = self._scan(self.schema, [version.snapshot] if version.snapshot else [])
-        if not version.change_sets:
+        snapshot, change_sets = self._snapshot(version), version.change_sets
+        if not change_sets:
             return snapshot
         names = self.schema.fieldNames()
-        untouched = snapshot.join(self._changes(version.change_sets), self.keys, "left_anti")
-        changed = self.net_changes(version.change_sets).where(f"NOT {DELETED}")
+        untouched = snapshot.join(self.changed_keys(change_sets), self.keys, "left_anti")
+        changed = self.net_changes(change_sets).where(f"NOT {DELETED}")
         return untouched.selectExpr(*names).union(changed.selectExpr(*names))
 
     def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
@@ -219,11 +315,18 @@ class KeyedTable:
         ]
         return rows.selectExpr(*casts, *extra)
 
+    def _new_path(self) -> str:
+        return f"{self.folder.uri}/data/{uuid.uuid4().hex}"
+
     def _write(self, rows: DataFrame) -> str:
-        path = f"{self.folder.uri}/data/{uuid.uuid4().hex}"
+        path = self._new_path()
         rows.write.parquet(path)
         return path
 
+    def _write_changes(self, changes: DataFrame) -> ChangeSet:
+        counted, totals = observed(changes, n_rows="count(*)")
+        return ChangeSet(self._write(counted), totals.get["n_rows"])
+
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty, and so removes from joins."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from forecourt import schemas
 from forecourt.schemas import HOUR_KEY, LISTING_KEY, struct_of
 from forecourt.session import scratch_folder
-from forecourt.sources.datasets import table_path
+from forecourt.sources.storage import table_path
 from forecourt.sources.tables import KeyedTable
 
 RAW_LISTINGS = "raw_vehicle_listings"
@@ -35,6 +35,14 @@ def weather_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, schema, HOUR_KEY, [ARRIVAL], RAW_WEATHER)
 
 
+RAW_TABLES = {"vehicle_listings": listings_table, "weather_hourly": weather_table}
+
+
+def raw_table(spark: SparkSession, root: str, name: str) -> KeyedTable:
+    """One of the `RAW_TABLES` of the warehouse at `root`."""
+    return RAW_TABLES[name](spark, f"{root}/raw/{name}")
+
+
 def fact_table(spark: SparkSession, location: str) -> KeyedTable:
     """The hourly fact. It keeps exact price sums, so that corrections can be taken back."""
     schema = struct_of(schemas.FACT, price_sum_sek=schemas.AMOUNT_SUM)
@@ -54,8 +62,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.listings = listings_table(spark, f"{self.root}/raw/vehicle_listings")
-        self.weather = weather_table(spark, f"{self.root}/raw/weather_hourly")
+        self.listings = raw_table(spark, self.root, "vehicle_listings")
+        self.weather = raw_table(spark, self.root, "weather_hourly")
         self.fact = fact_table(spark, f"{self.root}/marts/{FACT}")
 
     @classmethod
@@ -72,10 +80,13 @@ class Warehouse:
         Without `root` it lies in a new scratch folder. Tables that exist keep their rows.
         """
         warehouse = cls(spark, root) if root else cls.in_scratch(spark)
-        if not warehouse.listings.exists():
-            warehouse.listings.adopt(table_path(data_dir, "vehicle_listings"))
-        if not warehouse.weather.exists():
-            warehouse.weather.adopt(table_path(data_dir, "weather_hourly"))
+        for name, table in zip(RAW_TABLES, (warehouse.listings, warehouse.weather)):
+            if table.exists():
+                continue
+            if (live := raw_table(spark, data_dir, name)).exists():
+                table.branch_from(live)
+            else:
+                table.adopt(table_path(data_dir, name))
         return warehouse
 
     def create_raw_tables(self) -> None:
@@ -83,6 +94,27 @@ class Warehouse:
         self.listings.create_if_absent()
         self.weather.create_if_absent()
 
+    @property
+    def main_tables(self) -> list[KeyedTable]:
+        """The two raw tables and the fact."""
+        return [self.listings, self.weather, self.fact]
+
+    def reflected_versions(self) -> RawVersions:
+        """The raw versions that the fact was last brought up to; nulls if there are none."""
+        notes = self.fact.version().notes
+        return RawVersions(*map(notes.get, RawVersions._fields))
+
+    def unused_folders(self, kept_versions: int) -> list[str]:
+        """The data folders that may be removed while no job runs, to free their space.
+
+        Each table keeps its newest `kept_versions`, and all that the fact has to catch up with.
+        """
+        unused = []
+        for table, reflected in zip(self.main_tables, (*self.reflected_versions(), None)):
+            oldest = table.version().number - kept_versions + 1
+            unused += table.unused_folders(oldest if reflected is None else min(oldest, reflected))
+        return unused
+
     def raw_versions(self) -> RawVersions:
         """The newest version of each raw table."""
         return RawVersions(self.listings.version().number, self.weather.version().number)

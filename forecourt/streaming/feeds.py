@@ -10,27 +10,41 @@ from forecourt.operators.joins import lookup
 from forecourt.plans.merges import winning_listings, winning_readings
 from forecourt.plans.upkeep import catch_up_fact
 from forecourt.schemas import INSTANT, LISTING_LOAD_ORDER, TEXT, struct_of
-from forecourt.session import measured, run_together
+from forecourt.session import cached, observed, run_together
 from forecourt.sources.datasets import stream_table
 from forecourt.sources.responses import RESPONSE_KEY, parse_responses, sound_readings
 from forecourt.sources.tables import KeyedTable
 from forecourt.sources.warehouse import ARRIVAL, Warehouse
 from forecourt.streaming.running import both_feeds, drain, for_each_batch, start
 
+_NEWEST_RUN = "newest_run_micros"
+
 
 def _upsert_unless_older(table: KeyedTable, winners: DataFrame, order: Sequence[str]) -> None:
     """Upsert a batch's winners, except where the stored row came later in load `order`.
 
-    A row that no stream wrote has no place in that order, and always gives way.
+    A row that no stream wrote has no place in that order, and always gives way. The table notes
+    the newest run that it has taken in, so a batch of still newer runs, as nearly all are, is
+    published without a look at the stored rows.
     """
-    stamped = winners.selectExpr(
-        "*", f"struct({', '.join(order)}) AS {ARRIVAL}", "run_ts AS ingested_at"
+    stamped, observation = observed(
+        winners.selectExpr("*", f"struct({', '.join(order)}) AS {ARRIVAL}", "run_ts AS ingested_at"),
+        n_rows="count(*)",
+        oldest="unix_micros(min(run_ts))",
+        newest="unix_micros(max(run_ts))",
     )
-    stamped = stamped.select(*(F.col(f.name).cast(f.dataType) for f in table.schema))
-    stored = table.read(internal=True).selectExpr(*table.keys, f"{ARRIVAL} AS stored")
-    with measured(stamped):
-        compared = lookup(stamped, stored.where("stored.run_ts IS NOT NULL"), table.keys)
-        table.upsert(compared.where(f"stored IS NULL OR stored < {ARRIVAL}"))
+    version = table.stage(stamped)
+    batch, taken_in = observation.get, version.notes.get(_NEWEST_RUN)
+    if not batch["n_rows"]:
+        return
+    if taken_in is None or batch["oldest"] > taken_in:
+        table.publish(version.noting({_NEWEST_RUN: batch["newest"]}))
+        return
+    recent = table.read(internal=True).where(f"ingested_at >= timestamp_micros({batch['oldest']})")
+    rivals = recent.selectExpr(*table.keys, f"{ARRIVAL} AS rival")
+    compared = lookup(table.staged_rows(version), batch["n_rows"], rivals, table.keys)
+    unbeaten = compared.where(f"rival IS NULL OR rival < {ARRIVAL}")
+    table.upsert(unbeaten, {_NEWEST_RUN: max(taken_in, batch["newest"])})
 
 
 def absorb_listings(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -51,15 +65,10 @@ def faulty_responses(warehouse: Warehouse) -> KeyedTable:
 
 def absorb_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Merge the sound responses of a batch, and set each faulty one aside on its own."""
-    with measured(parse_responses(responses)) as parsed:
-        readings = sound_readings(parsed).withColumn("entry_no", F.lit(0))
+    with cached(parse_responses(responses)) as parsed:
         faulty = parsed.where("verdict != 'sound'").groupBy(*RESPONSE_KEY)
-        faults = faulty.agg(F.expr("min(verdict) AS verdict"))
-        run_together(
-            warehouse.spark,
-            lambda: absorb_readings(warehouse, readings),
-            lambda: faulty_responses(warehouse).upsert(faults),
-        )
+        faulty_responses(warehouse).upsert(faulty.agg(F.expr("min(verdict) AS verdict")))
+        absorb_readings(warehouse, sound_readings(parsed).withColumn("entry_no", F.lit(0)))
 
 
 def keep_weather_current(
@@ -91,14 +100,14 @@ def keep_fact_current(
 
 
 def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run `keep_weather_current` over a dataset's responses; returns the stored weather."""
+    """Stream responses into the weather table, where an old fetch never overwrites a newer one."""
     warehouse = Warehouse.starting_from(spark, data_dir)
     drain(keep_weather_current(stream_table(spark, data_dir, "weather_payloads"), warehouse))
     return warehouse.weather.read()
 
 
 def stream_fact_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run `keep_fact_current` over a dataset's two typed feeds; returns the stored fact."""
+    """Keep the stored fact current from the streams of listing records and weather revisions."""
     warehouse = Warehouse.starting_from(spark, data_dir)
     feeds = [stream_table(spark, data_dir, name) for name in ("listing_updates", "weather_updates")]
     drain(keep_fact_current(*feeds, warehouse))

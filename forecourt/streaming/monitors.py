@@ -24,11 +24,11 @@ from forecourt.schemas import (
     TEXT,
     struct_of,
 )
-from forecourt.session import measured
+from forecourt.session import written_and_counted
 from forecourt.sources.datasets import read_table, stream_table
 from forecourt.sources.tables import DELETED, KeyedTable
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.running import drain, for_each_batch, start
+from forecourt.streaming.running import drain, for_each_batch, start, without_copies
 
 ALERT_CUT = Decimal("0.05")
 
@@ -39,7 +39,7 @@ _ROUTED = struct_of(LISTING_UPDATES, missing=TEXT)
 def _records(updates: DataFrame, *columns: str) -> DataFrame:
     """The complete records, each once however often it is delivered, with the named columns."""
     complete = updates.where(is_complete_listing()).select(*LISTING_LOAD_ORDER, *columns)
-    return complete.dropDuplicates(LISTING_LOAD_ORDER)
+    return without_copies(complete, LISTING_LOAD_ORDER)
 
 
 def routed_records(warehouse: Warehouse, status: str) -> DataFrame:
@@ -57,7 +57,7 @@ def route_records(
     missing = F.nullif(names_where(LISTING_COLUMNS, "{0} IS NULL"), F.lit(""))
     streams = []
     for status, belongs in zip(_STATUSES, (is_complete_listing(), ~is_complete_listing())):
-        records = updates.where(belongs).dropDuplicates(LISTING_LOAD_ORDER)
+        records = without_copies(updates.where(belongs), LISTING_LOAD_ORDER)
         writer = records.withColumn("missing", missing).writeStream.format("parquet")
         writer = writer.option("path", f"{warehouse.root}/records/{status}")
         streams.append(start(writer, warehouse, f"{status}_records", poll_seconds))
@@ -155,12 +155,12 @@ def watch_price_cuts(
     is_cut = f"price_sek > 0 AND price_sek <= {1 - cut:f} * peak_price_sek"
 
     def update_alerts(batch: DataFrame) -> None:
-        with measured(batch.select(*LISTING_KEY, "latest.*", "highest", "n_records")) as changed:
-            current = lookup(changed, stored_prices, LISTING_KEY).withColumn(
-                "peak_price_sek", F.greatest("highest", "stored_price")
-            )
-            share = mean_of("peak_price_sek - price_sek", "peak_price_sek")
-            alerts.upsert(current.withColumns({"cut_share": share, DELETED: ~F.expr(is_cut)}))
+        changed = batch.select(*LISTING_KEY, "latest.*", "highest", "n_records")
+        current = lookup(*written_and_counted(changed), stored_prices, LISTING_KEY).withColumn(
+            "peak_price_sek", F.greatest("highest", "stored_price")
+        )
+        share = mean_of("peak_price_sek - price_sek", "peak_price_sek")
+        alerts.upsert(current.withColumns({"cut_share": share, DELETED: ~F.expr(is_cut)}))
 
     latest = f"max(struct({', '.join(LISTING_LOAD_ORDER)}, location, price_sek)) AS latest"
     per_listing = (
@@ -188,28 +188,28 @@ def record_statuses(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run `route_records` over a dataset's listing feed; returns the `record_statuses`."""
+    """Route each streamed record, once, to the accepted or the rejected table."""
     feed, warehouse = _feed_and_warehouse(spark, data_dir)
     drain(*route_records(feed, warehouse))
     return record_statuses(warehouse)
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run `count_arrivals` over a dataset's listing feed; returns the stored figures."""
+    """Count streamed records per location and hour, and how many of them came late."""
     feed, warehouse = _feed_and_warehouse(spark, data_dir)
     drain(count_arrivals(feed, warehouse))
     return arrivals_table(warehouse).read()
 
 
 def stream_sliding_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run `follow_prices` over a dataset's listing feed; returns the stored windows."""
+    """Follow each make's submitted prices over the last six hours of loads, hour by hour."""
     feed, warehouse = _feed_and_warehouse(spark, data_dir)
     drain(follow_prices(feed, warehouse))
     return price_windows_table(warehouse).read()
 
 
 def stream_price_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run `watch_price_cuts` over a dataset's listing feed; returns the standing alerts."""
+    """Keep a live list of the listings priced a twentieth or more below their highest price."""
     feed, warehouse = _feed_and_warehouse(spark, data_dir)
     drain(watch_price_cuts(feed, read_table(spark, data_dir, "vehicle_listings"), warehouse))
     return alerts_table(warehouse).read()

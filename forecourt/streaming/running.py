@@ -9,9 +9,11 @@ therefore never dropped, and is kept in RocksDB so that it isn't limited by the
 """
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -68,6 +70,22 @@ def drain(*streams: StreamingQuery) -> None:
             stream.stop()
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stream with one row per key, however far apart the copies of a row arrive.
+
+    On a stream, `dropDuplicates` shuffles every copy, so a row that is sent over and over would
+    swamp one task. Copies that lie close together are therefore dropped before the shuffle.
+    """
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch.select(keys)).append_column("_place", [np.arange(len(batch))])
+            firsts = placed.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(list(keys))
+
+
 def both_feeds(listings: DataFrame, weather: DataFrame) -> DataFrame:
     """Two streams as one, told apart by `is_listing`, so that one writer serves both."""
     return listings.selectExpr("*", "true AS is_listing").unionByName(

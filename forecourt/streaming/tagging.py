@@ -13,6 +13,7 @@ from forecourt.functions.timestamps import utc_hour
 from forecourt.functions.vehicles import is_complete_listing
 from forecourt.operators.joins import as_of_join
 from forecourt.operators.ranking import latest_per_key
+from forecourt.operators.sizing import join_side
 from forecourt.schemas import (
     HOUR_KEY,
     INSTANT,
@@ -25,7 +26,7 @@ from forecourt.schemas import (
     WEATHER_UPDATES,
     struct_of,
 )
-from forecourt.session import measured
+from forecourt.session import written_and_counted
 from forecourt.sources.datasets import stream_table
 from forecourt.sources.tables import KeyedTable
 from forecourt.sources.warehouse import Warehouse
@@ -48,17 +49,15 @@ def with_known_weather(records: DataFrame, readings: DataFrame) -> DataFrame:
     The reading is found once per location, hour and load, however many records share those.
     """
     load = [*HOUR_KEY, "run_ts"]
-    loads = records.select(*load).distinct()
-    relevant = readings.join(loads, HOUR_KEY, "left_semi")
-    fetched = latest_per_key(relevant, load, ["entry_no"]).drop("entry_no")
     known = as_of_join(
-        loads,
-        fetched.withColumnRenamed("run_ts", "weather_run_ts"),
+        records.select(*load).distinct(),
+        readings.withColumnRenamed("run_ts", "weather_run_ts"),
         HOUR_KEY,
         "run_ts",
         "weather_run_ts",
+        tie_break=["entry_no"],
     )
-    return records.join(known, load)
+    return records.join(known.drop("entry_no"), load)
 
 
 def tag_with_known_weather(
@@ -74,13 +73,15 @@ def tag_with_known_weather(
 
     def tag(batch: DataFrame) -> None:
         readings = batch.where("NOT is_listing").select(*WEATHER_UPDATES.fieldNames())
+        version = fetches.stage(latest_per_key(readings, [*HOUR_KEY, "run_ts"], ["entry_no"]))
+        fetches.publish(version)
+        first_fetch = F.min("run_ts").alias("first_fetch")
+        news = fetches.staged_rows(version).groupBy(*HOUR_KEY).agg(first_fetch)
+        affected = tagged.read().join(news, HOUR_KEY).where("first_fetch <= run_ts")
         records = batch.where("is_listing").select(*columns)
-        with measured(readings.distinct()) as fetched:
-            fetches.upsert(fetched)
-            news = fetched.groupBy(*HOUR_KEY).agg(F.expr("min(run_ts) AS first_fetch"))
-            affected = tagged.read().join(news, HOUR_KEY).where("first_fetch <= run_ts")
-            with measured(records.union(affected.select(*columns)).distinct()) as due:
-                tagged.upsert(with_known_weather(due, fetches.read()))
+        due, n_due = written_and_counted(records.union(affected.select(*columns)).distinct())
+        hours = join_side(due.select(*HOUR_KEY).distinct(), n_due)
+        tagged.upsert(with_known_weather(due, fetches.rows_with(hours)))
 
     complete = listing_updates.where(is_complete_listing())
     feeds = both_feeds(
@@ -91,7 +92,7 @@ def tag_with_known_weather(
 
 
 def stream_listing_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run `tag_with_known_weather` over a dataset's two typed feeds; returns the stored records."""
+    """Tag each streamed record with the weather that had been fetched when it was loaded."""
     warehouse = Warehouse.in_scratch(spark)
     feeds = [stream_table(spark, data_dir, name) for name in ("listing_updates", "weather_updates")]
     drain(tag_with_known_weather(*feeds, warehouse))

@@ -109,7 +109,7 @@ def drain_inbox(
 
 
 def stream_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver a dataset's recorded drops, drain the inbox and return the stored fact."""
+    """Let the inbox watcher take in the recorded drops; returns the fact that it leaves."""
     replay = Replay(spark, data_dir)
     replay.deliver_drops()
     folders = DropFolders(replay.inbox, replay.archive)

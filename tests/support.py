@@ -16,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
 from forecourt.schemas import DATASET_TABLES
-from forecourt.sources.datasets import table_path
 from forecourt.sources.drops import DROP_HEADER
+from forecourt.sources.storage import table_path
 
 START = datetime(2026, 3, 2, tzinfo=UTC)
 

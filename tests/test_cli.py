@@ -1,11 +1,13 @@
 """The command line, from an empty folder to the dashboard."""
 
 import json
+import re
 
 import pytest
 
 from forecourt.cli import main
-from forecourt.sources.datasets import table_path
+from forecourt.jobs import JOBS
+from forecourt.sources.storage import table_path
 from tests.support import body, file_names, put_files, values
 
 
@@ -45,6 +47,30 @@ def test_generate_refresh_watch_and_query(spark, run, awkward_dir, tmp_path):
     assert "Brintuna" not in run("dashboard", "latest", warehouse=warehouse, pick="Alvermo")[1]
 
 
+def test_jobs_run_on_a_warehouse_with_the_default_market(spark, run, tmp_path):
+    warehouse, inbox = tmp_path / "warehouse", tmp_path / "inbox"
+    run("init", warehouse=warehouse)
+    for minute in (15, 20):
+        run("generate", inbox=inbox, rows=30, clock=f"2026-03-02T10:{minute}")
+        assert run("load", warehouse=warehouse, inbox=inbox)[0] == 0
+    before = file_names(warehouse)
+
+    def result_of(job, *columns):
+        run("run", job, data=warehouse, output=tmp_path / job)
+        return values(spark.read.parquet(str(tmp_path / job)), *columns)
+
+    assert result_of("listing_plausibility_audit") == result_of("unmatched_locations") == []
+    assert sum(count for (count,) in result_of("refresh_models", "listings_cnt")) == 60
+    assert file_names(warehouse) == before
+
+
+def test_the_help_says_what_each_job_does(run, capsys):
+    with pytest.raises(SystemExit):
+        run("run", "--help")
+    printed = capsys.readouterr().out
+    assert all(re.search(rf"^  {name}\n +[A-Z].*\.$", printed, re.M) for name in JOBS)
+
+
 def test_a_failed_load_exits_with_status_one(run, tmp_path):
     put_files(tmp_path / "inbox", {"a.csv": ""})
     status, printed = run("load", warehouse=tmp_path / "warehouse", inbox=tmp_path / "inbox")

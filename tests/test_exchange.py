@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.plans.exports import export_fact, read_exported_fact, write_drops
 from forecourt.plans.loads import load_listings, load_weather
 from forecourt.plans.models import fact_listings_weather_hourly
+from forecourt.plans.setup import import_raw_tables
 from forecourt.quality.audits import implausible_listings
 from forecourt.schemas import DASHBOARD_COLUMNS, LISTING_COLUMNS
 from forecourt.sources import weather_service
@@ -71,6 +72,16 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_table(spark, database, m
     assert sorted(values(database.read_table(spark, "numbers", "id"))) == [(n,) for n in range(5)]
 
 
+def test_raw_tables_are_taken_over_from_a_database(spark, awkward_dir, database, warehouse):
+    names = ["vehicle_listings", "weather_hourly"]
+    for name in names:
+        read_table(spark, awkward_dir, name).coalesce(1).write.jdbc(database.url, f"raw.{name}")
+    import_raw_tables(warehouse, database)
+    for name in names:
+        imported, given = (read_table(spark, root, name) for root in (warehouse.root, awkward_dir))
+        assert_same_table(imported.toArrow(), given.toArrow())
+
+
 def test_connection_settings_come_from_the_environment():
     # The host and the login are made up for the test.
     login = {"PGHOST": "db.example", "PGUSER": "someone", "PGPASSWORD": "made-up"}

@@ -1,5 +1,6 @@
 """Staging views, the quality gate, the fact, its upkeep and the full refresh."""
 
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -134,6 +135,21 @@ def test_catching_up_step_by_step_equals_a_full_rebuild(spark, awkward_dir):
     assert warehouse.fact.version().snapshot == snapshot
 
 
+def test_the_fact_catches_up_after_the_unused_folders_are_gone(spark, warehouse):
+    for price in range(1, 6):
+        warehouse.listings.upsert(listings(spark, {"price_sek": price}))
+        warehouse.listings.compact()
+        if price < 4:
+            catch_up_fact(warehouse)
+    warehouse.listings.stage(listings(spark, {"price_sek": 0}))
+    unused = warehouse.unused_folders(kept_versions=1)
+    assert len(unused) == 6
+    for folder in unused:
+        shutil.rmtree(folder.removeprefix("file:"))
+    catch_up_fact(warehouse)
+    assert values(warehouse.fact.read(), "listings_cnt", "avg_price_sek") == [(1, 5)]
+
+
 def test_replacing_a_raw_table_forces_a_rebuild(spark, warehouse):
     for price in (1, 2):
         warehouse.listings.replace(listings(spark, {"price_sek": price}))

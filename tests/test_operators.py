@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from decimal import Decimal
 from fractions import Fraction
 from functools import cache
 from itertools import pairwise, product
@@ -13,13 +14,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.components import connected_components
+from forecourt.operators.joins import join_per_group
 from forecourt.operators.nearest import nearest_other
-from forecourt.operators.ordering import numbered, with_neighbours, with_running_total
+from forecourt.operators.ordering import numbered, with_running_total
 from forecourt.operators.quantiles import exact_quantiles, value_counts
 from forecourt.operators.ranking import top_per_key
 from forecourt.operators.spelling import closest_names
+from forecourt.reports.comparables import with_comparables
+from forecourt.reports.comparables_sql import COMPARABLES_SQL
 from forecourt.reports.relistings import relisting_groups
-from tests.support import assert_same_table, at, frame, lookup_of, values
+from tests.support import assert_same_table, at, frame, lookup_of, run_sql, values, write_dataset
 
 
 def table_of(spark, **columns):
@@ -38,34 +42,48 @@ def skewed(strained_spark):
     )
 
 
+# All groups in slices, only the hot one, and none.
+each_window_size = pytest.mark.parametrize("rows_per_window", [0, 200, 599])
+
+
 def test_numbering_is_gapless_and_comes_in_order(skewed):
     rows = numbered(skewed, [F.desc("place")])
     assert values(rows, "row_no", "place") == [(n + 1, 599 - n) for n in range(600)]
 
 
-def test_running_totals_equal_those_of_a_plain_window(skewed):
+@each_window_size
+def test_running_totals_equal_those_of_a_plain_window(skewed, rows_per_window):
     team = Window.partitionBy("team")
     expected = skewed.select(
         "*",
         (F.sum("place").over(team.orderBy("place")) - F.col("place")).alias("weight_before"),
         F.sum("place").over(team).alias("group_weight"),
     )
-    found = with_running_total(skewed, ["team"], ["place"], "place")
+    found = with_running_total(skewed, ["team"], ["place"], "place", rows_per_window)
     assert_same_table(found.toArrow(), expected.toArrow())
 
 
-def test_neighbours_are_found_across_slices_without_values(skewed):
-    window = "IGNORE NULLS OVER (PARTITION BY team ORDER BY place)"
-    expected = skewed.selectExpr(
-        "*",
-        *(f"lag(value, {n}) {window} AS preceding_{n}" for n in (1, 2, 3)),
-        *(f"lead(value, {n}) {window} AS following_{n}" for n in (1, 2, 3)),
-    )
-    found = with_neighbours(skewed, ["team"], "place", "value", 3)
-    assert_same_table(found.toArrow(), expected.toArrow())
+def test_comparables_are_found_across_slices_without_prices_and_within_one_mileage(spark, tmp_path):
+    draw = Random(4)
+    far = Decimal("999999999999999999.999999")
+    mileages = [*[500] * 150, *draw.choices(range(0, 1000, 10), k=340), -far, far, 499.5, 500.5]
+    rows = [
+        {
+            "listing_id": str(name),
+            "mileage_km": km,
+            "price_sek": 0 if 100 < km < 450 and name % 37 or name % 3 == 0 else name,
+            "model": draw.choices(["common", "rare", "unpriced"], [90, 2, 8])[0],
+        }
+        for name, km in zip(draw.sample(range(5000), len(mileages)), mileages)
+    ]
+    rows = [{**row, "price_sek": -1} if row["model"] == "unpriced" else row for row in rows]
+    found = with_comparables(frame(spark, "vehicle_listings", rows), listings_per_slice=17)
+    expected = run_sql(COMPARABLES_SQL, write_dataset(tmp_path, vehicle_listings=rows))
+    assert_same_table(found.toArrow(), expected)
 
 
-def test_quantiles_are_exact(skewed):
+@each_window_size
+def test_quantiles_are_exact(skewed, rows_per_window):
     shares = {"least": 0, "low": 0.25, "middle": 0.5, "high": 0.9999, "most": 1}
 
     def quantile(team, share):
@@ -76,12 +94,23 @@ def test_quantiles_are_exact(skewed):
 
     pairs = values(skewed, "team", "value")
     counts = value_counts(skewed, ["team"], "value")
-    found = values(exact_quantiles(counts, ["team"], "value", shares))
+    found = values(
+        exact_quantiles(counts, ["team"], "value", shares, rows_per_window=rows_per_window)
+    )
     assert len(found) == 4
     for team, *quantiles in found:
         assert quantiles == [quantile(team, share) for share in shares.values()]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_figures_too_large_to_broadcast_meet_a_hot_group_in_many_tasks(skewed, how):
+    figures = skewed.where("team != 'warm'").groupBy("team").agg(F.sum("place").alias("total"))
+    salted = join_per_group(skewed, figures, ["team"], "place", how, broadcast_bytes=0)
+    assert_same_table(salted.toArrow(), skewed.join(figures, "team", how).toArrow())
+    per_task = Counter(values(salted.select(F.spark_partition_id())))
+    assert max(per_task.values()) < per_task.total() / 3
+
+
 @pytest.mark.parametrize("count", [2, 1500])
 def test_top_rows_for_small_and_large_counts(spark, count):
     rows = spark.range(0, 4000, 1, 2).selectExpr("id < 3997 AS key", "id")

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from forecourt.operators.sizing import never_broadcast
+from forecourt.operators.checks import repeated_values
+from forecourt.operators.sizing import join_side, never_broadcast
 from forecourt.plans.merges import fact_as_of_run, upsert_listings
 from forecourt.plans.models import fact_listings_weather_hourly
 from forecourt.quality.deliveries import flatten_weather_payloads, last_file_wins
@@ -12,6 +13,8 @@ from forecourt.reports.dashboard import dashboard_latest_rows
 from forecourt.reports.estimates import listing_sample_by_location
 from forecourt.reports.market import cheapest_listings
 from forecourt.session import scratch_folder, written
+from forecourt.sources.warehouse import Warehouse
+from tests.support import frame
 
 
 @pytest.fixture
@@ -23,11 +26,15 @@ def plan_of(capsys):
     return explained
 
 
+def exchanges(plan):
+    return len(re.findall(r"^\(\d+\) Exchange", plan, re.M))
+
+
 def test_the_fact_shuffles_each_side_once_and_reads_three_listing_columns(
     spark, sample_dir, plan_of
 ):
     plan = plan_of(fact_listings_weather_hourly(spark, sample_dir))
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 2
+    assert exchanges(plan) == 2
     assert "partial_sum" in plan and "Broadcast" not in plan
     assert "struct<listing_ts:timestamp,location:string,price_sek:decimal(24,6)>" in plan
 
@@ -55,8 +62,9 @@ def test_parsing_stays_in_the_jvm(spark, sample_dir, plan_of, job):
     assert not re.search("Python|Arrow|Pandas", plan_of(job(spark, sample_dir)))
 
 
-def test_each_response_is_parsed_once(spark, sample_dir, plan_of):
-    assert plan_of(flatten_weather_payloads(spark, sample_dir)).count("from_json(") == 1
+def test_only_a_doubtful_response_is_parsed_again(spark, sample_dir, plan_of):
+    plan = plan_of(flatten_weather_payloads(spark, sample_dir))
+    assert re.findall(r"(THEN )?from_json\(", plan) == ["", "THEN "]
 
 
 def test_an_upsert_leaves_the_stored_rows_where_they_are(spark, sample_dir):
@@ -64,6 +72,23 @@ def test_an_upsert_leaves_the_stored_rows_where_they_are(spark, sample_dir):
     assert any("vehicle_listings.parquet" in path for path in files)
 
 
+def test_a_compacted_snapshot_is_never_shuffled_by_its_key(strained_spark, awkward_dir, plan_of):
+    listings = Warehouse.starting_from(strained_spark, awkward_dir).listings
+    listings.compact()
+    assert exchanges(plan_of(repeated_values(listings.read(), "listing_id"))) == 0
+    listings.upsert(frame(strained_spark, "vehicle_listings", [{}]))
+    plan = plan_of(listings.read())
+    assert exchanges(plan) == 1 and "Bucketed: true" in plan
+
+
+def test_many_rows_are_not_broadcast_however_few_their_bytes(spark, plan_of):
+    def plan(n_rows):
+        return plan_of(spark.range(5).join(join_side(spark.range(5), n_rows), "id", "left"))
+
+    assert "BroadcastHashJoin" in plan(5)
+    assert "Broadcast" not in plan(1_000_001) and "SortMergeJoin" in plan(10**12)
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "test").startswith(shared)

@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from forecourt.plans.refresh import DropFolders
 from forecourt.plans.replay import deliver_drops
 from forecourt.quality.deliveries_sql import FILE_VERDICTS_SQL, RESPONSE_VERDICTS_SQL
-from forecourt.sources.datasets import read_table, stream_table, table_path
+from forecourt.sources.datasets import read_table, stream_table
+from forecourt.sources.storage import table_path
 from forecourt.sources.tables import KeyedTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import feeds, feeds_sql, monitors, monitors_sql, tagging, watcher
@@ -145,6 +146,20 @@ def test_an_old_fetch_never_overwrites_a_newer_one(shuffled):
     )
 
 
+def test_a_batch_of_newer_runs_is_merged_without_reading_the_table(spark, warehouse, monkeypatch):
+    def absorb(*hours):
+        rows = [{"listing_id": str(n), "run_ts": at(hour)} for n, hour in enumerate(hours)]
+        feeds.absorb_listings(warehouse, frame(spark, "listing_updates", rows))
+
+    with monkeypatch.context() as patch:
+        patch.delattr(feeds, "lookup")
+        absorb(1, 2)
+        absorb(5, 3)
+    absorb(4, 4, 4)
+    stored = lookup_of(warehouse.listings.read(), "listing_id", "ingested_at")
+    assert stored == {"0": at(5), "1": at(4), "2": at(4)}
+
+
 def test_the_fact_survives_stops_between_its_tables(shuffled):
     shuffled.run(feeds.keep_fact_current, BOTH_FEEDS, stops=(1, 3))
     shuffled.assert_gives(shuffled.warehouse.fact.read(), feeds_sql.CURRENT_FACT_SQL)

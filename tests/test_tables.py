@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from forecourt.schemas import BIGINT, struct_of
 from forecourt.sources import tables
 from forecourt.sources.tables import DELETED, KeyedTable
-from tests.support import lookup_of
+from tests.support import lookup_of, settings
 
 
 @pytest.fixture
@@ -64,6 +64,40 @@ def test_a_failed_write_leaves_the_previous_table(spark, reopen, write):
     assert content_of(reopen().read()) == {1: 1}
 
 
+def test_rows_are_looked_up_by_key_in_any_version(spark, reopen):
+    table = reopen()
+    table.replace(pairs(spark, {1: 1, 2: 2, 3: 3, 4: 4}))
+    table.upsert(pairs(spark, {1: 0, 2: 20, 5: 50}, deleted=[1]))
+    table.upsert(pairs(spark, {2: 200, 6: 600}))
+    keys = pairs(spark, dict.fromkeys([1, 2, 3, 5, 7], 0)).select("key")
+    assert [content_of(table.rows_with(keys, number)) for number in (1, 2, None)] == [
+        {1: 1, 2: 2, 3: 3},
+        {2: 20, 3: 3, 5: 50},
+        {2: 200, 3: 3, 5: 50},
+    ]
+
+
+def test_a_branch_goes_its_own_way(spark, reopen, tmp_path):
+    trunk = reopen()
+    for value in range(4):
+        trunk.upsert(pairs(spark, {1: value, 2: value}))
+    branch = KeyedTable(spark, tmp_path / "branch", trunk.schema, trunk.keys)
+    branch.branch_from(trunk)
+    branch.upsert(pairs(spark, {1: 10}))
+    trunk.upsert(pairs(spark, {2: 20}))
+    assert (content_of(branch.read()), content_of(trunk.read())) == ({1: 10, 2: 3}, {1: 3, 2: 20})
+
+
+def test_a_compacted_table_is_found_again_without_its_catalogue_entry(spark, reopen):
+    reopen().replace(pairs(spark, {key: key for key in range(40)}))
+    reopen().compact()
+    for entry in spark.catalog.listTables(pattern="forecourt_snapshot_*"):
+        spark.sql(f"DROP TABLE {entry.name}")
+    reopen().upsert(pairs(spark, {7: 70}))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert content_of(reopen().read()) == {key: key for key in range(40)} | {7: 70}
+
+
 def test_the_second_of_two_writers_is_refused(spark, reopen):
     slow, quick = reopen(), reopen()
     version = slow.stage(pairs(spark, {1: 1}))
