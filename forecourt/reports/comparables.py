@@ -28,6 +28,10 @@ LISTINGS_PER_SLICE = 1_000_000
 
 _POINT = ["kind", "km", "km_fraction"]
 _ORDER = [*_POINT, "listing_id"]
+_FROM_EITHER_END = [
+    [*((name, way) for name in _POINT), ("listing_id", "ascending")]
+    for way in ("ascending", "descending")
+]
 _VALUATIONS = """listing_id STRING, price_sek DECIMAL(24, 6), n_comparables INT,
     nearest_id STRING, comparable_price_sek DOUBLE"""
 
@@ -38,10 +42,7 @@ def _slice_ends(count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         offers = pa.Table.from_batches(portion)
         for number in offers["slice"].unique():
             own = offers.filter(pc.field("slice") == number).combine_chunks()
-            ends = [
-                pc.select_k_unstable(own, count, [*zip(_ORDER, [*[way] * len(_POINT), "ascending"])])
-                for way in ("ascending", "descending")
-            ]
+            ends = [pc.select_k_unstable(own, count, order) for order in _FROM_EITHER_END]
             yield from own.take(pa.concat_arrays(ends).unique()).to_batches()
 
 

@@ -1,13 +1,16 @@
 """What the dashboard shows: the fact, a location picker, the newest rows and a price chart."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.ordering import numbered
 from forecourt.plans.models import fact_listings_weather_hourly, read_hourly_totals, store_fact
-from forecourt.schemas import DASHBOARD_COLUMNS
+from forecourt.schemas import DASHBOARD_COLUMNS, DOUBLE, INSTANT, struct_of
 from forecourt.sources.datasets import read_table
 from forecourt.sources.warehouse import Warehouse
 
@@ -16,6 +19,8 @@ LATEST_ROWS = 30
 LATEST_ROWS_PICK = ("Alvermo", "Kelvhamn", "Nowhere")
 CHART_PICK = ("Alvermo", "Brintuna", "Kelvhamn")
 
+_HOURS_AT_ONCE = 1000
+
 # Location names, matched exactly. `None` picks all locations, and an empty pick gives no rows.
 Pick = Sequence[str] | None
 
@@ -64,16 +69,38 @@ def _column_names(locations: Sequence[str]) -> list[str]:
     return names
 
 
-def _pivoted(points: DataFrame, locations: list[str]) -> DataFrame:
-    # The hours are put in order while rows are still narrow, so wide ones are never shuffled.
-    hours = points.repartitionByRange("ts_hour").groupBy("ts_hour")
+def price_pivot(fact: DataFrame, locations: Sequence[str]) -> DataFrame:
+    """A row per hour, ascending, with the mean price of each of a few `locations` in a column."""
+    locations = list(dict.fromkeys(locations))
+    hours = _chart_points(fact, locations).groupBy("ts_hour")
     wide = hours.pivot("location", locations).agg(F.avg("avg_price_sek"))
-    return wide.toDF("ts_hour", *_column_names(locations)).sortWithinPartitions("ts_hour")
+    return wide.toDF("ts_hour", *_column_names(locations)).orderBy("ts_hour")
 
 
-def price_pivot(fact: DataFrame, locations: Sequence[str]) -> DataFrame:
-    """A row per hour, ascending, with the mean price of each of `locations` in a column."""
-    return _pivoted(_chart_points(fact, locations), list(dict.fromkeys(locations)))
+def _wide_pivot(points: DataFrame, locations: list[str]) -> DataFrame:
+    """`price_pivot` for thousands of locations, for which Spark's own pivot is very slow.
+
+    An hour has at most one point per location, so the number of columns bounds its list.
+    """
+    names = _column_names(locations)
+
+    def widened(hours: pa.RecordBatch) -> pa.RecordBatch:
+        location, price = hours["cells"].flatten().flatten()
+        grid = np.full((len(locations), len(hours)), np.nan)
+        columns = pc.index_in(location, pa.array(locations, location.type))
+        grid[columns, np.arange(len(hours)).repeat(hours["cells"].value_lengths())] = price
+        prices = [pa.array(column, mask=np.isnan(column)) for column in grid]
+        return pa.record_batch([hours["ts_hour"], *prices], ["ts_hour", *names])
+
+    def widen_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _HOURS_AT_ONCE):
+                yield widened(batch.slice(start, _HOURS_AT_ONCE))
+
+    cells = F.collect_list(F.struct("location", "avg_price_sek")).alias("cells")
+    hours = points.repartitionByRange("ts_hour").groupBy("ts_hour").agg(cells)
+    schema = struct_of(ts_hour=INSTANT, **dict.fromkeys(names, DOUBLE))
+    return hours.sortWithinPartitions("ts_hour").mapInArrow(widen_task, schema)
 
 
 def price_chart(fact: DataFrame, picked: Pick = None) -> DataFrame:
@@ -87,7 +114,7 @@ def price_chart(fact: DataFrame, picked: Pick = None) -> DataFrame:
     found = points.select("location").distinct().orderBy("location").take(most_columns + 1)
     if len(found) > most_columns:
         return points.orderBy("ts_hour", "location")
-    return _pivoted(points, [row.location for row in found])
+    return _wide_pivot(points, [row.location for row in found])
 
 
 def dashboard_fact_feed(spark: SparkSession, data_dir: str) -> DataFrame:

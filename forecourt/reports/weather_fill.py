@@ -61,7 +61,7 @@ def with_neighbour_weather(totals: DataFrame, weather: DataFrame, places: DataFr
 
 
 def fact_recent_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact with short outages bridged by the location's latest reading of the last six hours."""
+    """The fact with short outages bridged by the latest reading that is at most six hours old."""
     weather = read_table(spark, data_dir, "weather_hourly")
     return with_recent_weather(read_hourly_totals(spark, data_dir), weather)
 

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -126,9 +127,11 @@ def _contents(
     """A file's text in one or more pieces; a null piece if it isn't readable UTF-8."""
     try:
         with files.open_input_stream(path, compression=None) as stream:
-            pieces = [(0, stream.readall())] if size <= piece_bytes else _pieces(stream, piece_bytes)
-            for records_before, piece in pieces:
-                yield records_before, piece.decode()
+            if size <= piece_bytes:
+                yield 0, stream.readall().decode()
+            else:
+                for records_before, piece in _pieces(stream, piece_bytes):
+                    yield records_before, piece.decode()
     except (UnicodeDecodeError, PermissionError):
         yield 0, None
 
@@ -176,11 +179,9 @@ def read_drops(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES)
     uri, cores = Folder(spark, folder).uri, spark.sparkContext.defaultParallelism
     found = _drops_among(_entries(uri)[0])
     shares = pa.array(_shares(found, cores), pa.list_(pa.struct(to_arrow_schema(FILE_DETAILS))))
-    tasks = spark.createDataFrame(pa.table({"share": shares}))
-    if len(shares) > cores:
-        tasks = tasks.repartition(len(shares))
-    largest = max((file.size for file in found), default=0)
-    return _read_listed(tasks.selectExpr("inline(share)"), uri, largest, piece_bytes)
+    tasks = spark.createDataFrame(pa.table({"task": range(len(shares)), "share": shares}))
+    listed = tasks.repartitionById(len(shares), F.expr("int(task)")).selectExpr("inline(share)")
+    return _read_listed(listed, uri, max((file.size for file in found), default=0), piece_bytes)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

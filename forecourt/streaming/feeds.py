@@ -27,8 +27,9 @@ def _upsert_unless_older(table: KeyedTable, winners: DataFrame, order: Sequence[
     the newest run that it has taken in, so a batch of still newer runs, as nearly all are, is
     published without a look at the stored rows.
     """
+    arrival = f"struct({', '.join(order)}) AS {ARRIVAL}"
     stamped, observation = observed(
-        winners.selectExpr("*", f"struct({', '.join(order)}) AS {ARRIVAL}", "run_ts AS ingested_at"),
+        winners.selectExpr("*", arrival, "run_ts AS ingested_at"),
         n_rows="count(*)",
         oldest="unix_micros(min(run_ts))",
         newest="unix_micros(max(run_ts))",
