@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds columns by position, repairs broken quoting and doesn't number
 records. The loader needs the opposite of all three, so it splits the text itself. The
-quantifiers are possessive: matching is linear and needs no stack, however long a field is.
+patterns never backtrack: matching is linear and needs no stack, however long a field is.
 """
 
 from pyspark.sql import Column
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\ufeff"
 
 # Text up to an LF or CRLF outside quotes. A quote that is never closed runs to the end.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
+_RECORD = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n))++'
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def split_records(text: str) -> Column:
     """The non-empty records of a file's text, header first."""
     body = f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substring({text}, 2), {text})"
-    return F.expr(f"regexp_extract_all({body}, r'{RECORD_PATTERN}', 0)")
+    return F.expr(f"regexp_extract_all({body}, r'{_RECORD}', 0)")
 
 
 def split_fields(record: str) -> Column:
@@ -50,4 +50,5 @@ def unquote_all(fields: str) -> Column:
 def quote(text: str) -> Column:
     """The field that stands for `text`, in quotes only where it needs them."""
     quoted = f"""'"' || replace({text}, '"', '""') || '"'"""
-    return F.expr(rf"""if({text} RLIKE r'[",\r\n]|\A\s|\s\z', {quoted}, {text})""")
+    special = (f"contains({text}, '{mark}')" for mark in ('"', ",", r"\r", r"\n", r"\t"))
+    return F.expr(f"if({' OR '.join(special)} OR {text} != trim({text}), {quoted}, {text})")

@@ -1,7 +1,5 @@
 """The listing feed's pricing rules, and predicates on listing records."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,18 +27,3 @@ def vehicle_age(pricing_year: int = PRICING_YEAR) -> Column:
 def is_complete_listing() -> Column:
     """Whether all eight listing columns are filled, as the listings table requires."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LISTING_COLUMNS))
-
-
-def key_text(columns: Sequence[str]) -> str:
-    """SQL for one text that stands for several non-null columns. No two keys get the same."""
-    parts = ", ".join(f"octet_length(CAST({name} AS STRING)), {name}" for name in columns)
-    return f"concat_ws('/', {parts})"
-
-
-def names_where(columns: Sequence[str], condition: str) -> Column:
-    """The comma-joined names of the columns for which `condition` holds.
-
-    `condition` is SQL with `{0}` in place of the column's name.
-    """
-    picks = ", ".join(f"if({condition.format(name)}, '{name}', NULL)" for name in columns)
-    return F.expr(f"concat_ws(',', {picks})")

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.session import cached, run_together, scratch_folder
+from forecourt.session import cached, run_together, scratch_folder, written
 from forecourt.sources.datasets import read_table
 from forecourt.sources.storage import Folder
 
@@ -70,7 +70,8 @@ class Segmentation:
             array_to_vector(F.array(*(F.expr(f"avg({x})") for x in point))).alias("features"),
             F.expr("count(*) AS weight"),
         )
-        with cached(cells.select("features", "weight").hint("rebalance")) as weighted:
+        # Stored first, as a cached aggregate would keep every shuffle partition, however empty.
+        with cached(written(cells.select("features", "weight"))) as weighted:
             centres = _centres(weighted, segments, seed)
         return replace(scaling, centres=sorted(centre.tolist() for centre in centres))
 

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.sizing import join_side, row_bytes, shuffle_tasks
+from forecourt.operators.sizing import join_side, row_bytes, shuffle_tasks, shuffled_side
 from forecourt.session import written_with_totals
 
 BROADCAST_BYTES = 64 << 20
@@ -25,7 +25,7 @@ def lookup(batch: DataFrame, n_rows: int, table: DataFrame, keys: Sequence[str])
     first narrowed to the batch's keys, which a small batch does right in the scan.
     """
     matching = table.join(join_side(batch.selectExpr(*keys), n_rows), list(keys), "left_semi")
-    return batch.join(join_side(matching, n_rows), list(keys), "left")
+    return batch.join(shuffled_side(matching, n_rows), list(keys), "left")
 
 
 def _salted_join(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import MILLIONTHS, whole_and_millionths
-from forecourt.functions.vehicles import key_text
+from forecourt.functions.text import key_text
 from forecourt.operators.components import join_up_roots, least_connected
 from forecourt.session import written
 

@@ -39,18 +39,21 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("shuffle_hash" if fits else "merge")
 
 
-def join_side(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Prepare the smaller side of a join, which has no hot key and at most `n_rows` rows.
-
-    It is broadcast only if it passes both this count and Spark's own check of its bytes.
-    """
-    if n_rows <= _BROADCAST_ROWS:
-        return rows
+def shuffled_side(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark at most `n_rows` rows without a hot key to be joined by a shuffle, hashed if few."""
     # Against a bucketed table there may be as few tasks as cores.
     tasks = min(shuffle_tasks(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
     return rows.hint("shuffle_hash" if n_rows <= tasks * _HASHED_ROWS_PER_TASK else "merge")
 
 
+def join_side(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Prepare at most `n_rows` rows without a hot key for a join to a far larger table.
+
+    They are broadcast only if they pass both this count and Spark's own check of their bytes.
+    """
+    return rows if n_rows <= _BROADCAST_ROWS else shuffled_side(rows, n_rows)
+
+
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are costly to process, unless their files already fill every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

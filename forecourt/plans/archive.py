@@ -9,7 +9,7 @@ from forecourt.schemas import LISTING_LOAD_ORDER, LISTING_UPDATES, struct_of
 from forecourt.session import cached, scratch_folder
 from forecourt.sources.datasets import read_table
 from forecourt.sources.drops import drop_verdicts, sound_updates, typed_records
-from forecourt.sources.inbox import read_all_drops
+from forecourt.sources.inbox import list_files, read_listed_drops
 from forecourt.sources.storage import Folder
 
 _SUBMITTED_RECORDS = struct_of(LISTING_UPDATES, run_date=DateType())
@@ -26,7 +26,8 @@ def compact_drops(spark: SparkSession, archive: str, table: str) -> None:
     Only records that the table lacks are added. A rerun, also after an interrupted write,
     therefore leaves none twice. The drops themselves stay where they are.
     """
-    with cached(typed_records(read_all_drops(spark, archive))) as records:
+    drops = read_listed_drops(list_files(spark, archive), archive)
+    with cached(typed_records(drops)) as records:
         new = sound_updates(records, drop_verdicts(records))
         if Folder(spark, table).holds():
             new = new.join(read_submitted_records(spark, table), LISTING_LOAD_ORDER, "left_anti")

@@ -7,8 +7,9 @@ spans the id, so a window never holds more rows than there were loads.
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import names_where
 from forecourt.functions.timestamps import utc_hour
-from forecourt.functions.vehicles import is_complete_listing, names_where
+from forecourt.functions.vehicles import is_complete_listing
 from forecourt.operators.ranking import latest_per_key
 from forecourt.plans.merges import winning_listings
 from forecourt.schemas import LISTING_ATTRIBUTES, LISTING_COLUMNS, LISTING_KEY, LISTING_LOAD_ORDER

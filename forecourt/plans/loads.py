@@ -13,7 +13,8 @@ from forecourt.schemas import LISTING_KEY
 from forecourt.session import cached, observed
 from forecourt.sources.drops import as_listing_updates, drop_verdicts, typed_records
 from forecourt.sources.files import move_files
-from forecourt.sources.inbox import FILE_COLUMNS, FILE_DETAILS, read_drops
+from forecourt.sources.inbox import read_drops
+from forecourt.sources.pieces import FILE_COLUMNS, FILE_DETAILS
 from forecourt.sources.responses import RESPONSE_KEY, parse_responses, sound_readings
 from forecourt.sources.storage import Folder
 from forecourt.sources.tables import KeyedTable, Version

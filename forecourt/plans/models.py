@@ -14,6 +14,7 @@ from forecourt.functions.timestamps import utc_hour_sql
 from forecourt.operators.checks import Check, run_checks
 from forecourt.operators.sizing import never_broadcast
 from forecourt.schemas import AMOUNT, HOUR_KEY, READING
+from forecourt.session import run_together
 from forecourt.sources.datasets import read_table
 from forecourt.sources.tables import KeyedTable
 from forecourt.sources.warehouse import RAW_LISTINGS, RAW_WEATHER, RawVersions, Warehouse
@@ -109,25 +110,32 @@ def check_staged(staged_listings: DataFrame, staged_weather: DataFrame) -> Model
 
 
 def rebuild_fact_if_clean(
-    fact: KeyedTable,
-    staged_listings: DataFrame,
-    staged_weather: DataFrame,
-    basis: RawVersions = RawVersions(),
+    fact: KeyedTable, staged_listings: DataFrame, staged_weather: DataFrame
 ) -> ModelBuild:
     """Replace the stored fact if all staging checks pass; otherwise leave it as it is."""
     build = check_staged(staged_listings, staged_weather)
     if build.passed:
-        fact.replace(build_fact(staged_listings, staged_weather), basis._asdict())
+        # These rows reflect no raw versions, so the fact can't catch up from them later.
+        fact.replace(build_fact(staged_listings, staged_weather), RawVersions()._asdict())
     return build
 
 
 def rebuild_models(warehouse: Warehouse) -> ModelBuild:
-    """Publish the views, check them and rebuild the whole fact, without loading anything."""
+    """Publish the views, check them and rebuild the whole fact, without loading anything.
+
+    Raw tables seldom fail a check, so the fact is written while the checks run. Readers get it
+    only once all have passed.
+    """
     basis = publish_staging_views(warehouse)
-    spark = warehouse.spark
-    return rebuild_fact_if_clean(
-        warehouse.fact, spark.table(STAGED_LISTINGS), spark.table(STAGED_WEATHER), basis
+    staged = [warehouse.spark.table(view) for view in (STAGED_LISTINGS, STAGED_WEATHER)]
+    build, version = run_together(
+        warehouse.spark,
+        lambda: check_staged(*staged),
+        lambda: warehouse.fact.stage_replacement(build_fact(*staged)),
     )
+    if build.passed:
+        warehouse.fact.publish(version.noting(basis._asdict()))
+    return build
 
 
 def store_fact(warehouse: Warehouse) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import mean_of
 from forecourt.operators.joins import lookup
-from forecourt.operators.sizing import join_side
+from forecourt.operators.sizing import join_side, shuffled_side
 from forecourt.plans.merges import merge_listing_updates, merge_weather_updates
 from forecourt.plans.models import (
     ModelBuild,
@@ -25,7 +25,7 @@ from forecourt.plans.models import (
     stage_weather,
     store_fact,
 )
-from forecourt.schemas import HOUR_KEY, LISTING_KEY, MEASURES
+from forecourt.schemas import HOUR_KEY, MEASURES
 from forecourt.session import written_and_counted
 from forecourt.sources.datasets import read_table
 from forecourt.sources.tables import DELETED, ChangeSet, rows_in
@@ -71,7 +71,7 @@ class Backlog:
         rows = self._revised_rows()
         if rows_in(self.listing_sets):
             shifts, n_shifts = written_and_counted(self._total_shifts())
-            only_revised = rows.join(join_side(shifts, n_shifts), HOUR_KEY, "left_anti")
+            only_revised = rows.join(shuffled_side(shifts, n_shifts), HOUR_KEY, "left_anti")
             recounted = self._recounted_rows(shifts, n_shifts)
             rows = recounted.unionByName(only_revised, allowMissingColumns=True)
         self.warehouse.fact.upsert(rows, self.current._asdict())
@@ -97,8 +97,8 @@ class Backlog:
         totals = self.warehouse.fact.rows_with(hours).drop(*MEASURES)
         weather = self.warehouse.weather.rows_with(hours, self.current.weather_version)
         return (
-            shifts.join(join_side(totals, n_shifts), HOUR_KEY, "left")
-            .join(join_side(stage_weather(weather), n_shifts), HOUR_KEY, "left")
+            shifts.join(shuffled_side(totals, n_shifts), HOUR_KEY, "left")
+            .join(shuffled_side(stage_weather(weather), n_shifts), HOUR_KEY, "left")
             .selectExpr(
                 *HOUR_KEY,
                 *MEASURES,
@@ -114,7 +114,7 @@ class Backlog:
         fact = self.warehouse.fact.rows_with(self.warehouse.weather.changed_keys(self.weather_sets))
         stored = fact.withColumnsRenamed({name: f"old_{name}" for name in MEASURES})
         unchanged = " AND ".join(f"{name} <=> old_{name}" for name in MEASURES)
-        readings = join_side(self.new_weather(), rows_in(self.weather_sets))
+        readings = shuffled_side(self.new_weather(), rows_in(self.weather_sets))
         return stored.join(readings, HOUR_KEY).where(f"NOT ({unchanged})").selectExpr(*fact.columns)
 
 

@@ -47,7 +47,7 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
 
 def winning_records(files: DataFrame) -> DataFrame:
     """What each run's sound drops would write: per id, the record of the greatest file name."""
-    records = typed_records(files)
+    records = written(typed_records(files))
     sound = sound_updates(records, drop_verdicts(records))
     winners = latest_per_key(sound, [*LISTING_KEY, "run_ts"], ["source_file"])
     return winners.selectExpr(*LISTING_COLUMNS, "source_file", "run_ts AS ingested_at")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import MILLIONTHS, whole_and_millionths
-from forecourt.functions.vehicles import key_text
+from forecourt.functions.text import key_text
 from forecourt.operators.ranking import top_per_key
 from forecourt.operators.sizing import portions
 from forecourt.schemas import VEHICLE_TYPE

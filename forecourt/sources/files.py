@@ -6,15 +6,18 @@ use Arrow's file systems: local or mounted folders, HDFS, S3, GCS and Azure.
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from posixpath import dirname
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from forecourt.operators.sizing import portions
 from forecourt.sources.storage import Folder
@@ -33,18 +36,24 @@ def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
 
 
-def _path_below(root: str, subfolder: str, file_name: str) -> tuple[str, str]:
-    """The folder and the path of a file, refusing names that would lead out of `root`."""
-    if not file_name or any("/" in name or name in (".", "..") for name in (subfolder, file_name)):
-        raise ValueError(f"Not a plain folder and file name: {subfolder!r}, {file_name!r}")
-    folder = f"{root}/{subfolder}" if subfolder else root
-    return folder, f"{folder}/{file_name}"
+def path_below(root: str, file: Mapping[str, str]) -> str:
+    """The path of a row's `subfolder` and `file_name`. It must not lead out of `root`."""
+    names = [file["subfolder"], file["file_name"]]
+    if not names[-1] or any("/" in name or name in (".", "..") for name in names):
+        raise ValueError(f"Not a plain folder and file name: {names}")
+    return "/".join(filter(None, [root, *names]))
 
 
-def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """A task's rows, each of which stands for a file or a large part of one."""
     return (row for batch in batches for row in batch.to_pylist())
 
 
+def as_batch(rows: Sequence[tuple | dict], schema: StructType) -> pa.RecordBatch:
+    """The inverse of `rows_of`."""
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema))))
+
+
 def _total_of(task_counts: DataFrame) -> int:
     """Run the tasks, each of which reports one count."""
     return sum(task.files for task in task_counts.collect())
@@ -83,14 +92,13 @@ def write_files(chunks: DataFrame, folder: str, preamble: bytes = b"") -> int:
         files, root = open_file_system(uri)
         files.create_dir(f"{root}/_drafts")
         written = 0
-        for file, parts in groupby(_rows_of(batches), key=itemgetter("subfolder", "file_name")):
-            parent, target = _path_below(root, *file)
+        for target, parts in groupby(rows_of(batches), key=partial(path_below, root)):
             draft = f"{root}/_drafts/{uuid.uuid4().hex}"
             with files.open_output_stream(draft, compression=None) as stream:
                 stream.write(preamble)
                 for part in parts:
                     stream.write(part["chunk"])
-            files.create_dir(parent)
+            files.create_dir(dirname(target))
             files.move(draft, target)
             written += 1
         yield pa.record_batch({"files": [written]})
@@ -117,14 +125,12 @@ def move_files(moves: DataFrame, source_folder: str, target_folder: str) -> int:
         files, source_root = open_file_system(source_uri)
         _, target_root = open_file_system(target_uri)
         moved = 0
-        for move in _rows_of(batches):
-            _, source = _path_below(source_root, move["subfolder"], move["file_name"])
+        for move in rows_of(batches):
+            source = path_below(source_root, move)
             found = files.get_file_info(source)
             if (found.size, found.mtime_ns) == (move["size"], move["modified_ns"]):
-                parent, target = _path_below(
-                    target_root, move["target_subfolder"], move["file_name"]
-                )
-                files.create_dir(parent)
+                target = path_below(target_root, {**move, "subfolder": move["target_subfolder"]})
+                files.create_dir(dirname(target))
                 files.move(source, _unused_path(files, target))
                 moved += 1
         yield pa.record_batch({"files": [moved]})

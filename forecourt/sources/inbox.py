@@ -2,8 +2,7 @@
 
 Spark's own file sources pass over empty files and names that start with `_` or `.`, and a file
 stream ignores a name it has seen before. In an inbox each of those is a delivery that must be
-loaded or refused, so these readers report every file. As in Spark's sources, the folder is
-listed once and executors read the files.
+loaded or refused, so these readers report every file.
 
 Drops lie directly in the folder, or in *delivery folders* named `yyyyMMdd_HHmmss` after the UTC
 time of their run. A file's `run_ts` is that time, or else the time it was last modified.
@@ -11,36 +10,23 @@ time of their run. A file's `run_ts` is that time, or else the time it was last
 
 import re
 import time
-from codecs import BOM_UTF8
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from itertools import chain
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.operators.sizing import shuffle_tasks
-from forecourt.schemas import BIGINT, INSTANT, INT, TEXT, struct_of
 from forecourt.session import written_with_totals
-from forecourt.sources.drops import DROP_KEY, DROP_SUFFIX, is_drop
-from forecourt.sources.files import open_file_system
+from forecourt.sources.drops import DROP_SUFFIX, is_drop
+from forecourt.sources.files import as_batch, open_file_system
+from forecourt.sources.pieces import FILE_DETAILS, PIECE_BYTES, read_in_pieces
 from forecourt.sources.storage import Folder
 
-FILE_DETAILS = struct_of(
-    subfolder=TEXT, file_name=TEXT, run_ts=INSTANT, size=BIGINT, modified_ns=BIGINT
-)
-FILE_COLUMNS = FILE_DETAILS.fieldNames()
-_PIECES = struct_of(FILE_DETAILS, records_before=INT, content=TEXT)
-
-# A larger file is delivered as several rows, so that no row or task holds all of it.
-PIECE_BYTES = 4 << 20
 _TASK_BYTES = 128 << 20
 _OPENING_COST_BYTES = 32 << 10
 
@@ -64,30 +50,6 @@ def _delivery_time(folder_name: str) -> datetime | None:
         return None
 
 
-def _record_ends(text: bytes) -> np.ndarray:
-    """The offsets just after the line ends that close a record: outside quotes and not empty."""
-    codes = np.frombuffer(text, np.uint8)
-    quotes, line_ends = (np.flatnonzero(codes == ord(mark)) for mark in '"\n')
-    ends = line_ends[np.searchsorted(quotes, line_ends) % 2 == 0] + 1
-    end_size = 1 + (codes[ends - 2] == ord("\r"))
-    return ends[np.diff(ends, prepend=0) > end_size]
-
-
-def _pieces(stream: pa.NativeFile, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Cut a drop between records into (records before, a drop of its own with the header)."""
-    header, records_before = b"", 0
-    rest = stream.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
-    while block := stream.read(max(piece_bytes, len(rest))):
-        rest += block
-        ends = _record_ends(rest)
-        if len(ends) and not header:
-            header, rest, ends = rest[: ends[0]], rest[ends[0] :], ends[1:] - ends[0]
-        if len(ends):
-            yield records_before, BOM_UTF8 + header + rest[: ends[-1]]
-            records_before, rest = records_before + len(ends), rest[ends[-1] :]
-    yield records_before, BOM_UTF8 + header + rest
-
-
 def _entries(uri: str) -> tuple[list[_File], list[str]]:
     """The files that lie directly in a folder, and the names of its delivery folders."""
     files, root = open_file_system(uri)
@@ -107,81 +69,15 @@ def _drops_among(found: Iterable[_File]) -> list[_File]:
     return [file for file in found if file.file_name.endswith(DROP_SUFFIX)]
 
 
-def _tasks_for(n_files: int, n_bytes: int, cores: int) -> int:
-    """How many tasks the files are worth."""
-    cost = n_bytes + n_files * _OPENING_COST_BYTES
-    useful = max(min(cores, cost // PIECE_BYTES), cost // _TASK_BYTES)
-    return max(min(useful, n_files), 1)
-
-
-def _shares(found: Sequence[_File], cores: int) -> list[list[_File]]:
-    """Deal the files to tasks, largest first."""
-    tasks = _tasks_for(len(found), sum(file.size for file in found), cores)
-    by_size = sorted(found, key=lambda file: -file.size)
-    return [by_size[task::tasks] for task in range(tasks)]
-
-
-def _contents(
-    files: fs.FileSystem, path: str, size: int, piece_bytes: int
-) -> Iterator[tuple[int, str | None]]:
-    """A file's text in one or more pieces; a null piece if it isn't readable UTF-8."""
-    try:
-        with files.open_input_stream(path, compression=None) as stream:
-            if size <= piece_bytes:
-                yield 0, stream.readall().decode()
-            else:
-                for records_before, piece in _pieces(stream, piece_bytes):
-                    yield records_before, piece.decode()
-    except (UnicodeDecodeError, PermissionError):
-        yield 0, None
-
-
-def _as_batch(rows: Sequence[tuple], schema: StructType) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema))))
-
-
-def _read_share(uri: str, share: Iterable[_File], piece_bytes: int) -> Iterator[pa.RecordBatch]:
-    files, root = open_file_system(uri)
-    rows, buffered = [], 0
-    for file in share:
-        path = "/".join(filter(None, (root, file.subfolder, file.file_name)))
-        for records_before, content in _contents(files, path, file.size, piece_bytes):
-            rows.append((*file, records_before, content))
-            buffered += len(content or "")
-            if buffered >= piece_bytes:
-                yield _as_batch(rows, _PIECES)
-                rows, buffered = [], 0
-    if rows:
-        yield _as_batch(rows, _PIECES)
+def _as_frame(spark: SparkSession, found: list[_File]) -> DataFrame:
+    return spark.createDataFrame(pa.table(as_batch(found, FILE_DETAILS)))
 
 
-def _spread(pieces: DataFrame) -> DataFrame:
-    """Deal pieces out anew. One task has to cut a large file up, but all can then parse it."""
-    return pieces.repartition(shuffle_tasks(pieces.sparkSession), *DROP_KEY, "records_before")
-
-
-def _read_listed(listed: DataFrame, uri: str, largest: int, piece_bytes: int) -> DataFrame:
-    """The pieces of the listed files, each read by the task that holds its row."""
-
-    def read_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = (_File(**file) for batch in batches for file in batch.to_pylist())
-        return _read_share(uri, share, piece_bytes)
-
-    pieces = listed.mapInArrow(read_task, _PIECES)
-    return _spread(pieces) if largest > piece_bytes else pieces
-
-
-def read_drops(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The drops that now lie directly in `folder`.
-
-    There is a row for each piece of each file, with `FILE_COLUMNS`, `records_before` and `content`.
-    """
-    uri, cores = Folder(spark, folder).uri, spark.sparkContext.defaultParallelism
-    found = _drops_among(_entries(uri)[0])
-    shares = pa.array(_shares(found, cores), pa.list_(pa.struct(to_arrow_schema(FILE_DETAILS))))
-    tasks = spark.createDataFrame(pa.table({"task": range(len(shares)), "share": shares}))
-    listed = tasks.repartitionById(len(shares), F.expr("int(task)")).selectExpr("inline(share)")
-    return _read_listed(listed, uri, max((file.size for file in found), default=0), piece_bytes)
+def _tasks_for(spark: SparkSession, n_files: int, n_bytes: int) -> int:
+    """How many tasks the files are worth."""
+    cost = n_bytes + n_files * _OPENING_COST_BYTES
+    busy_cores = min(spark.sparkContext.defaultParallelism, cost // PIECE_BYTES)
+    return max(busy_cores, cost // _TASK_BYTES, 1)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,28 +91,37 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     def list_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for delivery in batch["delivery"].to_pylist():
-                yield _as_batch(_delivered(uri, delivery), FILE_DETAILS)
+                yield as_batch(_delivered(uri, delivery), FILE_DETAILS)
 
     folders = spark.createDataFrame(pa.table({"delivery": pa.array(deliveries, pa.string())}))
-    delivered = folders.mapInArrow(list_task, FILE_DETAILS)
-    return delivered.union(spark.createDataFrame(pa.table(_as_batch(loose, FILE_DETAILS))))
+    return folders.mapInArrow(list_task, FILE_DETAILS).union(_as_frame(spark, loose))
 
 
-def read_all_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_drops` for a whole archive: the drops in `folder` and in all its delivery folders."""
-    listed, totals = written_with_totals(
-        list_files(spark, folder).where(is_drop()),
+def read_listed_drops(listed: DataFrame, folder: str) -> DataFrame:
+    """The drops among the `listed` files of `folder`, as `read_in_pieces` gives them."""
+    spark = listed.sparkSession
+    drops, totals = written_with_totals(
+        listed.where(is_drop()),
         n_files="count(*)",
         n_bytes="coalesce(sum(size), 0)",
         largest="coalesce(max(size), 0)",
     )
-    tasks = _tasks_for(totals["n_files"], totals["n_bytes"], spark.sparkContext.defaultParallelism)
-    shares = listed.repartition(tasks, *DROP_KEY)
-    return _read_listed(shares, Folder(spark, folder).uri, totals["largest"], PIECE_BYTES)
+    tasks = _tasks_for(spark, totals["n_files"], totals["n_bytes"])
+    return read_in_pieces(drops, Folder(spark, folder).uri, tasks, totals["largest"])
+
+
+def read_drops(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The drops that now lie directly in `folder`, as `read_in_pieces` gives them."""
+    uri = Folder(spark, folder).uri
+    loose, _ = _entries(uri)
+    drops = _drops_among(loose)
+    sizes = [file.size for file in drops]
+    tasks = _tasks_for(spark, len(sizes), sum(sizes))
+    return read_in_pieces(_as_frame(spark, drops), uri, tasks, max(sizes, default=0), piece_bytes)
 
 
 class _InboxReader(DataSourceStreamReader):
-    """Treats the inbox as a queue: a batch is what lies there, oldest deliveries first.
+    """Treats the inbox as a queue: a batch names the drops that lie there, oldest deliveries first.
 
     The consumer acknowledges a file by moving it out, and gets it again until it has done so.
     An offset therefore only records when drops were last seen waiting.
@@ -224,7 +129,6 @@ class _InboxReader(DataSourceStreamReader):
 
     def __init__(self, options: Mapping[str, str]):
         self.uri = options["path"]
-        self.cores = int(options["cores"])
         self.files_per_batch = int(options["files_per_batch"])
         self.last_seen = 0
 
@@ -242,10 +146,10 @@ class _InboxReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         waiting = sorted(self._waiting(), key=lambda file: (file.run_ts, file.file_name))
-        return list(map(InputPartition, _shares(waiting[: self.files_per_batch], self.cores)))
+        return [InputPartition(as_batch(waiting[: self.files_per_batch], FILE_DETAILS))]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return _read_share(self.uri, partition.value, PIECE_BYTES)
+        yield partition.value
 
 
 class _InboxSource(DataSource):
@@ -254,18 +158,14 @@ class _InboxSource(DataSource):
         return "drop_inbox"
 
     def schema(self) -> StructType:
-        return _PIECES
+        return FILE_DETAILS
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return _InboxReader(self.options)
 
 
-def stream_drops(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """`read_all_drops` as a stream that gives each drop until it is moved out."""
+def waiting_drops(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream that lists each drop in `folder` and its delivery folders until it is moved out."""
     spark.dataSource.register(_InboxSource)
-    pieces = spark.readStream.format(_InboxSource.name()).load(
-        Folder(spark, folder).uri,
-        cores=spark.sparkContext.defaultParallelism,
-        files_per_batch=files_per_batch,
-    )
-    return _spread(pieces)
+    reader = spark.readStream.format(_InboxSource.name())
+    return reader.load(Folder(spark, folder).uri, files_per_batch=files_per_batch)

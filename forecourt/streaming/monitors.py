@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.numbers import mean_of
+from forecourt.functions.text import names_where
 from forecourt.functions.timestamps import HOUR_MICROS, micros_between, utc_hour
-from forecourt.functions.vehicles import LATE_AFTER_HOURS, is_complete_listing, names_where
+from forecourt.functions.vehicles import LATE_AFTER_HOURS, is_complete_listing
 from forecourt.operators.joins import lookup
 from forecourt.schemas import (
     AMOUNT,

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forecourt.session import is_single_process
 from forecourt.sources.warehouse import Warehouse
 
 _STATE_SETTINGS = {
@@ -30,12 +31,16 @@ _settings_lock = threading.Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts. The user's own choices are kept."""
+    settings = dict(_STATE_SETTINGS)
+    if is_single_process(spark):
+        # Each partition has a state store of its own, and these are never coalesced.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:
@@ -51,7 +56,7 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    with _state_on_disk(warehouse.spark):
+    with _stream_settings(warehouse.spark):
         return writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
 
 

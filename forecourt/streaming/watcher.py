@@ -19,7 +19,8 @@ from forecourt.schemas import INSTANT, TEXT, struct_of
 from forecourt.session import cached, run_together, written
 from forecourt.sources.drops import DROP_KEY, drop_verdicts, sound_updates, typed_records
 from forecourt.sources.files import move_files
-from forecourt.sources.inbox import FILE_COLUMNS, stream_drops
+from forecourt.sources.inbox import read_listed_drops, waiting_drops
+from forecourt.sources.pieces import FILE_COLUMNS
 from forecourt.sources.tables import KeyedTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.feeds import absorb_listings, absorb_responses
@@ -55,7 +56,7 @@ def _refresh_with(
 ) -> None:
     """Load a batch of drops. They leave the inbox last, so a stop only makes them come again."""
     spark = warehouse.spark
-    with cached(typed_records(files, FILE_COLUMNS)) as records:
+    with cached(typed_records(read_listed_drops(files, folders.inbox), FILE_COLUMNS)) as records:
         # Stored, because the verdicts are still needed once the files have been moved.
         verdicts = written(drop_verdicts(records, FILE_COLUMNS))
         sound, faulty = verdicts.where("verdict = 'sound'"), verdicts.where("verdict != 'sound'")
@@ -93,7 +94,7 @@ def watch_inbox(
     order the drops arrive.
     """
     warehouse.create_raw_tables()
-    files = stream_drops(warehouse.spark, folders.inbox, files_per_batch)
+    files = waiting_drops(warehouse.spark, folders.inbox, files_per_batch)
     writer = for_each_batch(files, partial(_refresh_with, warehouse, folders, responses))
     return start(writer, warehouse, "inbox", poll_seconds)
 

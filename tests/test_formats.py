@@ -99,6 +99,16 @@ def test_reading_large_files_in_pieces_changes_nothing(spark, tmp_path, piece_by
     assert_same_table(drop_verdicts(pieces).toArrow(), drop_verdicts(whole).toArrow())
 
 
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    records = [record(str(number), model='"two\nlines"') for number in range(1, 200_001)]
+    put_files(tmp_path, {"a.csv": drop(*records)})
+    parsed = typed_records(read_drops(spark, tmp_path)).selectExpr("*", "spark_partition_id() task")
+    ((in_place, tasks),) = values(
+        parsed.selectExpr("count_if(listing_id = line_no)", "count(DISTINCT task)")
+    )
+    assert in_place == len(records) and tasks >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_quarantine_accounts_for_every_record_and_file_once(spark, tmp_path):
     mixed = drop(record("A"), record("B", "cheap"), record("C"), record("C", ""), record("D"))
     files = [{"content": mixed}, {"file_name": "torn.csv", "content": drop(record("E"), "F,")}]

@@ -8,11 +8,14 @@ from forecourt.operators.checks import repeated_values
 from forecourt.operators.sizing import join_side, never_broadcast
 from forecourt.plans.merges import fact_as_of_run, upsert_listings
 from forecourt.plans.models import fact_listings_weather_hourly
-from forecourt.quality.deliveries import flatten_weather_payloads, last_file_wins
+from forecourt.quality.deliveries import flatten_weather_payloads
 from forecourt.reports.dashboard import dashboard_latest_rows
 from forecourt.reports.estimates import listing_sample_by_location
 from forecourt.reports.market import cheapest_listings
 from forecourt.session import scratch_folder, written
+from forecourt.sources.datasets import read_table
+from forecourt.sources.drops import typed_records
+from forecourt.sources.responses import parse_responses
 from forecourt.sources.warehouse import Warehouse
 from tests.support import frame
 
@@ -57,9 +60,12 @@ def test_hot_keys_are_cut_down_before_the_shuffle(spark, sample_dir, plan_of, jo
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, sample_dir)))
 
 
-@pytest.mark.parametrize("job", [last_file_wins, flatten_weather_payloads])
-def test_parsing_stays_in_the_jvm(spark, sample_dir, plan_of, job):
-    assert not re.search("Python|Arrow|Pandas", plan_of(job(spark, sample_dir)))
+@pytest.mark.parametrize(
+    ("parse", "table"), [(typed_records, "listing_drops"), (parse_responses, "weather_payloads")]
+)
+def test_parsing_stays_in_the_jvm(spark, sample_dir, plan_of, parse, table):
+    plan = plan_of(parse(read_table(spark, sample_dir, table)))
+    assert not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_only_a_doubtful_response_is_parsed_again(spark, sample_dir, plan_of):
