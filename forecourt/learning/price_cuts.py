@@ -8,8 +8,8 @@ are over a few thousand weighted cells, however many listings there are.
 from datetime import datetime
 from itertools import pairwise
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +76,8 @@ def _fit_score(training: DataFrame) -> Column:
     if totals["rate"] in (0, 1):
         return F.lit(totals["rate"])
     terms = [F.expr(term) for term in _TERMS]
-    solver = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=1e-3, tol=0.01
-    )
+    # This solver searches along each step. Reweighted least squares diverges on heavy cells.
+    solver = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
     model = solver.fit(cells.withColumn("features", array_to_vector(F.array(*terms))))
     weighted = sum(float(weight) * term for weight, term in zip(model.coefficients, terms))
     return 1 / (1 + F.exp(-(weighted + model.intercept)))

@@ -176,8 +176,9 @@ def test_without_training_rows_the_estimate_is_the_default_price(spark, tmp_path
     assert values(price_cut_scores(spark, data_dir)) == [("A", False, 0)]
 
 
-def test_cut_listings_outscore_the_others(spark, sample_dir):
-    found = as_pandas(price_cut_scores(spark, sample_dir))
+@pytest.mark.parametrize("dataset", ["sample_dir", "larger_dir"])
+def test_cut_listings_outscore_the_others(spark, request, dataset):
+    found = as_pandas(price_cut_scores(spark, request.getfixturevalue(dataset)))
     cut, kept = found.was_cut.sum(), (~found.was_cut).sum()
     pairs_won = found.cut_score.rank()[found.was_cut].sum() - cut * (cut + 1) / 2
     assert pairs_won / (cut * kept) >= 0.62
