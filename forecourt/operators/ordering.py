@@ -1,4 +1,4 @@
-"""Ordered computations that never sort a whole group in one task.
+"""Ordered computations that never sort a large group in one task.
 
 A window sends each group to one task, which fails when a group holds a third of the data. These
 operators cut the sort order into *slices* of about equal size instead, wherever that falls. Each

@@ -26,6 +26,7 @@ DROP_SUFFIX = ".csv"
 DROP_KEY = ["file_name", "run_ts"]
 DROP_HEADER = ",".join(LISTING_COLUMNS)
 
+# A file that comes as one row is parsed in blocks of this many records.
 _BLOCK_RECORDS = 2048
 
 _PARSERS = {
@@ -63,7 +64,9 @@ def _record_texts(pieces: DataFrame, carried: Sequence[str]) -> DataFrame:
         .withColumn("header", csv_text.unquote_all("header"))
         .selectExpr("*", "size(header) AS width", f"if({each_once}, {places}, NULL) AS places")
         .selectExpr("*", "posexplode_outer(slice(lines, 2, size(lines))) AS (position, record)")
-        .selectExpr(*carried, "width", "places", "record", "records_before + position + 1 line_no")
+        .selectExpr(
+            *carried, "width", "places", "record", "records_before + position + 1 AS line_no"
+        )
     )
 
 

@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from posixpath import basename
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -190,9 +191,11 @@ class KeyedTable:
         snapshot = Snapshot(Folder(self.spark, parquet_path).uri)
         self.publish(self.version().followed_by("replace", snapshot))
 
-    def branch_from(self, other: "KeyedTable") -> None:
+    def branch_from(self, other: "KeyedTable", kept_notes: Sequence[str] = ()) -> None:
         """Create this table with the rows that `other` has now, which are read in place."""
-        self.publish(replace(other.version(), number=1, write="replace", notes={}))
+        start = other.version()
+        notes = {name: note for name, note in start.notes.items() if name in kept_notes}
+        self.publish(replace(start, number=1, write="replace", notes=notes))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the whole content by `rows`, which must be unique by key."""
@@ -253,8 +256,9 @@ class KeyedTable:
         """
         newest = self.version().number
         kept = map(self._version_numbered, range(max(min(oldest_kept, newest), 0), newest + 1))
-        used = {path for version in kept for path in version.paths}
-        return [path for path in self.folder.entries_of("data") if path not in used]
+        # Names are compared, as the table may have been written under another path to its folder.
+        used = {basename(path) for version in kept for path in version.paths}
+        return [path for path in self.folder.entries_of("data") if basename(path) not in used]
 
     def _size_of(self, paths: Iterable[str]) -> int:
         return sum(Folder(self.spark, path).size_in_bytes() for path in paths)

@@ -17,7 +17,9 @@ RAW_WEATHER = "raw_weather_hourly"
 FACT = "fact_listings_weather_hourly"
 
 # Streams stamp the raw rows they write, so that a record arriving late can't undo a newer one.
+# They also note the newest run among those stamps.
 ARRIVAL = "arrival"
+NEWEST_RUN = "newest_run_micros"
 _ARRIVAL_COLUMN = {
     ARRIVAL: struct_of(run_ts=schemas.INSTANT, source=schemas.TEXT, position=schemas.INT)
 }
@@ -84,7 +86,7 @@ class Warehouse:
             if table.exists():
                 continue
             if (live := raw_table(spark, data_dir, name)).exists():
-                table.branch_from(live)
+                table.branch_from(live, kept_notes=[NEWEST_RUN])
             else:
                 table.adopt(table_path(data_dir, name))
         return warehouse

@@ -14,11 +14,9 @@ from forecourt.session import cached, observed, run_together
 from forecourt.sources.datasets import stream_table
 from forecourt.sources.responses import RESPONSE_KEY, parse_responses, sound_readings
 from forecourt.sources.tables import KeyedTable
-from forecourt.sources.warehouse import ARRIVAL, Warehouse
+from forecourt.sources.warehouse import ARRIVAL, NEWEST_RUN, Warehouse
 from forecourt.streaming.running import both_feeds, drain, for_each_batch, start
 
-_NEWEST_RUN = "newest_run_micros"
-
 
 def _upsert_unless_older(table: KeyedTable, winners: DataFrame, order: Sequence[str]) -> None:
     """Upsert a batch's winners, except where the stored row came later in load `order`.
@@ -35,17 +33,17 @@ def _upsert_unless_older(table: KeyedTable, winners: DataFrame, order: Sequence[
         newest="unix_micros(max(run_ts))",
     )
     version = table.stage(stamped)
-    batch, taken_in = observation.get, version.notes.get(_NEWEST_RUN)
+    batch, taken_in = observation.get, version.notes.get(NEWEST_RUN)
     if not batch["n_rows"]:
         return
     if taken_in is None or batch["oldest"] > taken_in:
-        table.publish(version.noting({_NEWEST_RUN: batch["newest"]}))
+        table.publish(version.noting({NEWEST_RUN: batch["newest"]}))
         return
     recent = table.read(internal=True).where(f"ingested_at >= timestamp_micros({batch['oldest']})")
     rivals = recent.selectExpr(*table.keys, f"{ARRIVAL} AS rival")
     compared = lookup(table.staged_rows(version), batch["n_rows"], rivals, table.keys)
     unbeaten = compared.where(f"rival IS NULL OR rival < {ARRIVAL}")
-    table.upsert(unbeaten, {_NEWEST_RUN: max(taken_in, batch["newest"])})
+    table.upsert(unbeaten, {NEWEST_RUN: max(taken_in, batch["newest"])})
 
 
 def absorb_listings(warehouse: Warehouse, updates: DataFrame) -> None:

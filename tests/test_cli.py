@@ -64,6 +64,12 @@ def test_jobs_run_on_a_warehouse_with_the_default_market(spark, run, tmp_path):
     assert file_names(warehouse) == before
 
 
+def test_merging_one_backlog_leaves_a_warehouse_that_jobs_run_on(run, awkward_dir, tmp_path):
+    run("merge", warehouse=tmp_path, listings=table_path(awkward_dir, "listing_updates"))
+    status, printed = run("run", "dashboard_latest_rows", data=tmp_path)
+    assert status == 0 and "Alvermo" in printed
+
+
 def test_the_help_says_what_each_job_does(run, capsys):
     with pytest.raises(SystemExit):
         run("run", "--help")

@@ -160,6 +160,14 @@ def test_a_batch_of_newer_runs_is_merged_without_reading_the_table(spark, wareho
     assert stored == {"0": at(5), "1": at(4), "2": at(4)}
 
 
+def test_an_old_record_loses_in_a_branch_of_the_warehouse_too(spark, warehouse):
+    warehouse.create_raw_tables()
+    feeds.absorb_listings(warehouse, frame(spark, "listing_updates", [{"run_ts": at(2)}]))
+    branch = Warehouse.starting_from(spark, warehouse.root)
+    feeds.absorb_listings(branch, frame(spark, "listing_updates", [{"run_ts": at(1)}]))
+    assert lookup_of(branch.listings.read(), "listing_id", "ingested_at") == {"A": at(2)}
+
+
 def test_the_fact_survives_stops_between_its_tables(shuffled):
     shuffled.run(feeds.keep_fact_current, BOTH_FEEDS, stops=(1, 3))
     shuffled.assert_gives(shuffled.warehouse.fact.read(), feeds_sql.CURRENT_FACT_SQL)

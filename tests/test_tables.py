@@ -88,6 +88,13 @@ def test_a_branch_goes_its_own_way(spark, reopen, tmp_path):
     assert (content_of(branch.read()), content_of(trunk.read())) == ({1: 10, 2: 3}, {1: 3, 2: 20})
 
 
+def test_folders_in_use_are_known_under_any_path_to_the_table(spark, reopen, tmp_path):
+    table = reopen()
+    table.replace(pairs(spark, {1: 1}))
+    (tmp_path / "link").symlink_to(tmp_path / "a table")
+    assert KeyedTable(spark, tmp_path / "link", table.schema, table.keys).unused_folders(1) == []
+
+
 def test_a_compacted_table_is_found_again_without_its_catalogue_entry(spark, reopen):
     reopen().replace(pairs(spark, {key: key for key in range(40)}))
     reopen().compact()
