@@ -7,7 +7,8 @@ lies under the threshold. Links, and what the markup itself calls a menu, advert
 as tags and not as text.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,10 @@ _SLICE_BYTES = 4 << 20
 # Elements that are only ever a part of an article, and those that carry its running text.
 _PARTS = frozenset("blockquote dd dl figure li ol p pre section table tbody thead tr ul".split())
 _RUNNING_TEXT = HEADINGS | _PARTS
+_WHOLE_PAGE = ("", "html", "body")
+# A region under the page's title outweighs one this many times its size, such as a long comment.
+_TITLE_WEIGHT = 4
+_BOX_LINES, _THREAD_BOXES = 4, 3
 
 
 def smoothed(ratios: np.ndarray, deviation: float) -> np.ndarray:
@@ -34,13 +39,9 @@ def smoothed(ratios: np.ndarray, deviation: float) -> np.ndarray:
 
 
 def cluster_threshold(values: np.ndarray) -> float:
-    """The least value of the upper cluster, in the split that leaves the least variance."""
-    ordered = np.sort(values)
-    if len(ordered) == 1:
-        return ordered[0]
-    n_low = np.arange(1, len(ordered))
-    shortfall = np.cumsum(ordered - ordered.mean())[:-1]
-    return ordered[1 + np.argmax(shortfall**2 / (n_low * n_low[::-1]))]
+    """The least value of the upper of the two tightest clusters, with the lower centred on 0."""
+    falling = np.sort(values)[::-1]
+    return falling[np.argmax(np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1))]
 
 
 def _span(element: Element) -> slice:
@@ -48,7 +49,7 @@ def _span(element: Element) -> slice:
 
 
 def _is_wrapper(element: Element, text_share: float, holds_title: bool) -> bool:
-    """Layouts also wrap the article in a form, or in something named after the sidebar beside it."""
+    """Layouts also wrap the article in a form, or in something named after its sidebar."""
     if element.tag in ("html", "body", "form"):
         return text_share > 0.9
     return element.tag not in ("header", "aside") and holds_title and text_share > 0.5
@@ -69,31 +70,59 @@ def _may_be_content(lines: list[Line], elements: list[Element], chars: np.ndarra
     return allowed & in_main if chars[allowed & in_main].any() else allowed
 
 
+def _in_threads(lines: list[Line], elements: list[Element], is_prose: np.ndarray) -> np.ndarray:
+    """Which lines are in a series of like boxes of a link and some text: comments or teasers."""
+    series, inside = defaultdict(list), np.zeros(len(lines), bool)
+    for box in elements:
+        own = is_prose[_span(box)]
+        if 1 < len(own) <= _BOX_LINES and box.tag != "tr" and own.any() and not own.all():
+            series[box.parent, box.tag, box.classes].append(_span(box))
+    for spans in series.values():
+        for span in spans:
+            inside[span] |= len(spans) >= _THREAD_BOXES
+    return inside
+
+
 def _holder(element: Element) -> Element:
-    """The element around a line that could be a whole article."""
-    for outer in element.lineage():
-        is_part = outer.tag in _PARTS or outer.end_line - outer.first_line < 2
-        if outer.is_main or not is_part:
-            break
-    return outer
+    """The marked article around a line, or else the nearest element that could be a whole one."""
+    around = list(element.lineage())
+    marked = (outer for outer in around if outer.tag == "article")
+    whole = (
+        outer
+        for outer in around
+        if outer.is_main or (outer.tag not in _PARTS and outer.end_line - outer.first_line > 1)
+    )
+    return next(chain(marked, whole), around[-1])
+
+
+def _title_line(lines: list[Line], first: int, holder: Element) -> int:
+    """Where an article begins whose body begins at `first`: at its title, if it has one above."""
+    if any(line.element.tag == "h1" for line in lines[_span(holder)]):
+        return first
+    around = {outer for outer in islice(holder.lineage(), 3) if outer.tag not in _WHOLE_PAGE}
+    for index in reversed(range(first)):
+        if lines[index].element.tag == "h1" and _holder(lines[index].element) in around:
+            return index
+    is_heading = [line.element.tag in HEADINGS for line in lines[first - 1 : first + 1]]
+    return first - (first > 0 and is_heading == [True, False])
 
 
 def _fitted(lines: list[Line], weights: np.ndarray) -> np.ndarray:
     """Which lines lie in the element that holds the heaviest regions, or in its like siblings."""
     votes = Counter()
     for index in np.flatnonzero(weights):
-        holder = _holder(lines[index].element)
-        votes[next((outer for outer in holder.lineage() if outer.is_main), holder)] += weights[index]
-    best = max(votes, key=votes.get)
+        votes[_holder(lines[index].element)] += weights[index]
+    titled = {_holder(line.element) for line in lines if line.element.tag == "h1"}
+    best = max(votes, key=lambda holder: votes[holder] * _TITLE_WEIGHT ** (holder in titled))
     inside = np.zeros(len(lines), bool)
     inside[_span(best)] = True
     for other in votes:
         if best.classes and (other.parent, other.classes) == (best.parent, best.classes):
-            inside[_span(other)] = True
-    if best.tag in ("", "html", "body"):
+            inside[_span(other)] = best not in titled or other is best
+    if best.tag in _WHOLE_PAGE:
         inside &= (weights > 0) | [line.element.tag in _RUNNING_TEXT for line in lines]
-    if (first := inside.argmax()) and lines[first - 1].element.tag in HEADINGS:
-        inside[first - 1] = True
+    first = int(inside.argmax())
+    inside[_title_line(lines, first, best) : first] = True
     return inside
 
 
@@ -105,11 +134,13 @@ def main_text(html: str | None, smoothing_lines: float = SMOOTHING_LINES) -> str
     chars = np.array([max(len(line.text) - line.n_linked, 0) for line in lines])
     is_prose = chars >= [line.n_linked for line in lines]
     allowed = _may_be_content(lines, elements, chars * is_prose)
+    if (is_prose & (unthreaded := allowed & ~_in_threads(lines, elements, is_prose))).any():
+        allowed = unthreaded
     chars *= allowed & is_prose
     if not chars.any():
         return ""
-    # On a log scale one very long paragraph doesn't make a cluster by itself.
-    ratios = np.log1p(smoothed(chars / [max(line.n_tags, 1) for line in lines], smoothing_lines))
+    # Roots keep one very long paragraph from making a cluster by itself.
+    ratios = np.sqrt(smoothed(chars / [max(line.n_tags, 1) for line in lines], smoothing_lines))
     in_region = ratios >= min(cluster_threshold(ratios), ratios[chars > 0].max())
     is_sentence = np.array([line.element.tag in ("p", *HEADINGS) for line in lines])
     kept = _fitted(lines, chars * in_region) & allowed & (is_prose | in_region & is_sentence)

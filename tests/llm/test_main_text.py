@@ -17,7 +17,9 @@ STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[
 AS_DIVS = STORY.replace("<p>", "<div>").replace("</p>", "</div>")
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(3, n)}</a>' for n in range(6)) + "</ul>"
 ASIDE = prose(25, "aside")
-REMARKS = "".join(f"<div><div><a href='/u'>Kim</a></div><p>{prose(70, n)}</p></div>" for n in range(5))
+REMARKS = "".join(
+    f"<div><div><a href='/u'>Kim</a></div><p>{prose(70, n)}</p></div>" for n in range(5)
+)
 LAYOUTS = {
     "marked": f"""<header>{ASIDE}</header><nav>{LINKS}</nav><main><article>{STORY}
         <aside>{ASIDE}</aside><form>{ASIDE}</form></article>
@@ -34,6 +36,9 @@ LAYOUTS = {
     "in a form": f"<body><form>{LINKS}<div>{STORY}</div></form></body>",
     "sections": f"""<div>{LINKS}</div><div><h1>{BLOCKS[0]}</h1><section><p>{BLOCKS[1]}<p>{BLOCKS[2]}
         </section><section><p>{BLOCKS[3]}<ul><li>{BLOCKS[4]}<li>{BLOCKS[5]}</ul></section></div>""",
+    "remarks in main": f"<div><h1>Site</h1>{LINKS}</div><main><div>{STORY}</div>{REMARKS}</main>",
+    "plain remarks": f"<div>{STORY}</div><div>{f'<p>{prose(100, 5)}</p>' * 4}</div>",
+    "lead apart": "<div>" + STORY.replace("<p>Yes", "<div><p>Yes") + f"</div>{REMARKS}</div>",
     "own header": "<article><header>" + STORY.replace("</h1>", "</h1><p>By Kim</p></header>"),
 }
 
@@ -56,7 +61,8 @@ def test_smoothing_and_clustering():
     assert cluster_threshold(np.array([9.0, 1, 8, 2, 0, 10])) == 8
 
 
-_FRAGMENTS = "<p> </p> <div> </div> <nav> <a/href> <li> <td> <br> <![x <!-- <svg> <h1> &# < > a b".split()
+_FRAGMENTS = """<p> </p> <div> </div> <nav> <a/href> <li> <td> <br> <![x <!-- <svg> <h1>
+    &# < > a b""".split()
 
 
 @settings(database=None, deadline=None, max_examples=400)
