@@ -80,7 +80,7 @@ def _grown(examples: np.ndarray, positive: np.ndarray) -> list[Condition]:
 
 
 def _pruned(rule: list[Condition], examples: np.ndarray, positive: np.ndarray) -> list[Condition]:
-    """The shortest start of the rule that corrects the most verdicts; none if no start convinces."""
+    """The shortest start of the rule that corrects the most verdicts, if any start convinces."""
     best, best_margin, covered = [], 0, np.ones(len(examples), bool)
     for length, condition in enumerate(rule, 1):
         covered &= condition.holds(examples)

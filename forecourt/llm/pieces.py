@@ -73,11 +73,15 @@ class PieceCodec:
         id_lists = id_lists.fill_null(pa.scalar([], id_lists.type))
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         is_valid = (ids >= 0) & (ids < len(self.spellings))
-        data, ends = flat_bytes(self.spellings.take(np.where(is_valid, ids, self.model.file.unk_id())))
+        data, ends = flat_bytes(
+            self.spellings.take(np.where(is_valid, ids, self.model.file.unk_id()))
+        )
         bounds = id_lists.offsets.to_numpy()
         texts = cut_bytes(data, ends[bounds - bounds[0]]).to_pylist()
         added = b" " * self.marks_start
-        return pa.array([text.removeprefix(added).decode(errors="replace") for text in texts], "string")
+        return pa.array(
+            [text.removeprefix(added).decode(errors="replace") for text in texts], "string"
+        )
 
 
 def _shared_model(spark: SparkSession, model_path: str):

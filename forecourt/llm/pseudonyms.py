@@ -115,7 +115,9 @@ _DATE_LAYOUTS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 
 
 def _in_date_layout(use: Callable[[str], str]) -> str:
-    cases = (f"WHEN contains(value, '{s}') THEN {use(layout)}" for s, layout in _DATE_LAYOUTS.items())
+    cases = (
+        f"WHEN contains(value, '{s}') THEN {use(layout)}" for s, layout in _DATE_LAYOUTS.items()
+    )
     return f"CASE {' '.join(cases)} END"
 
 
@@ -205,7 +207,9 @@ FORMATS = {
         f"{_luhn_remainder(_digits_of('value'))} = 0",
         _card,
     ),
-    "ssn": Format(r"\d{3}-\d\d-\d{4}", "value NOT RLIKE '^(000|666|9)|-00-|-0000'", _social_security),
+    "ssn": Format(
+        r"\d{3}-\d\d-\d{4}", "value NOT RLIKE '^(000|666|9)|-00-|-0000'", _social_security
+    ),
     "date": Format(
         r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
         f"year({_DAY}) div 100 IN (19, 20)",

@@ -125,7 +125,9 @@ def judge_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
     included, or with over half its words repeated. Every row gives one row, whether its id is null
     or repeated, and other columns are ignored.
     """
-    return _judged(documents, rules).select("row.doc_id", *STATISTICS, "base_failed", "kept", "rule")
+    return _judged(documents, rules).select(
+        "row.doc_id", *STATISTICS, "base_failed", "kept", "rule"
+    )
 
 
 def good_documents(documents: DataFrame, rules: DecisionList) -> DataFrame:

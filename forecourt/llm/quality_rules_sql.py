@@ -7,9 +7,11 @@ WITH parsed AS (
         [line FOR line IN string_split(whole, chr(10))
             IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
-placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parsed),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parsed),
 windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS gram
+    SELECT doc_id, place,
+        word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS gram
     FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY place)),
 twice AS (
     SELECT doc_id, place FROM windows WHERE gram IS NOT NULL

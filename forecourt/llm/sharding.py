@@ -99,7 +99,7 @@ def communication_matrix(sizes: DataFrame, n_sources: int, n_shards: int, seed:
 
 def _addressed(permuted: DataFrame, matrix: DataFrame, n_shards: int) -> DataFrame:
     """Give each row the `shard` in whose stretch of its partition's quota its place falls."""
-    running = "aggregate(quota, array(0L), (starts, n) -> starts || array(element_at(starts, -1) + n))"
+    running = "aggregate(quota, array(0L), (sums, n) -> sums || array(element_at(sums, -1) + n))"
     stretches = measured(matrix.selectExpr("source", f"{running} AS starts"), "8 * size(starts)")
     steps = ", ".join(str(1 << bit) for bit in reversed(range(n_shards.bit_length())))
     bisected = f"""aggregate(array({steps}), 0,

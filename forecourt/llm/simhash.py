@@ -31,7 +31,9 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The SimHash of UTF-8 text as a signed 64-bit number; 0 if it has no word."""
     words = text.lower().split()
     shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), ">u8")
+    hashes = np.fromiter(
+        map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), ">u8"
+    )
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
 

@@ -18,7 +18,8 @@ def bigrams_of(text, vocabulary):
 
 def direct_model(texts, vocabulary):
     counts = Counter(pair for text in texts for pair in bigrams_of(text, vocabulary))
-    seen, followers = Counter(first for first, _ in counts.elements()), Counter(a for a, _ in counts)
+    seen = Counter(first for first, _ in counts.elements())
+    followers = Counter(first for first, _ in counts)
     leaders = Counter(second for _, second in counts)
 
     def bits(first, second):
@@ -59,7 +60,9 @@ def test_empty_tables_give_uniform_models_and_no_rows(spark):
 
 
 def test_junk_that_no_label_names_scores_worse_than_prose(spark, sample_dir):
-    documents, labels = (spark.read.parquet(f"{sample_dir}/{t}.parquet") for t in ("documents", "labels"))
+    documents, labels = (
+        spark.read.parquet(f"{sample_dir}/{t}.parquet") for t in ("documents", "labels")
+    )
     unseen = cross_entropy_scores(spark, sample_dir).join(labels, "doc_id", "left_anti")
     kinds = unseen.join(documents, "doc_id").selectExpr("contains(text, ' | ') AS junk", "score")
     means = dict(kinds.groupBy("junk").avg("score").collect())

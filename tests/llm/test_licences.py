@@ -11,7 +11,16 @@ import pytest
 from forecourt.llm.licence_texts import STANDARD_TEMPLATES
 from forecourt.llm.licences import licence_matches, scan_licences, template_table
 from forecourt.llm.queries import document_licences
-from tests.llm.texts import LONG_TEXT, ODD_ROWS, by_id, in_order, plan_of, prose, table, with_clashes
+from tests.llm.texts import (
+    LONG_TEXT,
+    ODD_ROWS,
+    by_id,
+    in_order,
+    plan_of,
+    prose,
+    table,
+    with_clashes,
+)
 
 FULL_TEXTS = dict(sorted(STANDARD_TEMPLATES, key=lambda template: len(template[1])))
 
@@ -25,7 +34,9 @@ def test_pruning_loses_no_best_match(spark):
     draw = random.Random(1)
     templates = [(f"T{n}", " ".join(draw.choices("abcdef", k=4 + 5 * n))) for n in range(9)]
     texts = [
-        " ".join(word for word in (template * draw.choice([1, 1, 2])).split() if draw.random() < 0.9)
+        " ".join(
+            word for word in (template * draw.choice([1, 1, 2])).split() if draw.random() < 0.9
+        )
         for _, template in templates * 12
     ]
     found = by_id(scan_licences(table(spark, texts), template_table(spark, templates), 0.7))
@@ -43,9 +54,15 @@ def test_files_headers_and_sentences_are_recognised(spark):
     cases = [
         (f"MIT License\n\nCopyright (c) 2020 Nobody\n\n{FULL_TEXTS['MIT']}", ["MIT"]),
         (f"/*\n{header('Apache-2.0')}*/\n{around}", ["Apache-2.0"]),
-        (FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder nor", "Acme nor"), ["BSD-3-Clause"]),
+        (
+            FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder nor", "Acme nor"),
+            ["BSD-3-Clause"],
+        ),
         (f"{around}\n{FULL_TEXTS['BSD-2-Clause'].replace('1. ', '* ')}", ["BSD-2-Clause"]),
-        (f"{header('GPL-2.0')}{around}. RELEASED under the MIT licence. {around}", ["GPL-2.0", "MIT"]),
+        (
+            f"{header('GPL-2.0')}{around}. RELEASED under the MIT licence. {around}",
+            ["GPL-2.0", "MIT"],
+        ),
         (f"{around}\nLicensed under CC BY-NC 4.0.\nOf the.", ["CC-BY-NC-4.0"]),
         ("This work is licensed under the terms that we agreed on.", []),
     ]
@@ -55,7 +72,9 @@ def test_files_headers_and_sentences_are_recognised(spark):
 
 
 def test_odd_rows_and_empty_tables(spark):
-    stated = [*[(8, f"{LONG_TEXT}\nReleased under the MIT License.")] * 2, (None, FULL_TEXTS["MIT"])]
+    stated = [
+        *[(8, f"{LONG_TEXT}\nReleased under the MIT License.")] * 2, (None, FULL_TEXTS["MIT"])
+    ]
     documents = with_clashes(table(spark, ODD_ROWS + stated))
     expected = [(doc_id, None, None, []) for doc_id, _ in ODD_ROWS]
     expected += [(doc_id, "MIT", 1.0, ["MIT"]) for doc_id, _ in stated]

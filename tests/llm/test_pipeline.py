@@ -21,13 +21,15 @@ def test_each_stage_removes_or_changes_what_it_should(spark, tmp_path):
     table(spark, [leak]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
 
     library = SentencePieceProcessor(model_file=piece_model_path())
-    found = {row.doc_id: library.decode(row.token_ids) for row in run(spark, str(tmp_path)).collect()}
+    found = {
+        row.doc_id: library.decode(row.token_ids) for row in run(spark, str(tmp_path)).collect()
+    }
     assert sorted(found) == [0, 5, *range(101, 160, 2)]
     assert found[0] == clean
     assert found[5][:-16] == texts[5][:-16] and found[5][-16:].isdigit() and card not in found[5]
 
 
-def test_odd_rows_and_clashing_columns_pass_through_without_broadcasts(spark, sample_dir, monkeypatch):
+def test_odd_rows_and_clashing_columns_pass_without_broadcasts(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(corpus, "BROADCAST_BYTES", -1)
     documents = with_clashes(table(spark, ODD_ROWS))
     ids = [[4, 5, 5, 5, None], [1, 4, 5, 5, 6, 7, None], *[[doc_id for doc_id, _ in ODD_ROWS]] * 3]

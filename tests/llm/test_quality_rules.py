@@ -55,11 +55,14 @@ def test_the_first_rule_that_holds_is_named(spark):
 
 
 def test_held_out_labels_are_predicted(spark, larger_dir):
-    documents, labels = (spark.read.parquet(f"{larger_dir}/{t}.parquet") for t in ("documents", "labels"))
+    documents, labels = (
+        spark.read.parquet(f"{larger_dir}/{t}.parquet") for t in ("documents", "labels")
+    )
     rules = learn_quality_rules(documents, labels.where("doc_id % 4 > 0"), training_rows=1500)
     held_out = labels.where("doc_id % 4 = 0")
     verdicts = judge_quality(documents.join(held_out, "doc_id"), rules).where("NOT base_failed")
-    assert verdicts.join(held_out, "doc_id").selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.97
+    accuracy = verdicts.join(held_out, "doc_id").selectExpr("avg(int(kept = (quality = 1)))")
+    assert accuracy.first()[0] > 0.97
     plan = plan_of(good_documents(documents, rules))
     assert not re.search("Python|Arrow|Exchange", plan) and plan.count("regexp_extract_all") == 1
 

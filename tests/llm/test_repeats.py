@@ -23,7 +23,9 @@ def plain_removal(rows, min_bytes):
             if (window := data[start : start + min_bytes]) in seen:
                 gone[start : start + min_bytes] = b"\1" * min_bytes
             seen.add(window)
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = [
+            list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone
+        ]
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         results[doc_id, text] = doc_id, len(data), [(run[0], run[-1] + 1) for run in runs], kept
     return in_order(results[row] for row in rows)
@@ -52,7 +54,9 @@ def patchwork(seed, periodic_patches=True):
 @pytest.mark.parametrize("seed", range(20))
 def test_the_scan_gives_all_maximal_repeats_with_all_occurrences(seed):
     draw = random.Random(seed)
-    strings = [bytes(draw.choices(b"\0a\xff"[: 1 + seed % 3], k=draw.randint(1, 25))) for _ in range(4)]
+    strings = [
+        bytes(draw.choices(b"\0a\xff"[: 1 + seed % 3], k=draw.randint(1, 25))) for _ in range(4)
+    ]
     places, suffixes, first = defaultdict(list), [], 0
     for string in strings:
         for start in range(len(string)):
@@ -75,7 +79,9 @@ def test_the_scan_gives_all_maximal_repeats_with_all_occurrences(seed):
     assert sorted(found) == sorted(expected)
 
 
-@pytest.mark.parametrize(("min_bytes", "shard_segments"), [(100, 4096), (100, 3), (40, 20), (8, 50)])
+@pytest.mark.parametrize(
+    ("min_bytes", "shard_segments"), [(100, 4096), (100, 3), (40, 20), (8, 50)]
+)
 def test_removal_equals_looking_up_every_window(spark, min_bytes, shard_segments):
     rows = patchwork(min_bytes + shard_segments)
     assert removal(table(spark, rows), min_bytes, shard_segments) == plain_removal(rows, min_bytes)
@@ -112,7 +118,9 @@ def test_groups_are_true_and_their_later_occurrences_are_what_is_removed(spark,
         everywhere = sum(text.startswith(repeat, at) for text in holders for at in range(len(text)))
         assert len(repeat) == size and len(set(places)) == count
         assert count == everywhere or is_periodic
-        later |= {(key, at) for key, start in sorted(places)[1:] for at in range(start, start + size)}
+        later |= {
+            (key, at) for key, start in sorted(places)[1:] for at in range(start, start + size)
+        }
     removed = [(doc_id, span) for doc_id, _, spans, _ in plain_removal(rows, 100) for span in spans]
     assert later == {(doc_id, at) for doc_id, span in removed for at in range(*span)}
 

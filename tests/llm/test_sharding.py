@@ -9,7 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from forecourt.llm.queries import shard_manifest
-from forecourt.llm.sharding import communication_matrix, hypergeometric, shuffled_shards, write_shards
+from forecourt.llm.sharding import (
+    communication_matrix,
+    hypergeometric,
+    shuffled_shards,
+    write_shards,
+)
 from tests.llm.texts import ODD_ROWS, in_order, plan_of, table, with_clashes
 
 
@@ -66,7 +71,9 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_written_parts_hold_their_slots_in_order(spark, tmp_path):
     write_shards(spark.range(300), str(tmp_path / "shards"), 20)
     parts = sorted(tmp_path.glob("shards/shard=3/part=*"), key=lambda part: int(part.name[5:]))
-    assert [slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()] == [*range(15)]
+    assert [
+        slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()
+    ] == [*range(15)]
 
 
 def test_the_manifest_is_exact_and_needs_no_python(spark, sample_dir):

@@ -24,7 +24,8 @@ def plain_fingerprint(text):
 def plain_groups(values, max_distance=4):
     """For each value, the least index that it reaches."""
     values = np.array(values, np.uint64)
-    linked, least = np.bitwise_count(values[:, None] ^ values) <= max_distance, np.arange(len(values))
+    linked = np.bitwise_count(values[:, None] ^ values) <= max_distance
+    least = np.arange(len(values))
     while (least != (reached := np.where(linked, least, len(values)).min(axis=1))).any():
         least = reached
     return least.tolist()

@@ -70,12 +70,18 @@ def test_stock_phrases_and_blocks_lose_no_match(spark):
             if (coverage := covered / len(item.split())) >= 0.5:
                 expected.append((doc_id, item_id, coverage))
     for block_bytes in (1000, 10**6):
-        found = tiled_matches(table(spark, texts), benchmark_of(spark, items), block_bytes=block_bytes)
-        assert sorted(map(tuple, found.select("doc_id", "item_id", "coverage").collect())) == expected
+        found = tiled_matches(
+            table(spark, texts), benchmark_of(spark, items), block_bytes=block_bytes
+        )
+        assert sorted(
+            map(tuple, found.select("doc_id", "item_id", "coverage").collect())
+        ) == expected
 
 
 def test_odd_rows_and_empty_tables(spark):
-    items = [(1, None), (2, ""), (3, "日本語"), (None, LONG_TEXT[-300:]), *[(4, prose(80, "twice"))] * 2]
+    items = [
+        (1, None), (2, ""), (3, "日本語"), (None, LONG_TEXT[-300:]), *[(4, prose(80, "twice"))] * 2
+    ]
     documents, benchmark = with_clashes(table(spark, ODD_ROWS)), benchmark_of(spark, items)
     verdicts = contamination(documents, benchmark).collect()
     assert len(verdicts) == len(ODD_ROWS)
