@@ -104,17 +104,18 @@ def _wide_pivot(points: DataFrame, locations: list[str]) -> DataFrame:
 
 
 def price_chart(fact: DataFrame, picked: Pick = None) -> DataFrame:
-    """The `price_pivot` of those picked locations that have prices, in code point order.
+    """The `price_pivot` of all picked locations that have prices, in code point order.
 
-    A table can't have a column for each of millions of locations. Beyond the session's
-    `spark.sql.pivotMaxValues` the same points come as (`ts_hour`, `location`, `avg_price_sek`).
+    The locations become the schema. For more than a table should have columns, use `price_points`.
     """
     points = _chart_points(fact, picked)
-    most_columns = int(fact.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = points.select("location").distinct().orderBy("location").take(most_columns + 1)
-    if len(found) > most_columns:
-        return points.orderBy("ts_hour", "location")
-    return _wide_pivot(points, [row.location for row in found])
+    found = points.select("location").distinct().toArrow()["location"]
+    return _wide_pivot(points, sorted(found.to_pylist()))
+
+
+def price_points(fact: DataFrame, picked: Pick = None) -> DataFrame:
+    """The cells of `price_chart` as rows of (`ts_hour`, `location`, `avg_price_sek`), in order."""
+    return _chart_points(fact, picked).orderBy("ts_hour", "location")
 
 
 def dashboard_fact_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,12 @@ def test_the_default_chart_holds_every_point_under_a_usable_name(fact, tmp_path)
     chart.write.parquet(str(tmp_path / "chart"))
 
 
-def test_too_many_locations_for_columns_give_the_same_points_as_rows(spark, fact):
+def test_the_chart_keeps_its_shape_however_many_locations_there_are(spark, fact):
     with settings(spark, {"spark.sql.pivotMaxValues": "5"}):
         chart = dashboard.price_chart(fact)
-    assert values(chart) == sorted(values(fact, "ts_hour", "location", "avg_price_sek"))
+    assert len(chart.columns) == 1 + fact.select("location").distinct().count()
+
+
+def test_the_points_can_be_had_as_rows(fact):
+    points = values(dashboard.price_points(fact))
+    assert points == sorted(values(fact, "ts_hour", "location", "avg_price_sek"))
