@@ -35,18 +35,22 @@ _ELEMENT_TYPES = {
 _TIMES = rf"\A(?:{MINUTE_PATTERN}(?:,|\z))*+\z"
 # An array element that is a string but no date, wherever in the body it stands.
 _STRAY_STRING = r'[\[,]\s*+"(?!\d{4}-)[^"]*+"\s*+[,\]]'
+# The seal is the body's own hash, which it can't hold, so no body can close the envelope early.
+_SEAL = "string(xxhash64(payload))"
+_ENVELOPE = f"""concat('{{"bodies":[', payload, ',{{"seal":"', {_SEAL}, '"}}]}}')"""
+# Nor may it open the envelope anew, for which it must spell the key, plainly or with escapes.
+_IS_ONE_ENVELOPE = rf"""if(contains(payload, 'bodies') OR contains(payload, r'\u00'),
+    array_size(json_object_keys({_ENVELOPE})) = 1, true)"""
 
 
 def _read_body(element_types: Mapping[str, str]) -> Column:
     """The `payload` with its measures as arrays of these types; `unreadable` if they aren't.
 
-    The parser stops after one value, so the body is put in an envelope that text after it breaks.
+    The parser stops after one value, so the body is put in an envelope, followed by a seal.
     """
     series = ", ".join(f"{name}: ARRAY<{kind}>" for name, kind in element_types.items())
-    body = f"STRUCT<hourly: STRUCT<time: ARRAY<STRING>, {series}>>"
-    envelope = F.expr("""concat('{"bodies":[', payload, '],"closed":true}')""")
-    schema = f"bodies ARRAY<{body}>, closed BOOLEAN, unreadable STRING"
-    return F.from_json(envelope, schema, _STRICT_JSON)
+    body = f"STRUCT<hourly: STRUCT<time: ARRAY<STRING>, {series}>, seal: STRING>"
+    return F.from_json(F.expr(_ENVELOPE), f"bodies ARRAY<{body}>, unreadable STRING", _STRICT_JSON)
 
 
 def _series(read: str, name: str) -> str:
@@ -56,7 +60,8 @@ def _series(read: str, name: str) -> str:
 def _is_well_laid_out(read: str) -> str:
     hours = f"array_size({_series(read, 'time')})"
     lengths = (f"coalesce(array_size({_series(read, name)}), {hours})" for name in MEASURES)
-    whole = f"{read}.unreadable IS NULL AND {read}.closed AND array_size({read}.bodies) = 1"
+    whole = f"""{read}.unreadable IS NULL AND array_size({read}.bodies) = 2
+        AND get({read}.bodies, 1).seal = {_SEAL} AND {_IS_ONE_ENVELOPE}"""
     return " AND ".join([whole, *(f"{length} = {hours}" for length in lengths)])
 
 
