@@ -152,7 +152,8 @@ class PriceModel:
         rows = self.trend.applied_to(listings)
         for factor, keys in _FACTORS.items():
             known = self.effects.where(F.col("factor") == factor)
-            rows = rows.join(known.selectExpr(*keys, f"effect AS {factor}_effect"), keys, "left")
+            effects = known.selectExpr(*keys, f"effect AS {factor}_effect")
+            rows = join_per_group(rows, effects, keys, listings.columns[0], "left")
         vehicle = sum(F.expr(f"coalesce({factor}_effect, 0)") for factor in _VEHICLE_FACTORS)
         anywhere = F.col("trend_price") + vehicle + self.trend.price_per_km * F.col("extra_km")
         here = anywhere * F.expr("1 + coalesce(location_effect, 0)")
@@ -160,10 +161,12 @@ class PriceModel:
         return rows.select(*listings.columns, estimate)
 
 
-def price_estimates(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+def price_estimates(
+    spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT, location: str | None = None
+) -> DataFrame:
     """Learn prices from the earlier listings, save the model, and value the newer ones with it."""
     earlier, newer = split_at(read_table(spark, data_dir, "vehicle_listings"), cut)
-    location = scratch_folder(spark, "price_model")
+    location = location or scratch_folder(spark, "price_model")
     PriceModel.fit(earlier).save(location)
     estimated = PriceModel.load(spark, location).estimate(newer)
     return estimated.select("listing_id", "price_sek", "estimated_price_sek")

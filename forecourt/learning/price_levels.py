@@ -3,50 +3,80 @@
 Log prices are fitted, by least squares, as a location's effect plus a vehicle type's. For given
 location effects the best type effects are plain means, which leaves one linear equation per
 location. Conjugate gradients solve those equations. Each step is two joins and two aggregates on
-the table of (location, type) counts, and only a few scalars leave the cluster.
+the table of (location, type) counts. That is laid out once by location and once by type, so only
+vectors and partial sums move, and only a few scalars leave the cluster.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.components import connected_components
+from forecourt.operators.joins import join_per_group
+from forecourt.operators.sizing import estimated_bytes
 from forecourt.schemas import VEHICLE_TYPE
-from forecourt.session import run_together, written, written_with_totals
+from forecourt.session import (
+    run_together,
+    scratch_folder,
+    written,
+    written_and_counted,
+    written_with_totals,
+)
+from forecourt.sources import bucketed
 from forecourt.sources.datasets import read_table
 
-_MOST_STEPS = 1000
+_CELLS_PER_SALT = 100_000
 # Solved once no location's equation asks for a greater change of its effect than this.
 _TOLERANCE = 1e-10
 
 
 def _cells(listings: DataFrame) -> DataFrame:
-    """Per location and type: `n` listings, their `share` of the type and log price `excess`."""
+    """Per location and type: `n` listings, their `share` of the type and log price `excess`.
+
+    The cells of a type that is offered in very many places are spread over `n_salts` salts.
+    """
     cells = written(
         listings.where("price_sek > 0")
         .groupBy("location", *VEHICLE_TYPE)
         .agg(F.expr("count(*) AS n"), F.expr("sum(ln(price_sek)) AS log_sum"))
     )
-    types = written(
-        cells.groupBy(*VEHICLE_TYPE)
-        .agg(F.expr("sum(n) AS type_n"), F.expr("sum(log_sum) / sum(n) AS type_mean"))
-        .withColumn("type_no", F.monotonically_increasing_id())
+    types = cells.groupBy(*VEHICLE_TYPE).agg(
+        F.expr("sum(n) AS type_n"),
+        F.expr("sum(log_sum) / sum(n) AS type_mean"),
+        F.expr("min(location) AS hub"),
+        F.expr(f"count(*) div {_CELLS_PER_SALT} + 1 AS n_salts"),
     )
+    numbered = types.withColumn("type_no", F.monotonically_increasing_id())
     return written(
-        cells.join(types, VEHICLE_TYPE).selectExpr(
-            "location", "type_no", "n", "n / type_n AS share", "log_sum - n * type_mean AS excess"
+        join_per_group(cells, numbered, VEHICLE_TYPE, "location").selectExpr(
+            "location",
+            "hub",
+            "type_no",
+            "n_salts",
+            "pmod(xxhash64(location), n_salts) AS salt",
+            "n",
+            "n / type_n AS share",
+            "log_sum - n * type_mean AS excess",
         )
     )
 
 
-def _with_response(state: DataFrame, cells: DataFrame) -> DataFrame:
+def _laid_out(cells: DataFrame, *keys: str) -> DataFrame:
+    spark = cells.sparkSession
+    path = scratch_folder(spark, "cells")
+    buckets = bucketed.write(cells, path, keys, estimated_bytes(cells))
+    return bucketed.read(spark, path, cells.schema, keys, buckets)
+
+
+def with_response(state: DataFrame, by_location: DataFrame, by_type: DataFrame) -> DataFrame:
     """Add how much of each location's excess a move along `direction` explains."""
     type_shifts = (
-        cells.join(state, "location")
-        .groupBy("type_no")
+        by_location.join(state, "location")
+        .groupBy("type_no", "n_salts")
         .agg(F.expr("sum(share * direction) AS type_shift"))
+        .selectExpr("type_no", "explode(sequence(0, n_salts - 1)) AS salt", "type_shift")
     )
     absorbed = (
-        cells.join(type_shifts, "type_no")
+        by_type.join(type_shifts, ["type_no", "salt"])
         .groupBy("location")
         .agg(F.expr("sum(n * type_shift) AS absorbed"))
     )
@@ -57,9 +87,10 @@ def _with_response(state: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _location_effects(cells: DataFrame) -> DataFrame:
     """One least-squares `effect` per location. It is unique up to a shift of each connected set."""
+    layouts = _laid_out(cells, "location"), _laid_out(cells, "type_no", "salt")
     # `gain` inverts the equation's own coefficient, which is 0 where no type is shared.
-    state = written(
-        cells.groupBy("location").agg(
+    state, n_locations = written_and_counted(
+        layouts[0].groupBy("location").agg(
             F.expr("sum(n) AS listings_cnt"),
             F.expr("coalesce(try_divide(1, sum(n * (1 - share))), 0) AS gain"),
             F.expr("sum(excess) AS residual"),
@@ -67,7 +98,8 @@ def _location_effects(cells: DataFrame) -> DataFrame:
         )
     )
     stride = momentum = 0.0
-    for _ in range(_MOST_STEPS):
+    # Exact arithmetic would need a step per location at most. The rest allows for rounding.
+    for _ in range(10 * n_locations + 10):
         residual = f"(residual - {stride!r}D * response)"
         moved = state.selectExpr(
             "location",
@@ -78,7 +110,7 @@ def _location_effects(cells: DataFrame) -> DataFrame:
             f"gain * {residual} + {momentum!r}D * direction AS direction",
         )
         state, sums = written_with_totals(
-            _with_response(moved, cells),
+            with_response(moved, *layouts),
             worst="coalesce(max(abs(gain * residual)), 0)",
             error="sum(gain * residual * residual)",
             curvature="sum(direction * response)",
@@ -91,13 +123,12 @@ def _location_effects(cells: DataFrame) -> DataFrame:
         stride = sums["error"] / sums["curvature"]
         next_error = sums["error"] - 2 * stride * sums["overlap"] + stride**2 * sums["reach"]
         momentum = max(next_error, 0.0) / sums["error"]
-    raise RuntimeError(f"The price levels didn't settle in {_MOST_STEPS} steps.")
+    raise RuntimeError("Rounding keeps the price levels from settling.")
 
 
 def _connected_sets(cells: DataFrame) -> DataFrame:
     """Each location's `market`: the least location that shared vehicle types lead to."""
-    hubs = cells.groupBy("type_no").agg(F.expr("min(location) AS hub"))
-    links = cells.join(hubs, "type_no").select("location", "hub").distinct()
+    links = cells.select("location", "hub").distinct()
     return connected_components(links).toDF("location", "market")
 
 
@@ -111,7 +142,7 @@ def price_levels(listings: DataFrame) -> DataFrame:
     centres = placed.groupBy("market").agg(
         F.expr("sum(listings_cnt * effect) / sum(listings_cnt) AS centre")
     )
-    return placed.join(centres, "market").selectExpr(
+    return join_per_group(placed, centres, ["market"], "location").selectExpr(
         "location", "listings_cnt", "exp(effect - centre) AS price_level"
     )
 

@@ -1,142 +1,120 @@
 """Each model's price against age, fitted so that slips and placeholder prices barely matter.
 
-The line minimises the Huber loss. Listings are first reduced to weighted (age, price) points.
-A model with few enough points is then solved inside one task, and any other by passes over its
-points across the cluster. Both describe the line by its `level` at the model's mean age and its
-`tilt` per standard deviation of age.
+The line minimises the Huber loss. Listings are first reduced to weighted (age, price) points. Each
+step is one aggregate over them, for all unsettled models at once: it tries several damped Newton
+steps and keeps each model's best. A line is described by its `level` at the model's mean age and
+its `tilt` per standard deviation of age, `z`.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.vehicles import vehicle_age
 from forecourt.learning.depreciation import FEWEST_LISTINGS
+from forecourt.operators.joins import join_per_group
+from forecourt.operators.ranking import top_per_key
+from forecourt.operators.sizing import row_bytes
 from forecourt.session import written, written_with_totals
 from forecourt.sources.datasets import read_table
 
 # Residuals up to this size count quadratically, and larger ones linearly.
 HUBER_SEK = 20_000
-POINTS_PER_TASK = 50_000
+# A line is settled once no other can have a mean loss that is lower by this share, or by this much.
+TOLERANCE = 1e-7
 
 _MODEL = ["make", "model"]
-_LINES = "make STRING, model STRING, level DOUBLE, tilt DOUBLE, mean_loss DOUBLE"
-_MOST_STEPS = 1000
-# A line is settled once the squared pull of the residuals on it is this small beside its loss.
-_SETTLED = 1e-10
 # How much curvature far points get in a step. 1 is reweighted least squares, which is slow but
 # never overshoots, and 0 would be Newton's step, which is exact once near the minimum.
-_CAUTION = 0.25 ** np.arange(16)
+_CAUTIONS = [0.25**power for power in range(12)]
 
 
-def _huber_line(design: np.ndarray, price: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
-    """The best level and tilt and their mean loss, for weights that sum to 1."""
+def _loss_sums() -> list[str]:
+    """What a line's loss, its slope and curvature, and a bound on the least loss are made of."""
+    trusts = {"near": "int(pull = residual)", "far": "if(pull = residual, 0, pull / residual)"}
+    terms = {
+        "mean_loss": "pull * (residual - pull / 2)",
+        "lift": "pull",
+        "turn": "pull * z",
+        "pull_squared": "pull * pull",
+        "offset": "residual",
+        "slant": "residual * z",
+        **{f"{side}{n}": trust + " * z" * n for side, trust in trusts.items() for n in range(3)},
+    }
+    return [f"sum(weight * {term}) AS {name}" for name, term in terms.items()]
 
-    def loss(line: np.ndarray) -> float:
-        size = np.abs(price - line @ design)
-        capped = np.minimum(size, HUBER_SEK)
-        return weight @ (capped * (size - capped / 2))
 
-    line = np.array([np.median(price), 0.0])
-    for _ in range(_MOST_STEPS):
-        residual = price - line @ design
-        pull = design @ (weight * residual.clip(-HUBER_SEK, HUBER_SEK))
-        trust = HUBER_SEK / np.maximum(np.abs(residual), HUBER_SEK)
-        trusted = design * weight * trust
-        near, far = ((trusted * side) @ design.T for side in (trust == 1, trust < 1))
-        steps = (np.linalg.lstsq(near + caution * far, pull)[0] for caution in _CAUTION)
-        better = min((line + step for step in steps), key=loss)
-        if loss(better) >= loss(line):
-            break
-        line = better
-    return *line, loss(line)
-
-
-def _fit_in_task(points: pa.Table) -> pa.Table:
-    z, price, weight = (points[name].to_numpy() for name in ("z", "price", "weight"))
-    fit = _huber_line(np.stack([np.ones_like(z), z]), price, weight)
-    line = {name: [value] for name, value in zip(("level", "tilt", "mean_loss"), fit)}
-    return pa.table({**{name: points[name][:1] for name in _MODEL}, **line})
+def _stepped(points: DataFrame, lines: DataFrame, n_bytes: int) -> DataFrame:
+    """Each model's best among its `trials`, with the next ones to try unless it is settled.
 
+    By duality, any pulls within the Huber limit that sum to no lift and no turn give a lower bound
+    on the loss. Such pulls are made from the line's own by projecting and shrinking them.
+    """
+    tried = (
+        join_per_group(points, lines.drop("level", "tilt"), _MODEL, "price", n_bytes=n_bytes)
+        .selectExpr(*points.columns, "mean_loss AS last_loss", "inline(trials)")
+        .withColumn("residual", F.expr("price - level - tilt * z"))
+        .withColumn("pull", F.expr(f"greatest(least(residual, {HUBER_SEK}), -{HUBER_SEK})"))
+        .groupBy(*_MODEL, "last_loss", "level", "tilt")
+        .agg(F.expr("max(abs(z)) AS widest"), *map(F.expr, _loss_sums()))
+    )
+    shrink = f"({HUBER_SEK} / ({HUBER_SEK} + abs(lift) + abs(turn) * widest))"
+    least = f"""{shrink} * (mean_loss + pull_squared / 2 - lift * offset - turn * slant)
+        - {shrink} * {shrink} * (pull_squared - lift * lift - turn * turn) / 2"""
+    # The most cautious step lowers the loss unless rounding hides what is left to gain.
+    is_open = f"mean_loss - ({least}) > {TOLERANCE} * (mean_loss + 1) AND mean_loss < last_loss"
+    s0, s1, s2 = (f"(near{n} + caution * far{n})" for n in range(3))
+    cautions = ", ".join(f"{caution}D" for caution in _CAUTIONS)
+    trials = f"""array_distinct(filter(
+        transform(array({cautions}), caution -> named_struct(
+            'level', level + try_divide({s2} * lift - {s1} * turn, {s0} * {s2} - {s1} * {s1}),
+            'tilt', tilt + try_divide({s0} * turn - {s1} * lift, {s0} * {s2} - {s1} * {s1}))),
+        line -> line.level IS NOT NULL) || array(struct(level, tilt)))"""
+    return top_per_key(tried, _MODEL, ["mean_loss", "level", "tilt"], 1).selectExpr(
+        *_MODEL, "level", "tilt", "mean_loss", f"if({is_open}, {trials}, NULL) AS trials"
+    )
 
-def _fit_across_cluster(points: DataFrame) -> DataFrame:
-    """Reweighted least squares for all models at once, with one aggregate per step.
 
-    It starts from the lines through a coarse histogram of the points, and so needs few steps.
-    """
-    sums = [
-        "sum(trust) AS s0",
-        "sum(trust * z) AS s1",
-        "sum(trust * z * z) AS s2",
-        "sum(trust * residual) AS lift",
-        "sum(trust * residual * z) AS turn",
-        "sum(weight * capped * (abs(residual) - capped / 2)) AS mean_loss",
-    ]
-    bins = [F.expr("rint(20 * asinh(z))"), F.expr("rint(200 * asinh(price / 1e5))")]
-    histogram = points.groupBy(*_MODEL, *bins).agg(
-        F.expr("sum(weight * z) / sum(weight) AS z"),
-        F.expr("sum(weight * price) / sum(weight) AS price"),
-        F.expr("sum(weight) AS weight"),
+def _settled_lines(points: DataFrame) -> DataFrame:
+    """Step from a flat line at the median price until every model is settled."""
+    lines = points.groupBy(*_MODEL).agg(F.expr("percentile_approx(price, 0.5, 100) AS level"))
+    lines = lines.selectExpr(
+        "*",
+        "0D AS tilt",
+        "double('inf') AS mean_loss",
+        "array(struct(level, 0D AS tilt)) AS trials",
     )
-    rough = histogram.select(*points.columns).groupBy(*_MODEL).applyInArrow(_fit_in_task, _LINES)
-    lines = written(rough.drop("mean_loss"))
-    for _ in range(_MOST_STEPS):
-        weighed = points.join(lines, _MODEL).selectExpr(
-            "*",
-            "price - level - tilt * z AS residual",
-            f"least(abs(residual), {HUBER_SEK}) AS capped",
-            f"weight * {HUBER_SEK} / greatest(abs(residual), {HUBER_SEK}) AS trust",
-        )
-        fits, totals = written_with_totals(
-            weighed.groupBy(*lines.columns).agg(*map(F.expr, sums)),
-            pull="max((lift * lift + turn * turn) / (mean_loss + 1))",
-        )
-        if totals["pull"] < _SETTLED:
-            return fits.select(*lines.columns, "mean_loss")
-        lines = fits.selectExpr(
-            *_MODEL,
-            "level + (s2 * lift - s1 * turn) / (s0 * s2 - s1 * s1) AS level",
-            "tilt + (s0 * turn - s1 * lift) / (s0 * s2 - s1 * s1) AS tilt",
-        )
-    raise RuntimeError(f"The robust fit didn't settle in {_MOST_STEPS} steps.")
+    open_bytes = f"sum(if(trials IS NULL, NULL, {row_bytes(lines)} + 32 * size(trials)))"
+    while True:
+        lines, totals = written_with_totals(lines, n_bytes=open_bytes)
+        if totals["n_bytes"] is None:
+            return lines
+        moved = _stepped(points, lines.where("trials IS NOT NULL"), totals["n_bytes"])
+        lines = lines.where("trials IS NULL").union(moved)
 
 
-def robust_fits(
-    listings: DataFrame,
-    fewest_listings: int = FEWEST_LISTINGS,
-    points_per_task: int = POINTS_PER_TASK,
-) -> DataFrame:
+def robust_fits(listings: DataFrame, fewest_listings: int = FEWEST_LISTINGS) -> DataFrame:
     """Per make and model with enough listings and two ages: the line and its mean loss."""
     counts = written(
         listings.groupBy(
             *_MODEL, vehicle_age().alias("age"), F.expr("CAST(price_sek AS DOUBLE) AS price")
         ).count()
     )
-    ages = counts.groupBy(*_MODEL, "age").agg(F.expr("sum(count) AS n"), F.expr("count(*) AS size"))
+    ages = counts.groupBy(*_MODEL, "age").agg(F.expr("sum(count) AS n"))
     of_model = f"OVER (PARTITION BY {', '.join(_MODEL)})"
-    models, totals = written_with_totals(
+    models = written(
         ages.selectExpr("*", f"sum(n * 1D * age) {of_model} / sum(n) {of_model} AS mean_age")
         .groupBy(*_MODEL, "mean_age")
         .agg(
             F.expr("sum(n) AS listings_cnt"),
             F.expr("count(*) AS n_ages"),
             F.expr("sqrt(sum(n * pow(age - mean_age, 2)) / sum(n)) AS age_spread"),
-            F.expr(f"sum(size) > {points_per_task:d} AS is_large"),
         )
-        .where(f"listings_cnt >= {fewest_listings:d} AND n_ages > 1"),
-        large="count_if(is_large)",
+        .where(f"listings_cnt >= {fewest_listings:d} AND n_ages > 1")
     )
-
-    def points_of(chosen: DataFrame) -> DataFrame:
-        return counts.join(chosen, _MODEL).selectExpr(
-            *_MODEL, "(age - mean_age) / age_spread AS z", "price", "count / listings_cnt AS weight"
-        )
-
-    small, large = models.where("NOT is_large"), models.where("is_large")
-    lines = points_of(small).groupBy(*_MODEL).applyInArrow(_fit_in_task, _LINES)
-    if totals["large"]:
-        lines = lines.union(_fit_across_cluster(written(points_of(large))))
+    points = join_per_group(counts, models, _MODEL, "price").selectExpr(
+        *_MODEL, "(age - mean_age) / age_spread AS z", "price", "count / listings_cnt AS weight"
+    )
+    lines = _settled_lines(written(points))
     return lines.join(models, _MODEL).selectExpr(
         *_MODEL,
         "listings_cnt",

@@ -3,6 +3,10 @@
 The expected count is the location's level times a factor for the hour of the week times a factor
 for the weather. All locations share the factors, so a small place borrows the rhythm of the large
 ones and contributes only its own level.
+
+Each past week counts by its share of all listings, so stray early rows don't water the level down,
+and the coming week is expected to be as busy as that of a typical listing. Only hours with listings
+or a reading are ever rows: what the others add to a place's exposure is computed.
 """
 
 from datetime import datetime
@@ -19,12 +23,12 @@ from forecourt.functions.timestamps import (
     is_on_the_hour,
 )
 from forecourt.learning.holdout import DEFAULT_CUT
+from forecourt.operators.joins import join_per_group
 from forecourt.operators.sizing import never_broadcast
-from forecourt.session import written
+from forecourt.session import written, written_with_totals
 from forecourt.sources.datasets import read_table
 
 WEEK_HOURS = 168
-HISTORY_WEEKS = 3
 
 # Unknown, dry, dry with frost, light precipitation and heavier precipitation.
 _CONDITIONS = 5
@@ -38,76 +42,90 @@ _PRIOR_LISTINGS = 20
 _SWEEPS = 5
 
 
-def _hours(
-    listings: DataFrame, weather: DataFrame, places: DataFrame, first: int, last: int
-) -> DataFrame:
-    """Every place and hour from `first` to `last`, with its count, weekly `slot` and weather."""
-    keys, within = ["location", "hour"], f"hour BETWEEN {first} AND {last}"
+def _history(listings: DataFrame, places: DataFrame, start: int) -> DataFrame:
+    """The `count` of each configured place in each hour before `start` that has listings."""
     counts = listings.groupBy("location", hour_number("listing_ts").alias("hour")).count()
-    readings = weather.where(is_on_the_hour("ts_hour")).withColumn("hour", hour_number("ts_hour"))
-    return (
-        places.selectExpr("location", f"explode(sequence({first}L, {last}L)) AS hour")
-        .join(counts.where(within), keys, "left")
-        .join(never_broadcast(readings.where(within)), keys, "left")
-        .select(
-            *keys,
-            F.expr("coalesce(count, 0) AS actual_cnt"),
-            hour_of_week("hour").alias("slot"),
-            F.expr(f"{_CONDITION} AS condition"),
-        )
-    )
+    return counts.where(f"hour < {start}").join(places, "location", "left_semi")
 
 
-def _shared_factor(history: DataFrame) -> Column:
-    """Fit the factors by proportional scaling, on a table with a cell per slot and condition."""
-    means = history.groupBy("location").agg(F.avg("actual_cnt").alias("flat"))
-    cells = (
-        history.join(means, "location")
-        .groupBy("slot", "condition")
-        .agg(F.sum("actual_cnt"), F.sum("flat"))
-    )
-    seen, flat = np.zeros((2, WEEK_HOURS, _CONDITIONS))
-    for slot, condition, *sums in cells.collect():
-        seen[slot, condition], flat[slot, condition] = sums
+def _shared_factors(seen: DataFrame, exposed: DataFrame, n_listings: int) -> tuple[np.ndarray, ...]:
+    """Fit the factors by proportional scaling, on a table with a cell per slot and condition.
+
+    Without them every slot would get as many listings. What the hours with a reading leave of that
+    falls to unknown weather.
+    """
+
+    def by_cell(hours: DataFrame, amount: str) -> np.ndarray:
+        table, cells = np.zeros((WEEK_HOURS, _CONDITIONS)), [hour_of_week("hour"), "condition"]
+        for slot, condition, total in hours.groupBy(*cells).agg(F.expr(f"sum({amount})")).collect():
+            table[slot, condition or 0] += total
+        return table
+
+    counted, flat = by_cell(seen, "count"), by_cell(exposed, "place_count * week_share")
+    flat[:, 0] = n_listings / WEEK_HOURS - flat[:, 1:].sum(axis=1)
 
     def ratio(expected: np.ndarray, axis: int) -> np.ndarray:
-        totals = (table.sum(axis, keepdims=True) + _PRIOR_LISTINGS for table in (seen, expected))
+        totals = (table.sum(axis, keepdims=True) + _PRIOR_LISTINGS for table in (counted, expected))
         return np.divide(*totals)
 
     by_weather = 1.0
     for _ in range(_SWEEPS):
         by_slot = ratio(flat * by_weather, axis=1)
         by_weather = ratio(flat * by_slot, axis=0)
-    slots, conditions = (", ".join(f"{x}D" for x in table.flat) for table in (by_slot, by_weather))
-    return F.expr(f"array({slots})[slot] * array({conditions})[condition]")
+    return by_slot.ravel(), by_weather.ravel()
+
+
+def _looked_up(factors: np.ndarray, index: Column | str) -> Column:
+    return F.get(F.expr(f"array({', '.join(f'{factor}D' for factor in factors)})"), index)
 
 
 def forecast_volume(
-    listings: DataFrame,
-    weather: DataFrame,
-    places: DataFrame,
-    cut: datetime,
-    history_weeks: int = HISTORY_WEEKS,
+    listings: DataFrame, weather: DataFrame, places: DataFrame, cut: datetime
 ) -> DataFrame:
     """For each place and hour of the week from `cut`: `forecast_cnt`, and `actual_cnt` to check.
 
-    Only listings before the hour of `cut` influence the forecast.
+    All listings before the hour of `cut` influence the forecast, and no others.
     """
-    start = hours_since_epoch(cut)
-    first, last = start - history_weeks * WEEK_HOURS, start + WEEK_HOURS - 1
-    hours = written(_hours(listings, weather, places, first, last))
-    is_past = F.col("hour") < start
-    hours = hours.withColumn("factor", _shared_factor(hours.where(is_past)))
-    level = F.sum("actual_cnt") / F.sum("factor")
-    levels = hours.where(is_past).groupBy("location").agg(level.alias("level"))
+    start, keys = hours_since_epoch(cut), ["location", "hour"]
+    week = F.expr(f"({start} - 1 - hour) div {WEEK_HOURS}").alias("week")
+    readings = weather.where(is_on_the_hour("ts_hour")).select(
+        "location", hour_number("ts_hour").alias("hour"), F.expr(f"{_CONDITION} AS condition")
+    )
+    history = written(_history(listings, places, start))
+    totals = history.groupBy("location").agg(F.sum("count").alias("place_count"))
+    weeks, market = written_with_totals(
+        history.groupBy(week).agg(F.sum("count").alias("n")),
+        n_listings="coalesce(sum(n), 0)",
+        usual_share=f"coalesce(sum(pow(n, 2)) / pow(sum(n), 2) / {WEEK_HOURS}, 0)",
+    )
+    shares = weeks.selectExpr("week", f"n / {market['n_listings'] * WEEK_HOURS} AS week_share")
+    past = readings.where(f"hour < {start}").select("*", week)
+    exposed = join_per_group(past, shares, ["week"], "location").join(totals, "location")
+    seen = history.join(never_broadcast(past), keys, "left")
+    by_slot, by_weather = _shared_factors(seen, exposed, market["n_listings"])
+
+    slot_factor = _looked_up(by_slot, hour_of_week("hour"))
+    surplus = slot_factor * _looked_up(
+        by_weather - by_weather[0], "condition"
+    ) * F.col("week_share")
+    exposure = F.expr("coalesce(surplus, 0)") + float(by_slot.mean() * by_weather[0])
+    levels = totals.join(
+        exposed.groupBy("location").agg(F.sum(surplus).alias("surplus")), "location", "left"
+    ).select("location", (F.col("place_count") / exposure * market["usual_share"]).alias("level"))
+
+    ahead = f"hour >= {start} AND hour < {start + WEEK_HOURS}"
+    actual = listings.groupBy("location", hour_number("listing_ts").alias("hour")).count()
+    factor = slot_factor * _looked_up(by_weather, F.expr("coalesce(condition, 0)"))
     return (
-        hours.where(~is_past)
-        .join(levels, "location")
+        places.selectExpr("location", f"explode(sequence({start}L, {start + WEEK_HOURS - 1})) hour")
+        .join(actual.where(ahead), keys, "left")
+        .join(never_broadcast(readings.where(ahead)), keys, "left")
+        .join(levels, "location", "left")
         .select(
             "location",
             hour_start("hour").alias("ts_hour"),
-            "actual_cnt",
-            F.expr("level * factor AS forecast_cnt"),
+            F.expr("coalesce(count, 0) AS actual_cnt"),
+            (F.expr("coalesce(level, 0)") * factor).alias("forecast_cnt"),
         )
     )
 

@@ -53,15 +53,18 @@ def join_per_group(
     spread_by: str,
     how: Literal["inner", "left"] = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
+    n_bytes: int | None = None,
 ) -> DataFrame:
     """Join rows to figures that were worked out for each of their groups, some of which are hot.
 
-    The figures are stored and measured first. Up to `broadcast_bytes` they are broadcast, and the
-    rows aren't shuffled at all. Beyond that, each hot group's rows are salted by the column
-    `spread_by`, and its figures are copied to every salt.
+    The figures are stored and measured first, unless `n_bytes` bounds them already. Up to
+    `broadcast_bytes` they are broadcast, and the rows aren't shuffled at all. Beyond that, each hot
+    group's rows are salted by the column `spread_by`, and its figures are copied to every salt.
     """
-    per_group, totals = written_with_totals(per_group, n_bytes=f"sum({row_bytes(per_group)})")
-    if (totals["n_bytes"] or 0) <= broadcast_bytes:
+    if n_bytes is None:
+        per_group, totals = written_with_totals(per_group, n_bytes=f"sum({row_bytes(per_group)})")
+        n_bytes = totals["n_bytes"] or 0
+    if n_bytes <= broadcast_bytes:
         return rows.join(F.broadcast(per_group), list(keys), how)
     return _salted_join(rows, per_group, list(keys), spread_by, how)
 

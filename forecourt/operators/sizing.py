@@ -17,7 +17,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate. It is huge for a source whose size is unknown."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -35,7 +35,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     pass for small. The table is hashed per task while each task's share is safely small, and
     beyond that it is sorted and merged, which can spill.
     """
-    fits = _estimated_bytes(rows) <= shuffle_tasks(rows.sparkSession) * _HASHED_BYTES_PER_TASK
+    fits = estimated_bytes(rows) <= shuffle_tasks(rows.sparkSession) * _HASHED_BYTES_PER_TASK
     return rows.hint("shuffle_hash" if fits else "merge")
 
 
@@ -57,7 +57,7 @@ def join_side(rows: DataFrame, n_rows: int) -> DataFrame:
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are costly to process, unless their files already fill every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) >= cores * _SCANNED_BYTES_PER_TASK:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * _SCANNED_BYTES_PER_TASK:
         return rows
     return rows.repartition(cores, *keys)
 

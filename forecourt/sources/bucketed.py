@@ -17,13 +17,23 @@ def _catalogue_name(path: str) -> str:
     return f"forecourt_snapshot_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
 
 
+def layout(keys: Sequence[str], buckets: int) -> str:
+    """The clause that tells the catalogue how such a folder is divided."""
+    # With several keys the rows are sorted from the last, which no join on them can make use of.
+    order = f"SORTED BY ({keys[0]})" if len(keys) == 1 else ""
+    return f"CLUSTERED BY ({', '.join(keys)}) {order} INTO {buckets:d} BUCKETS"
+
+
 def write(rows: DataFrame, path: str, keys: Sequence[str], expected_bytes: int) -> int:
-    """Write `rows` to a new folder with one file per bucket; returns the number of buckets."""
+    """Write `rows` to a new folder with one file per bucket; returns the number of buckets.
+
+    Files are sorted by the last key first, so that a filter on an hour skips most of their pages.
+    """
     spark = rows.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, expected_bytes // _BUCKET_BYTES)
     buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    writer.saveAsTable(_catalogue_name(path), format="parquet", path=path)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.sortBy(*reversed(keys)).saveAsTable(_catalogue_name(path), format="parquet", path=path)
     return buckets
 
 
@@ -31,11 +41,10 @@ def read(
     spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int
 ) -> DataFrame:
     """The rows that `write` stored. Joining or grouping them by `keys` needs no shuffle."""
-    name, key_list = _catalogue_name(path), ", ".join(keys)
+    name = _catalogue_name(path)
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet
-        CLUSTERED BY ({key_list}) SORTED BY ({key_list}) INTO {buckets:d} BUCKETS
-        LOCATION :path""",
+        {layout(keys, buckets)} LOCATION :path""",
         {"path": path},
     )
     return spark.table(name)

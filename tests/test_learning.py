@@ -17,7 +17,7 @@ from forecourt.learning.segments import FEATURES, Segmentation, market_segments
 from forecourt.learning.volume import forecast_volume, listing_volume_forecast
 from forecourt.schemas import VEHICLE_TYPE
 from forecourt.sources.datasets import read_table
-from tests.support import assert_same_table, frame, lookup_of, run_sql, values, write_dataset
+from tests.support import assert_same_table, at, frame, lookup_of, run_sql, values, write_dataset
 
 
 def as_pandas(rows):
@@ -119,9 +119,9 @@ def test_robust_lines_reach_the_least_loss_also_among_wild_prices(spark):
     assert_least_huber_loss(listings, robust_fits(listings))
 
 
-def test_a_model_too_large_for_one_task_gets_the_same_line(spark, awkward_dir):
+def test_robust_lines_reach_the_least_loss_on_awkward_rows(spark, awkward_dir):
     listings = listings_in(spark, awkward_dir)
-    assert_least_huber_loss(listings, robust_fits(listings, points_per_task=50))
+    assert_least_huber_loss(listings, robust_fits(listings))
 
 
 def dense_price_levels(listings):
@@ -220,6 +220,17 @@ def test_the_forecast_beats_each_locations_mean(spark, sample_dir):
     assert outcome["hours_each"] == 168 and outcome["well_formed"] and outcome["ratio"] <= 0.8
 
 
+def test_listings_of_any_age_move_the_forecast(spark):
+    offers = [("Old", -5000 - hour) for hour in range(30)] + [("New", hour) for hour in range(60)]
+    rows = [{"location": place, "listing_ts": at(hour)} for place, hour in offers]
+    places = frame(spark, "weather_locations", [{"location": "Old"}, {"location": "New"}])
+    tables = frame(spark, "vehicle_listings", rows), frame(spark, "weather_hourly", []), places
+    weekly = dict(
+        forecast_volume(*tables, DEFAULT_CUT).groupBy("location").sum("forecast_cnt").collect()
+    )
+    assert weekly["New"] == pytest.approx(2 * weekly["Old"]) and weekly["Old"] > 0
+
+
 def test_the_forecast_ignores_later_listings_and_needs_no_history(spark, awkward_dir):
     listings, weather, places = (
         read_table(spark, awkward_dir, name)
