@@ -143,10 +143,12 @@ def _listings_and_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]
     return [read_table(spark, data_dir, name) for name in ("vehicle_listings", "listing_updates")]
 
 
-def listing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_version_history(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Store every version of each listing with its period of validity, which upserts forget."""
     history = version_history(*_listings_and_updates(spark, data_dir))
-    location = scratch_folder(spark, "listing_versions")
+    location = location or scratch_folder(spark, "listing_versions")
     table = KeyedTable(spark, location, history.schema, [*LISTING_KEY, "version_no"])
     table.replace(history)
     return table.read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import join_per_group
 from forecourt.operators.ordering import with_running_total
 from forecourt.operators.ranking import latest_per_key
 from forecourt.schemas import LISTING_COLUMNS, LISTING_KEY
@@ -68,7 +69,7 @@ def resent_copies(files: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(run_ts, file_name)) AS original"), F.expr("count(*) AS sent"))
         .where("sent > 1")
     )
-    copies = digests.join(originals, "digest")
+    copies = join_per_group(digests, originals, ["digest"], "file_name")
     return (
         with_running_total(copies, ["digest"], ["run_ts", "file_name"], weight="1")
         .where("weight_before > 0")

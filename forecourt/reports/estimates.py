@@ -19,6 +19,7 @@ PRICE_BANDS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # From here on, a price with six decimals has more digits than a double keeps.
 _LONG_PRICE_SEK = 10**9
 FREQUENT_SHARE = 0.002
+_MERGING_LANES = 512
 SAMPLE_SIZE = 100
 
 
@@ -58,25 +59,33 @@ def price_bands(listings: DataFrame) -> DataFrame:
         .groupBy(*day, "rough")
         .agg(F.min("price_sek"))
     )
-    for index, name in enumerate(PRICE_BANDS):
-        estimate = bands.withColumn("rough", F.expr(f"estimates[{index}]"))
-        bands = estimate.join(long_prices.toDF(*day, "rough", name), [*day, "rough"], "left")
-        bands = bands.withColumn(name, F.coalesce(name, F.col("rough").try_cast(AMOUNT)))
-    return bands.select(*day, "listings_cnt", *PRICE_BANDS)
+    return (
+        bands.selectExpr(*day, "listings_cnt", "posexplode(estimates) AS (band, rough)")
+        .join(long_prices.toDF(*day, "rough", "exact"), [*day, "rough"], "left")
+        .groupBy(*day, "listings_cnt")
+        .pivot("band", list(range(len(PRICE_BANDS))))
+        .agg(F.min(F.coalesce("exact", F.col("rough").try_cast(AMOUNT))))
+        .toDF(*day, "listings_cnt", *PRICE_BANDS)
+    )
 
 
 def frequent_offers(listings: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """Every location, make and model with at least `share` of all listings, in one pass.
 
     None with under half that share appears, and `approx_cnt` is off by less than a quarter of
-    it. Each task keeps a frequent-items sketch of fixed size, so no offers are shuffled.
+    it. Each task keeps a frequent-items sketch of fixed size, so no offers are shuffled. The
+    sketches are merged in two levels, so that the last task gets a fixed number of them.
     """
     offer = f"to_json(array({', '.join(OFFER_GROUP)}))"
     reported, tracked = round(2 / share), round(16 / share)
-    summary = listings.agg(
-        F.expr("count(*) AS total"),
-        F.expr(f"approx_top_k({offer}, {reported}, {tracked}) AS frequent"),
-    )
+    sketch = f"approx_top_k_accumulate({offer}, {tracked}) AS sketch"
+    sketched = F.expr("count(*) AS n"), F.expr(sketch)
+    lanes = listings.withColumn("lane", F.spark_partition_id() % _MERGING_LANES).groupBy("lane")
+    # Merging needs at least one sketch, which an empty table's lanes wouldn't give.
+    blank = listings.limit(0).coalesce(1).agg(*sketched)
+    sketches = lanes.agg(*sketched).drop("lane").union(blank)
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
+    summary = sketches.agg(F.expr("sum(n) AS total"), F.expr(f"{merged} AS frequent"))
     return (
         summary.selectExpr("total", "inline(frequent)")
         .where(f"count >= {0.75 * share} * total")
@@ -101,9 +110,11 @@ def sample_per_location(listings: DataFrame, size: int = SAMPLE_SIZE, seed: int
     return drawn.join(weights, "location").select(*LISTING_COLUMNS, "weight")
 
 
-def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_listings(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Estimate each location's distinct ids per day and overall, from stored daily sketches."""
-    sketches = written(daily_id_sketches(read_table(spark, data_dir, "listing_updates")))
+    sketches = written(daily_id_sketches(read_table(spark, data_dir, "listing_updates")), location)
     return distinct_ids_from(sketches)
 
 
@@ -117,14 +128,14 @@ def approx_frequent_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_offers(read_table(spark, data_dir, "vehicle_listings"))
 
 
-def approx_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_known_ids(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Sort the incoming ids into those that are surely new and those that may be stored.
 
     The answer comes from a stored Bloom filter of about three bytes per stored id, so plain
     inserts can be told apart without reading the listings.
     """
     stored = bloom_filter(read_table(spark, data_dir, "vehicle_listings"), "listing_id")
-    summary = written(stored.sortWithinPartitions("word"))
+    summary = written(stored.sortWithinPartitions("word"), location)
     incoming = read_table(spark, data_dir, "listing_updates").select("listing_id")
     return with_membership(incoming.dropna().distinct(), "listing_id", summary, "maybe_stored")
 

@@ -71,10 +71,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet, so that joins are planned on the rows' true size."""
+def written(rows: DataFrame, location: str | None = None) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, so that joins are planned on the rows' true size.
+
+    They go to the new folder `location` if one is given.
+    """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    path = str(location or scratch_folder(spark, "step"))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
