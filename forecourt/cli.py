@@ -15,7 +15,8 @@ from forecourt.plans import setup
 from forecourt.plans.exports import export_fact, write_drops
 from forecourt.plans.loads import LoadReport
 from forecourt.plans.merges import merge_listing_updates, merge_weather_updates
-from forecourt.plans.models import ModelBuild, publish_staging_views, rebuild_models
+from forecourt.plans.models import ModelBuild, publish_names, rebuild_models
+from forecourt.plans.recovery import recover_inbox
 from forecourt.plans.refresh import DropFolders, ResponseSource, load_feeds, refresh_warehouse
 from forecourt.plans.upkeep import update_models
 from forecourt.reports import dashboard
@@ -36,6 +37,7 @@ _DASHBOARD_VIEWS = {
     "feed": lambda fact, picked: dashboard.fact_feed(dashboard.in_locations(fact, picked)),
     "latest": dashboard.latest_rows,
     "chart": dashboard.price_chart,
+    "points": dashboard.price_points,
 }
 
 
@@ -98,7 +100,7 @@ def _database() -> Database:
 def _init(spark: SparkSession, args: Arguments) -> bool:
     """Create a warehouse with its places and vehicles. What exists already stays."""
     setup.initialise(
-        Warehouse(spark, args.warehouse),
+        Warehouse(spark, args.warehouse, args.name),
         _read(spark, "weather_locations", args.locations),
         _read(spark, "vehicle_catalogue", args.catalogue),
     )
@@ -127,13 +129,32 @@ def _merge(spark: SparkSession, args: Arguments) -> bool:
         merge_listing_updates(warehouse, _read(spark, "listing_updates", args.listings))
     if args.weather:
         merge_weather_updates(warehouse, _read(spark, "weather_updates", args.weather))
+    warehouse.fold_changes()
+    return True
+
+
+def _recover(spark: SparkSession, args: Arguments) -> bool:
+    """Set the inbox's faulty drops aside and load the others, without undoing newer loads."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return _deliver(recover_inbox(warehouse, _drop_folders(warehouse, args)), args)
+
+
+def _publish(spark: SparkSession, args: Arguments) -> bool:
+    """Put the raw tables, the staging views and the fact in the catalogue, and print its name."""
+    warehouse = Warehouse(spark, args.warehouse, args.name)
+    warehouse.create_raw_tables()
+    publish_names(warehouse)
+    print(warehouse.namespace.name)
     return True
 
 
 def _models(spark: SparkSession, args: Arguments) -> bool:
     """Check the staged rows and publish the fact, without loading."""
     build = update_models if args.incremental else rebuild_models
-    return _report(models=build(Warehouse(spark, args.warehouse)))
+    warehouse = Warehouse(spark, args.warehouse)
+    passed = _report(models=build(warehouse))
+    warehouse.fold_changes()
+    return passed
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> bool:
@@ -193,11 +214,12 @@ def _dashboard(spark: SparkSession, args: Arguments) -> bool:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> bool:
-    """Run Spark SQL over the raw tables, the staging views and the fact."""
+    """Run Spark SQL over the staging views and the fact, or the tables in the schema <name>_raw."""
     warehouse = Warehouse(spark, args.warehouse)
-    publish_staging_views(warehouse)
-    warehouse.fact.register_view()
-    return _deliver(spark.sql(args.query), args)
+    publish_names(warehouse)
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(warehouse.namespace.name)
+    return _deliver(session.sql(args.query), args)
 
 
 def _export(spark: SparkSession, args: Arguments) -> bool:
@@ -221,9 +243,13 @@ def _generate(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
-def _add_feeds(command: argparse.ArgumentParser, required: bool) -> None:
+def _add_inbox(command: argparse.ArgumentParser, required: bool) -> None:
     command.add_argument("--inbox", required=required, help="folder in which CSV drops arrive")
     command.add_argument("--archive", help="folder for loaded drops (default: in the warehouse)")
+
+
+def _add_feeds(command: argparse.ArgumentParser, required: bool) -> None:
+    _add_inbox(command, required)
     weather = command.add_mutually_exclusive_group(required=required)
     weather.add_argument("--fetch", action="store_true", help="for the places that `init` stored")
     weather.add_argument("--locations", help="table of other places whose weather is fetched")
@@ -252,7 +278,10 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--warehouse", required=True, help="folder of the stored tables")
         return command
 
-    _add_market(add("init", _init))
+    init, publish = add("init", _init), add("publish", _publish)
+    _add_market(init)
+    for command in (init, publish):
+        command.add_argument("--name", help="the warehouse's schema in the catalogue")
 
     load, refresh, models = add("load", _load), add("refresh", _refresh), add("models", _models)
     _add_feeds(load, required=False)
@@ -260,9 +289,11 @@ def _parser() -> argparse.ArgumentParser:
     for command in (load, refresh):
         command.add_argument("--run-ts", type=datetime.fromisoformat, help="default: now")
     for command in (refresh, models):
-        command.add_argument(
-            "--incremental", action=argparse.BooleanOptionalAction, help="apply only what changed"
-        )
+        command.add_argument("--incremental", action="store_true", help="write only what changed")
+
+    recover = add("recover", _recover)
+    _add_inbox(recover, required=True)
+    _add_output(recover)
 
     watch = add("watch", _watch)
     _add_feeds(watch, required=True)

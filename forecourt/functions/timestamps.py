@@ -3,7 +3,9 @@
 Everything works on microseconds since the epoch, so the session's time zone never matters.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,6 +94,39 @@ def from_micros(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)
 
 
+def to_micros(moment: datetime) -> int:
+    """The inverse of `from_micros`."""
+    return (moment - EPOCH) // timedelta(microseconds=1)
+
+
+def stamp_of(moment: datetime) -> str:
+    """`utc_stamp` for one Python value in UTC."""
+    return f"{moment:%Y%m%d_%H%M%S}" + f".{moment:%f}".rstrip(".0")
+
+
+def days_of_sql(instant: str) -> str:
+    """An SQL aggregate for the distinct UTC days of a column, as `on_days_sql` takes them."""
+    return f"collect_set({_floored_micros(instant, DAY_MICROS)})"
+
+
+def on_days_sql(instant: str, days: Iterable[int], most_ranges: int = 16) -> str:
+    """A condition that Parquet can skip by, and that all instants on these days meet.
+
+    It spans the days with a few ranges, leaving out the widest gaps between them.
+    """
+    days = sorted(days)
+    gaps = [
+        (last + DAY_MICROS, first) for last, first in pairwise(days) if first - last > DAY_MICROS
+    ]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most_ranges - 1]
+    edges = sorted([*days[:1], *chain(*widest), *(day + DAY_MICROS for day in days[-1:])])
+    ranges = [
+        f"{instant} >= timestamp_micros({start}) AND {instant} < timestamp_micros({end})"
+        for start, end in batched(edges, 2)
+    ]
+    return " OR ".join(ranges) or "false"
+
+
 def as_utc(moment: datetime | None) -> datetime:
     """`moment` in UTC. A time without a zone is taken as UTC, and `None` means now."""
     if moment is None:

@@ -17,7 +17,18 @@ from forecourt.learning import (
     segments,
     volume,
 )
-from forecourt.plans import archive, exports, history, merges, models, replay, upkeep
+from forecourt.plans import (
+    archive,
+    batches,
+    exports,
+    history,
+    merges,
+    models,
+    publishing,
+    recovery,
+    replay,
+    upkeep,
+)
 from forecourt.quality import audits, deliveries, gate, quarantine
 from forecourt.reports import (
     comparables,
@@ -41,18 +52,22 @@ TOPICS: dict[str, list[Job]] = {
         models.listings_hourly,
         models.fact_listings_weather_hourly,
         models.refresh_models,
+        publishing.publish_warehouse_names,
     ],
     "Loads": [
         replay.ingest_listing_drops,
         replay.ingest_weather_payloads,
+        replay.fetch_weather_service,
         replay.refresh_raw,
         replay.refresh_full,
         replay.resume_interrupted_load,
+        recovery.recover_held_drops,
         archive.compact_drop_archive,
     ],
     "Merges and history": [
         merges.upsert_listings,
         merges.upsert_weather,
+        batches.enforce_table_constraints,
         merges.fact_as_of_run,
         upkeep.fact_incremental_changes,
         upkeep.late_weather_backfill,
@@ -69,6 +84,7 @@ TOPICS: dict[str, list[Job]] = {
     "Data quality": [
         gate.quality_gate,
         gate.check_not_null,
+        gate.weather_check_failures,
         gate.check_unique,
         gate.repeated_listing_ids,
         deliveries.validate_listing_drops,

@@ -7,17 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.timestamps import as_utc, utc_stamp
+from forecourt.functions.timestamps import as_utc, to_micros, utc_stamp
 from forecourt.operators.ranking import latest_per_key
-from forecourt.schemas import LISTING_KEY
+from forecourt.schemas import LISTING_KEY, LISTING_LOAD_ORDER
 from forecourt.session import cached, observed
 from forecourt.sources.drops import as_listing_updates, drop_verdicts, typed_records
 from forecourt.sources.files import move_files
-from forecourt.sources.inbox import read_drops
-from forecourt.sources.pieces import FILE_COLUMNS, FILE_DETAILS
+from forecourt.sources.inbox import FILE_COLUMNS, FILE_DETAILS, read_drops
 from forecourt.sources.responses import RESPONSE_KEY, parse_responses, sound_readings
 from forecourt.sources.storage import Folder
 from forecourt.sources.tables import KeyedTable, Version
+from forecourt.sources.warehouse import newest_run_note, stamped
 
 _ARCHIVED_MARK = "_ARCHIVED"
 
@@ -81,8 +81,9 @@ def stage_listings_load(
             "receipt": report.receipt,
             "inbox": Folder(spark, inbox).uri,
             "archive": Folder(spark, archive).uri,
+            **newest_run_note(table, to_micros(run_ts)),
         }
-        return report, table.stage(winners.withColumnRenamed("run_ts", "ingested_at")).noting(notes)
+        return report, table.stage(stamped(winners, LISTING_LOAD_ORDER)).noting(notes)
 
 
 def archive_published_drops(table: KeyedTable) -> None:

@@ -17,7 +17,7 @@ from forecourt.schemas import AMOUNT, HOUR_KEY, READING
 from forecourt.session import run_together
 from forecourt.sources.datasets import read_table
 from forecourt.sources.tables import KeyedTable
-from forecourt.sources.warehouse import RAW_LISTINGS, RAW_WEATHER, RawVersions, Warehouse
+from forecourt.sources.warehouse import RawVersions, Warehouse
 
 STAGED_LISTINGS = "stg_vehicle_listings"
 STAGED_WEATHER = "stg_weather_hourly"
@@ -72,20 +72,30 @@ def build_fact(staged_listings: DataFrame, staged_weather: DataFrame) -> DataFra
     return hourly_totals(staged_listings).join(never_broadcast(staged_weather), HOUR_KEY, "left")
 
 
-def publish_staging_views(warehouse: Warehouse) -> RawVersions:
-    """Register the raw tables and both staging views; returns the versions that they show.
+def publish_names(warehouse: Warehouse) -> None:
+    """Put the raw tables, both staging views and the fact in the catalogue, for every session.
 
     The views name the raw tables, so they show later loads without being published again.
     """
-    shown = RawVersions(warehouse.listings.register_view(), warehouse.weather.register_view())
-    for view, columns, raw_table in (
-        (STAGED_LISTINGS, _STAGED_LISTING_COLUMNS, RAW_LISTINGS),
-        (STAGED_WEATHER, _STAGED_WEATHER_COLUMNS, RAW_WEATHER),
+    warehouse.publish_tables()
+    for view, columns, table in (
+        (STAGED_LISTINGS, _STAGED_LISTING_COLUMNS, warehouse.listings),
+        (STAGED_WEATHER, _STAGED_WEATHER_COLUMNS, warehouse.weather),
     ):
-        warehouse.spark.sql(
-            f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT {', '.join(columns)} FROM {raw_table}"
-        )
-    return shown
+        warehouse.publish_view(view, f"SELECT {', '.join(columns)} FROM {table.view}")
+
+
+def staged_at(warehouse: Warehouse, versions: RawVersions) -> tuple[DataFrame, DataFrame]:
+    """What the two staging views show at these versions, whatever is loaded meanwhile."""
+    return (
+        stage_listings(warehouse.listings.read(versions.listings_version)),
+        stage_weather(warehouse.weather.read(versions.weather_version)),
+    )
+
+
+def _fact_by_time(staged_listings: DataFrame, staged_weather: DataFrame) -> DataFrame:
+    """The fact as it is stored: in order of time, so that a scan for some days skips the rest."""
+    return build_fact(staged_listings, staged_weather).sortWithinPartitions("ts_hour")
 
 
 @dataclass(frozen=True)
@@ -116,7 +126,7 @@ def rebuild_fact_if_clean(
     build = check_staged(staged_listings, staged_weather)
     if build.passed:
         # These rows reflect no raw versions, so the fact can't catch up from them later.
-        fact.replace(build_fact(staged_listings, staged_weather), RawVersions()._asdict())
+        fact.replace(_fact_by_time(staged_listings, staged_weather), RawVersions()._asdict())
     return build
 
 
@@ -126,12 +136,13 @@ def rebuild_models(warehouse: Warehouse) -> ModelBuild:
     Raw tables seldom fail a check, so the fact is written while the checks run. Readers get it
     only once all have passed.
     """
-    basis = publish_staging_views(warehouse)
-    staged = [warehouse.spark.table(view) for view in (STAGED_LISTINGS, STAGED_WEATHER)]
-    build, version = run_together(
+    basis = warehouse.raw_versions()
+    staged = staged_at(warehouse, basis)
+    _, build, version = run_together(
         warehouse.spark,
+        lambda: publish_names(warehouse),
         lambda: check_staged(*staged),
-        lambda: warehouse.fact.stage_replacement(build_fact(*staged)),
+        lambda: warehouse.fact.stage_replacement(_fact_by_time(*staged)),
     )
     if build.passed:
         warehouse.fact.publish(version.noting(basis._asdict()))
@@ -141,9 +152,7 @@ def rebuild_models(warehouse: Warehouse) -> ModelBuild:
 def store_fact(warehouse: Warehouse) -> None:
     """Rebuild the whole fact straight from the raw tables, without views or checks."""
     basis = warehouse.raw_versions()
-    listings = stage_listings(warehouse.listings.read(basis.listings_version))
-    weather = stage_weather(warehouse.weather.read(basis.weather_version))
-    warehouse.fact.replace(build_fact(listings, weather), basis._asdict())
+    warehouse.fact.replace(_fact_by_time(*staged_at(warehouse, basis)), basis._asdict())
 
 
 def staged_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -159,16 +168,19 @@ def read_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_totals(stage_listings(read_table(spark, data_dir, "vehicle_listings")))
 
 
+def _published(warehouse: Warehouse, view: str) -> DataFrame:
+    publish_names(warehouse)
+    return warehouse.spark.table(warehouse.name_of(view))
+
+
 def stg_vehicle_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the analysts' view of the listings: each with its hour, and no audit columns."""
-    publish_staging_views(Warehouse.starting_from(spark, data_dir))
-    return spark.table(STAGED_LISTINGS)
+    return _published(Warehouse.starting_from(spark, data_dir), STAGED_LISTINGS)
 
 
 def stg_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the analysts' view of the weather: the four measures per location and hour."""
-    publish_staging_views(Warehouse.starting_from(spark, data_dir))
-    return spark.table(STAGED_WEATHER)
+    return _published(Warehouse.starting_from(spark, data_dir), STAGED_WEATHER)
 
 
 def listings_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

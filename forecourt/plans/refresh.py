@@ -13,9 +13,6 @@ from forecourt.plans.upkeep import update_models
 from forecourt.session import run_together
 from forecourt.sources.warehouse import Warehouse
 
-# Below this size, the few steps of a rebuild take less time than the many of an update.
-FULL_REBUILD_BYTES = 16 << 20
-
 # Gives the saved responses for the run at this time, fetching them first if need be.
 ResponseSource = Callable[[datetime], DataFrame]
 
@@ -58,7 +55,9 @@ def load_feeds(
         loads.append(lambda: load_listings(warehouse.listings, drops.inbox, drops.archive, run_ts))
     if responses:
         loads.append(lambda: load_weather(warehouse.weather, responses(run_ts), run_ts))
-    return run_together(warehouse.spark, *loads)
+    reports = run_together(warehouse.spark, *loads)
+    warehouse.fold_changes()
+    return reports
 
 
 def refresh_warehouse(
@@ -66,15 +65,13 @@ def refresh_warehouse(
     drops: DropFolders,
     responses: ResponseSource,
     run_ts: datetime | None = None,
-    incremental: bool | None = None,
+    incremental: bool = False,
 ) -> RefreshReport:
     """Load both feeds and, only if both loads succeed, check the models and publish the fact.
 
-    The fact is either rebuilt in full or, with `incremental`, reached from what has changed. The
-    result is the same. By default it is rebuilt until the listings outgrow `FULL_REBUILD_BYTES`.
+    The checks cover all staged rows. The fact is then rebuilt in full or, with `incremental`,
+    reached from what has changed, which gives the same rows.
     """
     loads = load_feeds(warehouse, drops, responses, run_ts)
-    if incremental is None:
-        incremental = warehouse.listings.size_in_bytes() > FULL_REBUILD_BYTES
     build = update_models if incremental else rebuild_models
     return RefreshReport(loads, build(warehouse) if all(load.succeeded for load in loads) else None)

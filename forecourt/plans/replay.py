@@ -5,15 +5,17 @@ tried on past traffic. The recorded drops become real files in an inbox again, a
 on nothing differs from a scheduled run.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.timestamps import from_micros, utc_stamp
+from forecourt.functions.timestamps import from_micros, stamp_of, utc_stamp
 from forecourt.plans.loads import load_listings, load_weather, stage_listings_load
-from forecourt.plans.models import store_fact
+from forecourt.plans.models import rebuild_models
 from forecourt.plans.refresh import DropFolders, load_feeds, refresh_warehouse
 from forecourt.schemas import BIGINT, INSTANT, TEXT, struct_of
 from forecourt.session import run_together
@@ -21,8 +23,11 @@ from forecourt.sources.datasets import read_table
 from forecourt.sources.drops import DROP_KEY, is_drop
 from forecourt.sources.files import write_files
 from forecourt.sources.inbox import list_files
+from forecourt.sources.recorded_weather import RecordedAnswers, lay_out_answers
+from forecourt.sources.storage import Folder
 from forecourt.sources.tables import KeyedTable
 from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.weather_service import Transport, WeatherService
 
 _LOAD_LOG = struct_of(
     feed=TEXT, run_ts=INSTANT, inputs=BIGINT, status=TEXT, rows_submitted=BIGINT, table_rows=BIGINT
@@ -64,8 +69,17 @@ class Replay:
 
     def folders_of(self, run_ts: datetime) -> DropFolders:
         """The folders for one run: it sees only its own delivery."""
-        stamp = f"{run_ts:%Y%m%d_%H%M%S}" + f".{run_ts:%f}".rstrip(".0")
-        return DropFolders(f"{self.inbox}/{stamp}", self.archive)
+        return DropFolders(f"{self.inbox}/{stamp_of(run_ts)}", self.archive)
+
+    def load_drops(self) -> None:
+        """Deliver the recorded files, and run one load for each of their runs."""
+        _, runs = run_together(
+            self.warehouse.spark, self.deliver_drops, lambda: run_times(self.drops)
+        )
+        for run_ts in runs:
+            folders = self.folders_of(run_ts)
+            load_listings(self.warehouse.listings, folders.inbox, folders.archive, run_ts)
+            self.warehouse.fold_changes()
 
     def responses_of(self, run_ts: datetime) -> DataFrame:
         """The responses that one run saved."""
@@ -102,10 +116,7 @@ def account_for_files(listings: KeyedTable, inbox: str, archive: str) -> DataFra
 def ingest_listing_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each recorded run's drops from an inbox; returns the final listings table."""
     replay = Replay(spark, data_dir)
-    replay.deliver_drops()
-    for run_ts in run_times(replay.drops):
-        folders = replay.folders_of(run_ts)
-        load_listings(replay.warehouse.listings, folders.inbox, folders.archive, run_ts)
+    replay.load_drops()
     return replay.warehouse.listings.read()
 
 
@@ -114,13 +125,38 @@ def ingest_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir)
     for run_ts in run_times(replay.responses):
         load_weather(replay.warehouse.weather, replay.responses_of(run_ts), run_ts)
+        replay.warehouse.fold_changes()
     return replay.warehouse.weather.read()
 
 
+def fetch_weather_service(
+    spark: SparkSession, data_dir: str, transport_at: Callable[[datetime], Transport] | None = None
+) -> DataFrame:
+    """Fetch and load all configured places for each recorded run; returns the saved responses.
+
+    `transport_at` gives each run's transport. By default the recorded responses answer, errors
+    included. `loaded` is false for all responses of a run in which one was faulty.
+    """
+    replay, service = Replay(spark, data_dir), WeatherService()
+    root, places = replay.warehouse.root, read_table(spark, data_dir, "weather_locations")
+    recordings = Folder(spark, f"{root}/recordings").uri
+    if transport_at is None:
+        lay_out_answers(replay.responses, places, service, recordings)
+    fetches = [replay.responses.limit(0).withColumn("loaded", F.lit(False))]
+    for run_ts in run_times(replay.responses):
+        recorded = RecordedAnswers(f"{recordings}/{stamp_of(run_ts)}")
+        asking = replace(service, transport=transport_at(run_ts) if transport_at else recorded)
+        saved = asking.fetch(places, f"{root}/responses", run_ts)
+        report = load_weather(replay.warehouse.weather, saved, run_ts)
+        fetches.append(saved.withColumn("loaded", F.lit(report.succeeded)))
+    return reduce(DataFrame.union, fetches)
+
+
 def refresh_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both feeds independently; returns each load's outcome and the table's size after."""
     replay = Replay(spark, data_dir)
     warehouse = replay.warehouse
+    warehouse.create_raw_tables()
 
     def logged(table: KeyedTable, reports) -> list[tuple]:
         log, size = [], None
@@ -150,7 +186,7 @@ def refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh for each recorded run; returns the fact that was published last."""
     replay = Replay(spark, data_dir)
     warehouse = replay.warehouse
-    run_together(spark, replay.deliver_drops, lambda: store_fact(warehouse))
+    run_together(spark, replay.deliver_drops, lambda: rebuild_models(warehouse))
     for run_ts in run_times(replay.drops, replay.responses):
         refresh_warehouse(warehouse, replay.folders_of(run_ts), replay.responses_of, run_ts)
     return warehouse.fact.read()

@@ -2,8 +2,9 @@
 
 The fact notes which raw versions it reflects. Catching up reads the change sets written since,
 takes back the listings they replaced, counts in the new ones and swaps in revised weather. The
-large tables are only scanned for the keys concerned. The new rows and the new note are published
-together, so a stop at any point can neither lose a change nor apply it twice.
+listings are only scanned for the keys concerned, and weather and fact only on the days concerned.
+The new rows and the new note are published together, so a stop at any point can neither lose a
+change nor apply it twice.
 """
 
 from collections.abc import Sequence
@@ -13,20 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import mean_of
+from forecourt.functions.timestamps import days_of_sql, on_days_sql
 from forecourt.operators.joins import lookup
 from forecourt.operators.sizing import join_side, shuffled_side
 from forecourt.plans.merges import merge_listing_updates, merge_weather_updates
 from forecourt.plans.models import (
     ModelBuild,
     check_staged,
-    publish_staging_views,
+    publish_names,
     rebuild_models,
     stage_listings,
     stage_weather,
+    staged_at,
     store_fact,
 )
 from forecourt.schemas import HOUR_KEY, MEASURES
-from forecourt.session import written_and_counted
+from forecourt.session import written_with_totals
 from forecourt.sources.datasets import read_table
 from forecourt.sources.tables import DELETED, ChangeSet, rows_in
 from forecourt.sources.warehouse import RawVersions, Warehouse
@@ -66,15 +69,21 @@ class Backlog:
 
     def apply(self) -> None:
         """Publish all of the fact's inserts, updates and deletes in one step."""
-        if not (self.listing_sets or self.weather_sets):
-            return
+        if self.listing_sets or self.weather_sets:
+            self.warehouse.fact.upsert(self.fact_changes(), self.current._asdict())
+
+    def fact_changes(self) -> DataFrame:
+        """The fact rows to write, and those to delete."""
         rows = self._revised_rows()
         if rows_in(self.listing_sets):
-            shifts, n_shifts = written_and_counted(self._total_shifts())
+            shifts, totals = written_with_totals(
+                self._total_shifts(), n_rows="count(*)", days=days_of_sql("ts_hour")
+            )
+            n_shifts, days = totals["n_rows"], on_days_sql("ts_hour", totals["days"])
             only_revised = rows.join(shuffled_side(shifts, n_shifts), HOUR_KEY, "left_anti")
-            recounted = self._recounted_rows(shifts, n_shifts)
+            recounted = self._recounted_rows(shifts, n_shifts, days)
             rows = recounted.unionByName(only_revised, allowMissingColumns=True)
-        self.warehouse.fact.upsert(rows, self.current._asdict())
+        return rows
 
     def _total_shifts(self) -> DataFrame:
         """By how much count and price sum move, for each location and hour where they do."""
@@ -91,11 +100,11 @@ class Backlog:
             .where("count_shift != 0 OR sum_shift != 0")
         )
 
-    def _recounted_rows(self, shifts: DataFrame, n_shifts: int) -> DataFrame:
+    def _recounted_rows(self, shifts: DataFrame, n_shifts: int, days: str) -> DataFrame:
         """The fact rows whose listings changed, with their hour's current weather."""
         hours = join_side(shifts.selectExpr(*HOUR_KEY), n_shifts)
-        totals = self.warehouse.fact.rows_with(hours).drop(*MEASURES)
-        weather = self.warehouse.weather.rows_with(hours, self.current.weather_version)
+        totals = self.warehouse.fact.rows_with(hours, within=days).drop(*MEASURES)
+        weather = self.warehouse.weather.rows_with(hours, self.current.weather_version, days)
         return (
             shifts.join(shuffled_side(totals, n_shifts), HOUR_KEY, "left")
             .join(shuffled_side(stage_weather(weather), n_shifts), HOUR_KEY, "left")
@@ -111,7 +120,9 @@ class Backlog:
 
     def _revised_rows(self) -> DataFrame:
         """The fact rows whose weather changed, with their totals as they were."""
-        fact = self.warehouse.fact.rows_with(self.warehouse.weather.changed_keys(self.weather_sets))
+        hours = self.warehouse.weather.changed_keys(self.weather_sets)
+        (days,) = hours.selectExpr(days_of_sql("ts_hour")).first()
+        fact = self.warehouse.fact.rows_with(hours, within=on_days_sql("ts_hour", days))
         stored = fact.withColumnsRenamed({name: f"old_{name}" for name in MEASURES})
         unchanged = " AND ".join(f"{name} <=> old_{name}" for name in MEASURES)
         readings = shuffled_side(self.new_weather(), rows_in(self.weather_sets))
@@ -128,12 +139,12 @@ def catch_up_fact(warehouse: Warehouse) -> None:
 
 
 def update_models(warehouse: Warehouse) -> ModelBuild:
-    """`rebuild_models` at the cost of what changed: only new rows are checked and applied."""
+    """`rebuild_models`, with the same checks, that writes only the fact rows which change."""
     backlog = Backlog.of(warehouse)
     if backlog is None:
         return rebuild_models(warehouse)
-    publish_staging_views(warehouse)
-    build = check_staged(backlog.new_listings(), backlog.new_weather())
+    publish_names(warehouse)
+    build = check_staged(*staged_at(warehouse, backlog.current))
     if build.passed:
         backlog.apply()
     return build

@@ -1,15 +1,28 @@
 """Put the staging checks to records that haven't been merged yet, and show what breaks them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.checks import null_rows, repeated_values
-from forecourt.plans.models import rebuild_fact_if_clean, stage_listings, stage_weather
-from forecourt.schemas import LISTING_ATTRIBUTES
+from forecourt.plans.models import (
+    STAGED_LISTINGS,
+    STAGED_WEATHER,
+    STAGING_CHECKS,
+    rebuild_fact_if_clean,
+    stage_listings,
+    stage_weather,
+)
+from forecourt.schemas import LISTING_ATTRIBUTES, MEASURES, WEATHER_LOAD_ORDER
 from forecourt.session import scratch_folder
 from forecourt.sources.datasets import read_table
 from forecourt.sources.warehouse import fact_table
 
+# The backlog behind each staged model, and the columns that staging gives another name.
+_BACKLOGS = {STAGED_LISTINGS: "listing_updates", STAGED_WEATHER: "weather_updates"}
+_SOURCE_COLUMNS = {(STAGED_LISTINGS, "ts_hour"): "listing_ts"}
+
 
 def repeated_ids(updates: DataFrame) -> DataFrame:
     """Each id in more than one row. `n_variants` is 1 for plain repeats and more for conflicts."""
@@ -37,9 +50,24 @@ def quality_gate(spark: SparkSession, data_dir: str, fact_location: str | None =
     ).checks
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backlog's records that lack a listing id, with the file and line they came from."""
-    return null_rows(read_table(spark, data_dir, "listing_updates"), "listing_id")
+def check_not_null(
+    spark: SparkSession, data_dir: str, model: str = STAGED_LISTINGS, column: str = "listing_id"
+) -> DataFrame:
+    """The backlog's records that leave a staged column null, with the load they came from."""
+    backlog = read_table(spark, data_dir, _BACKLOGS[model])
+    return null_rows(backlog, _SOURCE_COLUMNS.get((model, column), column))
+
+
+def weather_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that fail each not-null check on the weather, with their number of copies."""
+    failures = (
+        check_not_null(spark, data_dir, model, column).withColumn("column_name", F.lit(column))
+        for model, column, rule in STAGING_CHECKS
+        if (model, rule) == (STAGED_WEATHER, "not_null")
+    )
+    reading = ["location", *WEATHER_LOAD_ORDER, "ts_hour", *MEASURES]
+    by_reading = reduce(DataFrame.union, failures).groupBy("column_name", *reading)
+    return by_reading.agg(F.expr("count(*) AS n_rows"))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

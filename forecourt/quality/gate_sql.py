@@ -1,6 +1,6 @@
 """The staging checks in DuckDB's SQL, for the tests to compare results with."""
 
-from forecourt.plans.models_sql import ATTRIBUTES_SQL
+from forecourt.plans.models_sql import ATTRIBUTES_SQL, MEASURES_SQL
 
 RECORDS_WITHOUT_ID_SQL = "FROM listing_updates WHERE listing_id IS NULL"
 
@@ -24,3 +24,9 @@ FROM (VALUES
         (SELECT count(*) - count(ts_hour) FROM weather_updates))
 ) checks(model_name, column_name, check_name, failures)
 """
+
+FAILING_READINGS_SQL = f"""
+SELECT column_name, location, run_ts, entry_no, ts_hour, {MEASURES_SQL}, count(*) AS n_rows
+FROM weather_updates, (VALUES ('location'), ('ts_hour')) checked(column_name)
+WHERE if(column_name = 'location', location IS NULL, ts_hour IS NULL) GROUP BY ALL
+"""

@@ -77,10 +77,14 @@ class Quarantine:
                 lambda: self.quarantined.upsert(bad),
                 lambda: self.set_aside.upsert(files.join(broken, DROP_KEY, "left_semi")),
             )
+        for table in (self.accepted, self.quarantined, self.set_aside):
+            table.fold_changes()
 
 
-def quarantine_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_listing_records(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Split drops into accepted and quarantined records; returns each bad record's fault."""
-    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
+    quarantine = Quarantine(spark, location or scratch_folder(spark, "quarantine"))
     quarantine.sort_out(read_table(spark, data_dir, "listing_drops"))
     return quarantine.quarantined.read().select(*_FAULTS.fieldNames())

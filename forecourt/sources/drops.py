@@ -138,6 +138,6 @@ def sound_updates(records: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def record_text() -> Column:
-    """A listing as one record under `DROP_HEADER`, line end included. Null gives no text."""
+    """A listing as one record under `DROP_HEADER`, without a line end. Null gives no text."""
     fields = [F.coalesce(_FORMATTERS[f.dataType](f.name), F.lit("")) for f in LISTING]
-    return F.concat(F.concat_ws(",", *fields), F.lit("\n"))
+    return F.concat_ws(",", *fields)

@@ -7,24 +7,26 @@ use Arrow's file systems: local or mounted folders, HDFS, S3, GCS and Azure.
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import groupby
+from contextlib import contextmanager
 from posixpath import dirname
+from shutil import copyfileobj
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.operators.sizing import portions
+from forecourt.operators.sizing import on_all_cores
+from forecourt.session import scratch_folder
 from forecourt.sources.storage import Folder
 
+FILE_KEY = ["subfolder", "file_name"]
+
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.S)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_PACKED_BYTES = 8 << 20
+_COPIED_BYTES = 1 << 20
 
 
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -59,56 +61,69 @@ def _total_of(task_counts: DataFrame) -> int:
     return sum(task.files for task in task_counts.collect())
 
 
-def packed_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the `line`s of equal keys into few large `chunk`s, within each task.
+@contextmanager
+def _appearing_whole(files: fs.FileSystem, root: str, target: str) -> Iterator[pa.NativeFile]:
+    """Write under a draft name and rename, so that a watcher never sees half a file."""
+    draft = f"{root}/_drafts/{uuid.uuid4().hex}"
+    files.create_dir(dirname(draft))
+    with files.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    files.create_dir(dirname(target))
+    files.move(draft, target)
 
-    All work per line is then done before the shuffle, and whichever task writes a large file has
-    only blocks of bytes left to copy.
-    """
 
-    def pack(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        lists = pa.Table.from_batches(batches).group_by(keys, False).aggregate([("chunk", "list")])
-        chunks = pc.binary_join(lists["chunk_list"], "")
-        return lists.select(keys).append_column("chunk", chunks).to_batches()
+def write_files(contents: DataFrame, folder: str) -> int:
+    """Write each row of (`subfolder`, `file_name`, `chunk`) as a file; returns their number.
 
-    def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, lambda batch: batch.nbytes, _PACKED_BYTES):
-            yield from pack(portion)
+    An empty `subfolder` is the folder itself. A retried task does no harm.
+    """
+    uri = Folder(contents.sparkSession, folder).uri
+
+    def write_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (files, root), written = open_file_system(uri), 0
+        for file in rows_of(batches):
+            with _appearing_whole(files, root, path_below(root, file)) as stream:
+                stream.write(file["chunk"])
+            written += 1
+        yield pa.record_batch({"files": [written]})
 
-    rows = lines.selectExpr(*keys, "line AS chunk")
-    return rows.mapInArrow(pack_task, rows.schema.toNullable())
+    spread = on_all_cores(contents.selectExpr(*FILE_KEY, "binary(chunk) AS chunk"), *FILE_KEY)
+    return _total_of(spread.mapInArrow(write_task, "files BIGINT"))
 
 
-def write_files(chunks: DataFrame, folder: str, preamble: bytes = b"") -> int:
-    """Write rows of (`subfolder`, `file_name`, `chunk`) as files; returns their number.
+def write_lines(lines: DataFrame, folder: str, header: str) -> int:
+    """Write the `line`s of each `file_name`, in any order, under a header; returns how many files.
 
-    A file holds `preamble` and then its chunks, in any order. An empty `subfolder` is the folder
-    itself. Files are streamed out under a draft name and then renamed, so a watcher never sees
-    half a file and a retried task does no harm.
+    Spark writes the text as parts, those of a large file in many tasks. All that is left for one
+    task to do is to copy a file's parts one after another. Names must need no escaping in a path.
     """
-    uri = Folder(chunks.sparkSession, folder).uri
-
-    def write_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = open_file_system(uri)
-        files.create_dir(f"{root}/_drafts")
-        written = 0
-        for target, parts in groupby(rows_of(batches), key=partial(path_below, root)):
-            draft = f"{root}/_drafts/{uuid.uuid4().hex}"
-            with files.open_output_stream(draft, compression=None) as stream:
-                stream.write(preamble)
-                for part in parts:
-                    stream.write(part["chunk"])
-            files.create_dir(dirname(target))
-            files.move(draft, target)
+    spark = lines.sparkSession
+    uri, parts_uri = (Folder(spark, path).uri for path in (folder, scratch_folder(spark, "parts")))
+    by_file = lines.select("file_name", "line").hint("rebalance", "file_name")
+    by_file.write.partitionBy("file_name").text(parts_uri, compression="none")
+
+    def list_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scratch, parts_root = open_file_system(parts_uri)
+        for _ in rows_of(batches):
+            entries = scratch.get_file_info(fs.FileSelector(parts_root))
+            paths = [entry.path for entry in entries if entry.base_name.startswith("file_name=")]
+            yield pa.record_batch({"parts": pa.array(paths, pa.string())})
+
+    def join_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (files, root), (scratch, _), written = open_file_system(uri), open_file_system(parts_uri), 0
+        for parts in (row["parts"] for row in rows_of(batches)):
+            with _appearing_whole(files, root, f"{root}/{parts.rpartition('=')[2]}") as stream:
+                stream.write(f"{header}\n".encode())
+                for part in scratch.get_file_info(fs.FileSelector(parts)):
+                    if part.base_name.startswith("part-"):
+                        with scratch.open_input_file(part.path) as source:
+                            copyfileobj(source, stream, _COPIED_BYTES)
             written += 1
         yield pa.record_batch({"files": [written]})
 
-    by_file = (
-        chunks.selectExpr("subfolder", "file_name", "CAST(chunk AS BINARY) AS chunk")
-        .repartition("subfolder", "file_name")
-        .sortWithinPartitions("subfolder", "file_name")
-    )
-    return _total_of(by_file.mapInArrow(write_task, "files BIGINT"))
+    folders = spark.range(1, numPartitions=1).mapInArrow(list_task, "parts STRING")
+    spread = folders.repartition(spark.sparkContext.defaultParallelism)
+    return _total_of(spread.mapInArrow(join_task, "files BIGINT"))
 
 
 def move_files(moves: DataFrame, source_folder: str, target_folder: str) -> int:

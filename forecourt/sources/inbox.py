@@ -1,44 +1,41 @@
-"""Folders of CSV drops, read in batch and as a stream.
+"""Folders of CSV drops: listed by the executors, and read by Spark's own file sources.
 
-Spark's own file sources pass over empty files and names that start with `_` or `.`, and a file
-stream ignores a name it has seen before. In an inbox each of those is a delivery that must be
-loaded or refused, so these readers report every file.
+Those sources pass over empty files and names that start with `_` or `.`, and can't open a name
+with a colon. In an inbox each of those is a delivery that must be loaded or refused, so the
+listing decides which files there are, and tasks read just these few themselves.
 
 Drops lie directly in the folder, or in *delivery folders* named `yyyyMMdd_HHmmss` after the UTC
-time of their run. A file's `run_ts` is that time, or else the time it was last modified.
+time of their run. A file's `run_ts` is that time, or else the time of the load that finds it.
 """
 
 import re
-import time
-from collections.abc import Iterable, Iterator, Mapping
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
-from itertools import chain
-from typing import NamedTuple
+from functools import partial, reduce
+from io import BufferedReader
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from forecourt.operators.joins import join_per_group
+from forecourt.operators.sizing import row_bytes
+from forecourt.schemas import BIGINT, INSTANT, TEXT, struct_of
 from forecourt.session import written_with_totals
 from forecourt.sources.drops import DROP_SUFFIX, is_drop
-from forecourt.sources.files import as_batch, open_file_system
-from forecourt.sources.pieces import FILE_DETAILS, PIECE_BYTES, read_in_pieces
+from forecourt.sources.files import FILE_KEY, as_batch, open_file_system, path_below, rows_of
+from forecourt.sources.pieces import pieces_of
 from forecourt.sources.storage import Folder
 
-_TASK_BYTES = 128 << 20
-_OPENING_COST_BYTES = 32 << 10
+FILE_DETAILS = struct_of(
+    subfolder=TEXT, file_name=TEXT, run_ts=INSTANT, size=BIGINT, modified_ns=BIGINT
+)
+FILE_COLUMNS = FILE_DETAILS.fieldNames()
+WHOLE_FILE_BYTES = 16 << 20
 
 _DELIVERY_FOLDER = re.compile(r"\d{8}_\d{6}(\.\d{1,6})?")
-
-
-class _File(NamedTuple):
-    subfolder: str
-    file_name: str
-    run_ts: datetime
-    size: int
-    modified_ns: int
+_IS_PASSED_OVER = "(size = 0 OR file_name RLIKE '^[._]|:')"
 
 
 def _delivery_time(folder_name: str) -> datetime | None:
@@ -50,122 +47,130 @@ def _delivery_time(folder_name: str) -> datetime | None:
         return None
 
 
-def _entries(uri: str) -> tuple[list[_File], list[str]]:
-    """The files that lie directly in a folder, and the names of its delivery folders."""
+def _entries(uri: str, subfolder: str = "") -> list[fs.FileInfo]:
     files, root = open_file_system(uri)
-    entries = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    loose = [_File("", e.base_name, e.mtime, e.size, e.mtime_ns) for e in entries if e.is_file]
-    return loose, [e.base_name for e in entries if not e.is_file and _delivery_time(e.base_name)]
-
-
-def _delivered(uri: str, delivery: str) -> list[_File]:
-    """The files in one delivery folder."""
-    (files, root), run_ts = open_file_system(uri), _delivery_time(delivery)
-    entries = files.get_file_info(fs.FileSelector(f"{root}/{delivery}"))
-    return [_File(delivery, e.base_name, run_ts, e.size, e.mtime_ns) for e in entries if e.is_file]
+    return files.get_file_info(fs.FileSelector(f"{root}/{subfolder}", allow_not_found=True))
 
 
-def _drops_among(found: Iterable[_File]) -> list[_File]:
-    return [file for file in found if file.file_name.endswith(DROP_SUFFIX)]
-
+def _files_in(subfolders: DataFrame, uri: str, found_at: datetime | None) -> DataFrame:
+    def list_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (row["subfolder"] for row in rows_of(batches)):
+            run_ts = _delivery_time(name) or found_at
+            files = (entry for entry in _entries(uri, name) if entry.is_file)
+            found = [(name, f.base_name, run_ts or f.mtime, f.size, f.mtime_ns) for f in files]
+            yield as_batch(found, FILE_DETAILS)
 
-def _as_frame(spark: SparkSession, found: list[_File]) -> DataFrame:
-    return spark.createDataFrame(pa.table(as_batch(found, FILE_DETAILS)))
+    return subfolders.mapInArrow(list_task, FILE_DETAILS)
 
 
-def _tasks_for(spark: SparkSession, n_files: int, n_bytes: int) -> int:
-    """How many tasks the files are worth."""
-    cost = n_bytes + n_files * _OPENING_COST_BYTES
-    busy_cores = min(spark.sparkContext.defaultParallelism, cost // PIECE_BYTES)
-    return max(busy_cores, cost // _TASK_BYTES, 1)
+def _top_folder(spark: SparkSession) -> DataFrame:
+    return spark.range(1, numPartitions=1).selectExpr("'' AS subfolder")
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, found_at: datetime | None = None) -> DataFrame:
     """The `FILE_COLUMNS` of all files, drops or not, in `folder` and its delivery folders.
 
-    An archive only grows, so the executors list its delivery folders.
+    Files outside delivery folders get `found_at` as their run; without it, their last change.
     """
     uri = Folder(spark, folder).uri
-    loose, deliveries = _entries(uri)
 
-    def list_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for delivery in batch["delivery"].to_pylist():
-                yield as_batch(_delivered(uri, delivery), FILE_DETAILS)
+    def find_deliveries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for top in rows_of(batches):
+            names = (entry.base_name for entry in _entries(uri) if not entry.is_file)
+            yield pa.record_batch({"subfolder": [top["subfolder"], *filter(_delivery_time, names)]})
 
-    folders = spark.createDataFrame(pa.table({"delivery": pa.array(deliveries, pa.string())}))
-    return folders.mapInArrow(list_task, FILE_DETAILS).union(_as_frame(spark, loose))
+    subfolders = _top_folder(spark).mapInArrow(find_deliveries, "subfolder STRING")
+    return _files_in(subfolders.repartition(spark.sparkContext.defaultParallelism), uri, found_at)
 
 
-def read_listed_drops(listed: DataFrame, folder: str) -> DataFrame:
-    """The drops among the `listed` files of `folder`, as `read_in_pieces` gives them."""
-    spark = listed.sparkSession
-    drops, totals = written_with_totals(
-        listed.where(is_drop()),
-        n_files="count(*)",
-        n_bytes="coalesce(sum(size), 0)",
-        largest="coalesce(max(size), 0)",
-    )
-    tasks = _tasks_for(spark, totals["n_files"], totals["n_bytes"])
-    return read_in_pieces(drops, Folder(spark, folder).uri, tasks, totals["largest"])
+def _scanned(reader: DataFrameReader, uri: str, subfolders: Sequence[str]) -> DataFrame:
+    """A file source's rows for the drops in the subfolders, with `FILE_KEY` and `_metadata`."""
+    folders = [uri] if "" in subfolders else [f"{uri}/{name}" for name in subfolders]
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) for folder in folders]
+    rows = reader.load(literal, pathGlobFilter=f"*{DROP_SUFFIX}", recursiveFileLookup=True)
+    # Paths come percent-encoded, but with their plus signs as they are.
+    names = "split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/+')"
+    depth = len(re.split("/+", uri))
+    return rows.selectExpr(
+        "*",
+        "_metadata",
+        f"array_join(slice({names}, {depth + 1}, size({names}) - {depth + 1}), '/') AS subfolder",
+        f"element_at({names}, -1) AS file_name",
+    ).where("NOT contains(file_name, ':')")
 
 
-def read_drops(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The drops that now lie directly in `folder`, as `read_in_pieces` gives them."""
-    uri = Folder(spark, folder).uri
-    loose, _ = _entries(uri)
-    drops = _drops_among(loose)
-    sizes = [file.size for file in drops]
-    tasks = _tasks_for(spark, len(sizes), sum(sizes))
-    return read_in_pieces(_as_frame(spark, drops), uri, tasks, max(sizes, default=0), piece_bytes)
-
+def _read_whole(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = open_file_system(uri)
+    for file in rows_of(batches):
+        with files.open_input_file(path_below(root, file)) as stream:
+            yield pa.RecordBatch.from_pylist([{**file, "content": stream.read()}])
 
-class _InboxReader(DataSourceStreamReader):
-    """Treats the inbox as a queue: a batch names the drops that lie there, oldest deliveries first.
 
-    The consumer acknowledges a file by moving it out, and gets it again until it has done so.
-    An offset therefore only records when drops were last seen waiting.
+def _read_lines(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = open_file_system(uri)
+    for file in rows_of(batches):
+        with BufferedReader(files.open_input_file(path_below(root, file))) as stream:
+            stream.seek(len(BOM_UTF8) * (stream.read(len(BOM_UTF8)) == BOM_UTF8))
+            for block, lines in enumerate(iter(partial(stream.readlines, WHOLE_FILE_BYTES), [])):
+                yield pa.RecordBatch.from_pylist(
+                    [
+                        {**file, "block": block, "place": place, "line": line.removesuffix(b"\n")}
+                        for place, line in enumerate(lines)
+                    ]
+                )
+
+
+def read_listed_drops(
+    listed: DataFrame, folder: str, whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The text of the drops among the `listed` files of `folder`.
+
+    A row has a file's columns, its `records_before` and its `content`, which is null if it isn't
+    UTF-8. A file of up to `whole_bytes` is one row, and a larger one comes as `pieces_of` it.
     """
+    spark, is_small = listed.sparkSession, f"size <= {whole_bytes:d}"
+    uri = Folder(spark, folder).uri
+    drops, totals = written_with_totals(
+        listed.where(is_drop()),
+        n_bytes=f"coalesce(sum({row_bytes(listed)}), 0)",
+        small_in=f"collect_set(if({is_small}, subfolder, NULL))",
+        large_in=f"collect_set(if({is_small}, NULL, subfolder))",
+        passed_over=f"count_if({_IS_PASSED_OVER})",
+    )
 
-    def __init__(self, options: Mapping[str, str]):
-        self.uri = options["path"]
-        self.files_per_batch = int(options["files_per_batch"])
-        self.last_seen = 0
-
-    def _waiting(self) -> list[_File]:
-        loose, deliveries = _entries(self.uri)
-        return _drops_among(chain(loose, *(_delivered(self.uri, name) for name in deliveries)))
-
-    def initialOffset(self) -> dict:
-        return {"seen_ns": -1}
-
-    def latestOffset(self) -> dict:
-        if self._waiting():
-            self.last_seen = time.time_ns()
-        return {"seen_ns": self.last_seen}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        waiting = sorted(self._waiting(), key=lambda file: (file.run_ts, file.file_name))
-        return [InputPartition(as_batch(waiting[: self.files_per_batch], FILE_DETAILS))]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        yield partition.value
-
-
-class _InboxSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "drop_inbox"
-
-    def schema(self) -> StructType:
-        return FILE_DETAILS
-
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _InboxReader(self.options)
-
-
-def waiting_drops(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream that lists each drop in `folder` and its delivery folders until it is moved out."""
-    spark.dataSource.register(_InboxSource)
-    reader = spark.readStream.format(_InboxSource.name())
-    return reader.load(Folder(spark, folder).uri, files_per_batch=files_per_batch)
+    def completed(scanned: DataFrame, of_size: str, read) -> DataFrame:
+        if totals["passed_over"]:
+            rest = drops.where(f"{of_size} AND {_IS_PASSED_OVER}").select(*FILE_KEY)
+            spread = rest.repartition(spark.sparkContext.defaultParallelism)
+            scanned = scanned.union(spread.mapInArrow(partial(read, uri), scanned.schema))
+        own = drops.where(of_size)
+        return join_per_group(
+            scanned, own, FILE_KEY, scanned.columns[-1], n_bytes=totals["n_bytes"]
+        )
+
+    texts = [drops.limit(0).selectExpr("*", "0 AS records_before", "'' AS content")]
+    if totals["small_in"]:
+        files = _scanned(spark.read.format("binaryFile"), uri, totals["small_in"])
+        small = files.where(f"length > 0 AND length <= {whole_bytes:d}")
+        whole = completed(small.select(*FILE_KEY, "content"), is_small, _read_whole)
+        texts.append(whole.selectExpr(*FILE_COLUMNS, "0", "try_validate_utf8(string(content))"))
+    if totals["large_in"]:
+        lines = (
+            _scanned(spark.read.format("text").option("lineSep", "\n"), uri, totals["large_in"])
+            .where(f"_metadata.file_size > {whole_bytes:d}")
+            .selectExpr(
+                *FILE_KEY,
+                "_metadata.file_block_start AS block",
+                "monotonically_increasing_id() AS place",
+                "binary(value) AS line",
+            )
+        )
+        large = f"NOT {is_small}"
+        texts.append(pieces_of(completed(lines, large, _read_lines), drops.where(large)))
+    return reduce(DataFrame.union, texts)
+
+
+def read_drops(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """`read_listed_drops` for those that now lie directly in `folder`."""
+    listed = _files_in(_top_folder(spark), Folder(spark, folder).uri, None)
+    return read_listed_drops(listed, folder, whole_bytes)

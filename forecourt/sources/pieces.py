@@ -1,136 +1,73 @@
-"""Read listed CSV files, a large one as *pieces* that many tasks read side by side.
+"""Turn the lines of large CSV files into *pieces*, which many tasks parse side by side.
 
-A line break in quotes doesn't end a record, so a task can't tell from its own bytes where records
-start; Spark's CSV reader gives such a file to one task. Here each block first notes its record ends
-both for starting outside quotes and inside. Summing the quotes of the earlier blocks then settles
-which holds. Every piece is a drop of its own: whole records under a copy of the header.
+A line break in quotes doesn't end a record, so Spark's CSV reader gives such a file to one task.
+Here a running count of quotes tells which lines start a record. Every piece is a drop of its own:
+whole records under a copy of the header.
 """
 
-from codecs import BOM_UTF8
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.schemas import BIGINT, INSTANT, INT, TEXT, struct_of
-from forecourt.sources.files import as_batch, open_file_system, path_below, rows_of
-
-FILE_DETAILS = struct_of(
-    subfolder=TEXT, file_name=TEXT, run_ts=INSTANT, size=BIGINT, modified_ns=BIGINT
-)
-FILE_COLUMNS = FILE_DETAILS.fieldNames()
-PIECE_BYTES = 4 << 20
-
-_RECORD_ENDS = struct_of(n=BIGINT, first=BIGINT, last=BIGINT)
-_BLOCKS = struct_of(
-    FILE_DETAILS, block_end=BIGINT, quotes=BIGINT, if_outside=_RECORD_ENDS, if_inside=_RECORD_ENDS
-)
-_PIECES = struct_of(FILE_DETAILS, records_before=INT, content=TEXT)
-
-# Enough of the bytes before a block to see whether its first line is empty.
-_LOOK_BACK = len(BOM_UTF8) + 2
-# Only a quote that is never closed makes a piece this long.
-_UNREADABLE_BYTES = 1 << 30
-_CR, _LF, _QUOTE = b'\r\n"'
+from forecourt.functions.csv_text import BYTE_ORDER_MARK
+from forecourt.operators.joins import join_per_group
+from forecourt.operators.ordering import with_running_total
+from forecourt.operators.sizing import shuffle_tasks
+from forecourt.session import written
+from forecourt.sources.files import FILE_KEY
 
+PIECE_RECORDS = 2048
 
-def _marks(text: bytes, origin: int, start: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where from `start` on a file has quotes, and line feeds that close a non-empty line."""
-    if origin == 0 and text.startswith(BOM_UTF8):
-        text, origin = text.removeprefix(BOM_UTF8), len(BOM_UTF8)
-    codes, origin = np.frombuffer(b"\n\n" + text, np.uint8), origin - 2
-    feeds = np.flatnonzero(codes[2:] == _LF) + 2
-    last_of_line = codes[feeds - 1 - (codes[feeds - 1] == _CR)]
-    quotes, feeds = np.flatnonzero(codes == _QUOTE) + origin, feeds[last_of_line != _LF] + origin
-    return quotes[quotes >= start], feeds[feeds >= start]
+_ORDER = ["block", "place"]
+_JOINED = "array_join(sort_array(collect_list(struct(block, place, line))).line, '\\n')"
 
 
-def _scan_blocks(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def summed_up(feeds: np.ndarray) -> dict | None:
-        ends = feeds + 1
-        return {"n": len(ends), "first": ends[0], "last": ends[-1]} if len(ends) else None
+def _numbered(lines: DataFrame) -> DataFrame:
+    """The lines with their `record`, 0 for the header.
 
-    files, root = open_file_system(uri)
-    for block in rows_of(batches):
-        origin = max(block["block_start"] - _LOOK_BACK, 0)
-        try:
-            with files.open_input_file(path_below(root, block)) as file:
-                text = file.read_at(block["block_end"] - origin, origin)
-        except PermissionError:
-            text = b""
-        quotes, feeds = _marks(text, origin, block["block_start"])
-        even = np.searchsorted(quotes, feeds) % 2 == 0
-        ends = {"if_outside": summed_up(feeds[even]), "if_inside": summed_up(feeds[~even])}
-        yield as_batch([{**block, "quotes": len(quotes), **ends}], _BLOCKS)
-
-
-def _cut_between_records(large: DataFrame, uri: str, tasks: int, piece_bytes: int) -> DataFrame:
-    """Each piece's bytes from `start` to `stop`, the `header_end` and its `records_before`."""
-    blocks = (
-        large.selectExpr("*", f"explode(sequence(0L, size - 1, {piece_bytes:d}L)) AS block_start")
-        .selectExpr("*", f"least(block_start + {piece_bytes:d}, size) AS block_end")
-        .repartition(tasks)
-        .mapInArrow(partial(_scan_blocks, uri), _BLOCKS)
+    If a file's quotes don't pair up, its last record never ends. Only its first line is kept, which
+    shows the fault as well.
+    """
+    quotes = """(octet_length(line) - octet_length(replace(line, '"')))"""
+    texts = lines.selectExpr(*FILE_KEY, *_ORDER, "string(line) AS line")
+    marked = with_running_total(texts, FILE_KEY, _ORDER, quotes).selectExpr(
+        *texts.columns,
+        "int(weight_before % 2 = 0 AND line NOT IN ('', '\\r')) AS starts",
+        "group_weight % 2 = 0 AS is_closed",
     )
-    # A window holds one short row per block of one file.
-    in_order = Window.partitionBy("subfolder", "file_name").orderBy("block_end")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    starts_inside = F.sum("quotes").over(earlier) % 2 == 1
-    ends = F.when(starts_inside, F.col("if_inside")).otherwise(F.col("if_outside"))
-    return (
-        blocks.withColumn("ends", ends)
-        .select(
-            *FILE_COLUMNS,
-            F.max("ends.last").over(earlier).alias("start"),
-            F.expr("if(block_end = size, size, ends.last) AS stop"),
-            F.min("ends.first").over(earlier).alias("header_end"),
-            (F.sum("ends.n").over(earlier) - 1).alias("records_before"),
-        )
-        .where("stop IS NOT NULL")
-        .fillna(0, ["start", "header_end", "records_before"])
+    return written(
+        with_running_total(marked, FILE_KEY, _ORDER, "starts")
+        .where("is_closed OR weight_before < group_weight")
+        .selectExpr(*texts.columns, "weight_before + starts - 1 AS record")
     )
 
 
-def _text_of(file: pa.NativeFile, piece: dict) -> str | None:
-    length = piece["stop"] - piece["start"]
-    if piece["header_end"] + length >= _UNREADABLE_BYTES:
-        return None
-    return (file.read_at(piece["header_end"], 0) + file.read_at(length, piece["start"])).decode()
+def pieces_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The columns of `files`, with the `records_before` and the `content` of each piece.
 
-
-def _read_pieces(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = open_file_system(uri)
-    pieces, held = [], 0
-    for piece in rows_of(batches):
-        try:
-            with files.open_input_file(path_below(root, piece)) as file:
-                content = _text_of(file, piece)
-        except (UnicodeDecodeError, PermissionError):
-            content = None
-        pieces.append({**piece, "content": content})
-        held += len(content or "")
-        if held >= PIECE_BYTES:
-            yield as_batch(pieces, _PIECES)
-            pieces, held = [], 0
-    yield as_batch(pieces, _PIECES)
-
-
-def read_in_pieces(
-    listed: DataFrame, uri: str, tasks: int, largest: int, piece_bytes: int = PIECE_BYTES
-) -> DataFrame:
-    """The text of the files below `uri` whose `FILE_COLUMNS` are `listed`, read by `tasks` tasks.
-
-    A row is one piece: its file's columns, its `records_before` and its `content`, which is null
-    if it isn't readable UTF-8. `largest` is the size of the largest file.
+    `lines` has each file's `line`s, without byte-order mark and line feeds, in the order of `block`
+    and `place`. A file without a header gives one null piece.
     """
-    is_small = F.col("size") <= piece_bytes
-    pieces = listed.where(is_small).selectExpr(
-        *FILE_COLUMNS, "0L AS start", "size AS stop", "0L AS header_end", "0L AS records_before"
+    lines = _numbered(lines)
+    ends = lines.groupBy(*FILE_KEY).agg(
+        F.expr("max(record) AS last_record"), F.expr("sum(octet_length(line) + 1) AS line_bytes")
+    )
+    headers = lines.where("record = 0").groupBy(*FILE_KEY).agg(F.expr(f"{_JOINED} AS header"))
+    described = files.join(ends, FILE_KEY, "left").join(headers, FILE_KEY, "left")
+    bodies = (
+        lines.where("record > 0")
+        .withColumn("records_before", F.expr(f"int(record - 1 - (record - 1) % {PIECE_RECORDS})"))
+        .repartition(shuffle_tasks(lines.sparkSession), *FILE_KEY, "records_before")
+        .groupBy(*FILE_KEY, "records_before")
+        .agg(F.expr(f"{_JOINED} AS body"))
+    )
+    bare = described.where("last_record IS NULL OR last_record < 1")
+    pieces = join_per_group(bodies, described, FILE_KEY, "records_before").unionByName(
+        bare.withColumn("records_before", F.lit(0)), allowMissingColumns=True
+    )
+    # Only the size tells whether the last line had its line feed. A byte-order mark takes 3 bytes.
+    is_cut = f"last_record <= records_before + {PIECE_RECORDS} AND pmod(line_bytes - size, 3) = 1"
+    content = f"""'{BYTE_ORDER_MARK}' || header || coalesce('\\n' || body, '')
+        || if({is_cut}, '', '\\n')"""
+    return pieces.selectExpr(
+        *files.columns, "records_before", f"try_validate_utf8({content}) AS content"
     )
-    if largest > piece_bytes:
-        large = listed.where(~is_small)
-        pieces = pieces.union(_cut_between_records(large, uri, tasks, piece_bytes))
-    return pieces.repartition(tasks).mapInArrow(partial(_read_pieces, uri), _PIECES)

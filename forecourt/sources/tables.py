@@ -25,6 +25,7 @@ from forecourt.operators.sizing import join_side
 from forecourt.schemas import BIGINT, FLAG, struct_of
 from forecourt.session import observed
 from forecourt.sources import bucketed
+from forecourt.sources.catalogue import Namespace
 from forecourt.sources.storage import Folder
 
 DELETED = "_deleted"
@@ -38,6 +39,10 @@ Notes = Mapping[str, str | int | None]
 Write = Literal["replace", "upsert", "compact"]
 
 
+class ConstraintError(ValueError):
+    """A write was refused whole, because of a null in a required column or a repeated key."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A folder with one row per key, and its number of buckets if it is bucketed."""
@@ -101,8 +106,9 @@ class KeyedTable:
     """A stored table with one row per key.
 
     `internal` names columns that jobs keep for their own bookkeeping: readers don't see them
-    unless they ask, and writers may leave them out. With a `view` name, every publication
-    points that session view at the new version.
+    unless they ask, and writers may leave them out. A table that declares `required` columns holds
+    every write to them and to its key; any other trusts its writers. Once the `namespace` is in the
+    catalogue, every publication points the view named by the pattern `view` at the new version.
     """
 
     def __init__(
@@ -112,14 +118,17 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         internal: Sequence[str] = (),
-        view: str | None = None,
+        required: Sequence[str] = (),
+        namespace: Namespace | None = None,
+        view: str = "",
     ):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.schema = schema.toNullable()
         self.keys = list(keys)
         self.internal = list(internal)
-        self.view = view
+        self.required = list(required)
+        self.namespace, self._view = namespace, view
         self._known = Version()
 
     def version(self) -> Version:
@@ -144,17 +153,21 @@ class KeyedTable:
         rows = self._rows(self._version_numbered(number))
         return rows if internal or not self.internal else rows.drop(*self.internal)
 
-    def rows_with(self, keys: DataFrame, number: int | None = None) -> DataFrame:
+    def rows_with(
+        self, keys: DataFrame, number: int | None = None, within: str = "true"
+    ) -> DataFrame:
         """The rows of a version whose key is among `keys`, internal columns included.
 
         `keys` has all or some of the key columns. Unlike a join to `read`, this drops all other
-        rows in the scans, before changes are applied.
+        rows in the scans, before changes are applied. `within` is a condition that all the keys
+        meet, by which the scans can skip what they needn't read.
         """
         version = self._version_numbered(number)
-        found = self._snapshot(version).join(keys, keys.columns, "left_semi")
+        found = self._snapshot(version).where(within).join(keys, keys.columns, "left_semi")
         if not version.change_sets:
             return found
-        changes = self._changes(version.change_sets).join(keys, keys.columns, "left_semi")
+        changes = self._changes(version.change_sets).where(within)
+        changes = changes.join(keys, keys.columns, "left_semi")
         history = changes.unionByName(found, allowMissingColumns=True)
         return self._last_states(history).where(f"{DELETED} IS NOT TRUE").drop(DELETED, _SEQUENCE)
 
@@ -174,22 +187,29 @@ class KeyedTable:
         """The keys in the change sets, for a semi or anti join. A key may come more than once."""
         return join_side(self._changes(change_sets).selectExpr(*self.keys), rows_in(change_sets))
 
-    def register_view(self) -> int:
-        """Point the table's session view at the newest version, whose number is returned."""
-        number = self.version().number
-        if self.view:
-            self.read(number).createOrReplaceTempView(self.view)
-        return number
+    @property
+    def view(self) -> str:
+        """The qualified name under which any session reads the newest version."""
+        return self._view.format(self.namespace.name)
+
+    def publish_view(self) -> None:
+        """Point the `view` at the newest version, if the catalogue has the table's namespace."""
+        if self.namespace and self.namespace.exists():
+            self.namespace.point(self.view, self._view_query(self.version()))
 
     def create_if_absent(self) -> None:
         """Publish an empty table unless there is one already."""
         if not self.exists():
             self.publish(Version(number=1))
 
-    def adopt(self, parquet_path: str) -> None:
-        """Publish existing Parquet data, unique by key, as the content. It is read in place."""
+    def adopt(self, parquet_path: str, verify: bool = True) -> None:
+        """Publish existing Parquet data as the content. It is read in place.
+
+        Verifying may be left out for a copy of a table that was itself held to the rules.
+        """
         snapshot = Snapshot(Folder(self.spark, parquet_path).uri)
-        self.publish(self.version().followed_by("replace", snapshot))
+        version = self.version().followed_by("replace", snapshot)
+        self.publish(self._verified(version) if verify else version)
 
     def branch_from(self, other: "KeyedTable", kept_notes: Sequence[str] = ()) -> None:
         """Create this table with the rows that `other` has now, which are read in place."""
@@ -211,7 +231,8 @@ class KeyedTable:
     def stage_replacement(self, rows: DataFrame) -> Version:
         """Write a replacement without showing it to readers; `publish` completes it."""
         current = self.version()
-        return current.followed_by("replace", Snapshot(self._write(self._conformed(rows))))
+        snapshot = Snapshot(self._write(self._conformed(rows)))
+        return self._verified(current.followed_by("replace", snapshot))
 
     def stage(self, rows: DataFrame) -> Version:
         """Write an upsert without showing it to readers; `publish` completes it."""
@@ -223,7 +244,22 @@ class KeyedTable:
             rows, f"{deleted} AS {DELETED}", f"{current.sequence + 1}L AS {_SEQUENCE}"
         )
         change_sets = [*current.change_sets, self._write_changes(changes)]
-        return current.followed_by("upsert", current.snapshot, change_sets)
+        return self._verified(current.followed_by("upsert", current.snapshot, change_sets))
+
+    def breaches(self, rows: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+        """Per batch: `n_rows`, the `null_rows` that lack a required value, and `repeated_keys`."""
+        lacking, keyless = (
+            " OR ".join(f"{name} IS NULL" for name in names)
+            for names in ([*self.keys, *self.required], self.keys)
+        )
+        per_key = rows.groupBy(*batch, *self.keys).agg(
+            F.expr("count(*) AS n_rows"), F.expr(f"count_if({lacking}) AS null_rows")
+        )
+        return per_key.groupBy(*batch).agg(
+            F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
+            F.expr("coalesce(sum(null_rows), 0) AS null_rows"),
+            F.expr(f"count_if(n_rows > 1 AND NOT ({keyless})) AS repeated_keys"),
+        )
 
     def staged_rows(self, version: Version) -> DataFrame:
         """The rows that staging `version` wrote, internal columns included."""
@@ -233,9 +269,19 @@ class KeyedTable:
         """Show `version` to readers. Raises `FileExistsError` if another writer came first."""
         self.folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._known = version
-        self.register_view()
-        if len(version.change_sets) >= MAX_CHANGE_SETS:
-            self._fold_change_sets(version)
+        self.publish_view()
+
+    def fold_changes(self) -> None:
+        """Once there are many change sets, fold them into one, or into the snapshot if large."""
+        version = self.version()
+        if len(version.change_sets) < MAX_CHANGE_SETS:
+            return
+        snapshot, *change_sets = version.paths
+        if self._size_of(change_sets) >= SNAPSHOT_REWRITE_SHARE * self._size_of([snapshot]):
+            self.compact()
+        else:
+            folded = self._write_changes(self.net_changes(version.change_sets))
+            self.publish(version.followed_by("compact", version.snapshot, [folded]))
 
     def compact(self) -> None:
         """Rewrite the table as one bucketed snapshot, unless it is that already."""
@@ -263,13 +309,33 @@ class KeyedTable:
     def _size_of(self, paths: Iterable[str]) -> int:
         return sum(Folder(self.spark, path).size_in_bytes() for path in paths)
 
-    def _fold_change_sets(self, version: Version) -> None:
-        snapshot, *change_sets = version.paths
-        if self._size_of(change_sets) >= SNAPSHOT_REWRITE_SHARE * self._size_of([snapshot]):
-            self.compact()
-        else:
-            folded = self._write_changes(self.net_changes(version.change_sets))
-            self.publish(version.followed_by("compact", version.snapshot, [folded]))
+    def _verified(self, staged: Version) -> Version:
+        if self.required:
+            (found,) = self.breaches(self.staged_rows(staged)).collect()
+            if found.null_rows or found.repeated_keys:
+                raise ConstraintError(
+                    f"{self.folder.uri} refuses {found.null_rows} rows with a null in a required"
+                    f" column and {found.repeated_keys} repeated keys."
+                )
+        return staged
+
+    def _view_query(self, version: Version) -> str:
+        """`read` as SQL over the catalogue's tables."""
+        shown = StructType([f for f in self.schema if f.name not in self.internal])
+        if (base := version.snapshot) is None:
+            return _no_rows_query(shown)
+        columns, keys = ", ".join(shown.fieldNames()), ", ".join(self.keys)
+        layout = bucketed.layout(self.keys, base.buckets) if base.buckets else ""
+        stored = f"SELECT {columns} FROM {self.namespace.table_over(base.path, shown, layout)}"
+        if not version.change_sets:
+            return stored
+        marked = struct_of(shown, **{DELETED: FLAG, _SEQUENCE: BIGINT})
+        tables = (self.namespace.table_over(one.path, marked) for one in version.change_sets)
+        changes = " UNION ALL ".join(f"TABLE {table}" for table in tables)
+        successor = f"lead({_SEQUENCE}) OVER (PARTITION BY {keys} ORDER BY {_SEQUENCE})"
+        return f"""{stored} ANTI JOIN ({changes}) USING ({keys})
+            UNION ALL SELECT {columns} FROM (SELECT *, {successor} AS _next FROM ({changes}))
+            WHERE _next IS NULL AND NOT {DELETED}"""
 
     def _version_numbered(self, number: int | None) -> Version:
         if number is None:
@@ -282,7 +348,7 @@ class KeyedTable:
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return _no_rows(self.spark, schema)
+            return self.spark.sql(_no_rows_query(schema))
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _changes(self, change_sets: Sequence[ChangeSet]) -> DataFrame:
@@ -332,10 +398,10 @@ class KeyedTable:
         return ChangeSet(self._write(counted), totals.get["n_rows"])
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame without rows that the optimizer knows to be empty, and so removes from joins."""
+def _no_rows_query(schema: StructType) -> str:
+    """A query without rows that the optimizer knows to be empty, and so removes from joins."""
     nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    return f"SELECT {', '.join(nulls)} WHERE false"
 
 
 def _version_file(number: int) -> str:

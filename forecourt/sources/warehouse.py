@@ -3,52 +3,86 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.schemas import HOUR_KEY, LISTING_KEY, struct_of
 from forecourt.session import scratch_folder
+from forecourt.sources.catalogue import Namespace
 from forecourt.sources.storage import table_path
-from forecourt.sources.tables import KeyedTable
+from forecourt.sources.tables import KeyedTable, Notes
 
-RAW_LISTINGS = "raw_vehicle_listings"
-RAW_WEATHER = "raw_weather_hourly"
 FACT = "fact_listings_weather_hourly"
 
-# Streams stamp the raw rows they write, so that a record arriving late can't undo a newer one.
-# They also note the newest run among those stamps.
+# Loads of drops and streams stamp the raw rows they write, so that a record that is taken in late
+# can't undo a newer one. They also note the newest run among those stamps.
 ARRIVAL = "arrival"
 NEWEST_RUN = "newest_run_micros"
-_ARRIVAL_COLUMN = {
-    ARRIVAL: struct_of(run_ts=schemas.INSTANT, source=schemas.TEXT, position=schemas.INT)
+_ARRIVAL_TYPE = struct_of(run_ts=schemas.INSTANT, source=schemas.TEXT, position=schemas.INT)
+
+
+class RawTable(NamedTuple):
+    """A raw table's columns, its key, and the columns that every row must fill."""
+
+    schema: StructType
+    key: list[str]
+    required: list[str]
+
+
+RAW_TABLES = {
+    "vehicle_listings": RawTable(
+        schemas.VEHICLE_LISTINGS, LISTING_KEY, schemas.VEHICLE_LISTINGS.fieldNames()
+    ),
+    "weather_hourly": RawTable(schemas.WEATHER_HOURLY, HOUR_KEY, [*HOUR_KEY, "ingested_at"]),
 }
 
 
-def listings_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The raw listings: the current state of each `listing_id`."""
-    schema = struct_of(schemas.VEHICLE_LISTINGS, **_ARRIVAL_COLUMN)
-    return KeyedTable(spark, location, schema, LISTING_KEY, [ARRIVAL], RAW_LISTINGS)
+def stamped(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `ingested_at`, and as `ARRIVAL` the run, source and position that `order` names."""
+    arrival = f"CAST(struct({', '.join(order)}) AS {_ARRIVAL_TYPE.simpleString()}) AS {ARRIVAL}"
+    return rows.selectExpr("*", arrival, "run_ts AS ingested_at")
 
 
-def weather_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The raw weather: the newest reading of each location and hour."""
-    schema = struct_of(schemas.WEATHER_HOURLY, **_ARRIVAL_COLUMN)
-    return KeyedTable(spark, location, schema, HOUR_KEY, [ARRIVAL], RAW_WEATHER)
+def newest_run_note(table: KeyedTable, run_micros: int) -> Notes:
+    """What a write of `stamped` rows notes, if its own newest run is `run_micros`."""
+    return {NEWEST_RUN: max(table.version().notes.get(NEWEST_RUN, run_micros), run_micros)}
+
 
+def _raw_table_at(
+    spark: SparkSession, location: str, name: str, namespace: Namespace | None = None
+) -> KeyedTable:
+    columns, key, required = RAW_TABLES[name]
+    schema = struct_of(columns, **{ARRIVAL: _ARRIVAL_TYPE})
+    view = "{}_raw." + name
+    return KeyedTable(spark, location, schema, key, [ARRIVAL], required, namespace, view)
 
-RAW_TABLES = {"vehicle_listings": listings_table, "weather_hourly": weather_table}
 
+def listings_table(spark: SparkSession, location: str) -> KeyedTable:
+    """Raw listings outside a warehouse: the current state of each `listing_id`."""
+    return _raw_table_at(spark, location, "vehicle_listings")
+
+
+def weather_table(spark: SparkSession, location: str) -> KeyedTable:
+    """Raw weather outside a warehouse: the newest reading of each location and hour."""
+    return _raw_table_at(spark, location, "weather_hourly")
 
-def raw_table(spark: SparkSession, root: str, name: str) -> KeyedTable:
+
+def raw_table(
+    spark: SparkSession, root: str, name: str, namespace: Namespace | None = None
+) -> KeyedTable:
     """One of the `RAW_TABLES` of the warehouse at `root`."""
-    return RAW_TABLES[name](spark, f"{root}/raw/{name}")
+    return _raw_table_at(spark, f"{root}/raw/{name}", name, namespace)
 
 
-def fact_table(spark: SparkSession, location: str) -> KeyedTable:
+def fact_table(
+    spark: SparkSession, location: str, namespace: Namespace | None = None
+) -> KeyedTable:
     """The hourly fact. It keeps exact price sums, so that corrections can be taken back."""
     schema = struct_of(schemas.FACT, price_sum_sek=schemas.AMOUNT_SUM)
-    return KeyedTable(spark, location, schema, HOUR_KEY, ["price_sum_sek"], FACT)
+    return KeyedTable(
+        spark, location, schema, HOUR_KEY, ["price_sum_sek"], namespace=namespace, view="{}." + FACT
+    )
 
 
 class RawVersions(NamedTuple):
@@ -59,14 +93,17 @@ class RawVersions(NamedTuple):
 
 
 class Warehouse:
-    """The stored tables below `root`. Opening a warehouse writes nothing."""
+    """The stored tables below `root`, and their `name` in the catalogue. Opening writes nothing."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.listings = raw_table(spark, self.root, "vehicle_listings")
-        self.weather = raw_table(spark, self.root, "weather_hourly")
-        self.fact = fact_table(spark, f"{self.root}/marts/{FACT}")
+        self.namespace = Namespace(spark, self.root, name)
+        self.listings = raw_table(spark, self.root, "vehicle_listings", self.namespace)
+        self.weather = raw_table(spark, self.root, "weather_hourly", self.namespace)
+        self.fact = fact_table(spark, f"{self.root}/marts/{FACT}", self.namespace)
+        self._further: dict[str, KeyedTable] = {}
+        self._published: set[str] = set()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -75,11 +112,12 @@ class Warehouse:
 
     @classmethod
     def starting_from(
-        cls, spark: SparkSession, data_dir: str, root: str | None = None
+        cls, spark: SparkSession, data_dir: str, root: str | None = None, verify: bool = False
     ) -> "Warehouse":
         """A warehouse whose raw tables start as a dataset's, which is neither copied nor changed.
 
-        Without `root` it lies in a new scratch folder. Tables that exist keep their rows.
+        Without `root` it lies in a new scratch folder. Tables that exist keep their rows. The
+        dataset is taken for stored state, and held to the tables' rules only with `verify`.
         """
         warehouse = cls(spark, root) if root else cls.in_scratch(spark)
         for name, table in zip(RAW_TABLES, (warehouse.listings, warehouse.weather)):
@@ -88,13 +126,40 @@ class Warehouse:
             if (live := raw_table(spark, data_dir, name)).exists():
                 table.branch_from(live, kept_notes=[NEWEST_RUN])
             else:
-                table.adopt(table_path(data_dir, name))
+                table.adopt(table_path(data_dir, name), verify)
         return warehouse
 
     def create_raw_tables(self) -> None:
-        """Create both raw tables if absent; existing rows stay."""
+        """Create the raw schema and both raw tables if absent; existing rows stay."""
         self.listings.create_if_absent()
         self.weather.create_if_absent()
+        self.publish_tables()
+
+    def publish_tables(self) -> None:
+        """Put the raw tables and the fact in the catalogue, where each write keeps them current.
+
+        This also mends a name that was left behind by a stop just after a publication.
+        """
+        self.namespace.create_if_absent()
+        for table in self.main_tables:
+            if table.view not in self._published:
+                table.publish_view()
+                self._published.add(table.view)
+
+    def publish_view(self, name: str, query: str) -> None:
+        """Put a view over the published tables beside the fact."""
+        if name not in self._published:
+            self.namespace.point(self.name_of(name), query)
+            self._published.add(name)
+
+    def name_of(self, model: str) -> str:
+        """The qualified name of a staging view or of the fact."""
+        return f"{self.namespace.name}.{model}"
+
+    def fold_changes(self) -> None:
+        """Keep reads fast: a step for the end of a job, once its own work is published."""
+        for table in (*self.main_tables, *self._further.values()):
+            table.fold_changes()
 
     @property
     def main_tables(self) -> list[KeyedTable]:
@@ -123,4 +188,6 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
         """A further table below the root, such as a job's output or the rows it set aside."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
+        if name not in self._further:
+            self._further[name] = KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
+        return self._further[name]

@@ -14,25 +14,24 @@ from forecourt.session import cached, observed, run_together
 from forecourt.sources.datasets import stream_table
 from forecourt.sources.responses import RESPONSE_KEY, parse_responses, sound_readings
 from forecourt.sources.tables import KeyedTable
-from forecourt.sources.warehouse import ARRIVAL, NEWEST_RUN, Warehouse
+from forecourt.sources.warehouse import ARRIVAL, NEWEST_RUN, Warehouse, newest_run_note, stamped
 from forecourt.streaming.running import both_feeds, drain, for_each_batch, start
 
 
 def _upsert_unless_older(table: KeyedTable, winners: DataFrame, order: Sequence[str]) -> None:
     """Upsert a batch's winners, except where the stored row came later in load `order`.
 
-    A row that no stream wrote has no place in that order, and always gives way. The table notes
+    A row without a stamp has no place in that order, and always gives way. The table notes
     the newest run that it has taken in, so a batch of still newer runs, as nearly all are, is
     published without a look at the stored rows.
     """
-    arrival = f"struct({', '.join(order)}) AS {ARRIVAL}"
-    stamped, observation = observed(
-        winners.selectExpr("*", arrival, "run_ts AS ingested_at"),
+    rows, observation = observed(
+        stamped(winners, order),
         n_rows="count(*)",
         oldest="unix_micros(min(run_ts))",
         newest="unix_micros(max(run_ts))",
     )
-    version = table.stage(stamped)
+    version = table.stage(rows)
     batch, taken_in = observation.get, version.notes.get(NEWEST_RUN)
     if not batch["n_rows"]:
         return
@@ -43,7 +42,7 @@ def _upsert_unless_older(table: KeyedTable, winners: DataFrame, order: Sequence[
     rivals = recent.selectExpr(*table.keys, f"{ARRIVAL} AS rival")
     compared = lookup(table.staged_rows(version), batch["n_rows"], rivals, table.keys)
     unbeaten = compared.where(f"rival IS NULL OR rival < {ARRIVAL}")
-    table.upsert(unbeaten, {NEWEST_RUN: max(taken_in, batch["newest"])})
+    table.upsert(unbeaten, newest_run_note(table, batch["newest"]))
 
 
 def absorb_listings(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -74,7 +73,7 @@ def keep_weather_current(
     responses: DataFrame, warehouse: Warehouse, poll_seconds: float | None = None
 ) -> StreamingQuery:
     """Upsert a stream of saved responses. An old fetch never overwrites a newer one."""
-    writer = for_each_batch(responses, lambda batch: absorb_responses(warehouse, batch))
+    writer = for_each_batch(responses, lambda batch: absorb_responses(warehouse, batch), warehouse)
     return start(writer, warehouse, "weather_responses", poll_seconds)
 
 
@@ -94,7 +93,7 @@ def keep_fact_current(
         )
         catch_up_fact(warehouse)
 
-    writer = for_each_batch(both_feeds(listing_updates, weather_updates), absorb)
+    writer = for_each_batch(both_feeds(listing_updates, weather_updates), absorb, warehouse)
     return start(writer, warehouse, "fact_upkeep", poll_seconds)
 
 

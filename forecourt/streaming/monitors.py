@@ -88,7 +88,7 @@ def count_arrivals(
             F.expr("max(run_ts) AS last_run_ts"),
         )
     )
-    writer = for_each_batch(figures, arrivals_table(warehouse).upsert)
+    writer = for_each_batch(figures, arrivals_table(warehouse).upsert, warehouse)
     return start(writer, warehouse, "hourly_arrivals", poll_seconds)
 
 
@@ -121,7 +121,7 @@ def follow_prices(
         )
         .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
     )
-    writer = for_each_batch(figures, price_windows_table(warehouse).upsert)
+    writer = for_each_batch(figures, price_windows_table(warehouse).upsert, warehouse)
     return start(writer, warehouse, "price_windows", poll_seconds)
 
 
@@ -169,7 +169,7 @@ def watch_price_cuts(
         .groupBy(*LISTING_KEY)
         .agg(F.expr(latest), F.expr("max(price_sek) AS highest"), F.expr("count(*) AS n_records"))
     )
-    writer = for_each_batch(per_listing, update_alerts)
+    writer = for_each_batch(per_listing, update_alerts, warehouse)
     return start(writer, warehouse, "price_cut_alerts", poll_seconds)
 
 

@@ -60,9 +60,16 @@ def start(
         return writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
 
 
-def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
+def for_each_batch(
+    rows: DataFrame, handle: Callable[[DataFrame], None], warehouse: Warehouse
+) -> DataStreamWriter:
     """A writer that gives `handle` each batch's new rows, or the aggregates that it changed."""
-    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
+
+    def handle_and_fold(batch: DataFrame, _: int) -> None:
+        handle(batch)
+        warehouse.fold_changes()
+
+    return rows.writeStream.outputMode("update").foreachBatch(handle_and_fold)
 
 
 def drain(*streams: StreamingQuery) -> None:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.functions.timestamps import utc_hour
+from forecourt.functions.timestamps import days_of_sql, on_days_sql, utc_hour
 from forecourt.functions.vehicles import is_complete_listing
-from forecourt.operators.joins import as_of_join
+from forecourt.operators.joins import as_of_join, join_per_group
 from forecourt.operators.ranking import latest_per_key
 from forecourt.operators.sizing import join_side
 from forecourt.schemas import (
@@ -26,7 +26,7 @@ from forecourt.schemas import (
     WEATHER_UPDATES,
     struct_of,
 )
-from forecourt.session import written_and_counted
+from forecourt.session import written_with_totals
 from forecourt.sources.datasets import stream_table
 from forecourt.sources.tables import KeyedTable
 from forecourt.sources.warehouse import Warehouse
@@ -57,7 +57,25 @@ def with_known_weather(records: DataFrame, readings: DataFrame) -> DataFrame:
         "weather_run_ts",
         tie_break=["entry_no"],
     )
-    return records.join(known.drop("entry_no"), load)
+    return join_per_group(records, known.drop("entry_no"), load, "line_no")
+
+
+def tagged_too_early(tagged: DataFrame, readings: DataFrame) -> DataFrame:
+    """The tagged records that were loaded at or after a fetch of these readings of their hour.
+
+    Only the readings' days, and the loads since their first fetch, are read.
+    """
+    news, totals = written_with_totals(
+        readings.groupBy(*HOUR_KEY).agg(F.min("run_ts").alias("first_fetch")),
+        days=days_of_sql("ts_hour"),
+        oldest="coalesce(unix_micros(min(first_fetch)), 0)",
+    )
+    return (
+        tagged.where(on_days_sql("ts_hour", totals["days"]))
+        .where(f"run_ts >= timestamp_micros({totals['oldest']})")
+        .join(news, HOUR_KEY)
+        .where("first_fetch <= run_ts")
+    )
 
 
 def tag_with_known_weather(
@@ -75,20 +93,21 @@ def tag_with_known_weather(
         readings = batch.where("NOT is_listing").select(*WEATHER_UPDATES.fieldNames())
         version = fetches.stage(latest_per_key(readings, [*HOUR_KEY, "run_ts"], ["entry_no"]))
         fetches.publish(version)
-        first_fetch = F.min("run_ts").alias("first_fetch")
-        news = fetches.staged_rows(version).groupBy(*HOUR_KEY).agg(first_fetch)
-        affected = tagged.read().join(news, HOUR_KEY).where("first_fetch <= run_ts")
-        records = batch.where("is_listing").select(*columns)
-        due, n_due = written_and_counted(records.union(affected.select(*columns)).distinct())
-        hours = join_side(due.select(*HOUR_KEY).distinct(), n_due)
-        tagged.upsert(with_known_weather(due, fetches.rows_with(hours)))
+        affected = tagged_too_early(tagged.read(), fetches.staged_rows(version))
+        records = batch.where("is_listing").select(*columns).union(affected.select(*columns))
+        due, totals = written_with_totals(
+            records.distinct(), n_rows="count(*)", days=days_of_sql("ts_hour")
+        )
+        hours = join_side(due.select(*HOUR_KEY).distinct(), totals["n_rows"])
+        known = fetches.rows_with(hours, within=on_days_sql("ts_hour", totals["days"]))
+        tagged.upsert(with_known_weather(due, known))
 
     complete = listing_updates.where(is_complete_listing())
     feeds = both_feeds(
         complete.withColumn("ts_hour", utc_hour("listing_ts")).select(*columns),
         weather_updates.where("ts_hour IS NOT NULL"),
     )
-    return start(for_each_batch(feeds, tag), warehouse, "weather_tagging", poll_seconds)
+    return start(for_each_batch(feeds, tag, warehouse), warehouse, "weather_tagging", poll_seconds)
 
 
 def stream_listing_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:

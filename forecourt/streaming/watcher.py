@@ -1,37 +1,41 @@
 """Watch the inbox and refresh the warehouse as drops arrive.
 
+Spark's file stream ignores a name that it has seen before, which in an inbox is a new delivery. So
+a rate stream sets the pace, and each batch takes the drops that are waiting. It first stores their
+list, with its own time as the run of those outside delivery folders, and ends by moving them out.
+A batch that was cut short is taken up again with the same files and time.
+
 Unlike a scheduled load, the watcher can't wait for someone to repair a file: a faulty drop or
 response is set aside on its own, and the rest go on.
 """
 
 import logging
+import time
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.functions.timestamps import utc_stamp
+from forecourt.functions.timestamps import from_micros
+from forecourt.plans.recovery import clear_inbox, faulty_drops
 from forecourt.plans.refresh import DropFolders
 from forecourt.plans.replay import Replay
 from forecourt.plans.upkeep import update_models
-from forecourt.schemas import INSTANT, TEXT, struct_of
 from forecourt.session import cached, run_together, written
-from forecourt.sources.drops import DROP_KEY, drop_verdicts, sound_updates, typed_records
-from forecourt.sources.files import move_files
-from forecourt.sources.inbox import read_listed_drops, waiting_drops
-from forecourt.sources.pieces import FILE_COLUMNS
+from forecourt.sources.drops import drop_verdicts, is_drop, sound_updates, typed_records
+from forecourt.sources.files import FILE_KEY
+from forecourt.sources.inbox import FILE_COLUMNS, FILE_DETAILS, list_files, read_listed_drops
 from forecourt.sources.tables import KeyedTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.feeds import absorb_listings, absorb_responses
-from forecourt.streaming.running import drain, for_each_batch, start
+from forecourt.streaming.running import for_each_batch, start
 
 POLL_SECONDS = 15
-FILES_PER_BATCH = 100_000
 
 # Gives the responses to load along with the drops of some runs, named in a `run_ts` column.
 ResponsesOfRuns = Callable[[DataFrame], DataFrame]
 
+_FOUND_AT = "found_at_micros"
 _log = logging.getLogger(__name__)
 
 
@@ -40,73 +44,73 @@ def saved_responses(responses: DataFrame) -> ResponsesOfRuns:
     return lambda runs: responses.join(runs, "run_ts", "left_semi")
 
 
-def faulty_drops(warehouse: Warehouse) -> KeyedTable:
-    """The drops that were moved to the `faulty_drops_folder`, each with its `verdict`."""
-    schema = struct_of(file_name=TEXT, run_ts=INSTANT, verdict=TEXT)
-    return warehouse.table("set_aside/listing_drops", schema, DROP_KEY)
+def inbox_batches(warehouse: Warehouse) -> KeyedTable:
+    """The table whose nth version lists the files of the watcher's nth batch."""
+    return warehouse.table("watcher/batches", FILE_DETAILS, FILE_KEY)
+
+
+def _finished_mark(batches: KeyedTable) -> str:
+    return f"finished/{batches.version().number}"
 
 
-def faulty_drops_folder(warehouse: Warehouse) -> str:
-    """Where faulty drops are kept, in a delivery folder per run."""
-    return f"{warehouse.root}/set_aside/files"
+def _has_open_batch(batches: KeyedTable, inbox: str) -> bool:
+    """Open a batch if none is open and drops are waiting. Its time never precedes the last."""
+    if batches.exists() and not batches.folder.holds(_finished_mark(batches)):
+        return True
+    found_at = max(time.time_ns() // 1000, batches.version().notes.get(_FOUND_AT, 0) + 1)
+    with cached(list_files(batches.spark, inbox, from_micros(found_at)).where(is_drop())) as drops:
+        if is_waiting := drops.count() > 0:
+            batches.replace(drops, {_FOUND_AT: found_at})
+    return is_waiting
 
 
 def _refresh_with(
     warehouse: Warehouse, folders: DropFolders, responses: ResponsesOfRuns, files: DataFrame
 ) -> None:
-    """Load a batch of drops. They leave the inbox last, so a stop only makes them come again."""
-    spark = warehouse.spark
     with cached(typed_records(read_listed_drops(files, folders.inbox), FILE_COLUMNS)) as records:
         # Stored, because the verdicts are still needed once the files have been moved.
         verdicts = written(drop_verdicts(records, FILE_COLUMNS))
-        sound, faulty = verdicts.where("verdict = 'sound'"), verdicts.where("verdict != 'sound'")
         run_together(
-            spark,
+            warehouse.spark,
             lambda: absorb_listings(warehouse, sound_updates(records, verdicts)),
-            lambda: absorb_responses(warehouse, responses(verdicts.select("run_ts").distinct())),
-            lambda: faulty_drops(warehouse).upsert(faulty),
+            lambda: absorb_responses(warehouse, responses(files.select("run_ts").distinct())),
+            lambda: faulty_drops(warehouse).upsert(verdicts.where("verdict != 'sound'")),
         )
     build = update_models(warehouse)
     if not build.passed:
         _log.error("The previous fact stays. Failed checks: %s", build.failed_checks)
-
-    def move(drops: DataFrame, target: str) -> None:
-        move_files(drops.withColumn("target_subfolder", utc_stamp("run_ts")), folders.inbox, target)
-
-    run_together(
-        spark,
-        lambda: move(sound, folders.archive),
-        lambda: move(faulty, faulty_drops_folder(warehouse)),
-    )
+    clear_inbox(warehouse, folders, verdicts)
 
 
 def watch_inbox(
     warehouse: Warehouse,
     folders: DropFolders,
     responses: ResponsesOfRuns,
-    poll_seconds: float = POLL_SECONDS,
-    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
-    """Look into the inbox every `poll_seconds`, and refresh the warehouse when it holds drops.
+    """Look into the inbox every `poll_seconds`, and refresh the warehouse while it holds drops.
 
-    Each batch upserts both raw tables, checks the new rows, brings the fact up to date and
-    archives its files. Per id, the sound drop with the greatest run and name wins, in whatever
-    order the drops arrive.
+    Each batch upserts both raw tables, checks the staged rows, brings the fact up to date and
+    archives its files. Per id, a later batch wins, whenever its file was last modified, and within
+    a batch the greatest name. A drop in a delivery folder counts at that folder's time instead.
     """
     warehouse.create_raw_tables()
-    files = waiting_drops(warehouse.spark, folders.inbox, files_per_batch)
-    writer = for_each_batch(files, partial(_refresh_with, warehouse, folders, responses))
-    return start(writer, warehouse, "inbox", poll_seconds)
+    batches = inbox_batches(warehouse)
 
+    def take_waiting_drops(_: DataFrame) -> None:
+        while _has_open_batch(batches, folders.inbox):
+            _refresh_with(warehouse, folders, responses, batches.read())
+            batches.folder.create_text(_finished_mark(batches), "")
+            warehouse.fold_changes()
 
-def drain_inbox(
-    warehouse: Warehouse,
-    folders: DropFolders,
-    responses: ResponsesOfRuns,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> None:
-    """Run `watch_inbox` without pauses until the inbox holds no drops, then stop."""
-    drain(watch_inbox(warehouse, folders, responses, 0, files_per_batch))
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    writer = for_each_batch(ticks, take_waiting_drops, warehouse)
+    return start(writer, warehouse, "inbox_ticks", poll_seconds)
+
+
+def drain_inbox(warehouse: Warehouse, folders: DropFolders, responses: ResponsesOfRuns) -> None:
+    """Run `watch_inbox` until the inbox holds no drops, then stop."""
+    watch_inbox(warehouse, folders, responses, None).awaitTermination()
 
 
 def stream_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:

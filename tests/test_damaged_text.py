@@ -140,7 +140,7 @@ def test_damaged_drops(spark, tmp_path):
     texts = {f"{n}.csv": text for n, text in enumerate(damaged(sound, scraps, 4000))}
     verdicts, listings = outcomes(texts, read_drop)
     put_files(tmp_path, texts)
-    records = typed_records(read_drops(spark, tmp_path, piece_bytes=90))
+    records = typed_records(read_drops(spark, tmp_path, whole_bytes=90))
     judged = drop_verdicts(records)
     found = lookup_of(judged, "file_name", "verdict")
     assert [(texts[n], found[n]) for n in texts if found[n] != verdicts[n]] == []

@@ -14,21 +14,32 @@ from pyspark.sql import functions as F
 from forecourt.plans.exports import export_fact, read_exported_fact, write_drops
 from forecourt.plans.loads import load_listings, load_weather
 from forecourt.plans.models import fact_listings_weather_hourly
+from forecourt.plans.replay import fetch_weather_service
 from forecourt.plans.setup import import_raw_tables
 from forecourt.quality.audits import implausible_listings
-from forecourt.schemas import DASHBOARD_COLUMNS, LISTING_COLUMNS
+from forecourt.schemas import DASHBOARD_COLUMNS, LISTING_COLUMNS, WEATHER_PAYLOADS
 from forecourt.sources import weather_service
 from forecourt.sources.database import Database, embedded_database
 from forecourt.sources.datasets import read_table
 from forecourt.sources.synthetic import generate_listings
 from forecourt.sources.weather_service import WeatherService, http_get
-from tests.support import assert_same_table, at, body, file_names, frame, settings, values
+from tests.support import (
+    assert_same_table,
+    at,
+    body,
+    file_names,
+    frame,
+    settings,
+    values,
+    write_dataset,
+)
 
 
-def test_a_crowded_drop_is_split_and_loads_back_unchanged(spark, awkward_dir, warehouse, tmp_path):
+def test_a_crowded_hour_is_one_file_that_loads_back(spark, awkward_dir, warehouse, tmp_path):
     listings = read_table(spark, awkward_dir, "vehicle_listings").select(*LISTING_COLUMNS)
-    assert write_drops(listings, tmp_path / "inbox", F.lit(at(1)), records_per_drop=300) == 3
-    assert file_names(tmp_path / "inbox")[0] == "listings_drop_20260302_010000_1.csv"
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
+        assert write_drops(listings.repartition(5), tmp_path / "inbox", F.lit(at(1))) == 1
+    assert file_names(tmp_path / "inbox") == ["listings_drop_20260302_010000.csv"]
     load_listings(warehouse.listings, tmp_path / "inbox", tmp_path / "archive")
     loaded = warehouse.listings.read().select(*LISTING_COLUMNS)
     assert_same_table(loaded.toArrow(), listings.toArrow())
@@ -120,6 +131,23 @@ def test_responses_are_saved_and_any_error_fails_the_load(spark, warehouse, tmp_
     assert warehouse.weather.read().count() == rows
 
 
+def test_recorded_runs_are_fetched_again_and_only_a_sound_one_loads(spark, tmp_path):
+    recorded = [
+        ("One", at(1), 200, body([0])),
+        ("Two", at(1), 200, body([1])),
+        ("One", at(2), 200, body([2])),
+        ("Two", at(2), 503, "closed"),
+        ("One", at(3), 200, body([3])),
+    ]
+    data_dir = write_dataset(
+        tmp_path,
+        weather_locations=[{"location": "One", "latitude": 1}, {"location": "Two"}],
+        weather_payloads=[dict(zip(WEATHER_PAYLOADS.fieldNames(), row)) for row in recorded],
+    )
+    expected = [(*row, row[1] == at(1)) for row in [*recorded, ("Two", at(3), None, None)]]
+    assert sorted(values(fetch_weather_service(spark, data_dir))) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     ("error", "answer"),
     [

@@ -20,6 +20,7 @@ from tests.support import (
     lookup_of,
     put_files,
     record,
+    settings,
     values,
 )
 
@@ -77,6 +78,16 @@ def test_the_folder_source_sees_empty_hidden_and_unreadable_files(spark, tmp_pat
     }
 
 
+@pytest.mark.parametrize(
+    "tail", ['],"x":[', '],"closed":true} junk', '],"bodies":[%s', ",%s", "]}"]
+)
+def test_no_text_after_a_body_passes_for_json(spark, tail):
+    sound = body([0], note="bodies")
+    payloads = [{"payload": sound + tail.replace("%s", sound)}, {"payload": sound, "location": "B"}]
+    parsed = parse_responses(frame(spark, "weather_payloads", payloads))
+    assert lookup_of(parsed, "location", "verdict") == {"Alvermo": "layout", "B": "sound"}
+
+
 def test_delivery_folders_give_their_files_a_run_time(spark, tmp_path):
     put_files(tmp_path / "20260302_010000", {"a.csv": "", "b.txt": ""})
     put_files(tmp_path / "20260302_010000.25", {"c.csv": ""})
@@ -88,13 +99,16 @@ def test_delivery_folders_give_their_files_a_run_time(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 7, 300])
-def test_reading_large_files_in_pieces_changes_nothing(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize(("whole_bytes", "prefix"), [(1, ""), (7, "_"), (300, "a:")])
+def test_reading_large_files_in_pieces_changes_nothing(
+    spark, tmp_path, monkeypatch, whole_bytes, prefix
+):
+    monkeypatch.setattr("forecourt.sources.pieces.PIECE_RECORDS", 2)
     contents = {row["content"] for row in awkward_tables()["listing_drops"]} - {None}
     contents |= {drop(record("\ufeffA"), record("B") + "\r\r", record("C")) + "\r"}
-    put_files(tmp_path, {f"{number}.csv": text for number, text in enumerate(contents)})
+    put_files(tmp_path, {f"{prefix}{number}.csv": text for number, text in enumerate(contents)})
     whole = typed_records(read_drops(spark, tmp_path))
-    pieces = typed_records(read_drops(spark, tmp_path, piece_bytes=piece_bytes))
+    pieces = typed_records(read_drops(spark, tmp_path, whole_bytes=whole_bytes))
     assert_same_table(*(rows.where("line_no IS NOT NULL").toArrow() for rows in (pieces, whole)))
     assert_same_table(drop_verdicts(pieces).toArrow(), drop_verdicts(whole).toArrow())
 
@@ -102,7 +116,9 @@ def test_reading_large_files_in_pieces_changes_nothing(spark, tmp_path, piece_by
 def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
     records = [record(str(number), model='"two\nlines"') for number in range(1, 200_001)]
     put_files(tmp_path, {"a.csv": drop(*records)})
-    parsed = typed_records(read_drops(spark, tmp_path)).selectExpr("*", "spark_partition_id() task")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        pieces = read_drops(spark, tmp_path, whole_bytes=1 << 20)
+    parsed = typed_records(pieces).selectExpr("*", "spark_partition_id() task")
     ((in_place, tasks),) = values(
         parsed.selectExpr("count_if(listing_id = line_no)", "count(DISTINCT task)")
     )

@@ -6,6 +6,8 @@ import pytest
 
 from forecourt.plans.archive import compact_drops, read_submitted_records
 from forecourt.plans.loads import load_listings, load_weather, stage_listings_load
+from forecourt.plans.recovery import faulty_drops, faulty_drops_folder, recover_inbox
+from forecourt.plans.refresh import DropFolders
 from forecourt.plans.replay import deliver_drops
 from forecourt.sources.warehouse import listings_table
 from tests.support import at, body, drop, file_names, frame, lookup_of, put_files, record, values
@@ -96,6 +98,28 @@ def test_a_file_replaced_after_it_was_read_is_loaded_and_not_archived_unread(sit
     assert site.stored() == {"A": 1, "B": 22}
 
 
+def test_recovery_clears_the_inbox_without_undoing_a_newer_load(warehouse, tmp_path):
+    inbox, archive = tmp_path / "in [box]", tmp_path / "archive"
+    deliveries = {
+        1: {"a.csv": drop(record("A", 1))},
+        2: {"b.csv": drop(*(record(name, 2) for name in "ABC")), "torn.csv": drop("D,")},
+        3: {"c.csv": drop(record("B", 3))},
+    }
+    for hour, files in deliveries.items():
+        put_files(delivery := inbox / f"20260302_0{hour}0000", files)
+        load_listings(warehouse.listings, delivery, archive, at(hour))
+    written = recover_inbox(warehouse, DropFolders(inbox, archive))
+    assert lookup_of(written, "listing_id", "change_type") == {"A": "update", "C": "insert"}
+    assert lookup_of(
+        warehouse.listings.read(), "listing_id", "price_sek"
+    ) == {"A": 2, "B": 3, "C": 2}
+    assert values(faulty_drops(warehouse).read()) == [("torn.csv", at(2), "layout")]
+    assert file_names(inbox) == [] and file_names(faulty_drops_folder(warehouse)) == ["torn.csv"]
+    version = warehouse.listings.version()
+    assert recover_inbox(warehouse, DropFolders(inbox, archive)).isEmpty()
+    assert warehouse.listings.version() == version
+
+
 def responses(spark, **bodies):
     rows = [{"location": location, "payload": payload} for location, payload in bodies.items()]
     return frame(spark, "weather_payloads", rows)

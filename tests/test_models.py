@@ -14,10 +14,10 @@ from forecourt.plans.merges import (
     rejected_readings,
 )
 from forecourt.plans.refresh import DropFolders, load_feeds, refresh_warehouse
-from forecourt.plans.upkeep import apply_listing_updates, catch_up_fact, update_models
+from forecourt.plans.upkeep import apply_listing_updates, catch_up_fact
 from forecourt.quality.gate import quality_gate
 from forecourt.sources.datasets import read_table
-from forecourt.sources.tables import DELETED
+from forecourt.sources.tables import DELETED, ConstraintError
 from forecourt.sources.warehouse import FACT, Warehouse, fact_table
 from tests.awkward import RUNS
 from tests.support import (
@@ -59,26 +59,57 @@ def test_a_fact_worked_out_by_hand(spark, tmp_path):
         ("Alvermo", at(2), 1, -4, None, None, None, None),
         ("alvermo", at(1), 1, 9, None, None, None, None),
     ]
-    assert spark.table(FACT).count() == 3
 
 
-def test_staging_views_follow_the_raw_tables(spark, warehouse):
-    models.publish_staging_views(warehouse)
-    warehouse.listings.upsert(listings(spark, {"listing_ts": at(1.5)}))
-    warehouse.weather.upsert(frame(spark, "weather_hourly", [{"ts_hour": at(1.5)}]))
-    assert values(spark.table(models.STAGED_LISTINGS), "ts_hour") == [(at(1),)]
-    assert values(spark.table(models.STAGED_WEATHER), "ts_hour") == [(at(1.5),)]
+def test_another_session_reads_every_publication_by_name(spark, tmp_path):
+    models.publish_names(Warehouse(spark, tmp_path, "shop"))
+    reader, writer = spark.newSession(), Warehouse(spark.newSession(), tmp_path)
+    assert reader.table("shop_raw.vehicle_listings").isEmpty()
+    writer.weather.upsert(frame(writer.spark, "weather_hourly", [{"ts_hour": at(1.5)}]))
+    assert values(reader.table("shop.stg_weather_hourly"), "ts_hour") == [(at(1.5),)]
+    for hour in range(4):
+        writer.listings.upsert(listings(writer.spark, {"listing_ts": at(hour + 0.5)}))
+        assert values(reader.table("shop.stg_vehicle_listings"), "ts_hour") == [(at(hour),)]
+        if not hour:
+            writer.listings.compact()
+
+    trial = Warehouse.starting_from(spark, str(tmp_path))
+    trial.listings.upsert(listings(spark, {"listing_id": "only on trial"}))
+    for warehouse in (writer, trial):
+        models.rebuild_models(warehouse)
+    assert values(reader.table(f"shop.{FACT}"), "ts_hour", "listings_cnt") == [(at(3), 1)]
+    assert reader.table("shop.stg_vehicle_listings").count() == 1
+    for root, name in ((tmp_path / "elsewhere", "shop"), (tmp_path, "renamed")):
+        with pytest.raises(ValueError, match="shop"):
+            models.publish_names(Warehouse(spark, root, name))
+
+
+@pytest.mark.parametrize("rows", [[{"listing_id": None}], [{"make": None}], [{}, {"price_sek": 1}]])
+def test_a_write_that_breaks_the_tables_rules_publishes_nothing(spark, warehouse, tmp_path, rows):
+    table, breaking = warehouse.listings, listings(spark, {"listing_id": "fine"}, *rows)
+    table.upsert(listings(spark, {"listing_id": ""}))
+    breaking.write.parquet(path := str(tmp_path / "rows"))
+    for write, content in (
+        (table.upsert, breaking), (table.replace, breaking), (table.adopt, path)
+    ):
+        with pytest.raises(ConstraintError):
+            write(content)
+    assert values(table.read(), "listing_id") == [("",)]
 
 
-@pytest.mark.parametrize("build", [models.rebuild_models, update_models])
-def test_a_failed_check_keeps_the_previous_fact(spark, warehouse, build):
-    warehouse.listings.upsert(listings(spark, {}))
-    assert build(warehouse).passed
+@pytest.mark.parametrize("incremental", [False, True])
+def test_stored_rows_that_fail_a_check_keep_the_previous_fact(spark, tmp_path, incremental):
     ids = ["a", "a", "a", None, None, ""]
-    warehouse.listings.upsert(listings(spark, *({"listing_id": name} for name in ids)))
-    failed = {check["check_name"]: check["failures"] for check in build(warehouse).failed_checks}
+    data_dir = write_dataset(tmp_path, vehicle_listings=[{"listing_id": name} for name in ids])
+    warehouse = Warehouse.starting_from(spark, data_dir)
+    models.store_fact(warehouse)
+    put_files(tmp_path / "inbox", {"a.csv": drop(record("new"))})
+    folders = DropFolders(tmp_path / "inbox", tmp_path / "archive")
+    responses = frame(spark, "weather_payloads", [])
+    build = refresh_warehouse(warehouse, folders, lambda _: responses, None, incremental).models
+    failed = {check["check_name"]: check["failures"] for check in build.failed_checks}
     assert failed == {"not_null": 2, "unique": 1}
-    assert values(warehouse.fact.read(), "listings_cnt") == [(1,)]
+    assert values(warehouse.fact.read(), "listings_cnt") == [(6,)]
 
 
 def test_the_gate_rebuilds_only_from_clean_backlogs(spark, tmp_path):

@@ -4,20 +4,25 @@ import re
 
 import pytest
 
+from forecourt.learning import price_levels
+from forecourt.learning.fair_prices import price_estimates
 from forecourt.operators.checks import repeated_values
 from forecourt.operators.sizing import join_side, never_broadcast
 from forecourt.plans.merges import fact_as_of_run, upsert_listings
 from forecourt.plans.models import fact_listings_weather_hourly
+from forecourt.plans.upkeep import Backlog, catch_up_fact
 from forecourt.quality.deliveries import flatten_weather_payloads
 from forecourt.reports.dashboard import dashboard_latest_rows
-from forecourt.reports.estimates import listing_sample_by_location
+from forecourt.reports.estimates import approx_frequent_offers, listing_sample_by_location
 from forecourt.reports.market import cheapest_listings
 from forecourt.session import scratch_folder, written
 from forecourt.sources.datasets import read_table
 from forecourt.sources.drops import typed_records
+from forecourt.sources.inbox import read_drops
 from forecourt.sources.responses import parse_responses
 from forecourt.sources.warehouse import Warehouse
-from tests.support import frame
+from forecourt.streaming.tagging import tagged_too_early
+from tests.support import drop, frame, put_files, record
 
 
 @pytest.fixture
@@ -68,6 +73,59 @@ def test_parsing_stays_in_the_jvm(spark, sample_dir, plan_of, parse, table):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_the_bytes_of_ordinary_drops_stay_in_the_jvm(spark, tmp_path, plan_of):
+    put_files(tmp_path, {"a.csv": drop(record("A"))})
+    plan = plan_of(typed_records(read_drops(spark, tmp_path)))
+    assert "binaryFile" in plan and not re.search("Python|Arrow|Pandas", plan)
+    assert exchanges(plan) == 0
+
+
+def scans_without_a_time_filter(plan, column):
+    scans = [scan for scan in plan.split("\n\n") if re.search(f"ReadSchema.*{column}", scan)]
+    assert scans
+    return [scan for scan in scans if "GreaterThanOrEqual(ts_hour" not in scan]
+
+
+def test_catching_up_reads_weather_and_fact_on_the_touched_days_only(spark, warehouse, plan_of):
+    for code in (1, 2):
+        catch_up_fact(warehouse)
+        warehouse.listings.upsert(frame(spark, "vehicle_listings", [{"price_sek": code}]))
+        warehouse.weather.upsert(frame(spark, "weather_hourly", [{"weather_code": code}]))
+    plan = plan_of(Backlog.of(warehouse).fact_changes())
+    revisions = warehouse.weather.version().change_sets[-1].path
+    assert all(revisions in scan for scan in scans_without_a_time_filter(plan, "weather_code"))
+
+
+def test_a_fetch_reads_the_tagged_records_of_its_days_and_later_loads_only(spark, plan_of):
+    readings = frame(spark, "weather_updates", [{}])
+    plan = plan_of(tagged_too_early(written(readings), readings))
+    assert not scans_without_a_time_filter(plan, "run_ts") and "GreaterThanOrEqual(run_ts" in plan
+
+
+def test_estimating_prices_never_shuffles_the_listings(strained_spark, awkward_dir, plan_of):
+    assert exchanges(plan_of(price_estimates(strained_spark, awkward_dir))) == 0
+
+
+def test_sketches_are_merged_in_two_levels(spark, sample_dir, plan_of):
+    plan = plan_of(approx_frequent_offers(spark, sample_dir))
+    assert re.findall(r"Arguments: (hashpartitioning|SinglePartition)", plan) == [
+        "hashpartitioning",
+        "SinglePartition",
+    ]
+
+
+def test_a_step_of_the_price_levels_leaves_the_cells_in_place(strained_spark, monkeypatch, plan_of):
+    step, plans = price_levels.with_response, []
+
+    def watched(*tables):
+        plans.append(plan_of(step(*tables)))
+        return step(*tables)
+
+    monkeypatch.setattr(price_levels, "with_response", watched)
+    price_levels.price_levels(frame(strained_spark, "vehicle_listings", [{}]))
+    assert plans[0].count("Bucketed: true") == 2
+
+
 def test_only_a_doubtful_response_is_parsed_again(spark, sample_dir, plan_of):
     plan = plan_of(flatten_weather_payloads(spark, sample_dir))
     assert re.findall(r"(THEN )?from_json\(", plan) == ["", "THEN "]

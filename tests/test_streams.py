@@ -1,5 +1,6 @@
 """Streams give the same result whatever the order, the batches and the stops."""
 
+import os
 import time
 from contextlib import contextmanager
 from itertools import count
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forecourt.plans import recovery
 from forecourt.plans.refresh import DropFolders
 from forecourt.plans.replay import deliver_drops
 from forecourt.quality.deliveries_sql import FILE_VERDICTS_SQL, RESPONSE_VERDICTS_SQL
@@ -33,6 +35,7 @@ from tests.support import (
     put_files,
     record,
     run_sql,
+    values,
 )
 
 BOTH_FEEDS = ["listing_updates", "weather_updates"]
@@ -191,25 +194,25 @@ def test_the_watcher_takes_drops_in_any_order_and_accounts_for_each(spark, shuff
     assert file_names(folders.archive) == []
     watcher.drain_inbox(shuffled.warehouse, folders, responses)
     deliver_drops(recorded.where(recorded.run_ts < RUNS[3]), folders.inbox)
-    watcher.drain_inbox(shuffled.warehouse, folders, responses, files_per_batch=15)
+    watcher.drain_inbox(shuffled.warehouse, folders, responses)
 
     shuffled.assert_gives(warehouse.fact.read(), DRAINED_FACT_SQL)
     verdicts = run_sql(FILE_VERDICTS_SQL, data_dir).to_pylist()
     for folder, kinds in (
         (folders.inbox, ["ignored"]),
         (folders.archive, ["sound"]),
-        (watcher.faulty_drops_folder(warehouse), ["layout", "value", "repeat"]),
+        (recovery.faulty_drops_folder(warehouse), ["layout", "value", "repeat"]),
     ):
         expected = [file["file_name"] for file in verdicts if file["verdict"] in kinds]
         assert file_names(folder) == sorted(expected)
     shuffled.assert_gives(
-        watcher.faulty_drops(warehouse).read(),
+        recovery.faulty_drops(warehouse).read(),
         f"SELECT file_name, run_ts, verdict FROM ({FILE_VERDICTS_SQL})"
         " WHERE verdict NOT IN ('sound', 'ignored')",
     )
 
 
-def test_a_running_watcher_loads_a_name_that_comes_again(spark, warehouse, tmp_path):
+def test_a_name_that_comes_again_wins_though_its_file_is_older(spark, warehouse, tmp_path):
     folders = DropFolders(tmp_path / "inbox", tmp_path / "archive")
     folders.inbox.mkdir()
     responses = watcher.saved_responses(frame(spark, "weather_payloads", []))
@@ -217,13 +220,35 @@ def test_a_running_watcher_loads_a_name_that_comes_again(spark, warehouse, tmp_p
     try:
         for price in (1, 2):
             put_files(tmp_path, {"a.csv": drop(record("A", price))})
+            os.utime(tmp_path / "a.csv", (at(-price).timestamp(),) * 2)
             (tmp_path / "a.csv").rename(folders.inbox / "a.csv")
             deadline = time.monotonic() + 120
             while file_names(folders.inbox) and stream.isActive and time.monotonic() < deadline:
                 time.sleep(0.1)
             assert lookup_of(warehouse.fact.read(), "listings_cnt", "avg_price_sek") == {1: price}
     finally:
-        drain(stream)
+        stream.stop()
+
+
+def test_a_retried_batch_keeps_its_files_and_time_and_its_greatest_name_wins(
+    spark, warehouse, tmp_path
+):
+    def unreachable(_):
+        raise ConnectionError
+
+    folders = DropFolders(tmp_path / "inbox", tmp_path / "archive")
+    put_files(folders.inbox, {"z.csv": drop(record("A"), record("B")), "y.csv": drop(record("A"))})
+    os.utime(folders.inbox / "z.csv", (0, 0))
+    with pytest.raises(StreamingQueryException):
+        watcher.drain_inbox(warehouse, folders, unreachable)
+    (found_at,) = {time for (time,) in values(watcher.inbox_batches(warehouse).read(), "run_ts")}
+    put_files(folders.inbox, {"a.csv": drop(record("B"))})
+    responses = watcher.saved_responses(frame(spark, "weather_payloads", []))
+    watcher.drain_inbox(Warehouse(spark, warehouse.root), folders, responses)
+    first, second = sorted(
+        values(warehouse.listings.read(), "listing_id", "source_file", "ingested_at")
+    )
+    assert first == ("A", "z.csv", found_at) and second[1] == "a.csv" and second[2] > found_at
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, empty_dir):

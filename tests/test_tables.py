@@ -14,7 +14,7 @@ from tests.support import lookup_of, settings
 @pytest.fixture
 def reopen(spark, tmp_path):
     schema = struct_of(key=BIGINT, value=BIGINT)
-    return lambda: KeyedTable(spark, tmp_path / "a table", schema, ["key"], view="pairs")
+    return lambda: KeyedTable(spark, tmp_path / "a table", schema, ["key"])
 
 
 def pairs(spark, content, deleted=()):
@@ -36,13 +36,13 @@ def test_creating_a_table_twice_keeps_its_rows(spark, reopen):
     assert content_of(reopen().read()) == {1: 1}
 
 
-def test_readers_keep_their_version_and_the_view_moves_on(spark, reopen):
+def test_readers_keep_their_version(spark, reopen):
     table = reopen()
     table.replace(pairs(spark, {1: 1, 2: 2}))
     earlier = table.read()
     table.upsert(pairs(spark, {1: 0, 2: 20, 3: 30}, deleted=[1]))
     assert content_of(earlier) == content_of(table.read(1)) == {1: 1, 2: 2}
-    assert content_of(spark.table("pairs")) == {2: 20, 3: 30}
+    assert content_of(table.read()) == {2: 20, 3: 30}
 
 
 def test_a_staged_write_is_invisible_until_published(spark, reopen):
@@ -126,6 +126,8 @@ def test_many_upserts_and_their_compactions_behave_like_a_dict(
         batch = dict.fromkeys(draw.sample(range(-4, 4), 4), step)
         deleted = draw.sample(list(batch), 1)
         reopen().upsert(pairs(spark, batch, deleted).coalesce(1))
+        assert reopen().version().write == "upsert"
+        reopen().fold_changes()
         expected = {key: value for key, value in (expected | batch).items() if key not in deleted}
         assert content_of(reopen().read()) == expected
     table = reopen()
