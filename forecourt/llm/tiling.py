@@ -187,7 +187,7 @@ def tiled_matches(
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A tile needs a word, and the coverage must be above 0 and at most 1.")
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text != ''")
-    rows = items.distinct().toLocalIterator()
+    rows = items.toLocalIterator()
     found = [
         _block_matches(documents, _SeedIndex(block, min_words, min_coverage))
         for block in portions(rows, lambda item: len(item.text.encode()), block_bytes)
