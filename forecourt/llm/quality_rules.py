@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.corpus import measured
 from forecourt.llm.decision_lists import DecisionList, learn_decision_list
 from forecourt.llm.expressions import let, quoted
+from forecourt.session import written_and_counted
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -87,15 +88,16 @@ def learn_quality_rules(
     Null labels and those without a document are ignored, and of conflicting ones the worse counts.
     Without examples of both kinds the list is empty and rejects nothing.
     """
-    draw = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
-    sample = (
+    known, n_known = written_and_counted(
         labels.groupBy("doc_id")
         .agg(F.expr("min(quality) = 0 AS is_poor"))
         .dropna()
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(*draw)
-        .limit(training_rows)
     )
+    # Only about twice as many lots as are needed go on to the one task that takes the lowest.
+    lot = F.expr(f"shiftrightunsigned(xxhash64(doc_id, {seed:d}), 1) / pow(2, 63)")
+    lowest = known.where(lot * n_known <= 2 * training_rows + 100)
+    sample = lowest.orderBy(lot, "doc_id").limit(training_rows)
     labelled = documents.select("doc_id", "text").join(measured(sample), "doc_id")
     examples = sorted(
         _measured_texts(labelled)
