@@ -56,7 +56,9 @@ def load_feeds(
     if responses:
         loads.append(lambda: load_weather(warehouse.weather, responses(run_ts), run_ts))
     reports = run_together(warehouse.spark, *loads)
-    warehouse.fold_changes()
+    for table, feed in ((warehouse.listings, drops), (warehouse.weather, responses)):
+        if feed:
+            table.fold_changes()
     return reports
 
 
@@ -73,5 +75,8 @@ def refresh_warehouse(
     reached from what has changed, which gives the same rows.
     """
     loads = load_feeds(warehouse, drops, responses, run_ts)
-    build = update_models if incremental else rebuild_models
-    return RefreshReport(loads, build(warehouse) if all(load.succeeded for load in loads) else None)
+    if not all(load.succeeded for load in loads):
+        return RefreshReport(loads, None)
+    build = update_models(warehouse) if incremental else rebuild_models(warehouse)
+    warehouse.fact.fold_changes()
+    return RefreshReport(loads, build)

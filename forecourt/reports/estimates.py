@@ -82,8 +82,7 @@ def frequent_offers(listings: DataFrame, share: float = FREQUENT_SHARE) -> DataF
     sketched = F.expr("count(*) AS n"), F.expr(sketch)
     lanes = listings.withColumn("lane", F.spark_partition_id() % _MERGING_LANES).groupBy("lane")
     # Merging needs at least one sketch, which an empty table's lanes wouldn't give.
-    blank = listings.limit(0).coalesce(1).agg(*sketched)
-    sketches = lanes.agg(*sketched).drop("lane").union(blank)
+    sketches = lanes.agg(*sketched).drop("lane").union(listings.limit(0).agg(*sketched))
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     summary = sketches.agg(F.expr("sum(n) AS total"), F.expr(f"{merged} AS frequent"))
     return (

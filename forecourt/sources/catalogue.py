@@ -70,13 +70,20 @@ class Namespace:
             )
         self._exists = True
 
+    def _entry(self, path: str) -> str:
+        return f"{self.name}_files.folder_{_digest(path)}"
+
     def table_over(self, path: str, columns: StructType, layout: str = "") -> str:
         """The name of an external table over a Parquet folder that never changes."""
-        name = f"{self.name}_files.folder_{_digest(path)}"
+        name = self._entry(path)
         create = f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) USING parquet {layout}"
         self.spark.sql(f"{create} LOCATION :path", {"path": path})
         return name
 
+    def forget(self, path: str) -> None:
+        """Take the `table_over` a folder out of the catalogue. Its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._entry(path)}")
+
     def point(self, view: str, query: str) -> None:
         """Make a view, whether or not it exists yet, stand for `query`."""
         verb = "ALTER VIEW" if self.spark.catalog.tableExists(view) else "CREATE OR REPLACE VIEW"

@@ -34,6 +34,8 @@ _SEQUENCE = "_sequence"
 MAX_CHANGE_SETS = 16
 # Change sets are folded into the snapshot once they reach this share of its size.
 SNAPSHOT_REWRITE_SHARE = 0.1
+# A change set of up to this many rows is checked without a shuffle.
+_ROWS_FOR_ONE_TASK = 200_000
 
 Notes = Mapping[str, str | int | None]
 Write = Literal["replace", "upsert", "compact"]
@@ -195,7 +197,12 @@ class KeyedTable:
     def publish_view(self) -> None:
         """Point the `view` at the newest version, if the catalogue has the table's namespace."""
         if self.namespace and self.namespace.exists():
-            self.namespace.point(self.view, self._view_query(self.version()))
+            newest = self.version()
+            self.namespace.point(self.view, self._view_query(newest))
+            # The entries of the version before stay, for a reader that is just resolving them.
+            last, older = (self._version_numbered(max(newest.number - n, 0)) for n in (1, 2))
+            for path in set(older.paths) - {*last.paths, *newest.paths}:
+                self.namespace.forget(path)
 
     def create_if_absent(self) -> None:
         """Publish an empty table unless there is one already."""
@@ -311,7 +318,9 @@ class KeyedTable:
 
     def _verified(self, staged: Version) -> Version:
         if self.required:
-            (found,) = self.breaches(self.staged_rows(staged)).collect()
+            rows = self.staged_rows(staged)
+            is_small = staged.change_sets and staged.change_sets[-1].n_rows <= _ROWS_FOR_ONE_TASK
+            (found,) = self.breaches(rows.coalesce(1) if is_small else rows).collect()
             if found.null_rows or found.repeated_keys:
                 raise ConstraintError(
                     f"{self.folder.uri} refuses {found.null_rows} rows with a null in a required"

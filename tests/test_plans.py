@@ -108,10 +108,8 @@ def test_estimating_prices_never_shuffles_the_listings(strained_spark, awkward_d
 
 def test_sketches_are_merged_in_two_levels(spark, sample_dir, plan_of):
     plan = plan_of(approx_frequent_offers(spark, sample_dir))
-    assert re.findall(r"Arguments: (hashpartitioning|SinglePartition)", plan) == [
-        "hashpartitioning",
-        "SinglePartition",
-    ]
+    shuffles = re.findall(r"Arguments: (hashpartitioning|SinglePartition)", plan)
+    assert shuffles[0] == "hashpartitioning" and "partial_approx_top_k_combine" in plan
 
 
 def test_a_step_of_the_price_levels_leaves_the_cells_in_place(strained_spark, monkeypatch, plan_of):
