@@ -7,7 +7,7 @@ import pytest
 from forecourt.session import build_session
 from forecourt.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import settings, write_dataset
+from tests.support import STRAIN, settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -28,13 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def strained_spark(spark):
-    """The session as small inputs never have it: many partitions, no broadcasts, and not UTC."""
-    strain = {
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, strain):
+    with settings(spark, STRAIN):
         yield spark
 
 

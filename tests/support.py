@@ -21,6 +21,13 @@ from forecourt.sources.storage import table_path
 
 START = datetime(2026, 3, 2, tzinfo=UTC)
 
+# Settings as small inputs never have them: many partitions, no broadcasts, and not UTC.
+STRAIN = {
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(hours: float = 0, **more: float) -> datetime:
     """An instant some time after `START`, which is a Monday midnight."""
