@@ -8,7 +8,7 @@ as tags and not as text.
 """
 
 from collections import Counter, defaultdict
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -83,36 +83,35 @@ def _in_threads(lines: list[Line], elements: list[Element], is_prose: np.ndarray
     return inside
 
 
-def _holder(element: Element) -> Element:
-    """The marked article around a line, or else the nearest element that could be a whole one."""
-    around = list(element.lineage())
-    marked = (outer for outer in around if outer.tag == "article")
-    whole = (
-        outer
-        for outer in around
-        if outer.is_main or (outer.tag not in _PARTS and outer.end_line - outer.first_line > 1)
-    )
-    return next(chain(marked, whole), around[-1])
+def _holders(lines: list[Line], elements: list[Element]) -> list[Element]:
+    """For each line, the article around it, or else the nearest element that could be one."""
+    around = {}
+    for element in elements:
+        outer = around.get(element.parent, element)
+        has_lines = element.tag not in _PARTS and element.end_line - element.first_line > 1
+        is_whole = outer.tag != "article" and (element.is_main or has_lines)
+        around[element] = element if element.tag == "article" or is_whole else outer
+    return [around[line.element] for line in lines]
 
 
-def _title_line(lines: list[Line], first: int, holder: Element) -> int:
+def _title_line(lines: list[Line], holders: list[Element], first: int, holder: Element) -> int:
     """Where an article begins whose body begins at `first`: at its title, if it has one above."""
     if any(line.element.tag == "h1" for line in lines[_span(holder)]):
         return first
     around = {outer for outer in islice(holder.lineage(), 3) if outer.tag not in _WHOLE_PAGE}
     for index in reversed(range(first)):
-        if lines[index].element.tag == "h1" and _holder(lines[index].element) in around:
+        if lines[index].element.tag == "h1" and holders[index] in around:
             return index
     is_heading = [line.element.tag in HEADINGS for line in lines[first - 1 : first + 1]]
     return first - (first > 0 and is_heading == [True, False])
 
 
-def _fitted(lines: list[Line], weights: np.ndarray) -> np.ndarray:
+def _fitted(lines: list[Line], holders: list[Element], weights: np.ndarray) -> np.ndarray:
     """Which lines lie in the element that holds the heaviest regions, or in its like siblings."""
     votes = Counter()
     for index in np.flatnonzero(weights):
-        votes[_holder(lines[index].element)] += weights[index]
-    titled = {_holder(line.element) for line in lines if line.element.tag == "h1"}
+        votes[holders[index]] += weights[index]
+    titled = {holder for line, holder in zip(lines, holders) if line.element.tag == "h1"}
     best = max(votes, key=lambda holder: votes[holder] * _TITLE_WEIGHT ** (holder in titled))
     inside = np.zeros(len(lines), bool)
     inside[_span(best)] = True
@@ -122,7 +121,7 @@ def _fitted(lines: list[Line], weights: np.ndarray) -> np.ndarray:
     if best.tag in _WHOLE_PAGE:
         inside &= (weights > 0) | [line.element.tag in _RUNNING_TEXT for line in lines]
     first = int(inside.argmax())
-    inside[_title_line(lines, first, best) : first] = True
+    inside[_title_line(lines, holders, first, best) : first] = True
     return inside
 
 
@@ -143,7 +142,8 @@ def main_text(html: str | None, smoothing_lines: float = SMOOTHING_LINES) -> str
     ratios = np.sqrt(smoothed(chars / [max(line.n_tags, 1) for line in lines], smoothing_lines))
     in_region = ratios >= min(cluster_threshold(ratios), ratios[chars > 0].max())
     is_sentence = np.array([line.element.tag in ("p", *HEADINGS) for line in lines])
-    kept = _fitted(lines, chars * in_region) & allowed & (is_prose | in_region & is_sentence)
+    in_article = _fitted(lines, _holders(lines, elements), chars * in_region)
+    kept = in_article & allowed & (is_prose | in_region & is_sentence)
     return "\n".join(line.text for line, keep in zip(lines, kept) if keep)
 
 
