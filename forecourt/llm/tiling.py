@@ -15,6 +15,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -158,11 +159,13 @@ class _SeedIndex:
 
 
 def _block_matches(documents: DataFrame, index: _SeedIndex) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(index)
+    # Unlike a broadcast's own pickling, this takes the class along to the executors.
+    shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
 
     def match(batches):
+        seeds = cloudpickle.loads(shared.value)
         for piece in text_slices(batches, _SLICE_BYTES):
-            yield pa.RecordBatch.from_pylist(list(shared.value.matches(piece)), _MATCHES)
+            yield pa.RecordBatch.from_pylist(list(seeds.matches(piece)), _MATCHES)
 
     found = written(keyed(documents).mapInArrow(match, from_arrow_schema(_MATCHES)))
     shared.unpersist()
