@@ -31,11 +31,12 @@ _ENDS = {
 }
 # Words by which classes, ids and roles commonly name what surrounds an article.
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion foot
-    footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply search share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer discussion foot footer gdpr header login masthead menu menubar modal nav navbar
+    navigation newsletter notice overlay pager pagination paywall popup promo rail recommended
+    related replies reply responses search share sharing sidebar signup social sponsor sponsored
+    subscribe teaser teasers toolbar topbar widget""".split()
 )
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -108,6 +109,7 @@ class _LineCutter(HTMLParser):
             self.open.is_unshown
             or tag in _UNSHOWN
             or "hidden" in attributes
+            or attributes.get("aria-hidden") == "true"
             or bool(_HIDING_STYLE.search(attributes.get("style", "")))
             or (is_furniture and tag not in _BLOCKS)
         )
@@ -160,6 +162,7 @@ class _LineCutter(HTMLParser):
 def cut_into_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The lines that a reader would see, and the elements in the order in which they start."""
     cutter = _LineCutter()
-    cutter.feed(_ENDLESS_REFERENCE.sub("�", _MARKED_SECTION.sub("<!", html.lstrip("﻿"))))
+    tamed = _MARKED_SECTION.sub("<!", html.lstrip("\N{BYTE ORDER MARK}"))
+    cutter.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", tamed))
     cutter.close()
     return cutter.lines, cutter.elements

@@ -25,7 +25,7 @@ _SLICE_BYTES = 4 << 20
 _PARTS = frozenset("blockquote dd dl figure li ol p pre section table tbody thead tr ul".split())
 _RUNNING_TEXT = HEADINGS | _PARTS
 _WHOLE_PAGE = ("", "html", "body")
-# A region under the page's title outweighs one this many times its size, such as a long comment.
+# A titled or marked region outweighs one this many times its size, such as a long comment.
 _TITLE_WEIGHT = 4
 _BOX_LINES, _THREAD_BOXES = 4, 3
 
@@ -52,11 +52,15 @@ def _is_wrapper(element: Element, text_share: float, holds_title: bool) -> bool:
     """Layouts also wrap the article in a form, or in something named after its sidebar."""
     if element.tag in ("html", "body", "form"):
         return text_share > 0.9
-    return element.tag not in ("header", "aside") and holds_title and text_share > 0.5
+    is_large = element.tag not in ("header", "aside") and text_share > 0.5
+    return holds_title and (element.is_main or is_large)
 
 
 def _may_be_content(lines: list[Line], elements: list[Element], chars: np.ndarray) -> np.ndarray:
-    """Which lines are outside furniture and, if the page marks its main part, inside that."""
+    """Which lines are outside furniture and, if the page marks its main part, inside that.
+
+    Comments and teasers are marked as articles too, so a mark doesn't count against the title.
+    """
     is_title = np.array([line.element.tag == "h1" for line in lines])
     allowed, in_main = np.ones(len(lines), bool), np.zeros(len(lines), bool)
     before = bounds_of(chars)
@@ -67,7 +71,9 @@ def _may_be_content(lines: list[Line], elements: list[Element], chars: np.ndarra
             allowed[span] &= is_title[span] & in_main[span]
         elif element.is_main:
             in_main[span] = True
-    return allowed & in_main if chars[allowed & in_main].any() else allowed
+    marked = allowed & in_main
+    has_title = is_title[marked].any() or not is_title[allowed].any()
+    return marked if has_title and chars[marked].any() else allowed
 
 
 def _in_threads(lines: list[Line], elements: list[Element], is_prose: np.ndarray) -> np.ndarray:
@@ -112,7 +118,8 @@ def _fitted(lines: list[Line], holders: list[Element], weights: np.ndarray) -> n
     for index in np.flatnonzero(weights):
         votes[holders[index]] += weights[index]
     titled = {holder for line, holder in zip(lines, holders) if line.element.tag == "h1"}
-    best = max(votes, key=lambda holder: votes[holder] * _TITLE_WEIGHT ** (holder in titled))
+    favoured = titled | {holder for holder in votes if holder.is_main}
+    best = max(votes, key=lambda holder: votes[holder] * _TITLE_WEIGHT ** (holder in favoured))
     inside = np.zeros(len(lines), bool)
     inside[_span(best)] = True
     for other in votes:

@@ -39,6 +39,9 @@ LAYOUTS = {
     "remarks in main": f"<div><h1>Site</h1>{LINKS}</div><main><div>{STORY}</div>{REMARKS}</main>",
     "plain remarks": f"<div>{STORY}</div><div>{f'<p>{prose(100, 5)}</p>' * 4}</div>",
     "lead apart": "<div>" + STORY.replace("<p>Yes", "<div><p>Yes") + f"</div>{REMARKS}</div>",
+    "marked teaser": f"<div>{STORY}</div><article><h3>More</h3><p>{ASIDE}</p></article>",
+    "title above": f"<div>{ASIDE}</div>" + STORY.replace("</h1>", "</h1><article>"),
+    "tagged": f'<article class="post tag-social">{STORY}</article><div>{REMARKS}</div>',
     "own header": "<article><header>" + STORY.replace("</h1>", "</h1><p>By Kim</p></header>"),
 }
 
