@@ -18,6 +18,7 @@ from io import BufferedReader
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.operators.joins import join_per_group
 from forecourt.operators.sizing import row_bytes
@@ -96,7 +97,7 @@ def _scanned(reader: DataFrameReader, uri: str, subfolders: Sequence[str]) -> Da
         "_metadata",
         f"array_join(slice({names}, {depth + 1}, size({names}) - {depth + 1}), '/') AS subfolder",
         f"element_at({names}, -1) AS file_name",
-    ).where("NOT contains(file_name, ':')")
+    ).where(F.col("subfolder").isin(subfolders) & ~F.col("file_name").contains(":"))
 
 
 def _read_whole(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
