@@ -24,7 +24,7 @@ DISCOUNT = 0.75
 
 _SIDES = ("target", "background")
 _SLICE_BYTES = 1 << 20
-_TOKENS_COUNTED_AT_ONCE = 3_000_000
+_TOKENS_COUNTED_AT_ONCE = 1_500_000
 # Losses are summed as whole multiples of a small unit, so that no order of summing changes them.
 _UNITS_PER_BIT = 1 << 20
 
@@ -81,14 +81,17 @@ def _vocabulary(texts: DataFrame, size: int, min_count: int) -> np.ndarray:
         slices = text_slices(batches, _SLICE_BYTES)
         return _counted(hashed_tokens(piece["text"])[0] for piece in slices)
 
-    commonest = (
+    counts, totals = written_with_totals(
         texts.mapInArrow(count_tokens, "value long, n long")
         .groupBy("value")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_count)
-        .orderBy(F.desc("n"), "value")
-        .limit(size)
+        .where(F.col("n") >= min_count),
+        reaching=f"array({', '.join(f'count_if(n >= {1 << power})' for power in range(48))})",
     )
+    # Otherwise every partition would send its own commonest to the one task that ranks them.
+    powers = [power for power, n_tokens in enumerate(totals["reaching"]) if n_tokens >= size]
+    contenders = counts.where(F.col("n") >= 1 << max(powers, default=0))
+    commonest = contenders.orderBy(F.desc("n"), "value").limit(size)
     return np.sort(written(commonest).toArrow()["value"].to_numpy())
 
 

@@ -4,8 +4,10 @@ from collections import Counter
 from math import log2
 from statistics import mean
 
+import pyarrow as pa
 import pytest
 
+from forecourt.llm.arrays import hashed_tokens
 from forecourt.llm.language_models import DISCOUNT, cross_entropy_difference, fit_matched_models
 from forecourt.llm.queries import cross_entropy_scores
 from tests.llm.texts import ODD_ROWS, in_order, prose, table, with_clashes
@@ -37,9 +39,10 @@ def direct_model(texts, vocabulary):
 def test_scores_equal_a_direct_count_however_much_is_broadcast(spark, n_common):
     target = [prose(400, seed) for seed in range(6)] + [prose(400, 0).upper(), None]
     rows = [*ODD_ROWS, *enumerate(target[:3], 10)]
-    times = Counter(word for text in target for word in (text or "").lower().split())
+    background = [text for _, text in rows]
+    times = Counter(word for text in target + background for word in (text or "").lower().split())
     vocabulary = {word for word, n in times.items() if n > 1}
-    direct = [direct_model(side, vocabulary) for side in (target, [text for _, text in rows])]
+    direct = [direct_model(side, vocabulary) for side in (target, background)]
     expected = []
     for doc_id, text in rows:
         pairs = bigrams_of(text, vocabulary)
@@ -52,6 +55,12 @@ def test_scores_equal_a_direct_count_however_much_is_broadcast(spark, n_common):
     assert in_order(found) == [pytest.approx(row, abs=1e-5) for row in in_order(expected)]
 
 
+def test_the_vocabulary_is_the_commonest_tokens_of_both_sides(spark):
+    target, background = table(spark, ["a " * 9 + "b c c d d d"]), table(spark, ["B b b b e e e e"])
+    hashes, _ = hashed_tokens(pa.array(["a b e"]))
+    assert set(fit_matched_models(target, background, 3).vocabulary) == set(hashes.view("int64"))
+
+
 def test_empty_tables_give_uniform_models_and_no_rows(spark):
     empty = table(spark, [])
     models = fit_matched_models(empty, empty)
