@@ -36,15 +36,14 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     Each check reads only its own column, and Parquet's null counts let a `not_null` check
     skip every clean row group.
     """
-
-    def outcome(check: Check) -> DataFrame:
-        offenders = _OFFENDERS[check.rule](models[check.model], check.column)
-        return offenders.agg(
-            F.lit(check.model).alias("model_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.rule).alias("check_name"),
-            F.expr("count(*) AS failures"),
-            F.expr("count(*) = 0 AS passed"),
-        )
-
-    return reduce(DataFrame.union, map(outcome, checks))
+    offenders = (
+        _OFFENDERS[rule](models[model], column).selectExpr(f"{number} AS number")
+        for number, (model, column, rule) in enumerate(checks)
+    )
+    outcomes = (
+        f"""struct('{model}' AS model_name, '{column}' AS column_name, '{rule}' AS check_name,
+            count_if(number = {number}) AS failures)"""
+        for number, (model, column, rule) in enumerate(checks)
+    )
+    counted = reduce(DataFrame.union, offenders).selectExpr(f"array({', '.join(outcomes)}) AS each")
+    return counted.selectExpr("inline(each)").selectExpr("*", "failures = 0 AS passed")

@@ -34,6 +34,9 @@ from forecourt.sources.datasets import read_table
 from forecourt.sources.tables import DELETED, ChangeSet, rows_in
 from forecourt.sources.warehouse import RawVersions, Warehouse
 
+# Up to this many changed ids are named in the scan, which then opens only their buckets and pages.
+_NAMED_IDS = 1000
+
 
 @dataclass(frozen=True)
 class Backlog:
@@ -77,7 +80,7 @@ class Backlog:
         rows = self._revised_rows()
         if rows_in(self.listing_sets):
             shifts, totals = written_with_totals(
-                self._total_shifts(), n_rows="count(*)", days=days_of_sql("ts_hour")
+                self.total_shifts(), n_rows="count(*)", days=days_of_sql("ts_hour")
             )
             n_shifts, days = totals["n_rows"], on_days_sql("ts_hour", totals["days"])
             only_revised = rows.join(shuffled_side(shifts, n_shifts), HOUR_KEY, "left_anti")
@@ -85,12 +88,13 @@ class Backlog:
             rows = recounted.unionByName(only_revised, allowMissingColumns=True)
         return rows
 
-    def _total_shifts(self) -> DataFrame:
+    def total_shifts(self) -> DataFrame:
         """By how much count and price sum move, for each location and hour where they do."""
-        listings = self.warehouse.listings
-        replaced = listings.rows_with(
-            listings.changed_keys(self.listing_sets), self.reflected.listings_version
-        )
+        listings, among = self.warehouse.listings, F.lit(True)
+        ids = listings.changed_keys(self.listing_sets)
+        if rows_in(self.listing_sets) <= _NAMED_IDS:
+            among = F.col("listing_id").isin([row.listing_id for row in ids.collect()])
+        replaced = listings.rows_with(ids, self.reflected.listings_version, among)
         counted_in = self.new_listings().selectExpr(*HOUR_KEY, "1 AS sign", "price_sek")
         taken_back = stage_listings(replaced).selectExpr(*HOUR_KEY, "-1", "-price_sek")
         return (

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     # Weather takes some three bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(512 << 10),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise a scan for a few keys reads every bucket, unless a join also needs the buckets.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field, replace
 from posixpath import basename
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -156,7 +156,7 @@ class KeyedTable:
         return rows if internal or not self.internal else rows.drop(*self.internal)
 
     def rows_with(
-        self, keys: DataFrame, number: int | None = None, within: str = "true"
+        self, keys: DataFrame, number: int | None = None, within: Column | str = "true"
     ) -> DataFrame:
         """The rows of a version whose key is among `keys`, internal columns included.
 

@@ -96,6 +96,14 @@ def test_catching_up_reads_weather_and_fact_on_the_touched_days_only(spark, ware
     assert all(revisions in scan for scan in scans_without_a_time_filter(plan, "weather_code"))
 
 
+def test_a_few_changed_listings_open_only_their_buckets(spark, warehouse, plan_of):
+    warehouse.listings.upsert(frame(spark, "vehicle_listings", [{}]))
+    warehouse.listings.compact()
+    catch_up_fact(warehouse)
+    warehouse.listings.upsert(frame(spark, "vehicle_listings", [{"price_sek": 1}]))
+    assert "SelectedBucketsCount: 1 out of" in plan_of(Backlog.of(warehouse).total_shifts())
+
+
 def test_a_fetch_reads_the_tagged_records_of_its_days_and_later_loads_only(spark, plan_of):
     readings = frame(spark, "weather_updates", [{}])
     plan = plan_of(tagged_too_early(written(readings), readings))
