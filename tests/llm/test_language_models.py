@@ -4,10 +4,8 @@ from collections import Counter
 from math import log2
 from statistics import mean
 
-import pyarrow as pa
 import pytest
 
-from forecourt.llm.arrays import hashed_tokens
 from forecourt.llm.language_models import DISCOUNT, cross_entropy_difference, fit_matched_models
 from forecourt.llm.queries import cross_entropy_scores
 from tests.llm.texts import ODD_ROWS, in_order, prose, table, with_clashes
@@ -35,8 +33,8 @@ def direct_model(texts, vocabulary):
     return bits
 
 
-@pytest.mark.parametrize("n_common", [1, 300, 10**9])
-def test_scores_equal_a_direct_count_however_much_is_broadcast(spark, n_common):
+@pytest.mark.parametrize(("n_tokens", "n_common"), [(0, 1), (500, 300), (10**9, 10**9)])
+def test_scores_equal_a_direct_count_however_much_is_broadcast(spark, n_tokens, n_common):
     target = [prose(400, seed) for seed in range(6)] + [prose(400, 0).upper(), None]
     rows = [*ODD_ROWS, *enumerate(target[:3], 10)]
     background = [text for _, text in rows]
@@ -50,15 +48,18 @@ def test_scores_equal_a_direct_count_however_much_is_broadcast(spark, n_common):
         expected.append((doc_id, len(pairs), *losses, losses[0] - losses[1] if pairs else None))
 
     documents = with_clashes(table(spark, rows))
-    models = fit_matched_models(table(spark, target), documents)
+    models = fit_matched_models(table(spark, target), documents, n_common=n_tokens)
     found = cross_entropy_difference(documents, models, n_common).collect()
     assert in_order(found) == [pytest.approx(row, abs=1e-5) for row in in_order(expected)]
 
 
-def test_the_vocabulary_is_the_commonest_tokens_of_both_sides(spark):
-    target, background = table(spark, ["a " * 9 + "b c c d d d"]), table(spark, ["B b b b e e e e"])
-    hashes, _ = hashed_tokens(pa.array(["a b e"]))
-    assert set(fit_matched_models(target, background, 3).vocabulary) == set(hashes.view("int64"))
+def test_the_vocabulary_is_every_recurring_token_though_few_are_broadcast(spark):
+    target, background = table(spark, ["a " * 9 + "b c c d d d"]), table(spark, ["B b b e e e e f"])
+    models = fit_matched_models(target, background, n_common=3)
+    assert (models.vocabulary_size, len(models.ids.common)) == (5, 3)
+    scores = cross_entropy_difference(table(spark, ["c d", "c f", "c unseen"]), models)
+    known, once, never = (row[2:] for row in sorted(scores.collect()))
+    assert known != once == never
 
 
 def test_empty_tables_give_uniform_models_and_no_rows(spark):
