@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import expanded, flat_bytes, mixed, stretches, text_slices
 from forecourt.llm.corpus import DOCUMENT_KEY, keyed, measured, with_findings
+from forecourt.llm.repeat_extension import maximal_groups
 from forecourt.llm.segments import Segments, cut_segments, may_repeat_inside
 from forecourt.llm.suffix_array import Occurrences, maximal_repeats
 from forecourt.operators.joins import join_per_group
@@ -327,53 +328,16 @@ def remove_repeats(
     )
 
 
-def _joined_up(occurrences: DataFrame) -> DataFrame:
-    """Join repeats that overlap and occur at the same places into one group each."""
-    place = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash, start)"
-    firsts = occurrences.groupBy("repeat").agg(F.expr(f"min({place}).start AS origin"))
-    shifted = written(
-        join_per_group(occurrences, firsts, ["repeat"], "text_hash").selectExpr(
-            "repeat", "origin", "n_bytes", *DOCUMENT_KEY, "start - origin AS shift"
-        )
-    )
-    in_order = Window.partitionBy("places").orderBy("origin", "n_bytes")
-    reached = F.max(F.expr("origin + n_bytes")).over(
-        in_order.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    groups = (
-        shifted.groupBy("repeat", "origin", "n_bytes")
-        .agg(
-            F.expr("bit_xor(xxhash64(doc_id, text_hash, shift)) AS places"),
-            F.expr("count(*) AS n_occurrences"),
-        )
-        .withColumn("opens", F.coalesce(F.col("origin") > reached, F.lit(True)))
-        .withColumn("chain", F.count_if("opens").over(in_order))
-        .groupBy("places", "n_occurrences", "chain")
-        .agg(
-            F.expr("min_by(repeat, struct(origin, n_bytes)) AS repeat"),
-            F.expr("max(origin + n_bytes) - min(origin) AS length"),
-        )
-        .select("repeat", "n_occurrences", "length")
-    )
-    return join_per_group(shifted, groups, ["repeat"], "text_hash").selectExpr(
-        "lower(hex(repeat)) AS group_id",
-        "length AS n_bytes",
-        "n_occurrences",
-        "doc_id",
-        "origin + shift AS start",
-    )
-
-
 def repeat_groups(
     documents: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: int = SHARD_SEGMENTS
 ) -> DataFrame:
     """Each repeat's `group_id`, `n_bytes` and `n_occurrences`, for every `doc_id` and `start`.
 
-    A repeat is as long as its set of occurrences stays the same. Where part of it also occurs
-    elsewhere, that part is a group of its own, and the rest may be reported as one group on either
-    side of it. Any two equal windows lie at the same offset in two occurrences of some group. Text
-    with a period below `min_bytes` is cut into stretches, and an occurrence across such a cut is
-    listed under the shorter repeats that make it up. Odd rows are treated as in `remove_repeats`.
+    Every group is a maximal repeat of the whole texts: neither the bytes before its occurrences
+    nor those after them are all the same. Any two equal windows lie at the same offset in two
+    occurrences of some group. A repeat made up wholly of commoner, overlapping ones is listed
+    through those. So is an occurrence across a cut in text with a period below `min_bytes`, which
+    is sorted in stretches. Odd rows are treated as in `remove_repeats`.
     """
 
     def find_repeats(batches):
@@ -390,6 +354,6 @@ def repeat_groups(
     placements = candidates.documents.mapInArrow(
         lambda batches: _placements(batches, min_bytes), _PLACED
     ).select(digest.alias("digest"), *DOCUMENT_KEY, "start")
-    occurrences = join_per_group(written(placements), in_segments, ["digest"], "text_hash")
+    occurrences = join_per_group(written(placements), in_segments, ["digest"], "doc_id, start")
     located = occurrences.selectExpr("repeat", "n_bytes", *DOCUMENT_KEY, "start + offset AS start")
-    return _joined_up(written(located.distinct())).where("n_occurrences > 1")
+    return maximal_groups(located.distinct(), documents)

@@ -105,8 +105,21 @@ def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     assert sorted(row[1:] for row in groups) == [(size, 4, *place) for place in places]
 
 
+def test_a_repeat_reaches_across_a_commoner_passage_inside_it(spark):
+    head, inner, tail = f"{prose(30, 'head')}<", prose(200, "inner"), f">{prose(30, 'tail')}"
+    whole = head + inner + tail
+    groups = defaultdict(list)
+    for row in repeat_groups(table(spark, [f"1{whole}2", whole, f"3{inner}4"])).collect():
+        groups[row.group_id, row.n_bytes, row.n_occurrences].append((row.doc_id, row.start))
+    at = len(head.encode())
+    assert sorted((*key[1:], sorted(places)) for key, places in groups.items()) == [
+        (len(inner.encode()), 3, [(0, at + 1), (1, at), (2, 1)]),
+        (len(whole.encode()), 2, [(0, 1), (1, 0)]),
+    ]
+
+
 @pytest.mark.parametrize("is_periodic", [False, True])
-def test_groups_are_true_and_their_later_occurrences_are_what_is_removed(spark, is_periodic):
+def test_groups_are_maximal_and_their_later_occurrences_are_what_is_removed(spark, is_periodic):
     rows = patchwork(5, is_periodic)[20:]
     texts = {doc_id: text.encode() for doc_id, text in rows}
     groups, later = defaultdict(list), set()
@@ -118,6 +131,8 @@ def test_groups_are_true_and_their_later_occurrences_are_what_is_removed(spark,
         everywhere = sum(text.startswith(repeat, at) for text in holders for at in range(len(text)))
         assert len(repeat) == size and len(set(places)) == count
         assert count == everywhere or is_periodic
+        assert len({texts[key][:start][-1:] or (key, start) for key, start in places}) > 1
+        assert len({texts[key][start + size :][:1] or (key, start) for key, start in places}) > 1
         later |= {
             (key, at) for key, start in sorted(places)[1:] for at in range(start, start + size)
         }
