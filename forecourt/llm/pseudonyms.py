@@ -110,14 +110,26 @@ def _social_security(cipher: Feistel) -> str:
     )
 
 
-# How a date is written, by the separator that it holds.
-_DATE_LAYOUTS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
+_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+_DAY_BEFORE_MONTH = r"(?:1[3-9]|[23]\d)/\d\d/\d{4}"
+# How a date is written, by the first of these shapes that it has.
+_DATE_LAYOUTS = {
+    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
+    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
+    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
+    _DAY_BEFORE_MONTH: "dd/MM/yyyy",
+    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
+    rf"\d\d {_MONTH} \d{{4}}": "dd MMM yyyy",
+    rf"{_MONTH} \d\d, \d{{4}}": "MMM dd, yyyy",
+}
+
+
+def _has_shape(shape: str) -> str:
+    return f"value RLIKE {quoted(f'^(?:{shape})$')}"
 
 
 def _in_date_layout(use: Callable[[str], str]) -> str:
-    cases = (
-        f"WHEN contains(value, '{s}') THEN {use(layout)}" for s, layout in _DATE_LAYOUTS.items()
-    )
+    cases = (f"WHEN {_has_shape(s)} THEN {use(layout)}" for s, layout in _DATE_LAYOUTS.items())
     return f"CASE {' '.join(cases)} END"
 
 
@@ -125,15 +137,24 @@ _DAY = _in_date_layout(lambda layout: f"try_to_date(value, '{layout}')")
 
 
 def _date(cipher: Feistel) -> str:
-    """A date stays in its century, whose days number 92 x 397 or, from 2000, 75 x 487."""
-    return let(
-        _in_date_layout(lambda layout: f"date_format(moved, '{layout}')"),
-        day=_DAY,
+    """A date stays in its century, whose days number 92 x 397 or, from 2000, 75 x 487.
+
+    Between slashes only a day above 12 shows that it comes before the month. Such a date is
+    permuted until its day is above 12 again, which can be undone too (Black and Rogaway, 2002).
+    """
+    step = let(
+        "date_add(century, new[0] * grid[1] + new[1])",
         century="make_date(year(day) div 100 * 100, 1, 1)",
         grid="if(year(day) < 2000, array(92, 397), array(75, 487))",
         nth="datediff(day, century)",
         new=cipher.permuted("array(nth div grid[1], nth % grid[1])", "grid", "'date'"),
-        moved="date_add(century, new[0] * grid[1] + new[1])",
+    )
+    # Three steps in five end the walk, so that 100 fail with a chance below 10^-40.
+    attempts = f"sequence(1, if({_has_shape(_DAY_BEFORE_MONTH)}, 100, 1))"
+    return let(
+        _in_date_layout(lambda layout: f"date_format(moved, '{layout}')"),
+        moved=f"""aggregate({attempts}, {_DAY},
+            (day, attempt) -> if(attempt > 1 AND dayofmonth(day) > 12, day, {step}))""",
     )
 
 
@@ -183,7 +204,7 @@ def _email(cipher: Feistel) -> str:
 class Format:
     """A kind of personal data: its shape, SQL that validates a `value`, and SQL that permutes it.
 
-    Shapes look only at classes of characters, so a pseudonym is found exactly where its value was.
+    A pseudonym has its value's shape, so it is found exactly where the value was.
     """
 
     shape: str
@@ -210,11 +231,7 @@ FORMATS = {
     "ssn": Format(
         r"\d{3}-\d\d-\d{4}", "value NOT RLIKE '^(000|666|9)|-00-|-0000'", _social_security
     ),
-    "date": Format(
-        r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
-        f"year({_DAY}) div 100 IN (19, 20)",
-        _date,
-    ),
+    "date": Format("|".join(_DATE_LAYOUTS), f"year({_DAY}) div 100 IN (19, 20)", _date),
     "ipv4": Format(
         r"\d{1,3}(?:\.\d{1,3}){3}", "value RLIKE " + quoted(rf"^{_OCTET}(\.{_OCTET})+$"), _ipv4
     ),
@@ -236,7 +253,7 @@ def pseudonyms(key: str, kinds: Sequence[str] = tuple(FORMATS), backwards: bool
     # A value isn't part of a longer word or decimal number, though a time may follow a date.
     candidate = quoted(rf"(?<![\pL\pN_])(?<!\d\.)(?:{shapes})(?:(?=T\d\d:)|(?![\pL\pN_]|\.\d))")
     kind = " ".join(
-        f"WHEN value RLIKE {quoted(f'^(?:{form.shape})$')} THEN if({form.is_valid}, '{name}', NULL)"
+        f"WHEN {_has_shape(form.shape)} THEN if({form.is_valid}, '{name}', NULL)"
         for name, form in formats.items()
     )
     new = " ".join(f"WHEN '{name}' THEN {form.pseudonym(cipher)}" for name, form in formats.items())

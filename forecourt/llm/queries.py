@@ -1,6 +1,7 @@
 """Each operator, with its production parameters, on the whole tables of a dataset."""
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,10 @@ TRIAL_KEY = "forecourt trial key"
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The key in the session's `spark.forecourt.pseudonym.secret`, or else the trial key."""
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        warnings.warn(f"Set {PSEUDONYM_KEY_SETTING}, or anyone can undo the pseudonyms.")
+    return key
 
 
 def piece_model_path(folder: str | None = None) -> str:

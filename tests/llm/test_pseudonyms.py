@@ -1,11 +1,13 @@
 """Pseudonyms keep format and validity, link equal values, and can be undone."""
 
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 
+import pytest
+
 from forecourt.llm.pseudonyms import pseudonymised, restored
-from forecourt.llm.queries import TRIAL_KEY, pseudonymised_texts
+from forecourt.llm.queries import TRIAL_KEY, pseudonym_key, pseudonymised_texts
 from tests.llm.texts import ODD_ROWS, by_id, in_order, plan_of, table, with_clashes
 
 # The key and all personal data here are made up for the test.
@@ -26,9 +28,14 @@ VALUES = [
     ("phone", "+46 70 174 06 05"),
     ("email", "Zoé.42@mail.example.com"),
     ("email", "ZOÉ.42@MAIL.EXAMPLE.COM"),
+    ("date", "25/12/1984"),
+    ("date", "1984/02/29"),
+    ("date", "29 Feb 1984"),
+    ("date", "Feb 29, 1984"),
 ]
 INVALID = """4111111111111112 GB83WEST12345698765432 666-05-1120 2023-02-30 1850-01-01 256.1.1.1
-    1.2.3.4.5 3.4111111111111111 x4111111111111111 +1 23 version 2.0 name@host 01.02.3.4"""
+    1.2.3.4.5 3.4111111111111111 x4111111111111111 +1 23 version 2.0 name@host 01.02.3.4
+    31/04/1990 13/13/1990 00/00/0000 30 Feb 1984 Feb 30, 1984 29 Feb 1900 29 Feb 1500"""
 
 
 def new_texts(spark, texts, key=KEY):
@@ -70,6 +77,26 @@ def test_different_values_never_share_a_pseudonym(spark):
     assert len(set(new_texts(spark, [days])[0].split())) == 1500
 
 
+def test_a_date_is_linked_across_its_layouts(spark):
+    layouts = ["%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%d %b %Y", "%b %d, %Y"]
+    new = new_texts(spark, [date(1984, 2, 29).strftime(layout) for layout in layouts])
+    assert len(set(map(datetime.strptime, new, layouts))) == 1
+
+
+def test_a_day_before_its_month_stays_recognisable(spark):
+    days = (date(1999, 1, 1) + timedelta(n) for n in range(800))
+    text = " ".join(f"{day:%d/%m/%Y}" for day in days if day.day > 12)
+    changed = pseudonymised(table(spark, [text]), KEY)
+    new = {datetime.strptime(one, "%d/%m/%Y") for one in changed.first().text.split()}
+    assert len(new) == len(text.split()) and min(one.day for one in new) == 13
+    assert restored(changed, KEY).first().text == text
+
+
+def test_falling_back_on_the_public_key_warns(spark):
+    with pytest.warns(UserWarning, match="anyone can undo"):
+        assert pseudonym_key(spark) == TRIAL_KEY
+
+
 def test_invalid_values_and_odd_rows_stay_as_they_are(spark):
     rows = [*ODD_ROWS, (9, INVALID)]
     result = pseudonymised(with_clashes(table(spark, rows)), KEY)
