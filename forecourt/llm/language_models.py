@@ -4,31 +4,29 @@ Two bigram models with one vocabulary and the same smoothing are counted, one fr
 and one from background texts. A document's score is its loss per token under the first minus that
 under the second, so the lowest scores are the most target-like (Moore and Lewis, 2010).
 
-Tokens are the lower-cased runs between white space. Neither the vocabulary nor the bigrams have a
-size limit: both stay in distributed tables that grow with the corpus. Their *common* entries, a
-bounded number that includes all hot ones, are broadcast, and the others are joined.
+Tokens are the lower-cased runs between white space, and every one that recurs is in the vocabulary.
+Most are too rare for their bigrams to recur. In bigrams these stand as one class, within which each
+has its own probability on either side (Brown et al., 1992). Nothing is pruned: the rare tokens and
+the bigrams stay in distributed tables that grow with the corpus.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import permutations
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import bounds_of, hashed_tokens, listed, places_in, text_slices
-from forecourt.operators.joins import join_per_group
 from forecourt.operators.sizing import portions
-from forecourt.session import written, written_with_totals
+from forecourt.session import observed, written
 
 DISCOUNT = 0.75
-COMMON_TOKENS = 250_000
-COMMON_BIGRAMS = 4_000_000
+RARE_SHARE = 1e-6
 
 _SIDES = ("target", "background")
-_BIGRAM = ("context", "token")
 _SLICE_BYTES = 1 << 20
 _TOKENS_COUNTED_AT_ONCE = 1_500_000
 # Losses are summed as whole multiples of a small unit, so that no order of summing changes them.
@@ -36,235 +34,217 @@ _UNITS_PER_BIT = 1 << 20
 
 
 @dataclass(frozen=True)
-class TokenIds:
-    """How a task numbers tokens while it holds only the sorted hashes of the `common` ones.
+class Smoothing:
+    """One model's figures per token id for interpolated Kneser-Ney smoothing."""
 
-    A common token's id is its place among those. Any other is *hashed*: its id is its hash, which
-    is negative, until a join with the vocabulary shows whether it is `unknown`.
-    """
-
-    common: np.ndarray
-
-    @property
-    def unknown(self) -> int:
-        """The id of all tokens outside the vocabulary. The next stands for the start of a text."""
-        return len(self.common)
-
-    @property
-    def radix(self) -> int:
-        """The base in which two ids that aren't hashed make one number."""
-        return len(self.common) + 2
+    times_as_context: np.ndarray
+    distinct_followers: np.ndarray
+    continuation: np.ndarray
 
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The id before each token, the token's own, and each text's bounds."""
-        hashes, bounds = _token_hashes(texts)
-        places = places_in(self.common, hashes)
-        tokens = np.where(places < len(self.common), places, hashes)
-        contexts = np.concatenate([[0], tokens])
-        contexts[bounds] = self.unknown + 1
-        return contexts[:-1], tokens, bounds
+    def loss(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The loss of each bigram's second token, given how often the model saw the bigram."""
+        context, token = np.divmod(bigrams, len(self.continuation))
+        seen, fallback = self.times_as_context[context], self.continuation[token]
+        freed = DISCOUNT * self.distinct_followers[context]
+        smoothed = (np.maximum(counts - DISCOUNT, 0) + freed * fallback) / np.maximum(seen, 1)
+        bits = -np.log2(np.where(seen > 0, smoothed, fallback))
+        return np.rint(bits * _UNITS_PER_BIT).astype(np.int64)
 
 
 @dataclass(frozen=True)
-class MatchedModels:
-    """A target and a background model, for interpolated Kneser-Ney smoothing.
+class Vocabulary:
+    """The tokens that both models know, by their hashes.
 
-    `counts` has each `context` and `token` with its count on either side. `figures` has, per `id`
-    and side, its `times` as a context and its numbers of distinct `followers` and `leaders`.
+    A `frequent` token's id is its place in that sorted array. The next two ids stand for the class
+    of all others and for the start of a text. `rare` has the `token`s of that class with their
+    counts on either side, and `rare_loss` is SQL for a side's loss on one of them, given the class.
+    Null counts there stand for the unknown token.
     """
 
-    ids: TokenIds
-    vocabulary_size: int
-    counts: DataFrame
-    figures: DataFrame
+    frequent: np.ndarray
+    rare: DataFrame
+    rare_loss: dict[str, str]
     n_tokens: int
-    n_bigrams: dict[str, int]
 
 
-def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, bounds = hashed_tokens(texts)
-    return (hashes | (1 << 63)).view(np.int64), bounds
+@dataclass(frozen=True)
+class MatchedModels:
+    """A target and a background model. `counts` has each `bigram` with its count on either side."""
 
+    vocabulary: Vocabulary
+    counts: DataFrame
+    smoothing: dict[str, Smoothing]
 
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = (_token_hashes(piece["text"])[0] for piece in text_slices(batches, _SLICE_BYTES))
-    for portion in portions(hashes, len, _TOKENS_COUNTED_AT_ONCE):
-        distinct, counts = np.unique(np.concatenate(portion), return_counts=True)
-        yield pa.record_batch({"id": distinct, "n": counts})
 
+def _bigrams(hashes: np.ndarray, bounds: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Each token's id and the one before it as a single number."""
+    tokens = places_in(frequent, hashes.view(np.int64))
+    contexts = np.concatenate([[0], tokens])
+    contexts[bounds] = len(frequent) + 1
+    return contexts[:-1] * (len(frequent) + 2) + tokens
 
-def _vocabulary(texts: DataFrame, min_count: int, n_common: int) -> tuple[DataFrame, int, TokenIds]:
-    """Each known token's hash as `id`, their number, and ids with at most `n_common` common."""
-    counts, totals = written_with_totals(
-        texts.mapInArrow(_count_tokens, "id long, n long")
-        .groupBy("id")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_count),
-        reaching=f"array({', '.join(f'count_if(n >= {1 << power})' for power in range(56))})",
-    )
-    power = sum(n_tokens > n_common for n_tokens in totals["reaching"])
-    common = counts.where(F.col("n") >= 1 << power).select("id").toArrow()["id"].to_numpy()
-    return counts.select("id"), totals["reaching"][0], TokenIds(np.sort(common))
 
+def _counts(sides: dict[str, DataFrame], values_of: Callable, name: str) -> DataFrame:
+    """How often each side has each of the `values_of` its token hashes and their texts' bounds."""
 
-def _bigram_counts(texts: DataFrame, ids: TokenIds) -> DataFrame:
-    """Partial counts. Bigrams with a hashed token seldom recur in a task, and come one by one."""
+    def count_values(batches):
+        slices = text_slices(batches, _SLICE_BYTES)
+        values = (values_of(*hashed_tokens(piece["text"])) for piece in slices)
+        for portion in portions(values, len, _TOKENS_COUNTED_AT_ONCE):
+            distinct, counts = np.unique(np.concatenate(portion), return_counts=True)
+            yield pa.record_batch({name: distinct.view(np.int64), "n": counts})
 
-    def count_bigrams(batches):
-        found = (ids.bigrams(piece["text"])[:2] for piece in text_slices(batches, _SLICE_BYTES))
-        for portion in portions(found, lambda ends: len(ends[0]), _TOKENS_COUNTED_AT_ONCE):
-            contexts, tokens = map(np.concatenate, zip(*portion))
-            is_hashed = (contexts | tokens) < 0
-            numbers = (contexts * ids.radix + tokens)[~is_hashed]
-            distinct, counts = np.unique(numbers, return_counts=True)
-            yield pa.record_batch([*np.divmod(distinct, ids.radix), counts], [*_BIGRAM, "n"])
-            once = np.ones(is_hashed.sum(), np.int64)
-            yield pa.record_batch([contexts[is_hashed], tokens[is_hashed], once], [*_BIGRAM, "n"])
+    in_target, in_background = (
+        sides[side].select("text").mapInArrow(count_values, f"{name} long, n long")
+        for side in _SIDES
+    )
+    return (
+        in_target.selectExpr(name, "n AS target", "0L AS background")
+        .union(in_background.selectExpr(name, "0L", "n"))
+        .groupBy(name)
+        .agg(*(F.sum(side).alias(side) for side in _SIDES))
+    )
 
-    return texts.mapInArrow(count_bigrams, "context long, token long, n long")
 
+def _loss_in_class(side: str, members: Row, n_unknown: int) -> str:
+    """SQL for a rare token's loss: its count is discounted, and what that frees is shared out."""
+    n_seen, n_members = members[f"{side}_times"] + n_unknown, members.n_tokens + 1
+    freed = DISCOUNT * (members[f"{side}_distinct"] + (n_unknown > 0)) if n_seen else 1
+    kept = f"greatest(coalesce({side}, {n_unknown}) - {DISCOUNT}D, 0)"
+    chance = f"({kept} + {freed / n_members!r}D) / {max(n_seen, 1)}"
+    return f"bigint(rint(-log2({chance}) * {_UNITS_PER_BIT}))"
 
-def _looked_up(bigrams: DataFrame, entries: DataFrame, ids: TokenIds) -> DataFrame:
-    """Give each hashed end its row of `entries`, as `of_context` or `of_token`, or make it unknown.
 
-    Every bigram must have a hashed end. Its other end may be hot, so that one is joined under the
-    hash's complement, which spreads it evenly and matches nothing.
-    """
-    for end, other in permutations(_BIGRAM):
-        own = entries.where("id < 0").selectExpr("id", f"struct(*) AS of_{end}").hint("merge")
-        is_own = F.expr(f"if({end} < 0, {end}, ~{other}) = id")
-        bigrams = bigrams.join(own, is_own, "left").drop("id")
-    return bigrams.withColumns(
-        {
-            end: F.expr(f"if({end} < 0 AND of_{end} IS NULL, {ids.unknown}, {end})")
-            for end in _BIGRAM
-        }
+def _vocabulary(sides: dict[str, DataFrame], min_count: int, rare_share: float) -> Vocabulary:
+    counts, observation = observed(
+        _counts(sides, lambda hashes, _: hashes, "token"),
+        n_tokens="coalesce(sum(target + background), 0)",
+        **{s: f"coalesce(sum(if(target + background < {min_count}, {s}, 0)), 0)" for s in _SIDES},
+    )
+    times = F.expr("target + background")
+    known, totals = written(counts.where(times >= min_count)), observation.get
+    # Fewer than 1 / `rare_share` tokens can each make up more than that share.
+    is_frequent = times > rare_share * totals["n_tokens"]
+    frequent = known.where(is_frequent).select("token").toArrow()["token"].to_numpy()
+    rare = known.where(~is_frequent)
+    members = rare.selectExpr(
+        "count(*) AS n_tokens",
+        *(f"coalesce(sum({side}), 0) AS {side}_times" for side in _SIDES),
+        *(f"count_if({side} > 0) AS {side}_distinct" for side in _SIDES),
+    ).first()
+    losses = {side: _loss_in_class(side, members, totals[side]) for side in _SIDES}
+    return Vocabulary(np.sort(frequent), rare, losses, totals["n_tokens"])
+
+
+def _smoothing(counts: DataFrame, n_ids: int) -> dict[str, Smoothing]:
+    ends = f"stack(2, 0, bigram div {n_ids}, 1, bigram % {n_ids}) AS (place, id)"
+    totals = (
+        counts.selectExpr(ends, *_SIDES)
+        .groupBy("place", "id")
+        .agg(
+            *(F.expr(f"sum({side}) AS {side}_times") for side in _SIDES),
+            *(F.expr(f"count_if({side} > 0) AS {side}_distinct") for side in _SIDES),
+        )
+        .toArrow()
     )
 
+    def by_place(column: str) -> np.ndarray:
+        figures = np.zeros((2, n_ids))
+        figures[totals["place"].to_numpy(), totals["id"].to_numpy()] = totals[column].to_numpy()
+        return figures
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return written(counts.groupBy(*_BIGRAM).agg(*(F.sum(side).alias(side) for side in _SIDES)))
-
+    def of_side(side: str) -> Smoothing:
+        followers, leaders = by_place(f"{side}_distinct")
+        continuation = (leaders + 1) / (leaders.sum() + n_ids - 1)
+        return Smoothing(by_place(f"{side}_times")[0], followers, continuation)
 
-def _figures(counts: DataFrame) -> DataFrame:
-    ends = counts.selectExpr("stack(2, true, context, false, token) AS (leads, id)", *_SIDES)
-    return ends.groupBy("id").agg(
-        *(F.expr(f"sum(if(leads, {side}, 0)) AS {side}_times") for side in _SIDES),
-        *(F.expr(f"count_if(leads AND {side} > 0) AS {side}_followers") for side in _SIDES),
-        *(F.expr(f"count_if(NOT leads AND {side} > 0) AS {side}_leaders") for side in _SIDES),
-    )
+    return {side: of_side(side) for side in _SIDES}
 
 
 def fit_matched_models(
-    target: DataFrame, background: DataFrame, min_count: int = 2, n_common: int = COMMON_TOKENS
+    target: DataFrame, background: DataFrame, min_count: int = 2, rare_share: float = RARE_SHARE
 ) -> MatchedModels:
     """Count both models from the whole `text` of every row; a repeated row counts each time.
 
     The shared vocabulary is every token seen `min_count` times on both sides together, so that it
-    also names what only the background says. All others count as one unknown token. At most
-    `n_common` tokens are broadcast, which changes the plan and not the models. A side without
-    tokens, such as an empty table, gives the uniform model.
+    also names what only the background says. All others count as one unknown token. That one, and
+    those that make up at most `rare_share` of all tokens, form the rare class. A side without
+    tokens, such as an empty table, is uniform over the ids and within the class.
     """
-    target, background = target.select("text"), background.select("text")
-    vocabulary, size, ids = _vocabulary(target.union(background), min_count, n_common)
-    in_target = _bigram_counts(target, ids).selectExpr(*_BIGRAM, "n AS target", "0L AS background")
-    in_background = _bigram_counts(background, ids).selectExpr(*_BIGRAM, "0L", "n")
-    seen = _summed(in_target.union(in_background))
-    is_hashed = F.least(*_BIGRAM) < 0
-    looked_up = _summed(_looked_up(seen.where(is_hashed), vocabulary, ids))
-    counts = seen.where(~is_hashed).union(looked_up)
-    figures, totals = written_with_totals(
-        _figures(counts),
-        n_tokens="coalesce(sum(target_times + background_times), 0)",
-        **{side: f"coalesce(sum({side}_leaders), 0)" for side in _SIDES},
-    )
-    n_bigrams = {side: totals[side] for side in _SIDES}
-    return MatchedModels(ids, size, counts, figures, totals["n_tokens"], n_bigrams)
-
-
-def _loss(side: str, models: MatchedModels) -> str:
-    """SQL for the loss of a bigram's token, from the bigram's count and both ends' figures."""
-    n_continuations = models.n_bigrams[side] + models.vocabulary_size + 1
-    fallback = f"((coalesce(of_token.{side}_leaders, 0) + 1) / {n_continuations})"
-    seen, freed = f"of_context.{side}_times", f"{DISCOUNT}D * of_context.{side}_followers"
-    smoothed = f"(greatest({side} - {DISCOUNT}D, 0) + {freed} * {fallback}) / {seen}"
-    return f"bigint(rint(-log2(if({seen} > 0, {smoothed}, {fallback})) * {_UNITS_PER_BIT}))"
-
-
-def _losses(counted: DataFrame, models: MatchedModels, label: str) -> DataFrame:
-    """Each counted bigram's `label` and its loss on either side. Hashed ends come looked up."""
-    common = models.figures.where("id >= 0").selectExpr("id", "struct(*) AS common")
-    for end in _BIGRAM:
-        counted = counted.join(F.broadcast(common.toDF(end, "common")), end, "left")
-        found = (name for name in (f"of_{end}", "common") if name in counted.columns)
-        counted = counted.withColumn(f"of_{end}", F.coalesce(*found)).drop("common")
-    return counted.selectExpr(label, *(f"{_loss(side, models)} AS {side}" for side in _SIDES))
+    if rare_share <= 0:
+        raise ValueError("The share must be above 0, as it bounds the tokens that are broadcast.")
+    sides = dict(zip(_SIDES, (target, background)))
+    vocabulary = _vocabulary(sides, min_count, rare_share)
+    counts = written(_counts(sides, partial(_bigrams, frequent=vocabulary.frequent), "bigram"))
+    return MatchedModels(vocabulary, counts, _smoothing(counts, len(vocabulary.frequent) + 2))
 
 
-def _number(ids: TokenIds) -> str:
-    return f"context * {ids.radix} + token AS number"
+def _losses(counts: pa.Table | pa.RecordBatch, smoothing: dict[str, Smoothing]) -> dict:
+    bigrams = counts["bigram"].to_numpy()
+    return {
+        side: model.loss(bigrams, counts[side].fill_null(0).to_numpy())
+        for side, model in smoothing.items()
+    }
 
 
 def _common_losses(documents: DataFrame, models: MatchedModels, n_common: int) -> DataFrame:
-    """Each row's summed losses on the common bigrams, and lists of its `rare` and `hashed` ones."""
+    """Each row's summed losses on the common bigrams, its `rare` bigrams and its rare `tokens`."""
     # Fewer than `n_common` bigrams can each make up more than that share of all tokens.
-    is_common = f"target + background > {models.n_tokens // n_common}"
-    counts = models.counts.where(f"{is_common} AND least(context, token) >= 0")
-    common = _losses(counts, models, _number(models.ids)).toArrow().sort_by("number")
+    is_common = f"target + background > {models.vocabulary.n_tokens // n_common}"
+    common = models.counts.where(is_common).toArrow().sort_by("bigram")
     shared = documents.sparkSession.sparkContext.broadcast(
-        {name: common[name].to_numpy() for name in common.column_names}
+        (models.vocabulary.frequent, common["bigram"].to_numpy(), _losses(common, models.smoothing))
     )
-    ids = models.ids
 
     def score(batches):
-        known = shared.value["number"]
-        losses = {side: np.append(shared.value[side], 0) for side in _SIDES}
+        frequent, known, losses = shared.value
+        losses = {side: np.append(loss, 0) for side, loss in losses.items()}
         for piece in text_slices(batches, _SLICE_BYTES):
-            contexts, tokens, bounds = ids.bigrams(piece["text"])
-            is_hashed = (contexts | tokens) < 0
-            numbers = np.where(is_hashed, -1, contexts * ids.radix + tokens)
-            places = places_in(known, numbers)
-            is_rare = (places == len(known)) & ~is_hashed
-            hashed = pa.StructArray.from_arrays([contexts[is_hashed], tokens[is_hashed]], _BIGRAM)
+            hashes, bounds = hashed_tokens(piece["text"])
+            bigrams = _bigrams(hashes, bounds, frequent)
+            places = places_in(known, bigrams)
+            is_rare, in_class = places == len(known), bigrams % (len(frequent) + 2) == len(frequent)
             yield pa.record_batch(
                 {
                     "doc_id": piece["doc_id"],
                     "n_tokens": np.diff(bounds),
                     **{side: np.diff(bounds_of(losses[side][places])[bounds]) for side in _SIDES},
-                    "rare": listed(numbers[is_rare], bounds_of(is_rare)[bounds]),
-                    "hashed": listed(hashed, bounds_of(is_hashed)[bounds]),
+                    "rare": listed(bigrams[is_rare], bounds_of(is_rare)[bounds]),
+                    "tokens": listed(hashes[in_class].view(np.int64), bounds_of(in_class)[bounds]),
                 }
             )
 
     return documents.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(
         score,
-        """doc_id long, n_tokens long, target long, background long, rare array<long>,
-        hashed array<struct<context: long, token: long>>""",
+        """doc_id long, n_tokens long, target long, background long,
+        rare array<long>, tokens array<long>""",
     )
 
 
 def _rare_losses(scored: DataFrame, models: MatchedModels) -> DataFrame:
-    """The losses on uncommon bigrams of common tokens."""
-    ids = models.ids
-    counts = models.counts.where("least(context, token) >= 0").selectExpr(_number(ids), *_SIDES)
-    counted = (
-        scored.selectExpr("row", "explode(rare) AS number")
-        .join(counts.hint("merge"), "number", "left")
-        .selectExpr("*", f"number div {ids.radix} AS context", f"number % {ids.radix} AS token")
-    )
-    return _losses(counted, models, "row")
+    smoothing = models.smoothing
 
+    def score(batches):
+        for batch in batches:
+            yield pa.record_batch({"row": batch["row"], **_losses(batch, smoothing)})
 
-def _hashed_losses(scored: DataFrame, models: MatchedModels) -> DataFrame:
-    """The losses on bigrams with a hashed token. Those that turn out unknown make hot groups."""
-    ids = models.ids
-    counts = models.counts.where(f"least(context, token) < 0 OR {ids.unknown} IN (context, token)")
-    bigrams = _looked_up(scored.selectExpr("row", "inline(hashed)"), models.figures, ids)
-    return _losses(join_per_group(bigrams, counts, _BIGRAM, "row", "left"), models, "row")
+    in_class = (
+        scored.selectExpr("row", "explode(tokens) AS token")
+        .join(models.vocabulary.rare.hint("merge"), "token", "left")
+        .selectExpr("row", *(models.vocabulary.rare_loss[side] for side in _SIDES))
+    )
+    return (
+        scored.selectExpr("row", "explode(rare) AS bigram")
+        .join(models.counts.hint("merge"), "bigram", "left")
+        .mapInArrow(score, "row long, target long, background long")
+        .union(in_class)
+        .groupBy("row")
+        .agg(*(F.sum(side).alias(f"rare_{side}") for side in _SIDES))
+    )
 
 
 def cross_entropy_difference(
-    documents: DataFrame, models: MatchedModels, n_common: int = COMMON_BIGRAMS
+    documents: DataFrame, models: MatchedModels, n_common: int = 4_000_000
 ) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `target_bits` and `background_bits` per token, and `score`.
 
@@ -279,18 +259,12 @@ def cross_entropy_difference(
             "row", F.monotonically_increasing_id()
         )
     )
-    joined = (
-        _rare_losses(scored, models)
-        .union(_hashed_losses(scored, models))
-        .groupBy("row")
-        .agg(*(F.sum(side).alias(f"more_{side}") for side in _SIDES))
-    )
     per_token = (
-        f"try_divide({side} + coalesce(more_{side}, 0), {_UNITS_PER_BIT} * n_tokens) AS {side}_bits"
+        f"try_divide({side} + coalesce(rare_{side}, 0), {_UNITS_PER_BIT} * n_tokens) AS {side}_bits"
         for side in _SIDES
     )
     return (
-        scored.join(joined.hint("merge"), "row", "left")
+        scored.join(_rare_losses(scored, models).hint("merge"), "row", "left")
         .selectExpr("doc_id", "n_tokens", *per_token)
         .withColumn("score", F.expr("target_bits - background_bits"))
     )
