@@ -73,14 +73,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, location: str | None = None) -> DataFrame:
+def written(rows: DataFrame, location: str | None = None, codec: str | None = None) -> DataFrame:
     """Like `checkpointed`, but as Parquet, so that joins are planned on the rows' true size.
 
-    They go to the new folder `location` if one is given.
+    They go to the new folder `location` if one is given. `codec` overrides the session's own.
     """
     spark = rows.sparkSession
     path = str(location or scratch_folder(spark, "step"))
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 
