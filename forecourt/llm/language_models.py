@@ -15,12 +15,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import bounds_of, hashed_tokens, listed, places_in, text_slices
-from forecourt.operators.sizing import portions
+from forecourt.llm.arrays import bounds_of, hashed_tokens, listed, mixed, text_slices
+from forecourt.operators.sizing import portions, shuffle_tasks
 from forecourt.session import observed, written
 
 DISCOUNT = 0.75
@@ -29,10 +30,26 @@ RARE_SHARE = 1e-6
 _SIDES = ("target", "background")
 _SLICE_BYTES = 1 << 20
 _TOKENS_COUNTED_AT_ONCE = 1_500_000
+_BUCKETS_PER_TASK = 16
 # Losses are summed as whole multiples of a small unit, so that no order of summing changes them.
 _UNITS_PER_BIT = 1 << 20
 
 
+@dataclass(frozen=True)
+class RareClass:
+    """One model's figures for the rare tokens. What their discounts free is shared out evenly."""
+
+    times: int
+    times_unknown: int
+    distinct: int
+    n_members: int
+
+    def chance(self, counts: np.ndarray) -> np.ndarray:
+        """The probability, given the class, of members that the model saw this often."""
+        freed = DISCOUNT * self.distinct if self.times else 1
+        return (np.maximum(counts - DISCOUNT, 0) + freed / self.n_members) / max(self.times, 1)
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """One model's figures per token id for interpolated Kneser-Ney smoothing."""
@@ -40,84 +57,104 @@ class Smoothing:
     times_as_context: np.ndarray
     distinct_followers: np.ndarray
     continuation: np.ndarray
+    rare: RareClass
 
-    def loss(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The loss of each bigram's second token, given how often the model saw the bigram."""
+    def _chance(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         context, token = np.divmod(bigrams, len(self.continuation))
         seen, fallback = self.times_as_context[context], self.continuation[token]
         freed = DISCOUNT * self.distinct_followers[context]
         smoothed = (np.maximum(counts - DISCOUNT, 0) + freed * fallback) / np.maximum(seen, 1)
-        bits = -np.log2(np.where(seen > 0, smoothed, fallback))
+        return np.where(seen > 0, smoothed, fallback)
+
+    def loss(self, keys: np.ndarray, counts: pa.Array) -> np.ndarray:
+        """The loss on each key, given the model's count of it, which is null if none is stored."""
+        in_class = self.rare.chance(counts.fill_null(self.rare.times_unknown).to_numpy())
+        in_bigram = self._chance(np.maximum(keys, 0), counts.fill_null(0).to_numpy())
+        bits = -np.log2(np.where(keys < 0, in_class, in_bigram))
         return np.rint(bits * _UNITS_PER_BIT).astype(np.int64)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens that both models know, by their hashes.
+    """The tokens that both models know, by their hashes, which are negative.
 
-    A `frequent` token's id is its place in that sorted array. The next two ids stand for the class
-    of all others and for the start of a text. `rare` has the `token`s of that class with their
-    counts on either side, and `rare_loss` is SQL for a side's loss on one of them, given the class.
-    Null counts there stand for the unknown token.
+    A `frequent` token's id is its place in that index. The next two ids stand for the class of all
+    others and for the start of a text. `rare` has the members of that class with their counts.
     """
 
-    frequent: np.ndarray
+    frequent: pd.Index
     rare: DataFrame
-    rare_loss: dict[str, str]
+    classes: dict[str, RareClass]
     n_tokens: int
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """A target and a background model. `counts` has each `bigram` with its count on either side."""
+    """A target and a background model.
+
+    `counts` has each `key` with its count on either side. A key is a bigram, as the number that its
+    two ids make, or the hash of a rare token.
+    """
 
     vocabulary: Vocabulary
     counts: DataFrame
     smoothing: dict[str, Smoothing]
 
 
-def _bigrams(hashes: np.ndarray, bounds: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, bounds = hashed_tokens(texts)
+    return (hashes | (1 << 63)).view(np.int64), bounds
+
+
+def _bigrams(tokens: np.ndarray, bounds: np.ndarray, frequent: pd.Index) -> np.ndarray:
     """Each token's id and the one before it as a single number."""
-    tokens = places_in(frequent, hashes.view(np.int64))
-    contexts = np.concatenate([[0], tokens])
+    ids = frequent.get_indexer(tokens)
+    ids[ids < 0] = len(frequent)
+    contexts = np.concatenate([[0], ids])
     contexts[bounds] = len(frequent) + 1
-    return contexts[:-1] * (len(frequent) + 2) + tokens
+    return contexts[:-1] * (len(frequent) + 2) + ids
+
+
+def _bucketed_counts(keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """The distinct `keys` and their `times` as lists, which shuffle far cheaper than a row each."""
+    distinct, times = np.unique(keys, return_counts=True)
+    buckets = (mixed(distinct.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order, sizes = np.argsort(buckets, kind="stable"), np.bincount(buckets)
+    lists = (listed(values[order], bounds_of(sizes[sizes > 0])) for values in (distinct, times))
+    return pa.record_batch([np.flatnonzero(sizes), *lists], ["bucket", "keys", "times"])
 
 
-def _counts(sides: dict[str, DataFrame], values_of: Callable, name: str) -> DataFrame:
-    """How often each side has each of the `values_of` its token hashes and their texts' bounds."""
+def _counts(sides: dict[str, DataFrame], keys_of: Callable) -> DataFrame:
+    """How often each side has each `key` that `keys_of` gives for tokens and their bounds."""
+    n_tasks = shuffle_tasks(sides["target"].sparkSession)
 
-    def count_values(batches):
-        slices = text_slices(batches, _SLICE_BYTES)
-        values = (values_of(*hashed_tokens(piece["text"])) for piece in slices)
-        for portion in portions(values, len, _TOKENS_COUNTED_AT_ONCE):
-            distinct, counts = np.unique(np.concatenate(portion), return_counts=True)
-            yield pa.record_batch({name: distinct.view(np.int64), "n": counts})
+    def count_keys(batches):
+        keys = (keys_of(*_tokens(piece["text"])) for piece in text_slices(batches, _SLICE_BYTES))
+        for portion in portions(keys, len, _TOKENS_COUNTED_AT_ONCE):
+            yield _bucketed_counts(np.concatenate(portion), _BUCKETS_PER_TASK * n_tasks)
 
     in_target, in_background = (
-        sides[side].select("text").mapInArrow(count_values, f"{name} long, n long")
-        for side in _SIDES
+        texts.select("text")
+        .mapInArrow(count_keys, "bucket long, keys array<long>, times array<long>")
+        .withColumn("is_target", F.lit(side == "target"))
+        for side, texts in sides.items()
     )
     return (
-        in_target.selectExpr(name, "n AS target", "0L AS background")
-        .union(in_background.selectExpr(name, "0L", "n"))
-        .groupBy(name)
-        .agg(*(F.sum(side).alias(side) for side in _SIDES))
+        in_target.union(in_background)
+        .repartition(n_tasks, "bucket")
+        .selectExpr("bucket", "is_target", "inline(arrays_zip(keys, times)) AS (key, n)")
+        .groupBy("bucket", "key")
+        .agg(
+            F.expr("sum(if(is_target, n, 0)) AS target"),
+            F.expr("sum(if(is_target, 0, n)) AS background"),
+        )
+        .drop("bucket")
     )
 
 
-def _loss_in_class(side: str, members: Row, n_unknown: int) -> str:
-    """SQL for a rare token's loss: its count is discounted, and what that frees is shared out."""
-    n_seen, n_members = members[f"{side}_times"] + n_unknown, members.n_tokens + 1
-    freed = DISCOUNT * (members[f"{side}_distinct"] + (n_unknown > 0)) if n_seen else 1
-    kept = f"greatest(coalesce({side}, {n_unknown}) - {DISCOUNT}D, 0)"
-    chance = f"({kept} + {freed / n_members!r}D) / {max(n_seen, 1)}"
-    return f"bigint(rint(-log2({chance}) * {_UNITS_PER_BIT}))"
-
-
 def _vocabulary(sides: dict[str, DataFrame], min_count: int, rare_share: float) -> Vocabulary:
     counts, observation = observed(
-        _counts(sides, lambda hashes, _: hashes, "token"),
+        _counts(sides, lambda tokens, _: tokens),
         n_tokens="coalesce(sum(target + background), 0)",
         **{s: f"coalesce(sum(if(target + background < {min_count}, {s}, 0)), 0)" for s in _SIDES},
     )
@@ -125,19 +162,23 @@ def _vocabulary(sides: dict[str, DataFrame], min_count: int, rare_share: float)
     known, totals = written(counts.where(times >= min_count)), observation.get
     # Fewer than 1 / `rare_share` tokens can each make up more than that share.
     is_frequent = times > rare_share * totals["n_tokens"]
-    frequent = known.where(is_frequent).select("token").toArrow()["token"].to_numpy()
+    frequent = known.where(is_frequent).select("key").toArrow()["key"].to_numpy()
     rare = known.where(~is_frequent)
     members = rare.selectExpr(
-        "count(*) AS n_tokens",
-        *(f"coalesce(sum({side}), 0) AS {side}_times" for side in _SIDES),
-        *(f"count_if({side} > 0) AS {side}_distinct" for side in _SIDES),
+        "count(*) + 1 AS n_members",
+        *(f"coalesce(sum({side}), 0) + {totals[side]} AS {side}_times" for side in _SIDES),
+        *(f"count_if({side} > 0) + {min(totals[side], 1)} AS {side}_distinct" for side in _SIDES),
     ).first()
-    losses = {side: _loss_in_class(side, members, totals[side]) for side in _SIDES}
-    return Vocabulary(np.sort(frequent), rare, losses, totals["n_tokens"])
+    classes = {
+        s: RareClass(members[f"{s}_times"], totals[s], members[f"{s}_distinct"], members.n_members)
+        for s in _SIDES
+    }
+    return Vocabulary(pd.Index(np.sort(frequent)), rare, classes, totals["n_tokens"])
 
 
-def _smoothing(counts: DataFrame, n_ids: int) -> dict[str, Smoothing]:
-    ends = f"stack(2, 0, bigram div {n_ids}, 1, bigram % {n_ids}) AS (place, id)"
+def _smoothing(counts: DataFrame, vocabulary: Vocabulary) -> dict[str, Smoothing]:
+    n_ids = len(vocabulary.frequent) + 2
+    ends = f"stack(2, 0, key div {n_ids}, 1, key % {n_ids}) AS (place, id)"
     totals = (
         counts.selectExpr(ends, *_SIDES)
         .groupBy("place", "id")
@@ -156,7 +197,8 @@ def _smoothing(counts: DataFrame, n_ids: int) -> dict[str, Smoothing]:
     def of_side(side: str) -> Smoothing:
         followers, leaders = by_place(f"{side}_distinct")
         continuation = (leaders + 1) / (leaders.sum() + n_ids - 1)
-        return Smoothing(by_place(f"{side}_times")[0], followers, continuation)
+        times = by_place(f"{side}_times")[0]
+        return Smoothing(times, followers, continuation, vocabulary.classes[side])
 
     return {side: of_side(side) for side in _SIDES}
 
@@ -175,71 +217,67 @@ def fit_matched_models(
         raise ValueError("The share must be above 0, as it bounds the tokens that are broadcast.")
     sides = dict(zip(_SIDES, (target, background)))
     vocabulary = _vocabulary(sides, min_count, rare_share)
-    counts = written(_counts(sides, partial(_bigrams, frequent=vocabulary.frequent), "bigram"))
-    return MatchedModels(vocabulary, counts, _smoothing(counts, len(vocabulary.frequent) + 2))
+    bigrams = written(_counts(sides, partial(_bigrams, frequent=vocabulary.frequent)), codec="zstd")
+    smoothing = _smoothing(bigrams, vocabulary)
+    return MatchedModels(vocabulary, bigrams.union(vocabulary.rare), smoothing)
 
 
 def _losses(counts: pa.Table | pa.RecordBatch, smoothing: dict[str, Smoothing]) -> dict:
-    bigrams = counts["bigram"].to_numpy()
-    return {
-        side: model.loss(bigrams, counts[side].fill_null(0).to_numpy())
-        for side, model in smoothing.items()
-    }
+    keys = counts["key"].to_numpy()
+    return {side: model.loss(keys, counts[side]) for side, model in smoothing.items()}
+
+
+def _keys(texts: pa.Array, frequent: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all bigrams and rare tokens, and each text's bounds among them."""
+    tokens, bounds = _tokens(texts)
+    bigrams = _bigrams(tokens, bounds, frequent)
+    rare = np.flatnonzero(bigrams % (len(frequent) + 2) == len(frequent))
+    return np.insert(bigrams, rare, tokens[rare]), bounds + np.searchsorted(rare, bounds)
 
 
 def _common_losses(documents: DataFrame, models: MatchedModels, n_common: int) -> DataFrame:
-    """Each row's summed losses on the common bigrams, its `rare` bigrams and its rare `tokens`."""
-    # Fewer than `n_common` bigrams can each make up more than that share of all tokens.
+    """Each row's summed losses on the common keys, and a list of its `others`."""
+    # Fewer than `n_common` keys of either kind can each make up more than that share of all tokens.
     is_common = f"target + background > {models.vocabulary.n_tokens // n_common}"
-    common = models.counts.where(is_common).toArrow().sort_by("bigram")
+    common = models.counts.where(is_common).toArrow()
     shared = documents.sparkSession.sparkContext.broadcast(
-        (models.vocabulary.frequent, common["bigram"].to_numpy(), _losses(common, models.smoothing))
+        (models.vocabulary.frequent, common["key"].to_numpy(), _losses(common, models.smoothing))
     )
 
     def score(batches):
-        frequent, known, losses = shared.value
+        frequent, common_keys, losses = shared.value
+        known = pd.Index(common_keys)
         losses = {side: np.append(loss, 0) for side, loss in losses.items()}
         for piece in text_slices(batches, _SLICE_BYTES):
-            hashes, bounds = hashed_tokens(piece["text"])
-            bigrams = _bigrams(hashes, bounds, frequent)
-            places = places_in(known, bigrams)
-            is_rare, in_class = places == len(known), bigrams % (len(frequent) + 2) == len(frequent)
+            keys, bounds = _keys(piece["text"], frequent)
+            places = known.get_indexer(keys)
             yield pa.record_batch(
                 {
                     "doc_id": piece["doc_id"],
-                    "n_tokens": np.diff(bounds),
+                    "n_tokens": np.diff(bounds_of(keys >= 0)[bounds]),
                     **{side: np.diff(bounds_of(losses[side][places])[bounds]) for side in _SIDES},
-                    "rare": listed(bigrams[is_rare], bounds_of(is_rare)[bounds]),
-                    "tokens": listed(hashes[in_class].view(np.int64), bounds_of(in_class)[bounds]),
+                    "others": listed(keys[places < 0], bounds_of(places < 0)[bounds]),
                 }
             )
 
     return documents.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(
-        score,
-        """doc_id long, n_tokens long, target long, background long,
-        rare array<long>, tokens array<long>""",
+        score, "doc_id long, n_tokens long, target long, background long, others array<long>"
     )
 
 
-def _rare_losses(scored: DataFrame, models: MatchedModels) -> DataFrame:
+def _other_losses(scored: DataFrame, models: MatchedModels) -> DataFrame:
     smoothing = models.smoothing
 
     def score(batches):
         for batch in batches:
             yield pa.record_batch({"row": batch["row"], **_losses(batch, smoothing)})
 
-    in_class = (
-        scored.selectExpr("row", "explode(tokens) AS token")
-        .join(models.vocabulary.rare.hint("merge"), "token", "left")
-        .selectExpr("row", *(models.vocabulary.rare_loss[side] for side in _SIDES))
-    )
     return (
-        scored.selectExpr("row", "explode(rare) AS bigram")
-        .join(models.counts.hint("merge"), "bigram", "left")
+        scored.selectExpr("row", "explode(others) AS key")
+        .join(models.counts.hint("merge"), "key", "left")
         .mapInArrow(score, "row long, target long, background long")
-        .union(in_class)
         .groupBy("row")
-        .agg(*(F.sum(side).alias(f"rare_{side}") for side in _SIDES))
+        .agg(*(F.sum(side).alias(f"more_{side}") for side in _SIDES))
     )
 
 
@@ -248,23 +286,20 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `target_bits` and `background_bits` per token, and `score`.
 
-    The losses of fewer than `n_common` bigrams, all the hot ones among them, are broadcast. The
-    others are joined from the table, so that bound changes the plan and not the result.
+    The losses of fewer than `n_common` bigrams and as many rare tokens, all the hot ones among
+    them, are broadcast. The others are joined, so that bound changes the plan and not the result.
 
     A null or blank text has no tokens and null figures. Every row gets its own result, whether
     its id is null or repeated, and other columns are ignored.
     """
-    scored = written(
-        _common_losses(documents, models, n_common).withColumn(
-            "row", F.monotonically_increasing_id()
-        )
-    )
+    common = _common_losses(documents, models, n_common)
+    scored = written(common.withColumn("row", F.monotonically_increasing_id()), codec="zstd")
     per_token = (
-        f"try_divide({side} + coalesce(rare_{side}, 0), {_UNITS_PER_BIT} * n_tokens) AS {side}_bits"
+        f"try_divide({side} + coalesce(more_{side}, 0), {_UNITS_PER_BIT} * n_tokens) AS {side}_bits"
         for side in _SIDES
     )
     return (
-        scored.join(_rare_losses(scored, models).hint("merge"), "row", "left")
+        scored.join(_other_losses(scored, models).hint("merge"), "row", "left")
         .selectExpr("doc_id", "n_tokens", *per_token)
         .withColumn("score", F.expr("target_bits - background_bits"))
     )
