@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import bounds_of, hashed_tokens, listed, mixed, text_slices
-from forecourt.operators.sizing import portions, shuffle_tasks
+from forecourt.llm.arrays import bounds_of, hashed_tokens, listed, text_slices
+from forecourt.operators.sizing import portions
 from forecourt.session import observed, written
 
 DISCOUNT = 0.75
@@ -30,7 +30,6 @@ RARE_SHARE = 1e-6
 _SIDES = ("target", "background")
 _SLICE_BYTES = 1 << 20
 _TOKENS_COUNTED_AT_ONCE = 1_500_000
-_BUCKETS_PER_TASK = 16
 # Losses are summed as whole multiples of a small unit, so that no order of summing changes them.
 _UNITS_PER_BIT = 1 << 20
 
@@ -115,40 +114,23 @@ def _bigrams(tokens: np.ndarray, bounds: np.ndarray, frequent: pd.Index) -> np.n
     return contexts[:-1] * (len(frequent) + 2) + ids
 
 
-def _bucketed_counts(keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """The distinct `keys` and their `times` as lists, which shuffle far cheaper than a row each."""
-    distinct, times = np.unique(keys, return_counts=True)
-    buckets = (mixed(distinct.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order, sizes = np.argsort(buckets, kind="stable"), np.bincount(buckets)
-    lists = (listed(values[order], bounds_of(sizes[sizes > 0])) for values in (distinct, times))
-    return pa.record_batch([np.flatnonzero(sizes), *lists], ["bucket", "keys", "times"])
-
-
 def _counts(sides: dict[str, DataFrame], keys_of: Callable) -> DataFrame:
     """How often each side has each `key` that `keys_of` gives for tokens and their bounds."""
-    n_tasks = shuffle_tasks(sides["target"].sparkSession)
 
     def count_keys(batches):
         keys = (keys_of(*_tokens(piece["text"])) for piece in text_slices(batches, _SLICE_BYTES))
         for portion in portions(keys, len, _TOKENS_COUNTED_AT_ONCE):
-            yield _bucketed_counts(np.concatenate(portion), _BUCKETS_PER_TASK * n_tasks)
+            distinct, counts = np.unique(np.concatenate(portion), return_counts=True)
+            yield pa.record_batch({"key": distinct, "n": counts})
 
     in_target, in_background = (
-        texts.select("text")
-        .mapInArrow(count_keys, "bucket long, keys array<long>, times array<long>")
-        .withColumn("is_target", F.lit(side == "target"))
-        for side, texts in sides.items()
+        sides[side].select("text").mapInArrow(count_keys, "key long, n long") for side in _SIDES
     )
     return (
-        in_target.union(in_background)
-        .repartition(n_tasks, "bucket")
-        .selectExpr("bucket", "is_target", "inline(arrays_zip(keys, times)) AS (key, n)")
-        .groupBy("bucket", "key")
-        .agg(
-            F.expr("sum(if(is_target, n, 0)) AS target"),
-            F.expr("sum(if(is_target, 0, n)) AS background"),
-        )
-        .drop("bucket")
+        in_target.selectExpr("key", "n AS target", "0L AS background")
+        .union(in_background.selectExpr("key", "0L", "n"))
+        .groupBy("key")
+        .agg(*(F.sum(side).alias(side) for side in _SIDES))
     )
 
 
