@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+WHOLE_PAGE = ("", "html", "body")
 
 # HTML elements by the part they play.
 _BLOCKS = HEADINGS | frozenset(
@@ -39,6 +40,8 @@ _FURNITURE_NAMES = frozenset(
     subscribe teaser teasers toolbar topbar widget""".split()
 )
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that say what an element has or is filed under, and not what it is.
+_TRAIT = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # What the standard parser raises on: marked sections other than CDATA, and endless references.
 _MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)")
@@ -57,6 +60,7 @@ class Element:
     is_furniture: bool = False
     is_main: bool = False
     is_unshown: bool = False
+    is_header: bool = False
 
     def lineage(self) -> Iterator["Element"]:
         """This element and all around it, innermost first."""
@@ -98,13 +102,16 @@ class _LineCutter(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        is_main = (
+        # By the HTML standard, an article within an article is a comment on it.
+        is_reply = tag == "article" and self.depths["article"] > 0
+        is_main = not is_reply and (
             tag in ("article", "main")
             or attributes.get("role") in ("article", "main")
             or attributes.get("itemprop") == "articleBody"
         )
-        names = map(str.lower, _NAME.findall(labels))
-        is_furniture = tag in _FURNITURE or not _FURNITURE_NAMES.isdisjoint(names)
+        names = [name.lower() for name in _NAME.findall(_TRAIT.sub("", labels))]
+        is_named = tag not in WHOLE_PAGE and not _FURNITURE_NAMES.isdisjoint(names)
+        is_furniture = tag in _FURNITURE or is_named or is_reply
         is_unshown = (
             self.open.is_unshown
             or tag in _UNSHOWN
@@ -114,10 +121,9 @@ class _LineCutter(HTMLParser):
             or (is_furniture and tag not in _BLOCKS)
         )
         if tag in _BLOCKS or is_unshown:
+            kinds = (is_furniture, is_main, is_unshown, "header" in (tag, *names))
             classes = attributes.get("class", "")
-            self.open = Element(
-                tag, self.open, len(self.lines), 0, classes, is_furniture, is_main, is_unshown
-            )
+            self.open = Element(tag, self.open, len(self.lines), 0, classes, *kinds)
             self.elements.append(self.open)
             self.depths[tag] += 1
 

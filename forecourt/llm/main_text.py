@@ -7,27 +7,18 @@ lies under the threshold. Links, and what the markup itself calls a menu, advert
 as tags and not as text.
 """
 
-from collections import Counter, defaultdict
-from itertools import islice
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import bounds_of, text_slices
-from forecourt.llm.html_lines import HEADINGS, Element, Line, cut_into_lines
+from forecourt.llm.arrays import text_slices
+from forecourt.llm.html_lines import cut_into_lines
+from forecourt.llm.page_layout import Layout
 
 SMOOTHING_LINES = 1.0
 
 _SLICE_BYTES = 4 << 20
-# Elements that are only ever a part of an article, and those that carry its running text.
-_PARTS = frozenset("blockquote dd dl figure li ol p pre section table tbody thead tr ul".split())
-_RUNNING_TEXT = HEADINGS | _PARTS
-_WHOLE_PAGE = ("", "html", "body")
-# A titled or marked region outweighs one this many times its size, such as a long comment.
-_TITLE_WEIGHT = 4
-_BOX_LINES, _THREAD_BOXES = 4, 3
 
 
 def smoothed(ratios: np.ndarray, deviation: float) -> np.ndarray:
@@ -44,113 +35,21 @@ def cluster_threshold(values: np.ndarray) -> float:
     return falling[np.argmax(np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1))]
 
 
-def _span(element: Element) -> slice:
-    return slice(element.first_line, element.end_line)
-
-
-def _is_wrapper(element: Element, text_share: float, holds_title: bool) -> bool:
-    """Layouts also wrap the article in a form, or in something named after its sidebar."""
-    if element.tag in ("html", "body", "form"):
-        return text_share > 0.9
-    is_large = element.tag not in ("header", "aside") and text_share > 0.5
-    return holds_title and (element.is_main or is_large)
-
-
-def _may_be_content(lines: list[Line], elements: list[Element], chars: np.ndarray) -> np.ndarray:
-    """Which lines are outside furniture and, if the page marks its main part, inside that.
-
-    Comments and teasers are marked as articles too, so a mark doesn't count against the title.
-    """
-    is_title = np.array([line.element.tag == "h1" for line in lines])
-    allowed, in_main = np.ones(len(lines), bool), np.zeros(len(lines), bool)
-    before = bounds_of(chars)
-    for element in elements:
-        span = _span(element)
-        share = (before[span.stop] - before[span.start]) / max(before[-1], 1)
-        if element.is_furniture and not _is_wrapper(element, share, is_title[span].any()):
-            allowed[span] &= is_title[span] & in_main[span]
-        elif element.is_main:
-            in_main[span] = True
-    marked = allowed & in_main
-    has_title = is_title[marked].any() or not is_title[allowed].any()
-    return marked if has_title and chars[marked].any() else allowed
-
-
-def _in_threads(lines: list[Line], elements: list[Element], is_prose: np.ndarray) -> np.ndarray:
-    """Which lines are in a series of like boxes of a link and some text: comments or teasers."""
-    series, inside = defaultdict(list), np.zeros(len(lines), bool)
-    for box in elements:
-        own = is_prose[_span(box)]
-        if 1 < len(own) <= _BOX_LINES and box.tag != "tr" and own.any() and not own.all():
-            series[box.parent, box.tag, box.classes].append(_span(box))
-    for spans in series.values():
-        for span in spans:
-            inside[span] |= len(spans) >= _THREAD_BOXES
-    return inside
-
-
-def _holders(lines: list[Line], elements: list[Element]) -> list[Element]:
-    """For each line, the article around it, or else the nearest element that could be one."""
-    around = {}
-    for element in elements:
-        outer = around.get(element.parent, element)
-        has_lines = element.tag not in _PARTS and element.end_line - element.first_line > 1
-        is_whole = outer.tag != "article" and (element.is_main or has_lines)
-        around[element] = element if element.tag == "article" or is_whole else outer
-    return [around[line.element] for line in lines]
-
-
-def _title_line(lines: list[Line], holders: list[Element], first: int, holder: Element) -> int:
-    """Where an article begins whose body begins at `first`: at its title, if it has one above."""
-    if any(line.element.tag == "h1" for line in lines[_span(holder)]):
-        return first
-    around = {outer for outer in islice(holder.lineage(), 3) if outer.tag not in _WHOLE_PAGE}
-    for index in reversed(range(first)):
-        if lines[index].element.tag == "h1" and holders[index] in around:
-            return index
-    is_heading = [line.element.tag in HEADINGS for line in lines[first - 1 : first + 1]]
-    return first - (first > 0 and is_heading == [True, False])
-
-
-def _fitted(lines: list[Line], holders: list[Element], weights: np.ndarray) -> np.ndarray:
-    """Which lines lie in the element that holds the heaviest regions, or in its like siblings."""
-    votes = Counter()
-    for index in np.flatnonzero(weights):
-        votes[holders[index]] += weights[index]
-    titled = {holder for line, holder in zip(lines, holders) if line.element.tag == "h1"}
-    favoured = titled | {holder for holder in votes if holder.is_main}
-    best = max(votes, key=lambda holder: votes[holder] * _TITLE_WEIGHT ** (holder in favoured))
-    inside = np.zeros(len(lines), bool)
-    inside[_span(best)] = True
-    for other in votes:
-        if best.classes and (other.parent, other.classes) == (best.parent, best.classes):
-            inside[_span(other)] = best not in titled or other is best
-    if best.tag in _WHOLE_PAGE:
-        inside &= (weights > 0) | [line.element.tag in _RUNNING_TEXT for line in lines]
-    first = int(inside.argmax())
-    inside[_title_line(lines, holders, first, best) : first] = True
-    return inside
-
-
 def main_text(html: str | None, smoothing_lines: float = SMOOTHING_LINES) -> str:
     """The blocks of a page's article, in page order and one to a line."""
     lines, elements = cut_into_lines(html or "")
     if not lines:
         return ""
-    chars = np.array([max(len(line.text) - line.n_linked, 0) for line in lines])
-    is_prose = chars >= [line.n_linked for line in lines]
-    allowed = _may_be_content(lines, elements, chars * is_prose)
-    if (is_prose & (unthreaded := allowed & ~_in_threads(lines, elements, is_prose))).any():
-        allowed = unthreaded
-    chars *= allowed & is_prose
+    page = Layout(lines, elements)
+    chars = page.chars * page.may_be_content
     if not chars.any():
         return ""
     # Roots keep one very long paragraph from making a cluster by itself.
     ratios = np.sqrt(smoothed(chars / [max(line.n_tags, 1) for line in lines], smoothing_lines))
     in_region = ratios >= min(cluster_threshold(ratios), ratios[chars > 0].max())
-    is_sentence = np.array([line.element.tag in ("p", *HEADINGS) for line in lines])
-    in_article = _fitted(lines, _holders(lines, elements), chars * in_region)
-    kept = in_article & allowed & (is_prose | in_region & is_sentence)
+    is_sentence = in_region & (page.is_heading | page.tagged({"p"}))
+    is_text = page.is_prose | page.is_title | is_sentence | page.among_prose_items()
+    kept = page.article_around(chars * in_region) & page.may_be_content & is_text
     return "\n".join(line.text for line, keep in zip(lines, kept) if keep)
 
 

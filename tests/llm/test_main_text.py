@@ -20,6 +20,10 @@ ASIDE = prose(25, "aside")
 REMARKS = "".join(
     f"<div><div><a href='/u'>Kim</a></div><p>{prose(70, n)}</p></div>" for n in range(5)
 )
+UNLINKED_REMARKS = REMARKS.replace("<a href='/u'>Kim</a>", "Kim, 3 May")
+TITLE = f"<h1>{BLOCKS[0]}</h1>"
+START, REST = ("".join(f"<p>{block}</p>" for block in part) for part in (BLOCKS[1:3], BLOCKS[3:]))
+ADVERT = f'<div class="ad"><a href="/buy">{ASIDE}</a></div>'
 LAYOUTS = {
     "marked": f"""<header>{ASIDE}</header><nav>{LINKS}</nav><main><article>{STORY}
         <aside>{ASIDE}</aside><form>{ASIDE}</form></article>
@@ -43,6 +47,23 @@ LAYOUTS = {
     "title above": f"<div>{ASIDE}</div>" + STORY.replace("</h1>", "</h1><article>"),
     "tagged": f'<article class="post tag-social">{STORY}</article><div>{REMARKS}</div>',
     "own header": "<article><header>" + STORY.replace("</h1>", "</h1><p>By Kim</p></header>"),
+    "named header": f'<div><div class="post-header">{TITLE}</div><div>{START}{REST}</div></div>',
+    "two headers": f"""<div><header><h1>Site</h1>{LINKS}</header>
+        <div><header>{TITLE}</header>{START}{REST}</div></div>""",
+    "lesser title": f"""<header><h1>Site</h1></header>
+        <article><header><h2>{BLOCKS[0]}</h2></header>{START}{REST}</article>""",
+    "linked title": f'<article><h1><a href="/">{BLOCKS[0]}</a></h1>{START}{REST}</article>',
+    "unlinked remarks": f"<article>{STORY}<div><h3>5 voices</h3>{UNLINKED_REMARKS}</div></article>",
+    "nested remarks": f"<article>{STORY}<section><article><p>{ASIDE}</article></section></article>",
+    "box of links": f"<div>{TITLE}{START}<div><h4>Read more</h4>{LINKS}</div>{REST}</div>",
+    "parted body": f"<div>{TITLE}<div>{START}</div><div>{REST}</div></div><div>{ASIDE}</div>",
+    "interrupted": f"""<div><div class="text">{TITLE}{START}</div>{ADVERT}
+        <div class="text">{REST}</div><div class="text"><h3>About</h3><p>{ASIDE}</div></div>""",
+    "advert in each part": f"<article>{TITLE}"
+    + "".join(f"<div><p>{block}</p>{ADVERT}</div>" for block in BLOCKS[1:]),
+    "outweighed form": f"<form>{LINKS}<div>{STORY}</div></form><footer>{prose(900, 6)}</footer>",
+    "outweighed wrapper": f"""<div class="sidebar-left"><div>{STORY}</div></div>
+        <div id="comments">{REMARKS * 3}</div>""",
 }
 
 
@@ -51,6 +72,15 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_lists_and_tables_in_the_article_stay_with_their_links():
+    items = '<ul><li>one two<li>see <a href="/">the other thing</a></ul>'
+    sections = "".join(f"<div><h2>Part {n}</h2><p>{ASIDE}<ul><li>a</ul></div>" for n in range(3))
+    page = f"<div>{STORY}{items}<table><tr><td>b<td>c</table>{sections}</div>"
+    parts = [block for n in range(3) for block in (f"Part {n}", ASIDE, "a")]
+    expected = [*BLOCKS, "one two", "see the other thing", "b", "c", *parts]
+    assert main_text(page).split("\n") == expected
+
+
 def test_references_white_space_and_unseen_text():
     page = """<title>No</title><style>p{}</style><p>  a&amp;b\n&#233;&nbsp;<b>c</b><i>d</i><br>e
         <script>let s = "</p>no";</script><!-- no --><span hidden>no</span> <a href="/">f</a></p>"""
