@@ -41,10 +41,13 @@ def _is_named_in(documents: DataFrame, keys: DataFrame) -> Column:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """`documents` with the other columns of `findings`, which has at most one row per key."""
+    """`keyed` documents with the other columns of `findings`, which has at most one row per key.
+
+    The join needs only the keys, so texts are shuffled only if the caller goes on to use them.
+    """
     found = (findings[name] for name in findings.columns if name not in DOCUMENT_KEY)
-    joined = documents.join(findings, _is_named_in(documents, findings), "left")
-    return joined.select(documents["*"], *found)
+    same_key = [documents[name].eqNullSafe(findings[name]) for name in DOCUMENT_KEY]
+    return documents.join(findings, same_key, "left").select(documents["*"], *found)
 
 
 def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
