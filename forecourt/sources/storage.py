@@ -15,7 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         given = self._path(str(location))
         self._files = given.getFileSystem(context._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(given).toString()
