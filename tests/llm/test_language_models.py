@@ -16,40 +16,31 @@ def bigrams_of(text, vocabulary):
     return list(zip(["^", *tokens], tokens))
 
 
-def direct_model(texts, vocabulary, rare):
-    def classes(pair):
-        return tuple("*" if word in rare else word for word in pair)
-
-    pairs = [pair for text in texts for pair in bigrams_of(text, vocabulary)]
-    counts, members = Counter(map(classes, pairs)), Counter(w for _, w in pairs if w in rare)
-    seen, n_rare = Counter(first for first, _ in counts.elements()), members.total()
+def direct_model(texts, vocabulary):
+    counts = Counter(pair for text in texts for pair in bigrams_of(text, vocabulary))
+    seen = Counter(first for first, _ in counts.elements())
     followers = Counter(first for first, _ in counts)
     leaders = Counter(second for _, second in counts)
 
-    def bits(*pair):
-        first, second = classes(pair)
-        chance = (leaders[second] + 1) / (len(counts) + len(vocabulary) - len(rare) + 2)
+    def bits(first, second):
+        chance = (leaders[second] + 1) / (len(counts) + len(vocabulary) + 1)
         if seen[first]:
             kept = max(counts[first, second] - DISCOUNT, 0)
             chance = (kept + DISCOUNT * followers[first] * chance) / seen[first]
-        if second == "*":
-            kept = max(members[pair[1]] - DISCOUNT, 0)
-            chance *= (kept + DISCOUNT * len(members) / len(rare)) / n_rare
         return -log2(chance)
 
     assert sum(2 ** -bits("^", word) for word in [*vocabulary, "?"]) == pytest.approx(1)
     return bits
 
 
-@pytest.mark.parametrize(("n_common", "share"), [(1, 1e-6), (300, 1e-4), (10**9, 1e-3)])
-def test_scores_equal_a_direct_count_however_much_is_broadcast(spark, n_common, share):
+@pytest.mark.parametrize(("n_tokens", "n_common"), [(0, 1), (500, 300), (10**9, 10**9)])
+def test_scores_equal_a_direct_count_however_much_is_broadcast(spark, n_tokens, n_common):
     target = [prose(400, seed) for seed in range(6)] + [prose(400, 0).upper(), None]
     rows = [*ODD_ROWS, *enumerate(target[:3], 10)]
     background = [text for _, text in rows]
     times = Counter(word for text in target + background for word in (text or "").lower().split())
-    vocabulary, most = {word for word, n in times.items() if n > 1}, share * times.total()
-    rare = {"?", *(word for word in vocabulary if times[word] <= most)}
-    direct = [direct_model(side, vocabulary, rare) for side in (target, background)]
+    vocabulary = {word for word, n in times.items() if n > 1}
+    direct = [direct_model(side, vocabulary) for side in (target, background)]
     expected = []
     for doc_id, text in rows:
         pairs = bigrams_of(text, vocabulary)
@@ -57,20 +48,30 @@ def test_scores_equal_a_direct_count_however_much_is_broadcast(spark, n_common,
         expected.append((doc_id, len(pairs), *losses, losses[0] - losses[1] if pairs else None))
 
     documents = with_clashes(table(spark, rows))
-    models = fit_matched_models(table(spark, target), documents, rare_share=share)
+    models = fit_matched_models(table(spark, target), documents, n_common=n_tokens)
     found = cross_entropy_difference(documents, models, n_common).collect()
     assert in_order(found) == [pytest.approx(row, abs=1e-5) for row in in_order(expected)]
 
 
 def test_the_vocabulary_is_every_token_that_recurs_on_either_side(spark):
     target, background = table(spark, ["a " * 9 + "b c c d d d"]), table(spark, ["B b b e e e f"])
-    models = fit_matched_models(target, background, rare_share=0.15)
-    assert (len(models.vocabulary.frequent), models.vocabulary.rare.count()) == (2, 3)
+    models = fit_matched_models(target, background, n_common=2)
+    assert (len(models.ids.common), models.vocabulary_size) == (2, 5)
     scores = cross_entropy_difference(table(spark, ["d", "e", "f", "unseen"]), models)
     of_target, of_background, once, never = (row.score for row in sorted(scores.collect()))
     assert of_target < once == never < of_background
 
 
+def test_tokens_seen_twice_among_millions_keep_their_own_bigrams(spark):
+    target, background = table(spark, ["red car"] * 2), table(spark, ["a " * 100_000] * 25)
+    models = fit_matched_models(target, background)
+    scores = cross_entropy_difference(table(spark, ["red car", "car red"]), models)
+    as_seen, swapped = (row.target_bits for row in sorted(scores.collect()))
+    direct = direct_model(["red car"] * 2, {"a", "red", "car"})
+    assert as_seen == pytest.approx(mean([direct("^", "red"), direct("red", "car")]), abs=1e-5)
+    assert as_seen < swapped
+
+
 def test_empty_tables_give_uniform_models_and_no_rows(spark):
     empty = table(spark, [])
     models = fit_matched_models(empty, empty)
