@@ -76,16 +76,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, with the size and checksum by which a reader verifies it.
 
-    The size is that of its record: the text's bytes and a header of 16. The shards are balanced
-    by rows, so they can't grow by one without dealing anew, and `grown_shard` is null.
+    Both are taken from the text that the shard received. The size is that of its record: the
+    text's bytes and a header of 16. The shards are balanced by rows, so they can't grow by one
+    without dealing anew, and `grown_shard` is null.
     """
-    records = _documents(spark, data_dir).selectExpr(
+    documents = _documents(spark, data_dir).select("doc_id", "text")
+    return shuffled_shards(documents, N_SHARDS).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 16L AS size",
         "crc32(binary(coalesce(text, ''))) AS text_crc32",
-    )
-    return shuffled_shards(records, N_SHARDS).selectExpr(
-        *records.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

@@ -1,6 +1,7 @@
 """Shards have exact sizes, and the shuffle behind them is uniform."""
 
 import re
+import zlib
 from collections import Counter
 from math import comb
 
@@ -80,3 +81,17 @@ def test_the_manifest_is_exact_and_needs_no_python(spark, sample_dir):
     manifest = shard_manifest(spark, sample_dir)
     assert not re.search("Python|Arrow", plan_of(manifest))
     assert_exact(manifest.collect(), 40)
+
+
+def test_the_manifest_describes_the_texts_that_the_shards_received(spark, sample_dir, monkeypatch):
+    def damaged_shards(rows, n_shards):
+        # The damage in transit is made up for the test.
+        dealt = shuffled_shards(rows, n_shards)
+        return dealt.selectExpr("doc_id", "text || '!' AS text", "shard", "slot")
+
+    monkeypatch.setattr("forecourt.llm.queries.shuffled_shards", damaged_shards)
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
+    received = [(row.doc_id, f"{row.text}!".encode()) for row in documents]
+    expected = [(doc_id, len(data) + 16, zlib.crc32(data)) for doc_id, data in received]
+    manifest = shard_manifest(spark, sample_dir).select("doc_id", "size", "text_crc32")
+    assert in_order(manifest.collect()) == in_order(expected)
