@@ -62,6 +62,8 @@ _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Publi
 If a copy of the MPL was not distributed with this file, You can obtain one at
 http://mozilla.org/MPL/2.0/."""
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 _TEXTS = {
     "AGPL-3.0": _GNU.format(name="GNU Affero General Public License", version="3"),
     "Apache-2.0": _APACHE,
@@ -71,7 +73,7 @@ _TEXTS = {
     "GPL-3.0": _GNU.format(name="GNU General Public License", version="3"),
     "ISC": _ISC,
     "LGPL-3.0": _GNU.format(name="GNU Lesser General Public License", version="3"),
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    RIGHTS_RESERVED: "All rights reserved.",
     "MIT": _MIT,
     "MPL-2.0": _MOZILLA,
 }

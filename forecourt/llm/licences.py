@@ -1,10 +1,10 @@
 """Licence scans: passages compared with templates by the Dice coefficient, in Spark SQL alone.
 
 Text is normalised to lower-case words of letters and digits, without copyright statements, list
-numbers and variant spellings. Its *clauses* end at line breaks and sentence ends. Three kinds of
-passage are compared: the whole text, each clause, and each unbroken run of clauses in which at
-least half the word bigrams occur in some template. So a licence file, a header in a source file
-and a single sentence in a long document are all found.
+numbers and variant spellings. Its *clauses* end at line breaks and sentence ends. Two kinds of
+passage are compared: every stretch of consecutive clauses, and every stretch of words as long as
+the template. So a licence file, several licences back to back, a header in a source file and a
+statement inside a sentence are all found.
 
 The coefficient is twice the bigrams that a passage and a template share, repeats included, over
 the bigrams of both. It can reach `t` only if the smaller has `t / (2 - t)` of the larger one's
@@ -14,12 +14,12 @@ size, which rules most templates out before any counting.
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import DOCUMENT_KEY, keyed, measured, with_findings
 from forecourt.llm.expressions import let, quoted
-from forecourt.llm.licence_texts import STANDARD_TEMPLATES
+from forecourt.llm.licence_texts import RIGHTS_RESERVED, STANDARD_TEMPLATES
 from forecourt.operators.ranking import top_per_key
 
 MIN_DICE = 0.8
@@ -29,7 +29,7 @@ _VARIANTS = {"licence": "license", "https": "http", "non-commercial": "noncommer
 _COPYRIGHT = r"(?:copyright|\(c\)|©) ?(?:\(c\)|©)? ?\d{4}[^.\n]*"
 _LIST_NUMBER = r"[ \t#*/]*+\(?(?:\d\d?|[a-z])[.)] "
 _CLAUSE_END = rf"\n(?:{_LIST_NUMBER})?|[.!?] |{_COPYRIGHT}"
-_PASSAGE = [*DOCUMENT_KEY, "first_clause", "last_clause", "size"]
+_PASSAGE = [*DOCUMENT_KEY, "first_word", "last_word", "size"]
 
 
 def template_table(spark: SparkSession, templates: Iterable[tuple[str, str]]) -> DataFrame:
@@ -40,26 +40,30 @@ def template_table(spark: SparkSession, templates: Iterable[tuple[str, str]]) ->
 
 
 def _bigrams(texts: DataFrame, *key: str) -> DataFrame:
-    """A row per bigram, with the clause of its second word and that word's `place` there."""
+    """A row per bigram, with the `place` of its second word in the text.
+
+    `opening` and `closing` are the places of the first and last word of the clauses that it
+    touches, and it `is_inside` if those are one clause.
+    """
     spelt = "lower(text)"
     for variant, usual in _VARIANTS.items():
         spelt = f"replace({spelt}, '{variant}', '{usual}')"
     words = f"regexp_extract_all(clause, {quoted(r'[\pL\pN]+')}, 0)"
     before = "if(at > 0, own[at - 1], element_at(get(clauses, number - 1), -1))"
     rows = let(
-        f"""transform(clauses, (own, number) -> named_struct(
-            'clause', number, 'clause_words', size(own), 'n_clauses', size(clauses),
-            'text_words', n_words, 'bigrams', transform(own, (word, at) -> xxhash64({before}, word))
-        ))""",
+        f"""flatten(transform(clauses, (own, number) -> transform(own, (word, at) -> named_struct(
+            'bigram', xxhash64({before}, word), 'is_inside', at > 0, 'text_words', n_words,
+            'back', if(at > 0, at, size(get(clauses, number - 1))), 'forth', size(own) - 1 - at
+        ))))""",
         clauses=f"""filter(transform(split({spelt}, {quoted(_CLAUSE_END)}), clause -> {words}),
             own -> size(own) > 0)""",
         n_words="aggregate(clauses, 0, (n, own) -> n + size(own))",
     )
-    sizes = ["clause", "clause_words", "n_clauses", "text_words"]
+    ends = ["place - one.back AS opening", "place + one.forth AS closing"]
     return (
-        texts.selectExpr(*key, f"inline({rows})")
-        .selectExpr(*key, *sizes, "posexplode(bigrams) AS (place, bigram)")
-        .where("clause > 0 OR place > 0")
+        texts.selectExpr(*key, f"posexplode({rows}) AS (place, one)")
+        .where("place > 0")
+        .selectExpr(*key, "one.text_words", "one.bigram", "place", *ends, "one.is_inside")
     )
 
 
@@ -73,84 +77,133 @@ def _postings(templates: DataFrame) -> DataFrame:
     )
 
 
-def _passages(hits: DataFrame) -> DataFrame:
-    """Each passage with its `size` in bigrams and the list of those that are `known`."""
-    clauses = (
-        hits.repartition(*DOCUMENT_KEY)
-        .distinct()
-        .groupBy(*DOCUMENT_KEY, "clause", "clause_words", "n_clauses", "text_words")
-        .agg(
-            F.expr("collect_list(bigram) AS entered"),
-            F.expr("collect_list(if(place > 0, bigram, NULL)) AS inside"),
-        )
-        .withColumn(
-            "is_legal",
-            F.expr("2 * size(inside) >= clause_words - 1 OR 2 * size(entered) >= clause_words"),
-        )
+def _hits(documents: DataFrame, postings: DataFrame) -> DataFrame:
+    """For each document and template, the `hits` of the template's bigrams in the text's order.
+
+    A hit is shared only in passages that start at or after the word `counts_from`. Those that
+    start earlier already hold its bigram as often as the template does.
+    """
+    known = measured(postings.select("bigram").distinct())
+    hits = """transform(places, (one, nth) -> named_struct(
+        'place', one.place, 'opening', one.opening, 'closing', one.closing,
+        'is_inside', one.is_inside,
+        'counts_from', coalesce(get(places, int(nth - in_template)).place, 0)))"""
+    return (
+        _bigrams(keyed(documents), *DOCUMENT_KEY)
+        .join(known, "bigram", "left_semi")
+        .repartition(*DOCUMENT_KEY)
+        .groupBy(*DOCUMENT_KEY, "text_words", "bigram")
+        .agg(F.expr("sort_array(collect_set(struct(place, opening, closing, is_inside))) places"))
+        .join(postings, "bigram")
+        .groupBy(*DOCUMENT_KEY, "text_words", "licence", "wording", "template_size")
+        .agg(F.expr(f"sort_array(flatten(collect_list({hits}))) AS hits"))
+    )
+
+
+def _passages(hits: DataFrame, min_dice: float) -> DataFrame:
+    """Each passage within a template's size bounds, with its `size` and the bigrams `shared`.
+
+    Passages begin and end where there is a hit, since any other scores no more than one of those.
+    """
+    least = f"greatest(int(template_size * {min_dice / (2 - min_dice)}D), 1)"
+    most = f"int(least(template_size * {(2 - min_dice) / min_dice}D + 1, text_words))"
+    of_clauses = f"""transform(
+        filter(array_distinct(ahead.closing), closing -> closing - head.opening >= {least}),
+        closing -> named_struct(
+            'first_word', head.opening, 'last_word', closing, 'size', closing - head.opening,
+            'shared', size(filter(ahead, hit -> hit.place <= closing)),
+            'is_clause', head.is_inside AND closing = head.closing))"""
+    of_words = let(
+        """array(named_struct(
+            'first_word', head.place - 1, 'last_word', array_max(within), 'size', template_size,
+            'shared', size(within), 'is_clause', false))""",
+        within="filter(ahead.place, place -> place < head.place + template_size)",
+    )
+    from_head = let(
+        f"""concat(if(get(hits, nth - 1).opening <=> head.opening, array(), {of_clauses}),
+                   if(text_words > template_size, {of_words}, array()))""",
+        ahead=f"""filter(
+            transform(sequence(nth, least(nth + {most}, size(hits)) - 1), at -> hits[at]),
+            hit -> hit.counts_from < head.place AND hit.place < head.place + {most})""",
+    )
+    may_match = f"get(hits, nth + {least} - 1).place < head.place + {most}"
+    passages = f"flatten(transform(hits, (head, nth) -> if({may_match}, {from_head}, array())))"
+    return hits.where(f"size(hits) >= {least}").selectExpr(
+        *DOCUMENT_KEY, "licence", "template_size", f"inline({passages})"
+    )
+
+
+def _without_parts_of_clauses(matches: DataFrame) -> DataFrame:
+    """Leave out the matches inside a clause that matches whole."""
+    before = (
+        Window.partitionBy(*DOCUMENT_KEY)
+        .orderBy("first_word", F.desc("last_word"), F.desc("is_clause"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    in_order = Window.partitionBy(*DOCUMENT_KEY, "is_legal").orderBy("clause")
-    run = Window.partitionBy(*DOCUMENT_KEY, "is_legal", "run")
-    memberships = """inline(array_distinct(array_compact(array(
-        named_struct('first_clause', 0, 'last_clause', n_clauses - 1, 'size', text_words - 1),
-        named_struct('first_clause', clause, 'last_clause', clause, 'size', clause_words - 1),
-        if(is_legal, run, NULL)))))"""
+    reached = F.max(F.expr("if(is_clause, last_word, NULL)")).over(before)
+    return matches.withColumn("reached", reached).where("reached IS NULL OR reached < last_word")
+
+
+def _without_overlaps(matches: DataFrame) -> DataFrame:
+    """Each document's disjoint matches with the most shared bigrams, weighted by their `dice`.
+
+    In order of their starts, each match extends the best chain of those that end before it.
+    """
+    best = "array_max(filter(chains, chain -> chain.reached < one.first_word))"
+    chosen = f"""aggregate(
+        matches,
+        array(named_struct('total', 0D, 'reached', -1, 'members', slice(matches, 1, 0))),
+        (chains, one) -> concat(
+            filter(chains, chain -> chain.reached >= one.first_word),
+            array({best}, named_struct(
+                'total', {best}.total + one.shared * one.dice, 'reached', one.last_word,
+                'members', concat({best}.members, array(one))))),
+        chains -> array_max(chains).members)"""
+    match = "struct(first_word, last_word, size, licence, dice, shared)"
     return (
-        clauses.withColumn("run", F.col("clause") - F.row_number().over(in_order))
-        .withColumn(
-            "run",
-            F.struct(
-                F.min("clause").over(run).alias("first_clause"),
-                F.max("clause").over(run).alias("last_clause"),
-                (F.sum("clause_words").over(run) - 1).cast("int").alias("size"),
-            ),
-        )
-        .selectExpr(*DOCUMENT_KEY, "clause", "entered", "inside", memberships)
-        .groupBy(*_PASSAGE)
-        .agg(F.expr("flatten(collect_list(if(clause = first_clause, inside, entered))) AS known"))
+        matches.groupBy(*DOCUMENT_KEY)
+        .agg(F.expr(f"sort_array(collect_list({match})) AS matches"))
+        .selectExpr(*DOCUMENT_KEY, f"inline({chosen})")
+    )
+
+
+def _without_attached_reservations(matches: DataFrame, min_dice: float) -> DataFrame:
+    """Leave out "All rights reserved" right next to a licence that would match with it included."""
+    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("first_word")
+    is_grant = F.col("licence") != RIGHTS_RESERVED
+    grant = F.when(is_grant, F.struct("first_word", "last_word", "dice", "shared"))
+    attached = " OR ".join(
+        f"""({side}.last_word + 1 = first_word OR last_word + 1 = {side}.first_word)
+            AND 2 * {side}.shared / (2 * {side}.shared / {side}.dice + size + 1) >= {min_dice}"""
+        for side in ("earlier", "later")
     )
+    neighbours = {"earlier": F.lag(grant).over(in_order), "later": F.lead(grant).over(in_order)}
+    return matches.withColumns(neighbours).where(is_grant | F.expr(f"({attached}) IS NOT TRUE"))
 
 
 def licence_matches(
     documents: DataFrame, templates: DataFrame | None = None, min_dice: float = MIN_DICE
 ) -> DataFrame:
-    """Each passage that reaches `min_dice`, with its best template's `licence` and the `dice`.
+    """Disjoint passages that reach `min_dice`, with their best template's `licence` and `dice`.
 
-    A passage is given by its document's key, `first_clause`, `last_clause` and `size`. A match
-    inside a longer one is left out, and ties go to the first name. `templates` has the columns
-    `licence` and `text`, in which a null voids the row; the default is the standard ones. Only
-    the bigrams that some template has are shuffled.
+    A passage is given by its document's key, `first_word`, `last_word` and `size`. Of overlapping
+    ones, those that together fit best are kept, but a clause that matches whole isn't split. Ties
+    between templates go to the first name. `templates` has the columns `licence` and `text`, in
+    which a null voids the row; the default is the standard ones. Only the bigrams that some
+    template has are shuffled.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("The least Dice coefficient must be above 0 and at most 1.")
     if templates is None:
         templates = template_table(documents.sparkSession, STANDARD_TEMPLATES)
-    postings = measured(_postings(templates))
-    known = measured(postings.select("bigram").distinct())
-    hits = _bigrams(keyed(documents), *DOCUMENT_KEY).join(known, "bigram", "left_semi")
-
     scored = (
-        _passages(hits)
-        .where(f"try_divide(2 * size(known), size + size(known)) >= {min_dice}")
-        .selectExpr(*_PASSAGE, "size(known) AS n_known", "explode(known) AS bigram")
-        .groupBy(*_PASSAGE, "n_known", "bigram")
-        .count()
-        .join(postings, "bigram")
-        .where(f"2 * least(n_known, template_size) / (size + template_size) >= {min_dice}")
-        .groupBy(*_PASSAGE, "licence", "wording", "template_size")
-        .agg(F.expr("2 * sum(least(count, in_template)) / (size + template_size) AS dice"))
+        _passages(_hits(documents, measured(_postings(templates))), min_dice)
+        .withColumn("dice", F.expr("2 * shared / (size + template_size)"))
         .where(f"dice >= {min_dice}")
     )
-    before = (
-        Window.partitionBy(*DOCUMENT_KEY)
-        .orderBy("first_clause", F.desc("last_clause"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        top_per_key(scored, _PASSAGE, [F.desc("dice"), "licence"], 1)
-        .withColumn("reached", F.max("last_clause").over(before))
-        .where("reached IS NULL OR reached < last_clause")
-        .select(*_PASSAGE, "licence", "dice")
-    )
+    best = top_per_key(scored, _PASSAGE, [F.desc("dice"), "licence", F.desc("is_clause")], 1)
+    disjoint = _without_overlaps(_without_parts_of_clauses(best))
+    return _without_attached_reservations(disjoint, min_dice).select(*_PASSAGE, "licence", "dice")
 
 
 def scan_licences(

@@ -4,11 +4,11 @@ import random
 import re
 import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
-from forecourt.llm.licence_texts import STANDARD_TEMPLATES
+from forecourt.llm.licence_texts import RIGHTS_RESERVED, STANDARD_TEMPLATES
 from forecourt.llm.licences import licence_matches, scan_licences, template_table
 from forecourt.llm.queries import document_licences
 from tests.llm.texts import (
@@ -30,6 +30,21 @@ def dice(text, template):
     return 2 * (own & other).total() / (own.total() + other.total())
 
 
+def series_of_stretches(words, start, templates, min_dice):
+    """Every series of disjoint, template-sized matches, each as (-size, -dice, name)."""
+    yield []
+    for (name, template), first in product(templates, range(start, len(words))):
+        size = len(template.split())
+        own, wanted = words[first : first + size], Counter(pairwise(template.split()))
+        if size <= len(words) and tuple(own[:2]) in wanted:
+            shared = Counter(pairwise(own)) & wanted
+            if (score := shared.total() / (size - 1)) >= min_dice:
+                while Counter(pairwise(own[:-1])) >= shared:
+                    own.pop()
+                for rest in series_of_stretches(words, first + len(own), templates, min_dice):
+                    yield [(1 - size, -score, name), *rest]
+
+
 def test_pruning_loses_no_best_match(spark):
     draw = random.Random(1)
     templates = [(f"T{n}", " ".join(draw.choices("abcdef", k=4 + 5 * n))) for n in range(9)]
@@ -42,6 +57,10 @@ def test_pruning_loses_no_best_match(spark):
     found = by_id(scan_licences(table(spark, texts), template_table(spark, templates), 0.7))
     for doc_id, text in enumerate(texts):
         score, name = min((-dice(text, template), name) for name, template in templates)
+        if -score < 0.7:
+            series = series_of_stretches(text.split(), 0, templates, 0.7)
+            best = min(series, key=lambda one: sum(size * fit**2 for size, fit, _ in one))
+            _, score, name = min(best, default=(0, score, name))
         expected = (name, pytest.approx(-score)) if -score >= 0.7 else (None, None)
         assert (found[doc_id].licence, found[doc_id].dice) == expected
 
@@ -71,6 +90,32 @@ def test_files_headers_and_sentences_are_recognised(spark):
     assert found[4].licence == "GPL-2.0"
 
 
+def test_licences_back_to_back_are_all_found(spark):
+    names = [name for name, text in FULL_TEXTS.items() if len(text) > 150]
+    series = [*product(names, repeat=2), names * 3]
+    # The holder is made up for the test.
+    between = "\n\n-----\nCopyright (c) 2020 Nobody. All rights reserved.\n\n"
+    texts = [between.join(FULL_TEXTS[name] for name in one) for one in series]
+    found = by_id(scan_licences(table(spark, texts)))
+    for doc_id, one in enumerate(series):
+        assert (found[doc_id].licences, found[doc_id].dice) == (sorted(set(one)), 1.0)
+
+
+def test_statements_inside_sentences_are_found(spark):
+    around = prose(30, 2)
+    cases = [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        (f"{around} licensed under the\nMIT License {around}", ["MIT"]),
+        ("It is licensed under the MIT License or released under the ISC License.", ["ISC", "MIT"]),
+        (f"{FULL_TEXTS['ISC']}\nThe rest is licensed under the MIT License.", ["ISC", "MIT"]),
+        (f"{around} licensed under CC BY-NC-SA 4.0 {around}", ["CC-BY-NC-SA-4.0"]),
+        ("All rights reserved. Released under the MIT License.", [RIGHTS_RESERVED, "MIT"]),
+        (f"{around} this work is licensed under the {around}", []),
+    ]
+    found = by_id(scan_licences(table(spark, [text for text, _ in cases])))
+    assert [found[at].licences for at in range(len(cases))] == [names for _, names in cases]
+
+
 def test_odd_rows_and_empty_tables(spark):
     stated = [
         *[(8, f"{LONG_TEXT}\nReleased under the MIT License.")] * 2, (None, FULL_TEXTS["MIT"])
