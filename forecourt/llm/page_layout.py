@@ -154,6 +154,13 @@ class Layout:
             return self._within([body]) & ((weights > 0) | self.tagged(_RUNNING_TEXT))
 
         twins = [one for one in votes if (one.parent, one.classes) == (body.parent, body.classes)]
+        beside = self._within(self._regions_beside(body, weights))
+        return self._with_title_and_twins(body, twins, holders, titles) | beside
+
+    def _with_title_and_twins(
+        self, body: Element, twins: list[Element], holders: list[Element], titles: np.ndarray
+    ) -> np.ndarray:
+        """Which lines lie in the body, in its parts of the same class, or lead up to it."""
         if self.is_title[_span(body)].any():
             return self._within([body, *filter(self._resumes_text, twins if body.classes else [])])
         inside = self._within(twins if body.classes else [body])
@@ -169,6 +176,30 @@ class Layout:
             inside[first - 1] = self.is_heading[first - 1]
         return inside
 
+    def _regions_beside(self, body: Element, weights: np.ndarray) -> list[Element]:
+        """The body's siblings whose weight is mostly running text, unless they stand apart."""
+        if body.tag == "article" and self.is_title[_span(body)].any():
+            return []
+        balance = np.where(self.tagged(_ARTICLE_TEXT), weights, -weights)
+        siblings = (one for one in self.elements if one.parent is body.parent and one is not body)
+        wordy = (one for one in siblings if balance[_span(one)].sum() > 0)
+        return [one for one in wordy if not self._stands_apart(one, body)]
+
+    def _stands_apart(self, sibling: Element, body: Element) -> bool:
+        """Whether the sibling is another column or article, or a lesser box with a minor heading.
+
+        Boxes that neither a frame nor any name ties together are separate parts of the page.
+        """
+        is_box = sibling.tag not in _RUNNING_TEXT
+        is_unrelated = body.parent.tag in WHOLE_PAGE and not (body.classes or sibling.classes)
+        if sibling.tag in _ITEMS or (is_box and is_unrelated):
+            return True
+        if sibling.tag == "article":
+            return self.is_heading[sibling.first_line]
+        is_minor = self.lines[sibling.first_line].element.tag in HEADINGS - {"h1", "h2"}
+        is_lesser = self.chars[_span(sibling)].sum() < self.chars[_span(body)].sum()
+        return is_box and is_minor and is_lesser
+
     def _is_running_text(self, element: Element) -> bool:
         """Whether the element has only paragraphs and the like, apart from named furniture."""
         return all(

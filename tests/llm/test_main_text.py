@@ -72,6 +72,20 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("frame", ["body", "div", "main"])
+@pytest.mark.parametrize("n_paragraphs", [1, 3, 12])
+def test_a_lead_and_a_story_in_differently_named_siblings_are_all_kept(frame, n_paragraphs):
+    sizes = {"intro": 2, "story": n_paragraphs, "ending": 2}
+    parts = {name: [prose(60, f"{name} {n}") for n in range(size)] for name, size in sizes.items()}
+    boxes = "".join(
+        f'<div class="{name}">{TITLE * (name == "intro")}<p>{"<p>".join(blocks)}{LINKS}</div>'
+        for name, blocks in parts.items()
+    )
+    page = f"<{frame}><div>{LINKS}</div>{boxes}<div>{REMARKS}</div></{frame}>"
+    expected = [BLOCKS[0], *parts["intro"], *parts["story"], *parts["ending"]]
+    assert main_text(page).split("\n") == expected
+
+
 def test_lists_and_tables_in_the_article_stay_with_their_links():
     items = '<ul><li>one two<li>see <a href="/">the other thing</a></ul>'
     sections = "".join(f"<div><h2>Part {n}</h2><p>{ASIDE}<ul><li>a</ul></div>" for n in range(3))
