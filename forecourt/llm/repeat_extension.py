@@ -109,11 +109,42 @@ def _grown(occurrences: DataFrame, documents: DataFrame, n_bytes: int) -> DataFr
     )
 
 
-def maximal_groups(occurrences: DataFrame, documents: DataFrame) -> DataFrame:
+def _completed(members: DataFrame, documents: DataFrame, windows: DataFrame) -> DataFrame:
+    """Look up each repeat that begins with one of `windows` wherever that window occurs.
+
+    These repeats are renamed after their bytes, so those that were found in parts merge.
+    """
+    place = "struct(doc_id, text_hash, start) AS place"
+    members = members.selectExpr("repeat", "n_bytes", place)
+    windows = written(windows.selectExpr("head", place))
+    found = written(members.join(windows, "place"))
+    tried = join_per_group(windows, found.select("head", "n_bytes").distinct(), ["head"], "place")
+    per_document = tried.groupBy("place.doc_id", "place.text_hash").agg(
+        F.expr("collect_list(struct(place, n_bytes)) AS spans")
+    )
+    named = let(
+        """transform(
+            filter(spans, one -> one.place.start + one.n_bytes <= length(data)),
+            one -> struct(unhex(md5(substr(data, one.place.start + 1, one.n_bytes))) AS repeat,
+                          one.n_bytes AS n_bytes, one.place AS place))""",
+        data="binary(text)",
+    )
+    holders = with_findings(keyed(documents), measured(per_document, "64 * size(spans)"))
+    spans = written(holders.selectExpr(f"inline({named})").distinct())
+    repeats = spans.join(found, ["place", "n_bytes"], "left_semi").select("repeat").distinct()
+    return (
+        join_per_group(spans, repeats, ["repeat"], "place")
+        .unionByName(members.join(windows, "place", "left_anti"))
+        .select("repeat", "n_bytes", "place.*")
+    )
+
+
+def maximal_groups(occurrences: DataFrame, documents: DataFrame, periodic: DataFrame) -> DataFrame:
     """Each repeat's `group_id`, `n_bytes` and `n_occurrences`, for every `doc_id` and `start`.
 
     `occurrences` has one row for each `repeat` of `n_bytes`, document key and `start`. The texts
-    are read once more each time that the longest extension grows eightfold.
+    are read once more each time that the longest extension grows eightfold. `periodic` has the
+    document key, `start` and hash `head` of each window at which an occurrence may be missing.
     """
     growing, finished = written(_joined_up(written(occurrences))), []
     flank_bytes, n_open = _FIRST_FLANK_BYTES, 1
@@ -124,7 +155,8 @@ def maximal_groups(occurrences: DataFrame, documents: DataFrame) -> DataFrame:
         finished.append(grown.where("NOT is_open"))
         growing, n_open = grown.where("is_open").drop("is_open"), totals["n_open"]
         flank_bytes *= _FLANK_GROWTH
-    members = written(reduce(DataFrame.union, finished).distinct())
+    extended = written(reduce(DataFrame.union, finished).distinct())
+    members = written(_completed(extended, documents, periodic))
     sizes = members.groupBy("repeat").agg(F.expr("count(*) AS n_occurrences"))
     return join_per_group(members, sizes, ["repeat"], "doc_id, start").selectExpr(
         "lower(hex(repeat)) AS group_id", "n_bytes", "n_occurrences", "doc_id", "start"

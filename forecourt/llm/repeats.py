@@ -328,6 +328,19 @@ def remove_repeats(
     )
 
 
+def _periodic_windows(placements: DataFrame, min_bytes: int) -> DataFrame:
+    """Every window, with its hash as `head`, of the anchors whose run is cut somewhere."""
+    in_order = Window.partitionBy(*DOCUMENT_KEY, "anchor").orderBy("start")
+    steps = placements.withColumn("step", F.col("start") - F.lag("start").over(in_order))
+    anchors = steps.where(f"step < {min_bytes}").select("anchor").distinct()
+    head = f"xxhash64(substr(content, offset + 1, {min_bytes})) AS head"
+    return (
+        join_per_group(placements, anchors, ["anchor"], "doc_id, start")
+        .selectExpr("*", f"explode(sequence(0, length(content) - {min_bytes})) AS offset")
+        .selectExpr(*DOCUMENT_KEY, "start + offset AS start", head)
+    )
+
+
 def repeat_groups(
     documents: DataFrame, min_bytes: int = MIN_BYTES, shard_segments: int = SHARD_SEGMENTS
 ) -> DataFrame:
@@ -336,8 +349,8 @@ def repeat_groups(
     Every group is a maximal repeat of the whole texts: neither the bytes before its occurrences
     nor those after them are all the same. Any two equal windows lie at the same offset in two
     occurrences of some group. A repeat made up wholly of commoner, overlapping ones is listed
-    through those. So is an occurrence across a cut in text with a period below `min_bytes`, which
-    is sorted in stretches. Odd rows are treated as in `remove_repeats`.
+    through those. A group has all its occurrences, in periodic text too. Odd rows are treated as
+    in `remove_repeats`.
     """
 
     def find_repeats(batches):
@@ -351,9 +364,10 @@ def repeat_groups(
         .withColumn("digest", digest)
         .mapInArrow(find_repeats, "repeat binary, digest binary, offset long, n_bytes long")
     )
-    placements = candidates.documents.mapInArrow(
-        lambda batches: _placements(batches, min_bytes), _PLACED
-    ).select(digest.alias("digest"), *DOCUMENT_KEY, "start")
-    occurrences = join_per_group(written(placements), in_segments, ["digest"], "doc_id, start")
+    placements = written(
+        candidates.documents.mapInArrow(lambda batches: _placements(batches, min_bytes), _PLACED)
+    )
+    places = placements.select(digest.alias("digest"), *DOCUMENT_KEY, "start")
+    occurrences = join_per_group(places, in_segments, ["digest"], "doc_id, start")
     located = occurrences.selectExpr("repeat", "n_bytes", *DOCUMENT_KEY, "start + offset AS start")
-    return maximal_groups(located.distinct(), documents)
+    return maximal_groups(located.distinct(), documents, _periodic_windows(placements, min_bytes))

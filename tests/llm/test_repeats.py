@@ -130,7 +130,7 @@ def test_groups_are_maximal_and_their_later_occurrences_are_what_is_removed(spar
         holders = [text for text in texts.values() if repeat in text]
         everywhere = sum(text.startswith(repeat, at) for text in holders for at in range(len(text)))
         assert len(repeat) == size and len(set(places)) == count
-        assert count == everywhere or is_periodic
+        assert count == everywhere
         assert len({texts[key][:start][-1:] or (key, start) for key, start in places}) > 1
         assert len({texts[key][start + size :][:1] or (key, start) for key, start in places}) > 1
         later |= {
