@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import MILLIONTHS, whole_and_millionths
 from forecourt.functions.text import key_text
 from forecourt.operators.components import join_up_roots, least_connected
+from forecourt.operators.sizing import never_broadcast
 from forecourt.session import written
 
 # A tile is 2^6 cells wide and high.
@@ -108,13 +109,18 @@ def _name(first: str, second: str) -> str:
 
 
 def _tiled(marks: DataFrame) -> DataFrame:
-    """Each mark in its own tile, and in the tiles before that its cell borders on."""
+    """Each mark in its own tile and in those before that its cell borders on, sorted by tile.
+
+    Names are spelt out last, so that the shuffle and the sort carry the group's text only once.
+    """
     for tile, band in (("tile_x", "_band_x"), ("tile_y", "_band_y")):
         tiles = f"sequence(({band} - 1) >> {_TILE_BITS}, {band} >> {_TILE_BITS})"
         marks = marks.selectExpr("*", f"explode({tiles}) AS {tile}")
-    return marks.selectExpr(
+    tile_hash = "xxhash64(tile_x, tile_y, _group)"
+    by_tile = marks.repartition(F.expr(tile_hash)).sortWithinPartitions(F.expr(tile_hash))
+    return by_tile.selectExpr(
         f"{_name('tile_x', 'tile_y')} AS tile",
-        "xxhash64(tile_x, tile_y, _group) AS tile_hash",
+        f"{tile_hash} AS tile_hash",
         f"_band_x - tile_x * {_TILE_SIDE} AS column",
         f"_band_y - tile_y * {_TILE_SIDE} AS row",
         f"{_name('_band_x', '_band_y')} AS cell",
@@ -141,11 +147,11 @@ def with_clusters(points: DataFrame, group: Sequence[str], x: Axis, y: Axis) ->
         F.expr(f"max({y.offset}) AS high"),
         F.expr("count(*) AS points"),
     )
-    tiles = _tiled(marks).repartition("tile_hash").sortWithinPartitions("tile_hash")
-    clusters = written(join_up_roots(tiles.mapInArrow(_link_task, "node STRING, root STRING")))
+    roots = _tiled(marks).mapInArrow(_link_task, "node STRING, root STRING")
+    clusters = written(join_up_roots(roots))
     return (
         placed.withColumn("node", F.expr(_name("_band_x", "_band_y")))
-        .join(clusters, "node", "left")
+        .join(never_broadcast(clusters), "node", "left")
         .selectExpr(
             *points.columns, "coalesce(component, node) AS cluster", "component IS NULL AS is_alone"
         )

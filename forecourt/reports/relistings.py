@@ -7,6 +7,7 @@ from forecourt.functions.timestamps import HOUR_MICROS
 from forecourt.operators.joins import join_per_group
 from forecourt.operators.proximity import Axis, with_clusters
 from forecourt.schemas import VEHICLE_TYPE
+from forecourt.session import written
 from forecourt.sources.datasets import read_table
 
 MILEAGE_LIMIT_KM = 100
@@ -27,21 +28,21 @@ def relisting_groups(
         Axis.of_amount("mileage_km", km_limit),
         Axis.of_integer("unix_micros(listing_ts)", hour_limit * HOUR_MICROS),
     )
-    # Most listings stand alone. They skip the aggregate and describe themselves.
-    groups = (
-        clustered.where("NOT is_alone")
-        .groupBy("cluster")
-        .agg(
-            F.expr("min(listing_id) AS group_id"),
-            F.expr("count(*) AS group_size"),
-            F.expr("min(listing_ts) AS first_listed_ts"),
-        )
+    # Most listings stand alone. They skip the aggregate and the join, and describe themselves.
+    stored = written(
+        clustered.selectExpr("listing_id", "listing_ts", "if(is_alone, NULL, cluster) AS cluster"),
+        codec="zstd",
     )
-    return join_per_group(clustered, groups, ["cluster"], "listing_id", "left").selectExpr(
-        "listing_id",
-        "coalesce(group_id, listing_id) AS group_id",
-        "coalesce(group_size, 1) AS group_size",
-        "coalesce(first_listed_ts, listing_ts) AS first_listed_ts",
+    linked, alone = stored.where("cluster IS NOT NULL"), stored.where("cluster IS NULL")
+    groups = linked.groupBy("cluster").agg(
+        F.expr("min(listing_id) AS group_id"),
+        F.expr("count(*) AS group_size"),
+        F.expr("min(listing_ts) AS first_listed_ts"),
+    )
+    return (
+        join_per_group(linked, groups, ["cluster"], "listing_id")
+        .select("listing_id", "group_id", "group_size", "first_listed_ts")
+        .union(alone.selectExpr("listing_id", "listing_id", "1L", "listing_ts"))
     )
 
 
