@@ -3,7 +3,7 @@
 Listings are cut into *slices* of bounded size along vehicle type, mileage and id, so a common
 type, or even one mileage, spreads over many tasks. Only the few priced listings at the ends of a
 slice can be anyone's comparables in another. Those are lent to the slices around, and each task
-then walks outwards from every listing of its slice.
+then walks outwards from every listing of its slice, which it gets sorted and a portion at a time.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import MILLIONTHS, whole_and_millionths
 from forecourt.functions.text import key_text
+from forecourt.operators.joins import join_per_group
 from forecourt.operators.ranking import top_per_key
 from forecourt.operators.sizing import portions
 from forecourt.schemas import VEHICLE_TYPE
@@ -26,6 +27,7 @@ from forecourt.sources.datasets import read_table
 COMPARABLES = 5
 LISTINGS_PER_SLICE = 1_000_000
 
+_LISTINGS_AT_ONCE = 50_000
 _POINT = ["kind", "km", "km_fraction"]
 _ORDER = [*_POINT, "listing_id"]
 _FROM_EITHER_END = [
@@ -38,7 +40,7 @@ _VALUATIONS = """listing_id STRING, price_sek DECIMAL(24, 6), n_comparables INT,
 
 def _slice_ends(count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The `count` offers nearest to either end of each slice, as far as this task holds it."""
-    for portion in portions(batches, len, LISTINGS_PER_SLICE):
+    for portion in portions(batches, len, _LISTINGS_AT_ONCE):
         offers = pa.Table.from_batches(portion)
         for number in offers["slice"].unique():
             own = offers.filter(pc.field("slice") == number).combine_chunks()
@@ -100,18 +102,12 @@ def _walk_outwards(
     return np.array(picks)
 
 
-def _value_slice(rows: pa.Table, count: int) -> pa.Table:
-    """The valuations of a slice's own listings."""
-    keys = [
-        pc.dictionary_encode(rows["kind"].combine_chunks()).indices.to_numpy(),
-        rows["km"].to_numpy(),
-        rows["km_fraction"].to_numpy(),
-        pc.rank(rows["listing_id"].combine_chunks()).to_numpy(),
-    ]
-    order = np.lexsort(keys[::-1])
-    rows = rows.take(order)
+def _valuations(rows: pa.Table, count: int, settled: int) -> pa.Table:
+    """For rows in `_ORDER`: the valuations of the slice's own among the first `settled`."""
+    keys = [rows[name].to_numpy() for name in _POINT]
+    id_rank = pc.rank(rows["listing_id"].combine_chunks()).to_numpy()
     price = rows["price"].to_numpy()
-    picks = _walk_outwards(*(key[order] for key in keys), np.flatnonzero(price > 0), count)
+    picks = _walk_outwards(*keys, id_rank, np.flatnonzero(price > 0), count)
     found = (picks >= 0).sum(axis=0, dtype=np.int32)
     mean = price[picks].sum(axis=0, where=picks >= 0) / found.clip(min=1)
     valuations = {
@@ -121,7 +117,36 @@ def _value_slice(rows: pa.Table, count: int) -> pa.Table:
         "nearest_id": rows["listing_id"].take(pa.array(picks[0], mask=found == 0)),
         "comparable_price_sek": pa.array(mean, mask=found == 0),
     }
-    return pa.table(valuations).filter(rows["is_own"])
+    return pa.table(valuations)[:settled].filter(rows["is_own"][:settled])
+
+
+def _within_reach(offers: pa.Table, count: int) -> pa.Table:
+    """Of offers in `_ORDER`, copies of all that a later listing may have among its comparables."""
+    point = np.diff([offers[name].to_numpy() for name in _POINT], prepend=-1).any(axis=0).cumsum()
+    place = np.arange(len(point)) - np.searchsorted(point, point)
+    near = offers.filter((place < count) & (point >= point.max(initial=0) - count))
+    return near.drop_columns("is_own").append_column("is_own", pa.repeat(False, len(near)))
+
+
+def _value_slice(count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The valuations of a sorted slice's own listings. Each waits until `count` offers follow."""
+    held = []
+    for portion in portions(batches, len, _LISTINGS_AT_ONCE):
+        rows = pa.concat_tables([*held, pa.Table.from_batches(portion)], promote_options="default")
+        offers = np.flatnonzero(rows["price"].to_numpy() > 0)
+        settled = offers[-count] if len(offers) >= count else 0
+        yield from _valuations(rows, count, settled).to_batches()
+        held = [_within_reach(rows.take(offers[:-count]), count), rows[settled:]]
+    if held:
+        rows = pa.concat_tables(held, promote_options="default")
+        yield from _valuations(rows, count, len(rows)).to_batches()
+
+
+def _with_kind(listings: DataFrame) -> DataFrame:
+    """Add `kind`, a number for the vehicle type, so that no row has to carry a long name."""
+    named = listings.withColumn("kind_name", F.expr(key_text(VEHICLE_TYPE)))
+    kinds = named.select("kind_name").distinct().withColumn("kind", F.monotonically_increasing_id())
+    return join_per_group(named.drop("kind"), kinds, ["kind_name"], "listing_id")
 
 
 def with_comparables(
@@ -132,8 +157,8 @@ def with_comparables(
     Equal distances go to the least id, and a listing is never its own comparable.
     """
     km, km_fraction = whole_and_millionths("mileage_km")
-    rows = listings.selectExpr(
-        f"{key_text(VEHICLE_TYPE)} AS kind",
+    rows = _with_kind(listings).selectExpr(
+        "kind",
         f"{km} AS km",
         f"{km_fraction} AS km_fraction",
         "listing_id",
@@ -149,8 +174,8 @@ def with_comparables(
     return (
         own.union(_lent_offers(sliced, count).withColumn("is_own", F.lit(False)))
         .repartitionById(slices, "slice")
-        .groupBy("slice")
-        .applyInArrow(lambda rows: _value_slice(rows, count), _VALUATIONS)
+        .sortWithinPartitions(*map(F.asc_nulls_last, _ORDER))
+        .mapInArrow(partial(_value_slice, count), _VALUATIONS)
     )
 
 
