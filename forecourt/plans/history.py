@@ -12,7 +12,7 @@ from forecourt.functions.timestamps import utc_hour
 from forecourt.functions.vehicles import is_complete_listing
 from forecourt.operators.ranking import latest_per_key
 from forecourt.plans.merges import winning_listings
-from forecourt.schemas import LISTING_ATTRIBUTES, LISTING_COLUMNS, LISTING_KEY, LISTING_LOAD_ORDER
+from forecourt.schemas import LISTING_ATTRIBUTES, LISTING_KEY, LISTING_LOAD_ORDER
 from forecourt.session import scratch_folder
 from forecourt.sources.datasets import read_table
 from forecourt.sources.tables import KeyedTable
@@ -24,25 +24,18 @@ def _in_load_order() -> WindowSpec:
     return Window.partitionBy(*LISTING_KEY).orderBy("is_update", "valid_from")
 
 
-def _updated_ids(updates: DataFrame) -> DataFrame:
-    return updates.select(*LISTING_KEY).distinct()
-
-
 def _states(listings: DataFrame, updates: DataFrame) -> DataFrame:
-    """An updated listing's stored row and its last record of each load, with their `effect`."""
+    """A listing's stored row and its last record of each load, with their `effect`."""
     complete = updates.where(is_complete_listing())
     loaded = latest_per_key(complete, [*LISTING_KEY, "run_ts"], LISTING_LOAD_ORDER[1:])
-    stored = listings.join(_updated_ids(updates), LISTING_KEY, "left_semi")
-    states = stored.selectExpr(
-        *LISTING_COLUMNS, "false AS is_update", "ingested_at AS valid_from"
-    ).union(loaded.selectExpr(*LISTING_COLUMNS, "true", "run_ts"))
-    attributes = f"struct({', '.join(LISTING_ATTRIBUTES)})"
-    effect = f"""CASE WHEN previous IS NULL THEN 'inserted'
-        WHEN previous = {attributes} THEN 'unchanged' ELSE 'updated' END"""
-    return (
-        states.withColumn("previous", F.lag(F.expr(attributes)).over(_in_load_order()))
-        .withColumn("effect", F.expr(effect))
-        .drop("previous")
+    attributes = f"struct({', '.join(LISTING_ATTRIBUTES)}) AS attributes"
+    states = listings.selectExpr(
+        *LISTING_KEY, attributes, "false AS is_update", "ingested_at AS valid_from"
+    ).union(loaded.selectExpr(*LISTING_KEY, attributes, "true", "run_ts"))
+    effect = """CASE WHEN previous IS NULL THEN 'inserted'
+        WHEN previous = attributes THEN 'unchanged' ELSE 'updated' END AS effect"""
+    return states.withColumn("previous", F.lag("attributes").over(_in_load_order())).selectExpr(
+        *LISTING_KEY, "attributes.*", "is_update", "valid_from", effect
     )
 
 
@@ -55,20 +48,18 @@ def _records(updates: DataFrame) -> DataFrame:
 def version_history(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each listing, with the period in which it was current.
 
-    A load that repeats the current values starts no new version. Listings that were never
-    updated, usually most, bypass the sorting.
+    A load that repeats the current values starts no new version, and a stored row that was never
+    updated stays as it is. The stored rows are shuffled once, however many ids are updated.
     """
-    versions = _states(listings, updates).where("effect != 'unchanged'")
-    updated = versions.select(
+    whole = _in_load_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    states = _states(listings, updates).withColumn("updated", F.max("is_update").over(whole))
+    updated = F.col("updated")
+    return states.where("effect != 'unchanged' OR NOT updated").select(
         *LISTING_KEY,
-        F.row_number().over(_in_load_order()).alias("version_no"),
+        F.when(updated, F.row_number().over(_in_load_order())).otherwise(1).alias("version_no"),
         *LISTING_ATTRIBUTES,
         "valid_from",
-        F.lead("valid_from").over(_in_load_order()).alias("valid_to"),
-    )
-    untouched = listings.join(_updated_ids(updates), LISTING_KEY, "left_anti")
-    return updated.union(
-        untouched.selectExpr(*LISTING_KEY, "1", *LISTING_ATTRIBUTES, "ingested_at", "NULL")
+        F.when(updated, F.lead("valid_from").over(_in_load_order())).alias("valid_to"),
     )
 
 
@@ -102,8 +93,9 @@ def counts_per_load(listings: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS submitted"), F.expr("count_if(rejected) AS rejected"))
     )
     effects = ["inserted", "updated", "unchanged"]
+    touched = listings.join(updates.select(*LISTING_KEY).distinct(), LISTING_KEY, "left_semi")
     written = (
-        _states(listings, updates)
+        _states(touched, updates)
         .where("is_update")
         .groupBy(F.col("valid_from").alias("run_ts"))
         .agg(*(F.expr(f"count_if(effect = '{effect}') AS {effect}") for effect in effects))
