@@ -1,4 +1,4 @@
-"""Joins that Spark has no single method for: upsert, lookup, salted and as-of."""
+"""Joins that Spark has no single method for: upsert, lookup, sieved, salted and as-of."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -11,6 +11,9 @@ from forecourt.session import written_with_totals
 
 BROADCAST_BYTES = 64 << 20
 
+_SIEVE_WORDS = 1 << 21
+_KEYS_PER_WORD = 8
+
 
 def upserted(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`stored` with `rows`, unique by key, inserted or put in place of their keys' rows."""
@@ -28,6 +31,26 @@ def lookup(batch: DataFrame, n_rows: int, table: DataFrame, keys: Sequence[str])
     return batch.join(shuffled_side(matching, n_rows), list(keys), "left")
 
 
+def sieved_anti_join_sql(rows: str, unwanted: str, keys: Sequence[str], n_unwanted: int) -> str:
+    """SQL for the relation `rows` without the keys of `unwanted`, too many to broadcast.
+
+    A bitmap of their hashes, bounded in size, is broadcast instead. Rows whose bit is clear stay
+    where they are, and only the others are shuffled for the exact join.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({hashed} >> 6, {min(n_unwanted // _KEYS_PER_WORD + 1, _SIEVE_WORDS)})"
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    sieve = f"SELECT {word} AS _word, bit_or({bit}) AS _bits FROM {unwanted} GROUP BY ALL"
+    clear, doubtful = (
+        f"""SELECT /*+ BROADCAST(sieve) */ * FROM {rows}
+            {how} JOIN ({sieve}) sieve ON {word} = _word AND (_bits & {bit}) != 0"""
+        for how in ("LEFT ANTI", "LEFT SEMI")
+    )
+    same_key = " AND ".join(f"doubtful.{key} = unwanted.{key}" for key in keys)
+    return f"""{clear} UNION ALL SELECT /*+ MERGE(unwanted) */ * FROM ({doubtful}) doubtful
+        LEFT ANTI JOIN {unwanted} unwanted ON {same_key}"""
+
+
 def _salted_join(
     rows: DataFrame, per_group: DataFrame, keys: list[str], spread_by: str, how: str
 ) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.operators.joins import sieved_anti_join_sql
 from forecourt.operators.sizing import join_side
 from forecourt.schemas import BIGINT, FLAG, struct_of
 from forecourt.session import observed
@@ -36,6 +37,8 @@ MAX_CHANGE_SETS = 16
 SNAPSHOT_REWRITE_SHARE = 0.1
 # A change set of up to this many rows is checked without a shuffle.
 _ROWS_FOR_ONE_TASK = 200_000
+# More changed keys than this may not be broadcast, and a plain join would shuffle the snapshot.
+_ROWS_FOR_PLAIN_JOIN = 200_000
 
 Notes = Mapping[str, str | int | None]
 Write = Literal["replace", "upsert", "compact"]
@@ -341,8 +344,14 @@ class KeyedTable:
         marked = struct_of(shown, **{DELETED: FLAG, _SEQUENCE: BIGINT})
         tables = (self.namespace.table_over(one.path, marked) for one in version.change_sets)
         changes = " UNION ALL ".join(f"TABLE {table}" for table in tables)
+        untouched = f"{stored} ANTI JOIN ({changes}) USING ({keys})"
+        if _needs_sieve(version):
+            n_rows = rows_in(version.change_sets)
+            untouched = sieved_anti_join_sql(f"({stored})", f"({changes})", self.keys, n_rows)
+        if len(version.change_sets) == 1:
+            return f"{untouched} UNION ALL SELECT {columns} FROM ({changes}) WHERE NOT {DELETED}"
         successor = f"lead({_SEQUENCE}) OVER (PARTITION BY {keys} ORDER BY {_SEQUENCE})"
-        return f"""{stored} ANTI JOIN ({changes}) USING ({keys})
+        return f"""{untouched}
             UNION ALL SELECT {columns} FROM (SELECT *, {successor} AS _next FROM ({changes}))
             WHERE _next IS NULL AND NOT {DELETED}"""
 
@@ -380,7 +389,11 @@ class KeyedTable:
         if not change_sets:
             return snapshot
         names = self.schema.fieldNames()
-        untouched = snapshot.join(self.changed_keys(change_sets), self.keys, "left_anti")
+        if _needs_sieve(version):
+            query = sieved_anti_join_sql("{stored}", "{changes}", self.keys, rows_in(change_sets))
+            untouched = self.spark.sql(query, stored=snapshot, changes=self._changes(change_sets))
+        else:
+            untouched = snapshot.join(self.changed_keys(change_sets), self.keys, "left_anti")
         changed = self.net_changes(change_sets).where(f"NOT {DELETED}")
         return untouched.selectExpr(*names).union(changed.selectExpr(*names))
 
@@ -407,6 +420,10 @@ class KeyedTable:
         return ChangeSet(self._write(counted), totals.get["n_rows"])
 
 
+def _needs_sieve(version: Version) -> bool:
+    return not version.snapshot.buckets and rows_in(version.change_sets) > _ROWS_FOR_PLAIN_JOIN
+
+
 def _no_rows_query(schema: StructType) -> str:
     """A query without rows that the optimizer knows to be empty, and so removes from joins."""
     nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
