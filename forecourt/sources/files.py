@@ -6,8 +6,9 @@ use Arrow's file systems: local or mounted folders, HDFS, S3, GCS and Azure.
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from functools import cache
 from posixpath import dirname
 from shutil import copyfileobj
 from urllib.parse import quote
@@ -61,15 +62,23 @@ def _total_of(task_counts: DataFrame) -> int:
     return sum(task.files for task in task_counts.collect())
 
 
-@contextmanager
-def _appearing_whole(files: fs.FileSystem, root: str, target: str) -> Iterator[pa.NativeFile]:
-    """Write under a draft name and rename, so that a watcher never sees half a file."""
-    draft = f"{root}/_drafts/{uuid.uuid4().hex}"
-    files.create_dir(dirname(draft))
-    with files.open_output_stream(draft, compression=None) as stream:
-        yield stream
-    files.create_dir(dirname(target))
-    files.move(draft, target)
+def _whole_file_writer(files: fs.FileSystem, root: str) -> Callable[[str], AbstractContextManager]:
+    """Opens a task's files under a draft name and renames them, so no watcher sees half a file.
+
+    The task drafts in a folder of its own, as writers to one folder wait for each other.
+    """
+    draft = f"{root}/_drafts/{uuid.uuid4().hex}/draft"
+    create_once = cache(files.create_dir)
+
+    @contextmanager
+    def appearing_whole(target: str) -> Iterator[pa.NativeFile]:
+        create_once(dirname(draft))
+        with files.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        create_once(dirname(target))
+        files.move(draft, target)
+
+    return appearing_whole
 
 
 def write_files(contents: DataFrame, folder: str) -> int:
@@ -81,8 +90,9 @@ def write_files(contents: DataFrame, folder: str) -> int:
 
     def write_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (files, root), written = open_file_system(uri), 0
+        appearing_whole = _whole_file_writer(files, root)
         for file in rows_of(batches):
-            with _appearing_whole(files, root, path_below(root, file)) as stream:
+            with appearing_whole(path_below(root, file)) as stream:
                 stream.write(file["chunk"])
             written += 1
         yield pa.record_batch({"files": [written]})
@@ -111,8 +121,9 @@ def write_lines(lines: DataFrame, folder: str, header: str) -> int:
 
     def join_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (files, root), (scratch, _), written = open_file_system(uri), open_file_system(parts_uri), 0
+        appearing_whole = _whole_file_writer(files, root)
         for parts in (row["parts"] for row in rows_of(batches)):
-            with _appearing_whole(files, root, f"{root}/{parts.rpartition('=')[2]}") as stream:
+            with appearing_whole(f"{root}/{parts.rpartition('=')[2]}") as stream:
                 stream.write(f"{header}\n".encode())
                 for part in scratch.get_file_info(fs.FileSelector(parts)):
                     if part.base_name.startswith("part-"):
@@ -139,13 +150,13 @@ def move_files(moves: DataFrame, source_folder: str, target_folder: str) -> int:
     def move_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, source_root = open_file_system(source_uri)
         _, target_root = open_file_system(target_uri)
-        moved = 0
+        create_once, moved = cache(files.create_dir), 0
         for move in rows_of(batches):
             source = path_below(source_root, move)
             found = files.get_file_info(source)
             if (found.size, found.mtime_ns) == (move["size"], move["modified_ns"]):
                 target = path_below(target_root, {**move, "subfolder": move["target_subfolder"]})
-                files.create_dir(dirname(target))
+                create_once(dirname(target))
                 files.move(source, _unused_path(files, target))
                 moved += 1
         yield pa.record_batch({"files": [moved]})

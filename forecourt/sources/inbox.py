@@ -35,6 +35,7 @@ FILE_DETAILS = struct_of(
 FILE_COLUMNS = FILE_DETAILS.fieldNames()
 WHOLE_FILE_BYTES = 16 << 20
 
+_PARSED_BYTES_PER_TASK = 32 << 20
 _DELIVERY_FOLDER = re.compile(r"\d{8}_\d{6}(\.\d{1,6})?")
 _IS_PASSED_OVER = "(size = 0 OR file_name RLIKE '^[._]|:')"
 
@@ -134,6 +135,7 @@ def read_listed_drops(
     drops, totals = written_with_totals(
         listed.where(is_drop()),
         n_bytes=f"coalesce(sum({row_bytes(listed)}), 0)",
+        small_bytes=f"sum(if({is_small}, size, 0))",
         small_in=f"collect_set(if({is_small}, subfolder, NULL))",
         large_in=f"collect_set(if({is_small}, NULL, subfolder))",
         passed_over=f"count_if({_IS_PASSED_OVER})",
@@ -153,7 +155,10 @@ def read_listed_drops(
     if totals["small_in"]:
         files = _scanned(spark.read.format("binaryFile"), uri, totals["small_in"])
         small = files.where(f"length > 0 AND length <= {whole_bytes:d}")
-        whole = completed(small.select(*FILE_KEY, "content"), is_small, _read_whole)
+        # Spark counts megabytes for opening a file, and would start a task for every few drops.
+        cores = spark.sparkContext.defaultParallelism
+        tasks = cores * (totals["small_bytes"] // (cores * _PARSED_BYTES_PER_TASK) + 1)
+        whole = completed(small.select(*FILE_KEY, "content").coalesce(tasks), is_small, _read_whole)
         texts.append(whole.selectExpr(*FILE_COLUMNS, "0", "try_validate_utf8(string(content))"))
     if totals["large_in"]:
         lines = (
