@@ -159,13 +159,12 @@ def refresh_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.create_raw_tables()
 
     def logged(table: KeyedTable, reports) -> list[tuple]:
-        log, size = [], None
+        log, versions = [], []
         for (load,) in reports:
-            if size is None or load.rows_submitted:
-                size = table.read().count()
             status = "loaded" if load.succeeded else "failed"
-            log.append((load.feed, load.run_ts, load.inputs, status, load.rows_submitted, size))
-        return log
+            log.append((load.feed, load.run_ts, load.inputs, status, load.rows_submitted))
+            versions.append(table.version().number)
+        return [(*entry, size) for entry, size in zip(log, table.sizes(versions))]
 
     def listings_log() -> list[tuple]:
         replay.deliver_drops()

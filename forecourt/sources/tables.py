@@ -14,6 +14,8 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from itertools import accumulate
 from posixpath import basename
 from typing import Literal
 
@@ -176,6 +178,14 @@ class KeyedTable:
         history = changes.unionByName(found, allowMissingColumns=True)
         return self._last_states(history).where(f"{DELETED} IS NOT TRUE").drop(DELETED, _SEQUENCE)
 
+    def sizes(self, numbers: Iterable[int]) -> list[int]:
+        """How many rows each of these versions has. A run of upserts is counted in one pass."""
+        versions, known = [self._version_numbered(number) for number in numbers], {}
+        for version in sorted(versions, key=lambda version: -version.number):
+            if tuple(version.paths) not in known:
+                known |= self._sizes_up_to(version)
+        return [known[tuple(version.paths)] for version in versions]
+
     def upserts_between(self, older: int, newer: int) -> list[ChangeSet] | None:
         """The change sets that lead from one version to another; `None` across a replacement."""
         versions = [self._version_numbered(number) for number in range(older + 1, newer + 1)]
@@ -319,6 +329,26 @@ class KeyedTable:
     def _size_of(self, paths: Iterable[str]) -> int:
         return sum(Folder(self.spark, path).size_in_bytes() for path in paths)
 
+    def _sizes_up_to(self, version: Version) -> dict[tuple[str, ...], int]:
+        """By their paths: the size of `version` and, unless it deletes, of those it builds on."""
+        paths, change_sets = tuple(version.paths), version.change_sets
+        if not change_sets or not self._changes(change_sets).where(DELETED).isEmpty():
+            return {paths: self._rows(version).count()}
+        parts = [self._snapshot(version), *(self._changes([one]) for one in change_sets)]
+        keys = (part.selectExpr(*self.keys, f"{step} AS _step") for step, part in enumerate(parts))
+        steps = (
+            reduce(DataFrame.union, keys)
+            .groupBy(*self.keys)
+            .agg(F.expr("min(nullif(_step, 0)) AS _first"), F.expr("count_if(_step = 0) AS _held"))
+            .groupBy("_first")
+            .agg(F.sum("_held"), F.count("*"))
+            .collect()
+        )
+        gains = {step: written - held for step, held, written in steps}
+        gains[0] = sum(held for _, held, _ in steps)
+        sizes = accumulate(gains.get(step, 0) for step in range(len(paths)))
+        return {paths[:end]: size for end, size in enumerate(sizes, 1)}
+
     def _verified(self, staged: Version) -> Version:
         if self.required:
             rows = self.staged_rows(staged)

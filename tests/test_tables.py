@@ -1,6 +1,7 @@
 """Keyed tables: upserts, deletes, publication and compaction."""
 
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -136,3 +137,24 @@ def test_many_upserts_and_their_compactions_behave_like_a_dict(
     assert len(table.upserts_between(first.number, table.version().number)) == 7
     table.compact()
     assert not table.version().change_sets and content_of(table.read()) == expected
+
+
+def test_the_sizes_of_successive_upserts_take_one_pass(spark, reopen, monkeypatch):
+    table = reopen()
+    table.replace(pairs(spark, {1: 1, 2: 2}))
+    for content in ({2: 0, 3: 0}, {1: 0, 3: 1}, {3: 2, 4: 0, 5: 0}):
+        table.upsert(pairs(spark, content))
+    monkeypatch.setattr(table, "_snapshot", Mock(wraps=table._snapshot))
+    assert table.sizes([1, 2, 2, 3, 4]) == [2, 3, 3, 3, 5]
+    assert table._snapshot.call_count == 1
+
+
+def test_sizes_hold_across_deletes_and_compaction(spark, reopen):
+    table = reopen()
+    table.create_if_absent()
+    table.upsert(pairs(spark, {1: 1, 2: 2}))
+    table.upsert(pairs(spark, {3: 3}))
+    table.upsert(pairs(spark, {1: 0, 9: 0}, deleted=[1, 9]))
+    table.compact()
+    table.upsert(pairs(spark, {1: 1, 2: 0}))
+    assert table.sizes(range(1, 7)) == [0, 2, 3, 2, 2, 3]
