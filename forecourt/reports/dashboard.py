@@ -1,16 +1,15 @@
 """What the dashboard shows: the fact, a location picker, the newest rows and a price chart."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.ordering import numbered
 from forecourt.plans.models import fact_listings_weather_hourly, read_hourly_totals, store_fact
-from forecourt.schemas import DASHBOARD_COLUMNS, DOUBLE, INSTANT, struct_of
+from forecourt.schemas import DASHBOARD_COLUMNS, DOUBLE, INSTANT, TEXT, struct_of
 from forecourt.sources.datasets import read_table
 from forecourt.sources.warehouse import Warehouse
 
@@ -19,7 +18,9 @@ LATEST_ROWS = 30
 LATEST_ROWS_PICK = ("Alvermo", "Kelvhamn", "Nowhere")
 CHART_PICK = ("Alvermo", "Brintuna", "Kelvhamn")
 
-_HOURS_AT_ONCE = 1000
+# The JSON reader takes a whole number for seconds since 1970.
+_HOUR_AS_JSON = """concat('{"ts_hour":', unix_seconds(ts_hour), ',',
+    substring(to_json(map_from_entries(cells)), 2))"""
 
 # Location names, matched exactly. `None` picks all locations, and an empty pick gives no rows.
 Pick = Sequence[str] | None
@@ -80,27 +81,27 @@ def price_pivot(fact: DataFrame, locations: Sequence[str]) -> DataFrame:
 def _wide_pivot(points: DataFrame, locations: list[str]) -> DataFrame:
     """`price_pivot` for thousands of locations, for which Spark's own pivot is very slow.
 
-    An hour has at most one point per location, so the number of columns bounds its list.
+    An hour has at most one point per location, so the number of columns bounds its list. The list
+    travels as one line of JSON, which Spark's reader widens, an hour at a time.
     """
     names = _column_names(locations)
-
-    def widened(hours: pa.RecordBatch) -> pa.RecordBatch:
-        location, price = hours["cells"].flatten().flatten()
-        grid = np.full((len(locations), len(hours)), np.nan)
-        columns = pc.index_in(location, pa.array(locations, location.type))
-        grid[columns, np.arange(len(hours)).repeat(hours["cells"].value_lengths())] = price
-        prices = [pa.array(column, mask=np.isnan(column)) for column in grid]
-        return pa.record_batch([hours["ts_hour"], *prices], ["ts_hour", *names])
-
-    def widen_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _HOURS_AT_ONCE):
-                yield widened(batch.slice(start, _HOURS_AT_ONCE))
-
-    cells = F.collect_list(F.struct("location", "avg_price_sek")).alias("cells")
-    hours = points.repartitionByRange("ts_hour").groupBy("ts_hour").agg(cells)
-    schema = struct_of(ts_hour=INSTANT, **dict.fromkeys(names, DOUBLE))
-    return hours.sortWithinPartitions("ts_hour").mapInArrow(widen_task, schema)
+    headings = points.sparkSession.createDataFrame(
+        pa.table({"location": locations, "name": names}), struct_of(location=TEXT, name=TEXT)
+    )
+    hours = (
+        points.repartitionByRange("ts_hour")
+        .join(F.broadcast(headings), "location")
+        .groupBy("ts_hour")
+        .agg(F.collect_list(F.struct("name", "avg_price_sek")).alias("cells"))
+        .sortWithinPartitions("ts_hour")
+    )
+    return points.sparkSession.read.json(
+        hours.selectExpr(_HOUR_AS_JSON).rdd.map(itemgetter(0)),
+        struct_of(ts_hour=INSTANT, **dict.fromkeys(names, DOUBLE)),
+        mode="FAILFAST",
+        # The reader reserves one name for unreadable text, and no location gets the empty one.
+        columnNameOfCorruptRecord="",
+    )
 
 
 def price_chart(fact: DataFrame, picked: Pick = None) -> DataFrame:

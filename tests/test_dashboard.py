@@ -1,10 +1,11 @@
 """Picks, row order and column names of the dashboard's results."""
 
+import pyarrow as pa
 import pytest
 
 from forecourt.plans.models import fact_listings_weather_hourly
 from forecourt.reports import dashboard
-from tests.support import settings, values
+from tests.support import at, settings, values
 
 
 @pytest.fixture
@@ -56,3 +57,19 @@ def test_the_chart_keeps_its_shape_however_many_locations_there_are(spark, fact)
 def test_the_points_can_be_had_as_rows(fact):
     points = values(dashboard.price_points(fact))
     assert points == sorted(values(fact, "ts_hour", "location", "avg_price_sek"))
+
+
+def test_a_wide_chart_needs_no_array_per_column_and_keeps_every_name_and_digit(spark, capsys):
+    odd = ["_corrupt_record", 'a "b"', "a.b", "back\\slash", "`", "line\nbreak", "cells", "Å"]
+    locations = sorted([*odd, *(f"place {n}" for n in range(300))])
+    prices = [(n - 100) / 7 * 10.0 ** (n % 30 - 15) for n in range(len(locations))]
+    hours = [at(n % 2) for n in range(len(locations))]
+    points = pa.table({"ts_hour": hours, "location": locations, "avg_price_sek": prices})
+    chart = dashboard.price_chart(spark.createDataFrame(points))
+    chart.explain()
+    assert "Arrow" not in capsys.readouterr().out
+    assert chart.columns == ["ts_hour", *locations]
+    assert values(chart) == [
+        (row, *(price if hour == row else None for hour, price in zip(hours, prices)))
+        for row in (at(0), at(1))
+    ]
