@@ -6,41 +6,68 @@ under the second, so the lowest scores are the most target-like (Moore and Lewis
 
 Tokens are the lower-cased runs between white space. Neither the vocabulary nor the bigrams have a
 size limit: both stay in distributed tables that grow with the corpus. Their *common* entries, a
-bounded number that includes all hot ones, are broadcast, and the others are joined.
+bounded number that includes all hot ones, are broadcast, and the others are joined. There are
+nearly as many bigrams as tokens, so they are shuffled and stored in `parcels`.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import permutations
+from functools import cached_property, partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import bounds_of, hashed_tokens, listed, places_in, text_slices
-from forecourt.operators.joins import join_per_group
+from forecourt.llm.arrays import GOLDEN, hashed_tokens, mixed, text_slices
+from forecourt.llm.parcels import (
+    PARCELS,
+    Batches,
+    as_rows,
+    as_table,
+    in_portions,
+    joined,
+    packed,
+    summed,
+    summed_table,
+    totals_by_key,
+    unpacked,
+)
 from forecourt.operators.sizing import portions
-from forecourt.session import written, written_with_totals
+from forecourt.session import shuffles_released, written, written_with_totals
 
 DISCOUNT = 0.75
 COMMON_TOKENS = 250_000
 COMMON_BIGRAMS = 4_000_000
 
 _SIDES = ("target", "background")
-_BIGRAM = ("context", "token")
+_FIGURES = [f"{side}_{figure}" for figure in ("times", "followers", "leaders") for side in _SIDES]
+# Which of the figures a bigram takes from its context, and which from its token.
+_FIGURES_OF = (slice(0, 4), slice(4, 6))
+# A bigram's columns while it is counted, and while it is scored for the document in `row`.
+_COUNTED = ("context", "token", *_SIDES)
+_SCORED = ("context", "token", "row", *_FIGURES)
+_ROW = _SCORED.index("row")
+# Kinds of parcels. The first three hold bigrams, by what is to be looked up next.
+_CONTEXT, _TOKEN, _PAIR, _LOSSES, _DOCUMENTS = range(5)
+
 _SLICE_BYTES = 1 << 20
 _TOKENS_COUNTED_AT_ONCE = 1_500_000
+_TOKENS_PER_BUCKET = 2_000_000
+# Buckets are scored in turns, and only one turn's shuffle files are on disk at a time.
+_TURNS = 2
 # Losses are summed as whole multiples of a small unit, so that no order of summing changes them.
 _UNITS_PER_BIT = 1 << 20
 
 
 @dataclass(frozen=True)
 class TokenIds:
-    """How a task numbers tokens while it holds only the sorted hashes of the `common` ones.
+    """How a task numbers tokens while it holds only the `common` ones' hashes, commonest first.
 
     A common token's id is its place among those. Any other is *hashed*: its id is its hash, which
-    is negative, until a join with the vocabulary shows whether it is `unknown`.
+    is negative, until a join with the vocabulary makes it `unknown` or gives it one above `radix`.
     """
 
     common: np.ndarray
@@ -52,28 +79,61 @@ class TokenIds:
 
     @property
     def radix(self) -> int:
-        """The base in which two ids that aren't hashed make one number."""
+        """The base in which two ids that need no join make one number."""
         return len(self.common) + 2
 
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The id before each token, the token's own, and each text's bounds."""
+    @cached_property
+    def _places(self) -> pd.Index:
+        return pd.Index(self.common)
+
+    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The id before each token above the token's own, and each text's number of tokens."""
         hashes, bounds = _token_hashes(texts)
-        places = places_in(self.common, hashes)
-        tokens = np.where(places < len(self.common), places, hashes)
+        places = self._places.get_indexer(hashes)
+        tokens = np.where(places >= 0, places, hashes)
         contexts = np.concatenate([[0], tokens])
         contexts[bounds] = self.unknown + 1
-        return contexts[:-1], tokens, bounds
+        return np.stack([contexts[:-1], tokens]), np.diff(bounds)
+
+    def numbers(self, bigrams: np.ndarray) -> np.ndarray:
+        """Each bigram as one number, or -1 if an end is hashed or above the radix."""
+        ends = bigrams[:2]
+        fits = ((ends >= 0) & (ends < self.radix)).all(axis=0)
+        return np.where(fits, ends[0] * self.radix + ends[1], -1)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Over how many buckets the uncommon tokens and all bigrams are spread."""
+
+    of_tokens: int
+    of_bigrams: int
+
+    def homes(self, bigrams: np.ndarray) -> np.ndarray:
+        """The bucket that keeps each bigram's counts."""
+        contexts, tokens = bigrams[:2].view(np.uint64)
+        return (mixed(contexts * GOLDEN + tokens) % self.of_bigrams).view(np.int64)
+
+    def routed(self, bigrams: np.ndarray, ordered: int = 0) -> Batches:
+        """Each bigram packed for the bucket of its first hashed end, or else for its home."""
+        kinds = np.select(list(bigrams[:2] < 0), [_CONTEXT, _TOKEN], _PAIR)
+        for kind in (_CONTEXT, _TOKEN, _PAIR):
+            own = bigrams.compress(kinds == kind, axis=1)
+            buckets = self.homes(own) if kind == _PAIR else own[kind] % self.of_tokens
+            yield packed(own, buckets, kind, ordered)
 
 
 @dataclass(frozen=True)
 class MatchedModels:
     """A target and a background model, for interpolated Kneser-Ney smoothing.
 
-    `counts` has each `context` and `token` with its count on either side. `figures` has, per `id`
-    and side, its `times` as a context and its numbers of distinct `followers` and `leaders`.
+    `counts` has parcels of each context and token with its count on either side. `figures` has,
+    per `id` and side, its `times` as a context and its numbers of distinct `followers` and
+    `leaders`, and for an uncommon token also its `hash`.
     """
 
     ids: TokenIds
+    buckets: Buckets
     vocabulary_size: int
     counts: DataFrame
     figures: DataFrame
@@ -86,74 +146,132 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (hashes | (1 << 63)).view(np.int64), bounds
 
 
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
     hashes = (_token_hashes(piece["text"])[0] for piece in text_slices(batches, _SLICE_BYTES))
     for portion in portions(hashes, len, _TOKENS_COUNTED_AT_ONCE):
         distinct, counts = np.unique(np.concatenate(portion), return_counts=True)
-        yield pa.record_batch({"id": distinct, "n": counts})
+        yield pa.record_batch({"hash": distinct, "n": counts})
+
+
+def _vocabulary(
+    texts: DataFrame, min_count: int, n_common: int
+) -> tuple[TokenIds, Buckets, DataFrame, int]:
+    """Ids with at most `n_common` common, buckets, the rest's `hash` and `id`, and the size."""
+    partial_counts = texts.mapInArrow(_count_tokens, "hash long, n long")
+    counts = written(partial_counts.groupBy("hash").agg(F.sum("n").alias("n")))
+    # Among N tokens there are fewer different counts than the square root of 2 N.
+    spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    times, n_types = (column.to_numpy() for column in spectrum.columns)
+    is_known = times >= min_count
+    is_hashed = ~is_known | (n_types.cumsum() > n_common)
+    is_common = F.col("n") > int(times[is_hashed].max(initial=0))
+    common = counts.where(is_common).toArrow().sort_by([("n", "descending"), ("hash", "ascending")])
+    ids = TokenIds(common["hash"].to_numpy())
+
+    least, shares = 4 * texts.sparkSession.sparkContext.defaultParallelism, times * n_types
+    loads = (int(shares[is_hashed].sum()), int(shares.sum()))
+    buckets = Buckets(*(max(load // _TOKENS_PER_BUCKET, least) for load in loads))
+    bucket = f"pmod(hash, {buckets.of_tokens})"
+    place = f"row_number() OVER (PARTITION BY {bucket} ORDER BY hash)"
+    uncommon = counts.where(~is_common & (F.col("n") >= min_count)).selectExpr(
+        "hash", f"{ids.radix} + {place} * {buckets.of_tokens}L + {bucket} AS id"
+    )
+    return ids, buckets, written(uncommon), int(n_types[is_known].sum())
 
 
-def _vocabulary(texts: DataFrame, min_count: int, n_common: int) -> tuple[DataFrame, int, TokenIds]:
-    """Each known token's hash as `id`, their number, and ids with at most `n_common` common."""
-    counts, totals = written_with_totals(
-        texts.mapInArrow(_count_tokens, "id long, n long")
-        .groupBy("id")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_count),
-        reaching=f"array({', '.join(f'count_if(n >= {1 << power})' for power in range(56))})",
-    )
-    power = sum(n_tokens > n_common for n_tokens in totals["reaching"])
-    common = counts.where(F.col("n") >= 1 << power).select("id").toArrow()["id"].to_numpy()
-    return counts.select("id"), totals["reaching"][0], TokenIds(np.sort(common))
+def _gathered(batches: Batches, read: Callable[[pa.RecordBatch], tuple]) -> Iterator[zip]:
+    """The arrays that `read` makes of each slice of texts, like with like, a portion at a time."""
 
+    def size_of(arrays):
+        return sum(array.shape[-1] for array in arrays)
 
-def _bigram_counts(texts: DataFrame, ids: TokenIds) -> DataFrame:
-    """Partial counts. Bigrams with a hashed token seldom recur in a task, and come one by one."""
+    found = map(read, text_slices(batches, _SLICE_BYTES))
+    return (zip(*portion) for portion in portions(found, size_of, _TOKENS_COUNTED_AT_ONCE))
 
-    def count_bigrams(batches):
-        found = (ids.bigrams(piece["text"])[:2] for piece in text_slices(batches, _SLICE_BYTES))
-        for portion in portions(found, lambda ends: len(ends[0]), _TOKENS_COUNTED_AT_ONCE):
-            contexts, tokens = map(np.concatenate, zip(*portion))
-            is_hashed = (contexts | tokens) < 0
-            numbers = (contexts * ids.radix + tokens)[~is_hashed]
-            distinct, counts = np.unique(numbers, return_counts=True)
-            yield pa.record_batch([*np.divmod(distinct, ids.radix), counts], [*_BIGRAM, "n"])
-            once = np.ones(is_hashed.sum(), np.int64)
-            yield pa.record_batch([contexts[is_hashed], tokens[is_hashed], once], [*_BIGRAM, "n"])
 
-    return texts.mapInArrow(count_bigrams, "context long, token long, n long")
+def _bigram_counts(texts: DataFrame, side: str, ids: TokenIds, buckets: Buckets) -> DataFrame:
+    """Partial counts. Bigrams with a hashed token seldom recur in a task, and come one by one."""
+    once = np.array([[name == side] for name in _SIDES], np.int64)
 
+    def read(piece):
+        ends, _ = ids.bigrams(piece["text"])
+        numbers = ids.numbers(ends)
+        return numbers[numbers >= 0], ends.compress(numbers < 0, axis=1)
 
-def _looked_up(bigrams: DataFrame, entries: DataFrame, ids: TokenIds) -> DataFrame:
-    """Give each hashed end its row of `entries`, as `of_context` or `of_token`, or make it unknown.
+    def counted(numbers):
+        distinct, counts = np.unique(np.concatenate(numbers), return_counts=True)
+        rows = np.vstack([*np.divmod(distinct, ids.radix), once * counts])
+        return packed(rows, buckets.homes(rows), _PAIR)
 
-    Every bigram must have a hashed end. Its other end may be hot, so that one is joined under the
-    hash's complement, which spreads it evenly and matches nothing.
-    """
-    for end, other in permutations(_BIGRAM):
-        own = entries.where("id < 0").selectExpr("id", f"struct(*) AS of_{end}").hint("merge")
-        is_own = F.expr(f"if({end} < 0, {end}, ~{other}) = id")
-        bigrams = bigrams.join(own, is_own, "left").drop("id")
-    return bigrams.withColumns(
-        {
-            end: F.expr(f"if({end} < 0 AND of_{end} IS NULL, {ids.unknown}, {end})")
-            for end in _BIGRAM
-        }
-    )
+    def count_bigrams(batches):
+        for numbers, ends in _gathered(batches, read):
+            yield counted(numbers)
+            hashed = np.hstack(ends)
+            yield from buckets.routed(np.vstack([hashed, once.repeat(hashed.shape[1], axis=1)]))
 
+    return texts.mapInArrow(count_bigrams, PARCELS)
 
-def _summed(counts: DataFrame) -> DataFrame:
-    sums = counts.groupBy(*_BIGRAM).agg(*(F.sum(side).alias(side) for side in _SIDES))
-    return written(sums, codec="zstd")
 
+def _looked_up(
+    bigrams: DataFrame,
+    width: int,
+    entries: DataFrame,
+    ids: TokenIds,
+    buckets: Buckets,
+    onward: Callable[[np.ndarray], Batches],
+) -> DataFrame:
+    """Give each hashed end its id and any figures from `entries`, or make it unknown.
 
-def _figures(counts: DataFrame) -> DataFrame:
-    ends = counts.selectExpr("stack(2, true, context, false, token) AS (leads, id)", *_SIDES)
-    return ends.groupBy("id").agg(
-        *(F.expr(f"sum(if(leads, {side}, 0)) AS {side}_times") for side in _SIDES),
-        *(F.expr(f"count_if(leads AND {side} > 0) AS {side}_followers") for side in _SIDES),
-        *(F.expr(f"count_if(NOT leads AND {side} > 0) AS {side}_leaders") for side in _SIDES),
-    )
+    Bigrams without a hashed end are left out. `onward` packs the others again, and must
+    thin out the hot groups that those with unknown ends make.
+    """
+    table = as_table(entries, buckets.of_tokens)
+    n_figures = len(entries.columns) - 2
+    absent = [0, ids.unknown, *[0] * n_figures]
+
+    def look_up(end, arriving, held):
+        known = np.column_stack([unpacked(held, len(absent)), absent])
+        hashes = pd.Index(known[0])
+        for rows in in_portions(arriving, width):
+            found = known.take(hashes.get_indexer(rows[end]), axis=1)
+            rows[end] = found[1]
+            rows[width - n_figures :][_FIGURES_OF[end]] = found[2:][_FIGURES_OF[end]]
+            yield from onward(rows)
+
+    at_context, at_token = (bigrams.where(F.col("kind") == end) for end in (_CONTEXT, _TOKEN))
+    moved = joined(at_context, _CONTEXT, table, partial(look_up, _CONTEXT))
+    return joined(moved.union(at_token), _TOKEN, table, partial(look_up, _TOKEN))
+
+
+def _counts(seen: DataFrame, uncommon: DataFrame, ids: TokenIds, buckets: Buckets) -> DataFrame:
+    """The stored table of whole counts, from the partial ones."""
+
+    def onward(bigrams):
+        return buckets.routed(summed(bigrams, 2))
+
+    seen.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Filled first, or the three scans below would each count the texts they find missing.
+        seen.count()
+        looked_up = _looked_up(seen, len(_COUNTED), uncommon, ids, buckets, onward)
+        pairs = seen.where(F.col("kind") == _PAIR).union(looked_up)
+        return written(summed_table(pairs, len(_COUNTED), 2))
+    finally:
+        seen.unpersist()
+
+
+def _figures(counts: DataFrame, buckets: Buckets) -> DataFrame:
+    def partial_figures(batches):
+        for rows in in_portions(batches, len(_COUNTED)):
+            of_bigram = np.vstack([rows[2:], rows[2:] > 0, rows[2:] > 0])
+            ends = np.zeros((1 + len(_FIGURES), *rows[:2].shape), np.int64)
+            ends[0] = rows[:2]
+            for end, own in enumerate(_FIGURES_OF):
+                ends[1:][own, end] = of_bigram[own]
+            figures = summed(ends.reshape(len(ends), -1))
+            yield packed(figures, figures[0] % buckets.of_bigrams)
+
+    return totals_by_key(counts.mapInArrow(partial_figures, PARCELS), ["id", *_FIGURES])
 
 
 def fit_matched_models(
@@ -167,101 +285,125 @@ def fit_matched_models(
     tokens, such as an empty table, gives the uniform model.
     """
     target, background = target.select("text"), background.select("text")
-    vocabulary, size, ids = _vocabulary(target.union(background), min_count, n_common)
-    in_target = _bigram_counts(target, ids).selectExpr(*_BIGRAM, "n AS target", "0L AS background")
-    in_background = _bigram_counts(background, ids).selectExpr(*_BIGRAM, "0L", "n")
-    seen = _summed(in_target.union(in_background))
-    is_hashed = F.least(*_BIGRAM) < 0
-    looked_up = _summed(_looked_up(seen.where(is_hashed), vocabulary, ids))
-    counts = seen.where(~is_hashed).union(looked_up)
-    figures, totals = written_with_totals(
-        _figures(counts),
-        n_tokens="coalesce(sum(target_times + background_times), 0)",
-        **{side: f"coalesce(sum({side}_leaders), 0)" for side in _SIDES},
-    )
+    with shuffles_released(target.sparkSession):
+        ids, buckets, uncommon, size = _vocabulary(target.union(background), min_count, n_common)
+        in_target = _bigram_counts(target, "target", ids, buckets)
+        in_background = _bigram_counts(background, "background", ids, buckets)
+        counts = _counts(in_target.union(in_background), uncommon, ids, buckets)
+        figures, totals = written_with_totals(
+            _figures(counts, buckets).join(uncommon.hint("merge"), "id", "left"),
+            n_tokens="coalesce(sum(target_times + background_times), 0)",
+            **{side: f"coalesce(sum({side}_leaders), 0)" for side in _SIDES},
+        )
     n_bigrams = {side: totals[side] for side in _SIDES}
-    return MatchedModels(ids, size, counts, figures, totals["n_tokens"], n_bigrams)
+    return MatchedModels(ids, buckets, size, counts, figures, totals["n_tokens"], n_bigrams)
 
 
-def _loss(side: str, models: MatchedModels) -> str:
-    """SQL for the loss of a bigram's token, from the bigram's count and both ends' figures."""
-    n_continuations = models.n_bigrams[side] + models.vocabulary_size + 1
-    fallback = f"((coalesce(of_token.{side}_leaders, 0) + 1) / {n_continuations})"
-    seen, freed = f"of_context.{side}_times", f"{DISCOUNT}D * of_context.{side}_followers"
-    smoothed = f"(greatest({side} - {DISCOUNT}D, 0) + {freed} * {fallback}) / {seen}"
-    return f"bigint(rint(-log2(if({seen} > 0, {smoothed}, {fallback})) * {_UNITS_PER_BIT}))"
+def _collected(rows: DataFrame) -> np.ndarray:
+    return np.stack([column.to_numpy() for column in rows.toArrow().columns])
+
+
+def _packed_losses(losses: np.ndarray) -> pa.RecordBatch:
+    """Rows with their losses. The bucket is the row's partition, which its high bits name."""
+    return packed(losses, losses[0] >> 33, _LOSSES)
 
 
-def _losses(counted: DataFrame, models: MatchedModels, label: str) -> DataFrame:
-    """Each counted bigram's `label` and its loss on either side. Hashed ends come looked up."""
-    common = models.figures.where("id >= 0").selectExpr("id", "struct(*) AS common")
-    for end in _BIGRAM:
-        counted = counted.join(F.broadcast(common.toDF(end, "common")), end, "left")
-        found = (name for name in (f"of_{end}", "common") if name in counted.columns)
-        counted = counted.withColumn(f"of_{end}", F.coalesce(*found)).drop("common")
-    return counted.selectExpr(label, *(f"{_loss(side, models)} AS {side}" for side in _SIDES))
+class _Scorer:
+    """What every task holds of the models: common tokens' figures and common bigrams' losses."""
 
+    def __init__(self, models: MatchedModels, n_common: int):
+        ids = models.ids
+        self.ids, self.buckets = ids, models.buckets
+        n_bigrams = np.array([[models.n_bigrams[side]] for side in _SIDES])
+        self._n_continuations = n_bigrams + models.vocabulary_size + 1
+        common = _collected(models.figures.where(f"id < {ids.radix}").select("id", *_FIGURES))
+        self._figures = np.zeros((len(_FIGURES), ids.radix + 1), np.int64)
+        self._figures[:, common[0]] = common[1:]
 
-def _number(ids: TokenIds) -> str:
-    return f"context * {ids.radix} + token AS number"
+        # Fewer than `n_common` bigrams can each make up more than that share of all tokens.
+        share = models.n_tokens // n_common
 
+        def only_common(rows):
+            return rows.compress((rows[2:].sum(axis=0) > share) & (ids.numbers(rows) >= 0), axis=1)
 
-def _common_losses(documents: DataFrame, models: MatchedModels, n_common: int) -> DataFrame:
-    """Each row's summed losses on the common bigrams, and lists of its `rare` and `hashed` ones."""
-    # Fewer than `n_common` bigrams can each make up more than that share of all tokens.
-    is_common = f"target + background > {models.n_tokens // n_common}"
-    counts = models.counts.where(f"{is_common} AND least(context, token) >= 0")
-    common = _losses(counts, models, _number(models.ids)).toArrow().sort_by("number")
-    shared = documents.sparkSession.sparkContext.broadcast(
-        {name: common[name].to_numpy() for name in common.column_names}
-    )
-    ids = models.ids
-
-    def score(batches):
-        known = shared.value["number"]
-        losses = {side: np.append(shared.value[side], 0) for side in _SIDES}
-        for piece in text_slices(batches, _SLICE_BYTES):
-            contexts, tokens, bounds = ids.bigrams(piece["text"])
-            is_hashed = (contexts | tokens) < 0
-            numbers = np.where(is_hashed, -1, contexts * ids.radix + tokens)
-            places = places_in(known, numbers)
-            is_rare = (places == len(known)) & ~is_hashed
-            hashed = pa.StructArray.from_arrays([contexts[is_hashed], tokens[is_hashed]], _BIGRAM)
-            yield pa.record_batch(
-                {
-                    "doc_id": piece["doc_id"],
-                    "n_tokens": np.diff(bounds),
-                    **{side: np.diff(bounds_of(losses[side][places])[bounds]) for side in _SIDES},
-                    "rare": listed(numbers[is_rare], bounds_of(is_rare)[bounds]),
-                    "hashed": listed(hashed, bounds_of(is_hashed)[bounds]),
-                }
-            )
-
-    return documents.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(
-        score,
-        """doc_id long, n_tokens long, target long, background long, rare array<long>,
-        hashed array<struct<context: long, token: long>>""",
-    )
+        counts = _collected(as_rows(models.counts, _COUNTED, only_common))
+        self._numbers = pd.Index(ids.numbers(counts))
+        self._losses = self.losses(counts[:2], counts[2:], np.zeros((len(_FIGURES), 1), np.int64))
 
+    def losses(self, ends: np.ndarray, counts: np.ndarray, figures: np.ndarray) -> np.ndarray:
+        """Each bigram's loss on either side, given its counts and its uncommon ends' figures."""
+        of_context, leaders = (
+            figures[own] + self._figures[own].take(ids, axis=1, mode="clip")
+            for ids, own in zip(ends, _FIGURES_OF)
+        )
+        seen, followers = np.split(of_context, 2)
+        chances = (leaders + 1) / self._n_continuations
+        weights = np.maximum(counts - DISCOUNT, 0) + DISCOUNT * followers * chances
+        np.divide(weights, seen, out=chances, where=seen > 0)
+        return np.rint(-np.log(chances) / np.log(2) * _UNITS_PER_BIT).astype(np.int64)
 
-def _rare_losses(scored: DataFrame, models: MatchedModels) -> DataFrame:
-    """The losses on uncommon bigrams of common tokens."""
-    ids = models.ids
-    counts = models.counts.where("least(context, token) >= 0").selectExpr(_number(ids), *_SIDES)
-    counted = (
-        scored.selectExpr("row", "explode(rare) AS number")
-        .join(counts.hint("merge"), "number", "left")
-        .selectExpr("*", f"number div {ids.radix} AS context", f"number % {ids.radix} AS token")
-    )
-    return _losses(counted, models, "row")
+    def settled(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row with its summed losses on the common bigrams, and the other bigrams."""
+        places = self._numbers.get_indexer(self.ids.numbers(bigrams))
+        is_common = places >= 0
+        losses = np.vstack([bigrams[_ROW][is_common], self._losses.take(places[is_common], axis=1)])
+        return summed(losses), bigrams.compress(~is_common, axis=1)
+
+    def sent_on(self, losses: np.ndarray, bigrams: np.ndarray) -> Batches:
+        """Parcels of what `settled` returns."""
+        yield _packed_losses(losses)
+        yield from self.buckets.routed(bigrams, _ROW)
+
+
+def _taken_apart(documents: DataFrame, scorer: Broadcast) -> DataFrame:
+    """Parcels of the numbered documents, their losses on common bigrams and their other bigrams."""
 
+    def read(piece):
+        ends, n_tokens = scorer.value.ids.bigrams(piece["text"])
+        rows, doc_ids = piece["row"].to_numpy(), piece["doc_id"]
+        described = np.stack([rows, doc_ids.is_valid(), doc_ids.fill_null(0), n_tokens])
+        return described, *scorer.value.settled(np.vstack([ends, rows.repeat(n_tokens)]))
 
-def _hashed_losses(scored: DataFrame, models: MatchedModels) -> DataFrame:
-    """The losses on bigrams with a hashed token. Those that turn out unknown make hot groups."""
-    ids = models.ids
-    counts = models.counts.where(f"least(context, token) < 0 OR {ids.unknown} IN (context, token)")
-    bigrams = _looked_up(scored.selectExpr("row", "inline(hashed)"), models.figures, ids)
-    return _losses(join_per_group(bigrams, counts, _BIGRAM, "row", "left"), models, "row")
+    def take_apart(batches):
+        for portion in _gathered(batches, read):
+            described, losses, bigrams = map(np.hstack, portion)
+            yield packed(described, np.zeros_like(described[0]), _DOCUMENTS)
+            yield from scorer.value.sent_on(losses, bigrams)
+
+    return documents.selectExpr(
+        "monotonically_increasing_id() AS row", "bigint(doc_id) AS doc_id", "text"
+    ).mapInArrow(take_apart, PARCELS)
+
+
+def _summed_losses(parts: DataFrame, models: MatchedModels, scorer: Broadcast) -> DataFrame:
+    """Each row's loss on either side, once its uncommon bigrams are joined with the models."""
+
+    def onward(bigrams):
+        return scorer.value.sent_on(*scorer.value.settled(bigrams))
+
+    def score(arriving, held):
+        known = unpacked(held, len(_COUNTED))
+        ends = pd.Index(known[:2].ravel()).unique()
+
+        def numbers(bigrams):
+            return (ends.get_indexer(bigrams[0]) << 32) + ends.get_indexer(bigrams[1])
+
+        pairs, counts = pd.Index(numbers(known)), np.column_stack([known[2:], [0, 0]])
+        for rows in in_portions(arriving, len(_SCORED)):
+            found = counts.take(pairs.get_indexer(numbers(rows)), axis=1)
+            losses = scorer.value.losses(rows[:2], found, rows[_ROW + 1 :])
+            yield _packed_losses(summed(np.vstack([rows[_ROW], losses])))
+
+    entries = models.figures.where("hash IS NOT NULL").select("hash", "id", *_FIGURES)
+    looked_up = _looked_up(parts, len(_SCORED), entries, models.ids, models.buckets, onward)
+    ready = parts.where(F.col("kind").isin(_PAIR, _LOSSES)).union(written(looked_up))
+    sums = []
+    for turn in range(_TURNS):
+        is_due = F.col("bucket") % _TURNS == turn
+        scored = joined(ready.where(is_due), _PAIR, models.counts.where(is_due), score)
+        sums.append(written(totals_by_key(scored, ["row", *_SIDES])))
+    by_row = reduce(DataFrame.union, sums).groupBy("row")
+    return by_row.agg(*(F.sum(side).alias(side) for side in _SIDES))
 
 
 def cross_entropy_difference(
@@ -275,20 +417,17 @@ def cross_entropy_difference(
     A null or blank text has no tokens and null figures. Every row gets its own result, whether
     its id is null or repeated, and other columns are ignored.
     """
-    common = _common_losses(documents, models, n_common)
-    scored = written(common.withColumn("row", F.monotonically_increasing_id()), codec="zstd")
-    joined = (
-        _rare_losses(scored, models)
-        .union(_hashed_losses(scored, models))
-        .groupBy("row")
-        .agg(*(F.sum(side).alias(f"more_{side}") for side in _SIDES))
-    )
+    spark = documents.sparkSession
+    with shuffles_released(spark):
+        scorer = spark.sparkContext.broadcast(_Scorer(models, n_common))
+        parts = written(_taken_apart(documents, scorer))
+        losses = _summed_losses(parts, models, scorer)
     per_token = (
-        f"try_divide({side} + coalesce(more_{side}, 0), {_UNITS_PER_BIT} * n_tokens) AS {side}_bits"
-        for side in _SIDES
+        f"try_divide({side}, {_UNITS_PER_BIT} * n_tokens) AS {side}_bits" for side in _SIDES
     )
     return (
-        scored.join(joined.hint("merge"), "row", "left")
-        .selectExpr("doc_id", "n_tokens", *per_token)
+        as_rows(parts.where(F.col("kind") == _DOCUMENTS), ["row", "has_id", "doc_id", "n_tokens"])
+        .join(losses.hint("merge"), "row", "left")
+        .selectExpr("if(has_id = 1, doc_id, NULL) AS doc_id", "n_tokens", *per_token)
         .withColumn("score", F.expr("target_bits - background_bits"))
     )

@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -113,6 +115,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """While the block runs, each of the session's actions frees its shuffle files as it ends.
+
+    Spark otherwise keeps them until a garbage collection, even if the result is stored.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

@@ -1,13 +1,18 @@
 """Cross-entropy differences against a direct count of both models."""
 
+import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from math import log2
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from forecourt.llm.language_models import DISCOUNT, cross_entropy_difference, fit_matched_models
 from forecourt.llm.queries import cross_entropy_scores
+from forecourt.session import shared_folder
 from tests.llm.texts import ODD_ROWS, in_order, prose, table, with_clashes
 
 
@@ -72,6 +77,48 @@ def test_tokens_seen_twice_among_millions_keep_their_own_bigrams(spark):
     assert as_seen < swapped
 
 
+def test_texts_that_neither_model_has_seen_equal_a_direct_count(spark):
+    sides = [[prose(3000, "target")], [prose(3000, "background")]]
+    times = Counter(word for (text,) in sides for word in text.split())
+    vocabulary = {word for word, n in times.items() if n > 1}
+    direct = [direct_model(side, vocabulary) for side in sides]
+    texts = [prose(2000, "new"), "never seen " * 20_000, f"{min(vocabulary)} " * 20_000]
+    models = fit_matched_models(*(table(spark, side) for side in sides), n_common=100)
+    found = sorted(cross_entropy_difference(table(spark, texts), models).collect())
+    for row, text in zip(found, texts, strict=True):
+        losses = [mean(bits(*pair) for pair in bigrams_of(text, vocabulary)) for bits in direct]
+        assert [row.target_bits, row.background_bits] == pytest.approx(losses, abs=1e-5)
+
+
+def file_sizes(folders):
+    sizes = {}
+    for folder, _, names in (found for top in folders for found in os.walk(top)):
+        for name in names:
+            with suppress(FileNotFoundError):
+                sizes[folder, name] = os.path.getsize(os.path.join(folder, name))
+    return sizes
+
+
+def test_fitting_and_scoring_take_few_bytes_of_disk_per_token(spark):
+    # Made up for the test: numbers that are about as unevenly frequent as words.
+    tokens = (50_000 ** np.random.default_rng(0).random((2000, 500))).astype(int)
+    documents = table(spark, [" ".join(map(str, text)) for text in tokens])
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [shared_folder(spark), *blocks.localDirsString()]
+    earlier, peak = file_sizes(folders), 0
+
+    def scores():
+        models = fit_matched_models(documents.where("doc_id % 3 = 0"), documents)
+        return cross_entropy_difference(documents, models, n_common=30_000).collect()
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(scores)
+        while wait([running], timeout=0.1).not_done:
+            peak = max(peak, sum(n for at, n in file_sizes(folders).items() if at not in earlier))
+    assert sum(row.n_tokens for row in running.result()) == tokens.size
+    assert 0 < peak / tokens.size < 15
+
+
 def test_empty_tables_give_uniform_models_and_no_rows(spark):
     empty = table(spark, [])
     models = fit_matched_models(empty, empty)
